@@ -16,6 +16,8 @@ COLLINEAR = 1e-12
 # Newton's method stops once a further step would gain less log-likelihood per observation than this.
 CONVERGED = 1e-20
 MAX_NEWTON_STEPS = 200
+# Two sums count as equal if they differ by less than this share.
+SUMMING_ERROR = 1e-9
 
 
 @dataclass(frozen=True)
@@ -72,16 +74,17 @@ class LogisticCurve:
     def probability(self, x: Column) -> Column:
         return 1 / (1 + F.exp(-self.log_odds(x)))
 
-    def halfway_to(self, other: LogisticCurve) -> LogisticCurve:
-        other_level = other.level + other.slope * (self.centre - other.centre)
-        return LogisticCurve(self.centre, (self.level + other_level) / 2, (self.slope + other.slope) / 2)
+    def towards(self, other: LogisticCurve, fraction: float) -> LogisticCurve:
+        own_level = self.level + self.slope * (other.centre - self.centre)
+        level = own_level + fraction * (other.level - own_level)
+        return LogisticCurve(other.centre, level, self.slope + fraction * (other.slope - self.slope))
 
 
 def fit_logistic(counts: DataFrame, x: str, hits: str, misses: str) -> LogisticCurve | None:
     """The maximum-likelihood curve for the numbers of ``hits`` and ``misses`` at each ``x``.
 
     There is none unless hits and misses interleave along ``x``. Every step of Newton's method is one
-    aggregation, so ``counts`` should be staged. A step that overshoots is halved.
+    aggregation, so ``counts`` should be staged. A step that gains much less than it promised is halved.
     """
     at_hits, at_misses = F.when(F.col(hits) > 0, F.col(x)), F.when(F.col(misses) > 0, F.col(x))
     interleaved, centre, odds = counts.agg(
@@ -92,29 +95,32 @@ def fit_logistic(counts: DataFrame, x: str, hits: str, misses: str) -> LogisticC
     if not interleaved:
         return None
 
-    best = trial = LogisticCurve(float(centre), math.log(odds), 0.0)
-    best_loss = math.inf
+    def sums_at(curve: LogisticCurve) -> Row:
+        return _likelihood_sums(counts, curve, F.col(x), F.col(hits), F.col(misses))
+
+    curve = LogisticCurve(float(centre), math.log(odds), 0.0)
+    sums = sums_at(curve)
     for _ in range(MAX_NEWTON_STEPS):
-        sums = _likelihood_sums(counts, trial, F.col(x), F.col(hits), F.col(misses))
-        if sums.loss > best_loss and not math.isclose(sums.loss, best_loss, rel_tol=1e-12):
-            trial = best.halfway_to(trial)
-            continue
-        best, best_loss = trial, sums.loss
-        trial, gain = _newton_step(best, sums)
+        goal, gain = _newton_step(curve, sums)
         if gain < CONVERGED * sums.observations:
-            return trial
+            return goal
+        fraction, loss_before = 1.0, sums.loss * (1 + SUMMING_ERROR)
+        while (sums := sums_at(curve.towards(goal, fraction))).loss > loss_before - fraction * gain / 2:
+            fraction /= 2
+        curve = curve.towards(goal, fraction)
     raise ArithmeticError(f"the logistic fit did not converge in {MAX_NEWTON_STEPS} steps")
 
 
 def _likelihood_sums(counts: DataFrame, curve: LogisticCurve, x: Column, hits: Column, misses: Column) -> Row:
-    log_odds, probability, offset = curve.log_odds(x), curve.probability(x), x - curve.centre
-    observations = hits + misses
-    error = hits - observations * probability
-    weight = observations * probability * (1 - probability)
-    wrong_side = F.when(log_odds > 0, misses).otherwise(hits)
+    """The loss and its derivatives, in forms that keep their digits where a probability is near 0 or 1."""
+    log_odds, offset, observations = curve.log_odds(x), x - curve.centre, hits + misses
+    hit_chance, miss_chance = 1 / (1 + F.exp(-log_odds)), 1 / (1 + F.exp(log_odds))
+    error = hits * miss_chance - misses * hit_chance
+    weight = observations * hit_chance * miss_chance
+    unexpected = F.when(log_odds > 0, misses).otherwise(hits)
     return counts.agg(
         F.sum(observations).alias("observations"),
-        F.sum(observations * F.log1p(F.exp(-F.abs(log_odds))) + wrong_side * F.abs(log_odds)).alias("loss"),
+        F.sum(observations * F.log1p(F.exp(-F.abs(log_odds))) + unexpected * F.abs(log_odds)).alias("loss"),
         F.sum(error).alias("error"),
         F.sum(error * offset).alias("error_moment"),
         F.sum(weight).alias("weight"),

@@ -59,12 +59,15 @@ def frequent_roles(roles: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     cut = 0.9 * min_share
     counters = F.lit(max(ROLE_COUNTERS, math.ceil(50 / min_share)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("role"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / cut)))
     return (
         roles.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("role"), counters).alias("sketch"), F.count("*").alias("total"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Spark fails on combining no sketches at all. With a constant key, no input gives no row.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(leaders).alias("role", "messages"), "total")
         .where(F.col("messages") >= cut * F.col("total"))

@@ -65,6 +65,12 @@ def read_people(spark: SparkSession, path: str) -> DataFrame:
     return require_columns(read_csv(spark, path), PEOPLE_COLUMNS, path)
 
 
+def with_line_order(export: DataFrame) -> DataFrame:
+    """Add ``line_no`` to rows straight from files: a value that sorts them by file name and then by line."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return export.withColumn("line_no", place)
+
+
 def read_genres(spark: SparkSession, path: str) -> DataFrame:
     """A genres export, checked for the columns that the loads need."""
     return require_columns(read_csv(spark, path), GENRE_COLUMNS, path)

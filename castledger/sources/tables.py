@@ -80,7 +80,7 @@ class VersionedFolder:
     def draft(self) -> Iterator[Location]:
         """A hidden folder to write to and then rename into place. It is removed if that fails."""
         stored = self._stored_schema()
-        if stored != self.spec.schema:
+        if stored.simpleString() != self.spec.schema.simpleString():
             raise SchemaMismatchError(
                 f"{self.location.path} holds {stored.simpleString()}, not {self.spec.schema.simpleString()}"
             )

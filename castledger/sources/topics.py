@@ -30,8 +30,8 @@ class Broker(Protocol):
 class KafkaBroker:
     """Topics on a Kafka cluster. Spark's Kafka connector must be on the class path.
 
-    ``read_options`` and ``write_options`` go to the connector, for instance ``maxOffsetsPerTrigger``
-    to bound a micro-batch or ``minPartitions`` to read one partition with many tasks.
+    ``options`` go to the connector: security settings, ``maxOffsetsPerTrigger`` to bound a micro-batch,
+    or ``minPartitions`` to read one partition with many tasks.
 
     Kafka counts offsets per partition. They are interleaved into one ``msg_offset`` that is unique in
     the topic, for which ``partitions`` must be at least the number of partitions of any topic.
@@ -40,8 +40,7 @@ class KafkaBroker:
     spark: SparkSession
     servers: str
     partitions: int = 1
-    read_options: Mapping[str, str] = field(default_factory=dict)
-    write_options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, topic: Topic) -> DataFrame:
         return self.as_messages(self.spark.read.load(format="kafka", **self.subscription(topic)))
@@ -50,13 +49,13 @@ class KafkaBroker:
         return self.as_messages(self.spark.readStream.load(format="kafka", **self.subscription(topic)))
 
     def send(self, topic: Topic, messages: DataFrame) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": topic.name, **self.write_options}
+        options = {"kafka.bootstrap.servers": self.servers, "topic": topic.name, **self.options}
         messages.select("value").write.save(format="kafka", mode="append", **options)
 
     def subscription(self, topic: Topic) -> dict[str, str]:
         """The connector options with which the topic is read."""
         basics = {"kafka.bootstrap.servers": self.servers, "subscribe": topic.name}
-        return {**basics, "startingOffsets": "earliest", **self.read_options}
+        return {**basics, "startingOffsets": "earliest", **self.options}
 
     def as_messages(self, records: DataFrame) -> DataFrame:
         """The connector's records in the common message shape."""

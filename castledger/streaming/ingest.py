@@ -15,10 +15,10 @@ from castledger.operators.joins import join_lookup
 from castledger.operators.rows import labelled
 from castledger.operators.stages import persisted, stage
 from castledger.plans.parsing import accepted_messages, field_text, parse_messages
-from castledger.schemas import BIGINT, ROLES, ROLES_TOPIC, STRING, TOPICS, TableSpec, Topic, schema_of
+from castledger.schemas import ACTORS, BIGINT, ROLES, ROLES_TOPIC, STRING, TOPICS, TableSpec, Topic, schema_of
 from castledger.sources.topics import Broker
 from castledger.sources.warehouse import Warehouse
-from castledger.streaming.runner import StreamSettings, append_to, run_streams, start_batches
+from castledger.streaming.runner import StopCondition, StreamSettings, append_to, run_streams, start_batches
 
 QUARANTINED_MESSAGES = TableSpec(
     "quarantined_messages", schema_of(topic=STRING, msg_offset=BIGINT, message=STRING, reason=STRING)
@@ -46,18 +46,19 @@ def start_ingest(
     ``quarantine`` keeps the messages that aren't accepted in ``quarantined_messages``, with the reason.
     """
     table = warehouse.ensure(topic.table.with_offset() if keep_offset else topic.table)
-    rejects = warehouse.ensure(QUARANTINED_MESSAGES) if quarantine else None
+    messages, job = broker.stream(topic), f"ingest-{topic.name}"
+    if not quarantine:
+        accepted = accepted_messages(messages, topic, strip_terminator=strip_terminator)
+        return start_batches(accepted.select("msg_offset", *topic.fields), settings, job, append_to(table))
+
+    rejects = warehouse.ensure(QUARANTINED_MESSAGES)
 
     def store_both(batch: DataFrame, load_id: str) -> None:
         with persisted(batch):
             table.append(batch.where(F.col("reason").isNull()), load_id)
             rejects.append(labelled(batch.dropna(subset=["reason"]), topic=topic.name), load_id)
 
-    job = f"ingest-{topic.name}"
-    if quarantine:
-        return start_batches(judge_messages(broker.stream(topic), topic, strip_terminator), settings, job, store_both)
-    accepted = accepted_messages(broker.stream(topic), topic, strip_terminator=strip_terminator)
-    return start_batches(accepted.select("msg_offset", *topic.fields), settings, job, append_to(table))
+    return start_batches(judge_messages(messages, topic, strip_terminator), settings, job, store_both)
 
 
 def ingest_topics(
@@ -65,10 +66,11 @@ def ingest_topics(
     warehouse: Warehouse,
     settings: StreamSettings,
     topics: Iterable[Topic] = TOPICS,
+    until: StopCondition | None = None,
     **options: bool,
 ) -> None:
-    """Run ``start_ingest`` for the topics side by side, each with its own progress, until they end."""
-    run_streams(start_ingest(broker, warehouse, settings, topic, **options) for topic in topics)
+    """Run ``start_ingest`` for the topics side by side, each with its own progress; see ``run_streams``."""
+    run_streams((start_ingest(broker, warehouse, settings, topic, **options) for topic in topics), until)
 
 
 def judge_messages(messages: DataFrame, topic: Topic, strip_terminator: bool = False) -> DataFrame:
@@ -110,16 +112,14 @@ def start_distinct_roles(broker: Broker, warehouse: Warehouse, settings: StreamS
     return start_batches(first_seen, settings, "distinct-roles", sink, output_mode="update")
 
 
-def start_female_roles(
-    broker: Broker, warehouse: Warehouse, settings: StreamSettings, actors: DataFrame
-) -> StreamingQuery:
+def start_female_roles(broker: Broker, warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
     """Start appending the roles played by women to ``female_roles``, each with the actor's name.
 
-    ``actors`` is the loaded actors table. It is reduced to one row per person when the job starts, so
-    restart the job to pick up actors that were loaded later.
+    The warehouse's ``actors`` table is reduced to one row per person when the job starts, so restart the
+    job to pick up actors that were loaded later.
     """
     table = warehouse.ensure(FEMALE_ROLES)
-    names = stage(one_row_per_person(actors, "actor_id")).rows
+    names = stage(one_row_per_person(warehouse.table(ACTORS).read(), "actor_id")).rows
 
     def enrich(batch: DataFrame, load_id: str) -> None:
         table.append(join_lookup(batch, names, "actor_id"), load_id)

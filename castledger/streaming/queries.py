@@ -70,9 +70,10 @@ def stream_dedup_roles(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_female_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Load the actors table, and stream the roles of the women in it, with their names."""
-    actors = FolderWarehouse.scratch(spark).ensure(ACTORS)
-    actors.append(clean_people(Snapshot(spark, folder).raw_actors))
-    return _replay(spark, folder, ingest.start_female_roles, actors=actors.read()).table(ingest.FEMALE_ROLES).read()
+    snapshot, warehouse = Snapshot(spark, folder), FolderWarehouse.scratch(spark)
+    warehouse.ensure(ACTORS).append(clean_people(snapshot.raw_actors))
+    run_streams([ingest.start_female_roles(snapshot.broker, warehouse, StreamSettings.scratch(spark))])
+    return warehouse.table(ingest.FEMALE_ROLES).read()
 
 
 def stream_movies_upsert(spark: SparkSession, folder: str) -> DataFrame:
