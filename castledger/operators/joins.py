@@ -16,6 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castledger.operators.rows import evaluated_once
 from castledger.operators.stages import persisted, stage
 
 # At most this many keys are split, which bounds the broadcast list of them. Any other key holds less
@@ -27,6 +28,8 @@ MAX_WAYS = 4096
 # about this many rows in a many-to-many join.
 ROWS_PER_PART = 20_000
 TILE_SIDE = 1000
+# Counting this many rows of a part gives its size to within about a tenth.
+WITNESSES_PER_PART = 100
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -103,10 +106,17 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The heaviest keys and the number of ``_ways`` to split each; the same list whenever it is computed."""
+    """The heaviest keys and the number of ``_ways`` to split each; the same list whenever it is computed.
+
+    A key's weight is estimated from the rows with certain hashes, which spares a shuffle of all keys. The
+    estimate decides only where rows are joined, never whether.
+    """
+    stride = max(1, ROWS_PER_PART // WITNESSES_PER_PART)
+    hashed = evaluated_once(rows.select(*keys, F.xxhash64(*rows.columns).alias("_hash")), "_hash")
     return (
-        rows.groupBy(*keys)
-        .agg(_ways(F.count("*"), ROWS_PER_PART).alias("_ways"))
+        hashed.where(F.pmod("_hash", F.lit(stride)) == 0)
+        .groupBy(*keys)
+        .agg(_ways(F.count("*") * stride, ROWS_PER_PART).alias("_ways"))
         .where(F.col("_ways") > 1)
         .orderBy(F.desc("_ways"), *keys)
         .limit(MAX_HOT_KEYS)

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 
 def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
@@ -21,8 +22,17 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def drop_missing(rows: DataFrame, *required: str) -> DataFrame:
-    """Drop the rows in which a required, computed column is null or NaN. Empty text isn't missing."""
-    return evaluated_once(rows, *required).dropna(subset=list(required))
+    """Drop the rows in which a required, computed column is null or NaN. Empty text isn't missing.
+
+    Unlike ``dropna``, this tells Spark that the columns aren't null. Later joins then push no further
+    filters down, and two uses of the result can share one scan.
+    """
+    present = evaluated_once(rows, *required)
+    for name in required:
+        present = present.where(F.col(name).isNotNull())
+        if isinstance(rows.schema[name].dataType, FloatType | DoubleType):
+            present = present.where(~F.isnan(name))
+    return present
 
 
 def with_scan_position(rows: DataFrame) -> DataFrame:

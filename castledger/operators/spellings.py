@@ -39,16 +39,13 @@ def _neighbouring_spellings(entries: DataFrame) -> DataFrame:
     """
     text, gap = F.col("text"), F.col("gap")
     shortened = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
-    variants = (
-        entries.groupBy("block", "text", "spelling")
-        .agg((F.count("*") > 1).alias("shared"))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(F.xxhash64("block", shortened).alias("variant"), "gap", "spelling", "shared")
+    spellings = entries.groupBy("block", "text", "spelling").count()
+    variants = spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
+        F.xxhash64("block", shortened).alias("variant"), "gap", "spelling"
     )
-    a, b = variants.alias("a"), variants.alias("b")
-    same_gap = F.col("a.gap") == F.col("b.gap")
-    changed = same_gap & (F.col("a.spelling") < F.col("b.spelling"))
-    whole = (F.col("a.gap") == 0) & (~same_gap | F.col("a.shared"))
     # Spark would size the variants by the texts that they came from, and might broadcast them.
-    meetings = a.join(b.hint("merge"), "variant").where(changed | whole)
-    return meetings.select(F.col("a.spelling").alias("spelling_a"), F.col("b.spelling").alias("spelling_b")).distinct()
+    meetings = suffixed(variants, "a", "variant").join(suffixed(variants, "b", "variant").hint("merge"), "variant")
+    changed = (F.col("gap_a") == F.col("gap_b")) & (F.col("spelling_a") < F.col("spelling_b"))
+    inserted = (F.col("gap_a") == 0) & (F.col("gap_b") > 0)
+    shared = spellings.where(F.col("count") > 1).select("spelling", "spelling")
+    return meetings.where(changed | inserted).select("spelling_a", "spelling_b").union(shared).distinct()

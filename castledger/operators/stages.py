@@ -42,6 +42,16 @@ def stage(rows: DataFrame, **measures: Column) -> Stage:
     return Stage(spark.read.schema(rows.schema).parquet(folder.path), measured.pop("_count"), measured, folder)
 
 
+@contextmanager
+def staged(rows: DataFrame, **measures: Column) -> Iterator[Stage]:
+    """A ``stage`` that is discarded when the block ends."""
+    result = stage(rows, **measures)
+    try:
+        yield result
+    finally:
+        result.discard()
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost partitions are recomputed."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from castledger.catalogue import score_revisions
 from castledger.functions.numbers import floor_div
 from castledger.functions.times import time_slot, within
 from castledger.operators.joins import join_lookup
-from castledger.operators.rows import latest_per_key, replace_by_key
-from castledger.operators.stages import persisted
+from castledger.operators.rows import latest_per_key, replace_by_key, with_scan_position
+from castledger.operators.stages import persisted, staged
 from castledger.plans.parsing import accepted_messages
 from castledger.schemas import BIGINT, DOUBLE, MOVIES_TOPIC, ROLES_TOPIC, STRING, TIMESTAMP, TableSpec, schema_of
 from castledger.sources.tables import SlicedTable
@@ -43,12 +44,10 @@ _FILM_SCORES = TableSpec("scores_by_film", schema_of(id=BIGINT, msg_offset=BIGIN
 _SLICE_SCORES = TableSpec(
     "scores_by_slice", schema_of(slice=BIGINT, year=BIGINT, films=BIGINT, score_sum=DOUBLE, best_score=DOUBLE)
 )
-_CAST_ACTIVITY = TableSpec(
-    "cast_activity",
-    schema_of(
-        id=BIGINT, slot=BIGINT, actor_id=BIGINT, first_time=TIMESTAMP, last_time=TIMESTAMP, messages=BIGINT
-    ),
+_CAST_SLOTS = TableSpec(
+    "cast_slots", schema_of(id=BIGINT, slot=BIGINT, first_time=TIMESTAMP, last_time=TIMESTAMP, messages=BIGINT)
 )
+_CAST_MENTIONS = TableSpec("cast_mentions", schema_of(id=BIGINT, slot=BIGINT, actor_id=BIGINT))
 
 
 def film_table(warehouse: FolderWarehouse, spec: TableSpec) -> SlicedTable:
@@ -115,50 +114,54 @@ def start_cast_deliveries(broker: Broker, warehouse: FolderWarehouse, settings:
     """Start grouping each film's casting messages into ``cast_deliveries``, split by ``DELIVERY_GAP``.
 
     A late message can extend a delivery or join two. Session windows would have to drop it or emit all
-    sessions again each time. Instead, each micro-batch is condensed into an activity table, and the
-    deliveries of just the films in that micro-batch are worked out anew.
+    sessions again each time. Instead, each micro-batch is filed by film and time slot, and the deliveries
+    of just its films are worked out anew. A slot is as long as the gap, so no delivery ends inside one.
     """
-    activity = warehouse.ensure(_CAST_ACTIVITY)
+    slots, mentions = warehouse.ensure_all([_CAST_SLOTS, _CAST_MENTIONS])
     deliveries = film_table(warehouse, CAST_DELIVERIES)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        with persisted(_condense(batch)) as arrived:
-            lowest, highest = arrived.agg(F.min("id"), F.max("id")).first()
-            if lowest is None:
+        with persisted(batch), staged(_sum_slots(batch), lowest=F.min("id"), highest=F.max("id")) as arrived:
+            if not arrived.count:
                 return
-            activity.append(arrived, load_id)
-            nearby = activity.read().where(F.col("id").between(lowest, highest))
-            affected = join_lookup(nearby, arrived.select("id").distinct(), "id", "left_semi")
-            with persisted(_deliveries(affected)) as changes:
-                deliveries.upsert(changes, lambda stored, new: replace_by_key(stored, new, ["id"]))
+            slots.append(arrived.rows, load_id)
+            mentions.append(batch.dropna(subset=["actor_id"]), load_id)
+            nearby = F.col("id").between(arrived.measures["lowest"], arrived.measures["highest"])
+            affected = slots.read().where(nearby).join(arrived.rows, "id", "left_semi")
+            with staged(_number_deliveries(affected)) as numbered:
+                with persisted(_sum_deliveries(numbered.rows, mentions.read().where(nearby))) as changes:
+                    deliveries.upsert(changes, partial(replace_by_key, key=["id"]))
 
     messages = accepted_messages(broker.stream(ROLES_TOPIC), ROLES_TOPIC, "id")
-    return start_batches(messages.select("id", "actor_id", "msg_time"), settings, "cast-deliveries", update)
+    slotted = messages.select("id", time_slot(F.col("msg_time"), DELIVERY_GAP).alias("slot"), "actor_id", "msg_time")
+    return start_batches(slotted, settings, "cast-deliveries", update)
 
 
-def _condense(messages: DataFrame) -> DataFrame:
-    """One row per film, actor and slot. A slot is as long as the gap, so no delivery ends inside one."""
-    slot = time_slot(F.col("msg_time"), DELIVERY_GAP).alias("slot")
-    return messages.groupBy("id", slot, "actor_id").agg(
-        F.min("msg_time").alias("first_time"),
-        F.max("msg_time").alias("last_time"),
-        F.count("*").alias("messages"),
+def _spans(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("messages").alias("messages"),
     )
 
 
-def _deliveries(activity: DataFrame) -> DataFrame:
-    """Chain slots into deliveries. The window sees a film's slots, not its messages, however many they are."""
-    span = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+def _sum_slots(messages: DataFrame) -> DataFrame:
+    time = F.col("msg_time")
+    return _spans(messages.withColumns({"first_time": time, "last_time": time, "messages": F.lit(1)}), "id", "slot")
+
+
+def _number_deliveries(slots: DataFrame) -> DataFrame:
+    """Give each slot its ``delivery``. The window sees a film's slots, not its messages, however many they are."""
     in_order = Window.partitionBy("id").orderBy("slot")
     follows = within(F.col("first_time"), F.lag("last_time").over(in_order), DELIVERY_GAP)
-    numbered_slots = (
-        activity.groupBy("id", "slot")
-        .agg(*span)
-        .withColumn("opens", ~F.coalesce(follows, F.lit(False)))
-        .select("id", "slot", F.count_if("opens").over(in_order).alias("delivery"))
-    )
-    return (
-        join_lookup(activity, numbered_slots, ["id", "slot"])
+    merged = _spans(slots, "id", "slot").withColumn("opens", ~F.coalesce(follows, F.lit(False)))
+    return merged.withColumn("delivery", F.count_if("opens").over(in_order))
+
+
+def _sum_deliveries(numbered_slots: DataFrame, mentions: DataFrame) -> DataFrame:
+    actors = (
+        join_lookup(with_scan_position(mentions), numbered_slots.select("id", "slot", "delivery"), ["id", "slot"])
         .groupBy("id", "delivery")
-        .agg(*span, F.sum("messages").alias("messages"), F.count_distinct("actor_id").alias("actors"))
+        .agg(F.count_distinct("actor_id").alias("actors"))
     )
+    return _spans(numbered_slots, "id", "delivery").join(actors, ["id", "delivery"], "left").fillna({"actors": 0})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def start_throughput(broker: Broker, warehouse: FolderWarehouse, settings: Strea
 
     def upsert(batch: DataFrame, _load_id: str) -> None:
         with persisted(batch):
-            table.upsert(batch, lambda stored, new: replace_by_key(stored, new, ["topic", "window_start"]))
+            table.upsert(batch, partial(replace_by_key, key=["topic", "window_start"]))
 
     windows = (
         stack(traffic(topic) for topic in TOPICS)
