@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from castledger.catalogue import with_female
 from castledger.operators.joins import join_lookup
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize, stage
 
 # A profile has a place for each of this many commonest genres. Any rarer spellings share one more place.
 PROFILE_GENRES = 255
@@ -39,7 +39,7 @@ def actor_types(
 
 def genre_profiles(credits: DataFrame, genres: DataFrame, min_films: int) -> DataFrame:
     """``actor_id, films, profile``, where the profile is an array of the genres' shares."""
-    genres = stage(genres).rows
+    genres = materialize(genres)
     commonest = genres.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(PROFILE_GENRES)
     vocabulary = [row.genre for row in commonest.collect()]
     place = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("genre"))

@@ -9,7 +9,7 @@ from castledger.operators.communities import member_communities
 from castledger.operators.joins import join_in_tiles, join_lookup
 from castledger.operators.ordering import count_up_to, rank_within
 from castledger.operators.rows import labelled, stack, top_per_group
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize
 
 SCENE_SWEEPS = 3
 
@@ -19,8 +19,8 @@ _EVERYONE = 2**62
 
 def working_pairs(directions: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
     """Each ``director_id, actor_id`` once, for the directors and those of ``actors`` who share a film."""
-    their_credits = stage(join_lookup(credits, actors.select("actor_id"), "actor_id", "left_semi")).rows
-    return join_in_tiles(stage(directions).rows, their_credits, "id").select("director_id", "actor_id").distinct()
+    their_credits = materialize(join_lookup(credits, actors.select("actor_id"), "actor_id", "left_semi"))
+    return join_in_tiles(materialize(directions), their_credits, "id").select("director_id", "actor_id").distinct()
 
 
 def suggest_actors(pairs: DataFrame, limit: int = 10) -> DataFrame:
@@ -30,7 +30,7 @@ def suggest_actors(pairs: DataFrame, limit: int = 10) -> DataFrame:
     scene has cast, and then those most in demand overall. No director is scored against all actors: one
     who has worked with n of them is sure to find enough new ones in a list's first n + ``limit`` places.
     """
-    pairs = stage(pairs).rows
+    pairs = materialize(pairs)
     links = pairs.select(F.col("actor_id").alias("group"), F.col("director_id").alias("member"))
     scenes = member_communities(links, SCENE_SWEEPS).toDF("director_id", "scene")
 
@@ -51,5 +51,5 @@ def _favourites(pairs: DataFrame, scenes: DataFrame) -> DataFrame:
     demand = pairs.groupBy("actor_id").agg(F.count("*").alias("demand"))
     in_scenes = join_lookup(pairs, scenes, "director_id").groupBy("scene", "actor_id").count()
     listed = stack([join_lookup(in_scenes, demand, "actor_id"), labelled(demand, scene=_EVERYONE)])
-    ranked = rank_within(stage(listed).rows, "scene", F.desc("count"), F.desc("demand"), "actor_id")
-    return stage(ranked.select("scene", "rank", "actor_id")).rows
+    ranked = rank_within(materialize(listed), "scene", F.desc("count"), F.desc("demand"), "actor_id")
+    return materialize(ranked.select("scene", "rank", "actor_id"))

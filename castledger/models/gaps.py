@@ -15,7 +15,7 @@ from castledger.models.fitting import fit_linear
 from castledger.models.holdout import is_held_out
 from castledger.operators.joins import join_lookup
 from castledger.operators.rows import drop_missing, stack
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize, stage
 from castledger.plans.parsing import parse_messages
 from castledger.schemas import MOVIES_TOPIC
 
@@ -54,7 +54,7 @@ def _with_subset(films: DataFrame, label: str, without_label: str) -> DataFrame:
     return films.withColumns({"subset": subset, "known": F.when(subset == "train", F.col(label))})
 
 
-def _features(**kinds: tuple[DataFrame, Column]) -> DataFrame:
+def _features(kinds: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
     """``id, kind, feature`` from several frames, where the feature is a hash of the kind and its value."""
     return stack(
         rows.select("id", value.alias("value"))
@@ -81,7 +81,7 @@ def predict_scores(films: DataFrame, genres: DataFrame, directions: DataFrame, c
         "director": (directions, F.col("director_id")),
         "actor": (credits, F.col("actor_id")),
     }
-    features = stage(join_lookup(_features(**kinds), films.select("id", "surplus"), "id")).rows
+    features = materialize(join_lookup(_features(kinds), films.select("id", "surplus"), "id"))
     totals = features.groupBy("feature").agg(F.sum("surplus").alias("sum"), F.count("surplus").alias("count"))
 
     others_sum = F.coalesce("sum", F.lit(0.0)) - F.coalesce("surplus", F.lit(0.0))
@@ -89,7 +89,7 @@ def predict_scores(films: DataFrame, genres: DataFrame, directions: DataFrame, c
     rating = others_sum / (others + SCORE_SHRINKAGE)
     mean_ratings = [F.avg(F.when(F.col("kind") == kind, rating)).alias(kind) for kind in kinds]
     ratings = join_lookup(features, totals, "feature").groupBy("id").agg(*mean_ratings)
-    rated = stage(films.join(ratings, "id", "left").fillna(0.0, list(kinds))).rows
+    rated = materialize(films.join(ratings, "id", "left").fillna(0.0, list(kinds)))
 
     fit = fit_linear(rated.dropna(subset=["surplus"]), list(kinds), "surplus")
     predicted = F.least(F.greatest(mean + fit.prediction(), F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
@@ -102,20 +102,20 @@ def predict_genre_ids(films: DataFrame, genres: DataFrame, directions: DataFrame
     Only genres that a feature was seen with get a row. Of all the others, none can beat the commonest
     genre, so that one is always a candidate too.
     """
-    staged = stage(_with_subset(films.select("id", "title", "genre_id"), "genre_id", "unlabelled"), train=F.count("known"))
+    staged = stage(_with_subset(films.drop("year", "score"), "genre_id", "unlabelled"), train=F.count("known"))
     films = staged.rows
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}]+"), 0)))
-    features = _features(word=(films, words), genre=(genres, F.col("genre")), director=(directions, F.col("director_id")))
-    features = stage(join_lookup(features.drop("kind"), films.select("id", "known"), "id")).rows
+    kinds = {"word": (films, words), "genre": (genres, F.col("genre")), "director": (directions, F.col("director_id"))}
+    features = materialize(join_lookup(_features(kinds).drop("kind"), films.select("id", "known"), "id"))
 
     share = F.count("*") / max(staged.measures["train"], 1)
-    priors = stage(films.dropna(subset=["known"]).groupBy("known").agg(share.alias("prior"))).rows
+    priors = materialize(films.dropna(subset=["known"]).groupBy("known").agg(share.alias("prior")))
     evidence = join_lookup(features.groupBy("feature", "known").count(), priors, "known").select(
         "feature", "known", "prior", F.log1p(F.col("count") / (GENRE_SMOOTHING * F.col("prior"))).alias("evidence")
     )
     merit = F.struct((F.log("prior") + F.col("evidence")).alias("merit"), "known")
     supported = (
-        join_lookup(features.drop("known"), stage(evidence).rows, "feature")
+        join_lookup(features.drop("known"), materialize(evidence), "feature")
         .groupBy("id", "known", "prior")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("id")

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castledger.catalogue import dated
 from castledger.models.fitting import fit_linear, fit_logistic
 from castledger.operators.rows import labelled, stack
-from castledger.operators.stages import stage
-from castledger.schemas import BIGINT, DOUBLE, STRING, schema_of
+from castledger.operators.stages import materialize
 
 # The intercept is the score expected in this year of a film without women.
 BASE_YEAR = 2000
 
 OCCUPATIONS = ("actor", "director")
 
+_EFFECTS = pa.schema({"term": pa.string(), "coefficient": pa.float64(), "films": pa.int64()})
+
 
 def score_effects(films: DataFrame, casts: DataFrame, crews: DataFrame) -> DataFrame:
     """Least-squares coefficients of the score on the year, the cast's female share and a female director.
@@ -29,10 +31,11 @@ def score_effects(films: DataFrame, casts: DataFrame, crews: DataFrame) -> DataF
     }
     fit = fit_linear(dated(films).join(casts, "id").join(crews, "id").withColumns(terms), list(terms), "score")
     coefficients = {"intercept": fit.intercept, **fit.slopes}
-    return films.sparkSession.createDataFrame(
-        [(term, value if fit.unique else None, fit.rows) for term, value in coefficients.items()],
-        schema_of(term=STRING, coefficient=DOUBLE, films=BIGINT),
-    )
+    rows = [
+        {"term": term, "coefficient": value if fit.unique else None, "films": fit.rows}
+        for term, value in coefficients.items()
+    ]
+    return films.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _EFFECTS))
 
 
 def forecast_shares(gender_shares: DataFrame, years_ahead: int = 10) -> DataFrame:
@@ -40,7 +43,7 @@ def forecast_shares(gender_shares: DataFrame, years_ahead: int = 10) -> DataFram
 
     ``gender_shares`` comes from the report of that name. An occupation without a finite fit has no rows.
     """
-    observed = stage(gender_shares.dropna(subset=["female_share"])).rows
+    observed = materialize(gender_shares.dropna(subset=["female_share"]))
     fitted = F.lit(None).cast("double")
     for occupation in OCCUPATIONS:
         chosen = F.col("occupation") == occupation

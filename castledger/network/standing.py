@@ -10,7 +10,7 @@ from castledger.operators.communities import member_communities
 from castledger.operators.components import connected_members
 from castledger.operators.distances import member_distances
 from castledger.operators.joins import join_lookup
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize
 from castledger.operators.walks import walk_shares
 
 
@@ -38,7 +38,7 @@ def influence(
 def scenes(credits: DataFrame, female_actors: DataFrame, max_sweeps: int = 10) -> DataFrame:
     """Each actor's film scene, named by its least actor id, with the scene's size and share of women."""
     labelled = member_communities(as_links(credits, "actor_id"), max_sweeps).toDF("actor_id", "label")
-    actors = stage(with_female(labelled, female_actors, "actor_id")).rows
+    actors = materialize(with_female(labelled, female_actors, "actor_id"))
     summaries = actors.groupBy("label").agg(
         F.min("actor_id").alias("community"),
         F.count("*").alias("community_size"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from castledger.operators.joins import join_lookup
 from castledger.operators.stages import Stage, stage
 
-# A task contracts this many Arrow batches at a time: a million edges at the default batch size.
+# A task works on this many Arrow batches at a time: a million edges at the default batch size.
 BATCHES_PER_CHUNK = 100
 
 
@@ -94,4 +94,4 @@ def _contract(stars: DataFrame) -> DataFrame:
     """The edges that are left between different labels."""
     ties = stars.select(F.col("label").alias("other"), F.col("root").alias("node")).distinct()
     between = join_lookup(ties, _labels(stars), "node").where(F.col("other") != F.col("label"))
-    return between.select(F.least("other", "label").alias("node"), F.greatest("other", "label").alias("root")).distinct()
+    return between.select(F.least("other", "label"), F.greatest("other", "label")).toDF("node", "root").distinct()

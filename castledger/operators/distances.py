@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from castledger.operators.components import connected_members
 from castledger.operators.joins import join_lookup
 from castledger.operators.rows import stack
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize, stage
 
 # A search that has gone this many levels is following thin chains, and is worth splitting into pieces.
 LEVELS_BEFORE_SPLITTING = 8
@@ -36,7 +36,7 @@ def member_distances(links: DataFrame, start_groups: DataFrame) -> DataFrame:
     for distance in count(1):
         if distance % LEVELS_BEFORE_SPLITTING == 0:
             finished, unreached = _finish_small_pieces(unreached, frontier, distance)
-            found = [stage(stack([*found, finished])).rows]
+            found = [materialize(stack([*found, finished]))]
         reached = stage(join_lookup(unreached, frontier, "group", "left_semi").select("member").distinct())
         if not reached.count:
             break
@@ -68,7 +68,7 @@ def _finish_small_pieces(links: DataFrame, frontier: DataFrame, distance: int) -
                     waiting.extend((other, steps + 1) for other in groups_of[member])
         return pd.DataFrame({"member": list(distances), "distance": pd.array(list(distances.values()), "Int64")})
 
-    pieces = stage(join_lookup(links, connected_members(links), "member")).rows
+    pieces = materialize(join_lookup(links, connected_members(links), "member"))
     large = pieces.groupBy("component").count().where(F.col("count") > MAX_LINKS_PER_TASK).drop("count")
     small = join_lookup(pieces, large, "component", "left_anti")
     marked = join_lookup(small, frontier.withColumn("on_frontier", F.lit(True)), "group", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castledger.operators.joins import join_in_tiles, join_lookup
 from castledger.operators.rows import suffixed, top_per_group
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize, stage
 
 # A group is crowded if it has more members than this on both sides. In all other groups a link meets at
 # most this many others on average, so that their work grows only in step with the input.
@@ -31,11 +31,11 @@ def frequent_partners(left: DataFrame, right: DataFrame | None, min_shared: int)
     if not crowds.count:
         return _meetings(sides).where(F.col("shared") >= min_shared)
 
-    in_crowds = [stage(join_lookup(side.drop("total"), crowds.rows, "group")).rows for side in sides]
+    in_crowds = [materialize(join_lookup(side.drop("total"), crowds.rows, "group")) for side in sides]
     prefixes = [_set_aside(side, crowded, min_shared - 1) for side, crowded in zip(sides, in_crowds)]
     # All uncounted common groups were set aside by the same member: by whoever set aside the smallest.
     at_most = F.col("shared") + F.greatest(F.size("aside_a"), F.size("aside_b"))
-    candidates = stage(_meetings(prefixes).where(at_most >= min_shared)).rows
+    candidates = materialize(_meetings(prefixes).where(at_most >= min_shared))
 
     common = candidates.select("member_a", "member_b", F.explode(F.array_union("aside_a", "aside_b")).alias("group"))
     for member, crowded in (("member_a", in_crowds[0]), ("member_b", in_crowds[-1])):
@@ -52,7 +52,7 @@ def frequent_partners(left: DataFrame, right: DataFrame | None, min_shared: int)
 def _regulars(links: DataFrame, min_groups: int) -> DataFrame:
     """The links of the members with enough groups, each with the member's ``total``."""
     totals = links.groupBy("member").agg(F.count("*").alias("total")).where(F.col("total") >= min_groups)
-    return stage(join_lookup(links, totals, "member")).rows
+    return materialize(join_lookup(links, totals, "member"))
 
 
 def _crowds(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def _set_aside(links: DataFrame, in_crowds: DataFrame, limit: int) -> DataFrame:
     largest = top_per_group(in_crowds, ["member"], [F.desc("size"), F.asc("group")], limit)
     aside = largest.groupBy("member").agg(F.sort_array(F.collect_list("group")).alias("aside"))
     marked = join_lookup(links, aside, "member", "left").withColumn("aside", F.coalesce("aside", F.array()))
-    return stage(marked.where(~F.array_contains("aside", F.col("group")))).rows
+    return materialize(marked.where(~F.array_contains("aside", F.col("group"))))
 
 
 def _meetings(sides: list[DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from castledger.functions.numbers import floor_div
 from castledger.operators.joins import join_in_tiles, join_lookup
 from castledger.operators.rows import suffixed
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize
 
 # A larger group is cut into shards of about this many members, so that no task holds a whole crowd.
 SHARD_SIZE = 48
@@ -25,11 +25,11 @@ def similar_groups(links: DataFrame, threshold: Fraction, min_size: int = 1) ->
     lists. Groups are matched on such pairs of rare members, so a member that is in very many groups brings
     no candidates. Each candidate's overlap is then counted in full.
     """
-    staged = stage(links).rows
+    staged = materialize(links)
     sizes = staged.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     frequencies = staged.groupBy("member").agg(F.count("*").alias("frequency"))
     described = join_lookup(join_lookup(staged, sizes, "group"), frequencies, "member")
-    candidates = stage(_candidates(stage(_shards(described, threshold)).rows, threshold)).rows
+    candidates = materialize(_candidates(materialize(_shards(described, threshold)), threshold))
 
     members_a = join_in_tiles(candidates, suffixed(staged, "a", "member"), "group_a")
     in_both = members_a.join(suffixed(staged, "b", "member"), ["group_b", "member"], "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castledger.operators.joins import join_in_tiles, join_lookup
 from castledger.operators.rows import suffixed
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize
 
 
 def close_spellings(entries: DataFrame) -> DataFrame:
@@ -17,8 +17,8 @@ def close_spellings(entries: DataFrame) -> DataFrame:
     Texts are matched by hash and once per distinct spelling; each match is then confirmed on the texts.
     """
     spelling = F.xxhash64("block", "text")
-    distinct = stage(entries.distinct().withColumn("spelling", spelling)).rows
-    neighbours = stage(_neighbouring_spellings(distinct)).rows
+    distinct = materialize(entries.distinct().withColumn("spelling", spelling))
+    neighbours = materialize(_neighbouring_spellings(distinct))
     first = join_lookup(suffixed(distinct, "a"), neighbours, "spelling_a")
     pairs = join_in_tiles(first, suffixed(distinct, "b"), "spelling_b")
     return (

@@ -27,19 +27,27 @@ class Stage:
         self._folder.remove()
 
 
-def stage(rows: DataFrame, **measures: Column) -> Stage:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and go on from there.
 
-    Like ``checkpoint()`` this cuts the lineage. It also gives Spark the result's true size to plan
-    joins by, and it takes the aggregate ``measures`` on the way, without a second pass.
+    Like ``checkpoint()`` this cuts the lineage. It also gives Spark the result's true size to plan joins
+    by, and lets later steps read only the columns that they need.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    observation = Observation()
+    return _through(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage(rows: DataFrame, **measures: Column) -> Stage:
+    """Materialize the rows, counting them and taking the aggregate ``measures`` in the same pass."""
+    folder, observation = scratch_folder(rows.sparkSession, "stage"), Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *named).write.parquet(folder.path)
+    stored = _through(rows.observe(observation, F.count("*").alias("_count"), *named), folder)
     measured = dict(observation.get)
-    return Stage(spark.read.schema(rows.schema).parquet(folder.path), measured.pop("_count"), measured, folder)
+    return Stage(stored, measured.pop("_count"), measured, folder)
+
+
+def _through(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castledger.operators.joins import join_lookup
 from castledger.operators.rows import drop_missing, latest_per_key, with_scan_position
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize
 from castledger.plans.cleaning import ACTOR_COUNT, DIRECTOR_COUNT, female_tallies, people, reported_years
 from castledger.schemas import FEMALE, FEMALE_COUNT, TableSpec
 from castledger.sources.tables import FolderTable
@@ -34,7 +34,7 @@ def merge_people(table: FolderTable, export: DataFrame) -> DataFrame:
     the place of all stored rows with that id, or just deletes them if it isn't a woman with both names.
     Returns the new table with each row's ``origin``: kept, updated or inserted.
     """
-    changes = stage(latest_per_key(drop_missing(people(export, "line_no"), "id"), "id", "line_no")).rows
+    changes = materialize(latest_per_key(drop_missing(people(export, "line_no"), "id"), "id", "line_no"))
     changed_ids = changes.select("id")
     storable = changes.where((F.col("gender") == FEMALE) & F.col("name").isNotNull()).drop("line_no")
 
@@ -44,7 +44,7 @@ def merge_people(table: FolderTable, export: DataFrame) -> DataFrame:
 
     before = table.rewrite(apply_changes)
     known_ids = before.select("id").distinct().withColumn("origin", F.lit("updated"))
-    origins = stage(storable.select("id").join(known_ids, "id", "left").fillna({"origin": "inserted"})).rows
+    origins = materialize(storable.select("id").join(known_ids, "id", "left").fillna({"origin": "inserted"}))
     merged = join_lookup(with_scan_position(table.read()), origins, "id", "left")
     return merged.drop("_position").fillna({"origin": "kept"})
 

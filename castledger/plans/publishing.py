@@ -17,14 +17,19 @@ log = logging.getLogger(__name__)
 
 
 def publish_files(
-    spark: SparkSession, files: Mapping[Topic, str], broker: Broker, terminator: str = TERMINATOR
+    spark: SparkSession,
+    files: Mapping[Topic, str],
+    broker: Broker,
+    terminator: str = TERMINATOR,
+    line_end: str | None = None,
 ) -> None:
     """Send every line of each text file to its topic, as UTF-8 with ``terminator`` added.
 
     Headers, empty lines and repeats are all sent. Lines go out in parallel, so their order isn't kept.
     A missing file fails the job before anything is sent, and a failed send fails it at once.
+    Lines end at LF, CR or CRLF, unless ``line_end`` names the one ending that counts.
     """
-    lines = {topic: spark.read.text(path) for topic, path in files.items()}
+    lines = {topic: spark.read.text(path, lineSep=line_end) for topic, path in files.items()}
     message = F.concat("value", F.lit(terminator)).cast("binary").alias("value")
     for topic, topic_lines in lines.items():
         broker.send(topic, topic_lines.select(message))

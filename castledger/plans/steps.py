@@ -67,7 +67,8 @@ def genres_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the cleaned genre rows per genre and year; unreadable years form a group."""
-    return clean_genres(Snapshot(spark, folder).raw_genres).groupBy("genre", "year").agg(F.count("*").alias("row_count"))
+    genres = clean_genres(Snapshot(spark, folder).raw_genres)
+    return genres.groupBy("genre", "year").agg(F.count("*").alias("row_count"))
 
 
 def largest_genre_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,12 +109,12 @@ def messages_with_director(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def directions_by_film_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Show those messages with ``id`` renamed to ``film_id``, ready to be joined to the directors table."""
+    """Show the accepted director messages with id renamed to film_id, ready to join the directors table."""
     return messages_with_director(spark, folder).withColumnsRenamed({"id": "film_id"})
 
 
 def movies_in_table_shape(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the scored film messages fitted to the movies table, whose ``index`` no message supplies."""
+    """Show the scored film messages fitted to the movies table, whose index no message supplies."""
     return conform(accepted_messages(Snapshot(spark, folder).messages(MOVIES_TOPIC), MOVIES_TOPIC), MOVIES)
 
 

@@ -53,7 +53,8 @@ def audit_numbers(exports: Exports, messages: Mapping[Topic, DataFrame]) -> Data
     texts = {name: raw.select("id", "year") for name, raw in files.items()}
     for topic, rows in messages.items():
         integers = [name for name in topic.fields if topic.table.schema[name].dataType == BIGINT]
-        texts[f"msg_{topic.name}"] = with_fields(rows).select([field_text(topic, name).alias(name) for name in integers])
+        fields = [field_text(topic, name).alias(name) for name in integers]
+        texts[f"msg_{topic.name}"] = with_fields(rows).select(fields)
     return stack(labelled(_count_readings(fields), source=name) for name, fields in texts.items())
 
 

@@ -59,3 +59,18 @@ def genre_names(films: DataFrame, genres: DataFrame) -> DataFrame:
     winners = top_per_group(votes, ["genre_id"], [F.desc("agreeing_films"), F.asc("genre")], 1)
     agreement = (F.col("agreeing_films") / F.col("films")).alias("agreement")
     return winners.join(totals, "genre_id").select("genre_id", "genre", "films", "agreeing_films", agreement)
+
+
+def resends(messages: DataFrame) -> DataFrame:
+    """One row that splits a topic's messages into originals, retries and replays.
+
+    A retry repeats both the bytes and the time of another message; a replay repeats the bytes at a new time.
+    """
+    per_value = messages.groupBy("value").agg(F.count("*").alias("copies"), F.count_distinct("msg_time").alias("sends"))
+    totals = per_value.agg(
+        F.sum("copies").alias("messages"),
+        F.count("*").alias("originals"),
+        F.sum(F.col("copies") - F.col("sends")).alias("retries"),
+        F.sum(F.col("sends") - 1).alias("replays"),
+    )
+    return totals.fillna(0)

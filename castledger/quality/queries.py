@@ -8,7 +8,7 @@ from castledger.catalogue import Catalogue
 from castledger.operators.rows import labelled, stack
 from castledger.quality.links import audit_links
 from castledger.quality.loads import audit_load, audit_numbers, reconcile_female_count
-from castledger.quality.messages import genre_names, late_arrivals, repaired_films
+from castledger.quality.messages import genre_names, late_arrivals, repaired_films, resends
 from castledger.quality.people import conflicting_ids, likely_doubles
 from castledger.schemas import MOVIES_TOPIC
 from castledger.sources.locations import scratch_folder
@@ -60,6 +60,12 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return late_arrivals(Snapshot(spark, folder).all_messages)
 
 
+def resent_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Count how many of each topic's messages are retries or replays, which the plain loads store again."""
+    messages = Snapshot(spark, folder).all_messages
+    return stack(labelled(resends(rows), topic=topic.name) for topic, rows in messages.items())
+
+
 def genre_id_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the genre name behind each genre id of the film messages."""
     catalogue = Catalogue(spark, folder)

@@ -11,7 +11,7 @@ from castledger.catalogue import dated, with_female
 from castledger.functions.numbers import decade_of
 from castledger.operators.joins import join_lookup
 from castledger.operators.rows import top_per_group
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize
 
 
 def _dated_work(links: DataFrame, films: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def cohort_retention(
 
 def track_records(films: DataFrame, directions: DataFrame, female_directors: DataFrame) -> DataFrame:
     """For each film of a director: their films of earlier years, those films' mean score, and the wait since."""
-    work = stage(_dated_work(directions, films)).rows
+    work = materialize(_dated_work(directions, films))
     earlier = Window.partitionBy("director_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     records = _per_year(work, "director_id").select(
         "director_id",

@@ -40,9 +40,12 @@ def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 
 def stream_csv(spark: SparkSession, folder: str, header: Sequence[str], **options: str) -> DataFrame:
-    """The headered CSV files that land in a folder, each read once, as a stream of text columns."""
+    """The headered CSV files that land in a folder, each read once, as a stream of text columns.
+
+    A file that has a needed column in another place than ``header`` fails the stream; it isn't misread.
+    """
     reader = spark.readStream.options(**{**CSV_DIALECT, **options})
-    return reader.csv(folder, schema=_text_schema(header), header=True)
+    return reader.csv(folder, schema=_text_schema(header), header=True, enforceSchema=False)
 
 
 def parse_csv_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:

@@ -213,9 +213,12 @@ class SlicedTable:
             return touched
         number = self._folder.newest() + 1
         merged = conform(merge(self.read(touched), conform(changes, self.spec)), self.spec)
+        merged = merged.withColumn("slice", self.slice_of)
+        if len(touched) > 1:
+            # Otherwise every task would write a small file to every slice.
+            merged = merged.hint("rebalance", "slice")
         with self._folder.draft() as draft:
-            by_slice = merged.withColumn("slice", self.slice_of).hint("rebalance", "slice")
-            by_slice.write.parquet(draft.path, partitionBy="slice")
+            merged.write.parquet(draft.path, partitionBy="slice")
             draft.rename(self._folder.version(number))
         self._own_versions.add(number)
         self._remove_own_stale_copies()

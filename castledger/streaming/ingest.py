@@ -13,7 +13,7 @@ from castledger.functions.messages import message_text
 from castledger.functions.text import is_blank, strip_space
 from castledger.operators.joins import join_lookup
 from castledger.operators.rows import labelled
-from castledger.operators.stages import persisted, stage
+from castledger.operators.stages import materialize, persisted
 from castledger.plans.parsing import accepted_messages, field_text, parse_messages
 from castledger.schemas import ACTORS, BIGINT, ROLES, ROLES_TOPIC, STRING, TOPICS, TableSpec, Topic, schema_of
 from castledger.sources.topics import Broker
@@ -119,7 +119,7 @@ def start_female_roles(broker: Broker, warehouse: Warehouse, settings: StreamSet
     job to pick up actors that were loaded later.
     """
     table = warehouse.ensure(FEMALE_ROLES)
-    names = stage(one_row_per_person(warehouse.table(ACTORS).read(), "actor_id")).rows
+    names = materialize(one_row_per_person(warehouse.table(ACTORS).read(), "actor_id"))
 
     def enrich(batch: DataFrame, load_id: str) -> None:
         table.append(join_lookup(batch, names, "actor_id"), load_id)

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from castledger.functions.messages import message_text
 from castledger.plans.cleaning import clean_people
-from castledger.schemas import ACTORS, DIRECTORS_TOPIC, MOVIES_TOPIC, ROLES_TOPIC, Topic
+from castledger.plans.inventory import control_totals
+from castledger.schemas import ACTORS, DIRECTORS_TOPIC, MOVIES_TOPIC, ROLES_TOPIC, TOPICS, Topic
 from castledger.sources.locations import scratch_folder
 from castledger.sources.snapshot import Snapshot
 from castledger.sources.warehouse import FolderWarehouse
@@ -55,12 +56,23 @@ def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(ingest.QUARANTINED_MESSAGES).read()
 
 
-def archive_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream every raw message into an archive by topic and date, and return the messages as text."""
+def _archive(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "archive").path
     run_streams([archive.start_archive(Snapshot(spark, folder).broker, target, StreamSettings.scratch(spark))])
+    return archive.read_archive(spark, target)
+
+
+def archive_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every raw message into an archive by topic and date, and return the messages as text."""
     message = message_text(F.col("value")).alias("message")
-    return archive.read_archive(spark, target).select("topic", "msg_offset", "msg_time", "msg_date", message)
+    return _archive(spark, folder).select("topic", "msg_offset", "msg_time", "msg_date", message)
+
+
+def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse a recovery: archive the topics, rebuild their tables from the archive alone, and total them."""
+    warehouse = FolderWarehouse.scratch(spark)
+    archive.rebuild_tables(_archive(spark, folder), warehouse)
+    return control_totals(warehouse, [topic.table for topic in TOPICS])
 
 
 def stream_dedup_roles(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,7 +128,8 @@ class _Hostile:
             fields = [self.film(), self.number(range(120)), draw.choice(self.ROLES)]
         else:
             fields = [self.film(), self.number(range(30))]
-        return ";".join(draw.choices([fields, fields[:-1], [*fields, "extra"], [], ["id", "x", "y"]], [88, 4, 4, 2, 2])[0])
+        shapes = [fields, fields[:-1], [*fields, "extra"], [], ["id", "x", "y"]]
+        return ";".join(draw.choices(shapes, [88, 4, 4, 2, 2])[0])
 
     def topic(self, lines: list[str]) -> list[tuple]:
         """Times lie on or a microsecond beside multiples of five minutes, where the rules have their borders."""

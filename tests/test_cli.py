@@ -37,7 +37,7 @@ def run(tmp_path):
         cli.main(shlex.split(" ".join(parts).format(tmp_path)))
 
     write_exports(tmp_path)
-    feeds = {"movies": "1;Alpha;1999;8;4\n2;Beta;2000;;4\n", "roles": "1;1;Hero\n1;1;Hero\n1;3;\n", "directors": "1;10\n"}
+    feeds = {"movies": "1;Alpha;1999;8;4\n2;B;2000;;4\n", "roles": "1;1;Hero\n1;1;Hero\n1;3;\n", "directors": "1;10\n"}
     for name, text in feeds.items():
         (tmp_path / f"{name}.txt").write_text(text)
     run_command("publish --topics {0}/topics", *[f"--{name} {{0}}/{name}.txt" for name in feeds])

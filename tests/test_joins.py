@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from castledger.operators.joins import fits_broadcast, join_in_tiles, join_lookup, repeated_lookups
-from castledger.operators.stages import stage
+from castledger.operators.stages import materialize
 from tests.comparing import bag
 
 
@@ -12,13 +12,13 @@ from tests.comparing import bag
 def facts(spark):
     """A third of the rows have one key and a sixth have none. Twenty other keys are warm."""
     key = F.when(F.col("id") < 400, 0).when(F.col("id") < 1000, F.col("id") % 20 + 1)
-    return stage(spark.range(1200).select(key.alias("key"), F.col("id").alias("fact"))).rows
+    return materialize(spark.range(1200).select(key.alias("key"), F.col("id").alias("fact")))
 
 
 @pytest.fixture
 def lookup(spark):
     rows = [(0, "hot"), (0, "hot again"), (None, "keyless"), (99, "unused"), *[(key, "warm") for key in range(5, 21)]]
-    return stage(spark.createDataFrame(rows, "key long, label string")).rows
+    return materialize(spark.createDataFrame(rows, "key long, label string"))
 
 
 def busiest_share(rows):

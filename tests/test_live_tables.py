@@ -87,7 +87,8 @@ def test_a_revision_withdraws_the_score_from_its_former_year(broker, warehouse,
         run_streams([films.start_scores_by_year(broker, warehouse, catch_up)])
         return sorted(warehouse.table(films.SCORES_BY_YEAR).read().collect())
 
-    assert summary_after("1;A;1999;9", "2;B;2000;8", "3;C;2000;4", first_offset=10) == [(1999, 1, 9, 9), (2000, 2, 6, 8)]
+    first_scores = "1;A;1999;9", "2;B;2000;8", "3;C;2000;4"
+    assert summary_after(*first_scores, first_offset=10) == [(1999, 1, 9, 9), (2000, 2, 6, 8)]
     assert summary_after("1;A;2000;2", "2;B;0;8", first_offset=20) == [(2000, 2, 3, 4)]
     assert summary_after("1;A;1950;10", first_offset=0) == [(2000, 2, 3, 4)]
 
@@ -133,3 +134,9 @@ def test_female_count_follows_the_files_as_they_land(warehouse, catch_up, tmp_pa
     (folders[1] / "2.csv").write_text(header + "".join(actors[5:]))
     run_streams([start()])
     assert bag(warehouse.table(FEMALE_COUNT).read()) == bag([(1999, 1, 3), (2000, 1, 1)])
+
+
+def test_a_landing_file_with_shuffled_columns_is_refused(warehouse, catch_up, tmp_path):
+    (tmp_path / "actors.csv").write_text("index,id,first_name,last_name,year,gender\n0,1,Ann,Lee,1999,F\n")
+    with pytest.raises(StreamingQueryException, match="actors.csv"):
+        run_streams([summaries.start_female_count(f"{tmp_path}/d*.csv", f"{tmp_path}/a*.csv", warehouse, catch_up)])

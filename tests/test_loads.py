@@ -41,8 +41,8 @@ def paths(tmp_path):
 @pytest.fixture
 def people_lines(spark):
     def parse(*lines):
-        numbered = spark.createDataFrame([(n, f"0,{line}") for n, line in enumerate(lines)], "line_no long, line string")
-        return parse_csv_lines(numbered, ACTORS_HEADER)
+        numbered = [(number, f"0,{line}") for number, line in enumerate(lines)]
+        return parse_csv_lines(spark.createDataFrame(numbered, "line_no long, line string"), ACTORS_HEADER)
 
     return parse
 

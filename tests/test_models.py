@@ -108,7 +108,8 @@ def test_the_curve_is_found_for_awkward_counts(spark, counts):
 def labels(folder, column, usable, without_label):
     return ask(
         folder,
-        f"""SELECT id, CASE WHEN label IS NULL THEN '{without_label}' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END, label
+        f"""SELECT id, CASE WHEN label IS NULL THEN '{without_label}' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END,
+                   label
             FROM (SELECT id, arg_max({column}, msg_offset) FILTER ({usable}) AS label
                   FROM movie_messages WHERE id IS NOT NULL GROUP BY id)""",
     )

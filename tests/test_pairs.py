@@ -38,7 +38,8 @@ def expected_partners(pairs, min_shared):
 
 
 def found_partners(left, right, min_shared):
-    return bag(frequent_partners(left, right, min_shared).select("member_a", "member_b", "shared", "total_a", "total_b"))
+    found = frequent_partners(left, right, min_shared)
+    return bag(found.select("member_a", "member_b", "shared", "total_a", "total_b"))
 
 
 @pytest.mark.parametrize("min_shared", [1, 3, 6])
@@ -78,7 +79,8 @@ def test_huge_groups_match_and_ubiquitous_members_bring_no_candidates(spark):
     own = [F.col("id") * 2 + 100_000, F.col("id") * 2 + 100_001]
     small = spark.range(40_000).select("id", F.explode(F.array(F.lit(-1), F.lit(-2), F.lit(-3), *own)))
     huge = spark.range(50_000).select(F.lit(-1), "id").union(spark.range(30_000).select(F.lit(-2), "id"))
-    assert similar_groups(small.union(huge).toDF("group", "member"), Fraction(3, 5)).collect() == [(-2, -1, 30_000, 0.6)]
+    links = small.union(huge).toDF("group", "member")
+    assert similar_groups(links, Fraction(3, 5)).collect() == [(-2, -1, 30_000, 0.6)]
 
 
 def edit_distance(first, second):
