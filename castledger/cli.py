@@ -12,8 +12,10 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from castledger.plans import bootstrap, derived, loads, maintenance, publishing
+from castledger.plans.queries import movie_score_history
 from castledger.quality.loads import audit_load
 from castledger.queries import QUERIES
+from castledger.reports.queries import film_facts
 from castledger.schemas import ACTORS, DIRECTORS, TOPICS, WAREHOUSE_TABLES, TableSpec
 from castledger.session import build_session
 from castledger.sources.exports import ExportPaths, read_exports, read_people, with_line_order
@@ -23,8 +25,6 @@ from castledger.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, F
 from castledger.streaming import archive, films, ingest, matching, summaries
 from castledger.streaming.runner import DEFAULT_INTERVAL, StopCondition, StreamSettings, run_streams
 
-TABLES = {spec.name: spec for spec in WAREHOUSE_TABLES}
-
 LIVE_TABLES = {
     ingest.DISTINCT_ROLES.name: ingest.start_distinct_roles,
     ingest.FEMALE_ROLES.name: ingest.start_female_roles,
@@ -36,6 +36,8 @@ LIVE_TABLES = {
     matching.ROLE_ALERTS.name: matching.start_role_alerts,
 }
 
+BUILT_TABLES = {"film_facts": film_facts, "movie_score_history": movie_score_history}
+
 SHOWN_ROWS = 50
 
 
@@ -113,14 +115,30 @@ def rebuild_tables(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table without its repeated rows."""
-    maintenance.compact(_warehouse(spark, args).table(TABLES[args.table]))
+    """Rewrite a table in few files and without its repeated rows."""
+    maintenance.compact(_warehouse(spark, args).open(args.table))
+
+
+def merge_files(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table in few files, keeping every row."""
+    maintenance.merge_files(_warehouse(spark, args).open(args.table))
+
+
+def show_table(spark: SparkSession, args: Namespace) -> None:
+    """Print the first rows of a table."""
+    _warehouse(spark, args).open(args.table).read().show(SHOWN_ROWS)
+
+
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """List a table's folders whose rows have been replaced."""
+    for folder in _warehouse(spark, args).open(args.table).superseded():
+        print(folder.path)
 
 
 def merge_people(spark: SparkSession, args: Namespace) -> None:
     """Merge a later export into actors or directors by id."""
     export = with_line_order(read_people(spark, args.export))
-    merged = maintenance.merge_people(_warehouse(spark, args).table(TABLES[args.table]), export)
+    merged = maintenance.merge_people(_warehouse(spark, args).open(args.table), export)
     merged.groupBy("origin").count().show()
 
 
@@ -148,6 +166,11 @@ def take_snapshot(spark: SparkSession, args: Namespace) -> None:
     Snapshot(spark, args.snapshot).capture(read_exports(spark, _exports(args)), _broker(spark, args))
 
 
+def build_table(spark: SparkSession, args: Namespace) -> None:
+    """Build film_facts or movie_score_history from a snapshot, replacing an earlier build."""
+    BUILT_TABLES[args.table](spark, args.snapshot, _warehouse(spark, args))
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, audit or model on a snapshot."""
     result = QUERIES[args.name](spark, args.snapshot)
@@ -227,7 +250,9 @@ def build_parser() -> ArgumentParser:
 
     add(archive_topics, _topics, _schedule).add_argument("--archive", metavar="FOLDER", required=True)
     add(rebuild_tables, _any_warehouse).add_argument("--archive", metavar="FOLDER", required=True)
-    add(compact, _folder_warehouse).add_argument("table", choices=TABLES)
+    add(compact, _folder_warehouse).add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
+    for job in (merge_files, show_table, list_superseded):
+        add(job, _folder_warehouse).add_argument("table")
 
     command = add(merge_people, _folder_warehouse)
     command.add_argument("table", choices=[ACTORS.name, DIRECTORS.name])
@@ -241,11 +266,11 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--output", metavar="FOLDER", required=True)
 
     add(audit_exports, _three_exports).add_argument("--quarantine", metavar="FOLDER", required=True)
-    add(take_snapshot, _three_exports, _topics).add_argument("--snapshot", metavar="FOLDER", required=True)
+    add(take_snapshot, _three_exports, _topics, _snapshot)
+    add(build_table, _snapshot, _any_warehouse).add_argument("table", choices=BUILT_TABLES)
 
-    command = add(query)
+    command = add(query, _snapshot)
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="see list-queries")
-    command.add_argument("--snapshot", metavar="FOLDER", required=True)
     _any_warehouse(command, required=False)
 
     commands.add_parser("list-queries", help="List the queries.")
@@ -262,6 +287,10 @@ def _three_exports(command: ArgumentParser) -> None:
     command.add_argument("--genres", metavar="CSV", required=True)
 
 
+def _snapshot(command: ArgumentParser) -> None:
+    command.add_argument("--snapshot", metavar="FOLDER", required=True)
+
+
 def _folder_warehouse(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", metavar="FOLDER", required=True)
 

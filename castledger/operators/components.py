@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count, islice
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from castledger.operators.in_task import chunk_roots
 from castledger.operators.joins import join_lookup
-from castledger.operators.stages import Stage, stage
+from castledger.operators.stages import Stage, stage, staged
 
 # A task works on this many Arrow batches at a time: a million edges at the default batch size.
 BATCHES_PER_CHUNK = 100
@@ -27,28 +25,28 @@ def connected_members(links: DataFrame) -> DataFrame:
     are partitioned, that removes a steady share of the nodes, so the passes are logarithmic in number.
     """
     edges = links.select((F.col("member") * 2).alias("node"), (F.col("group") * 2 + 1).alias("root"))
-    passes: list[Stage] = []
-    contracted = None
-    for seed in count():
-        passes.append(stage(_stars(edges, seed)))
-        if contracted:
-            contracted.discard()
-        contracted = stage(_contract(passes[-1].rows))
-        if not contracted.count:
-            break
-        edges = contracted.rows
-
-    labels = stage(_labels(passes[-1].rows))
+    passes = [stage(_stars(edges, seed=0))]
+    while True:
+        with staged(_contract(passes[-1].rows)) as remaining:
+            if not remaining.count:
+                break
+            passes.append(stage(_stars(remaining.rows, seed=len(passes))))
+
+    members = _final_labels(passes).where(F.col("node").bitwiseAND(1) == 0)
+    return members.select(F.shiftright("node", 1).alias("member"), F.col("label").alias("component"))
+
+
+def _final_labels(passes: list[Stage]) -> DataFrame:
+    """Follow each node through all passes. Going backwards, only the last join is as large as the graph."""
+    later = passes[-1]
+    labels = _labels(later.rows)
     for earlier in reversed(passes[:-1]):
-        later = labels
-        final = later.rows.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        followed = join_lookup(_labels(earlier.rows), final, "label", "left")
-        labels = stage(followed.select("node", F.coalesce("final", "label").alias("label")))
+        followed = join_lookup(_labels(earlier.rows), labels.toDF("label", "final"), "label", "left")
+        merged = stage(followed.select("node", F.coalesce("final", "label").alias("label")))
+        earlier.discard()
         later.discard()
-    for finished in [*passes, contracted]:
-        finished.discard()
-    members = labels.rows.where(F.col("node").bitwiseAND(1) == 0)
-    return members.select(F.shiftright("node", 1).alias("member"), F.col("label").alias("component"))
+        later, labels = merged, merged.rows
+    return labels
 
 
 def _stars(edges: DataFrame, seed: int) -> DataFrame:
@@ -56,27 +54,11 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
 
     The window sees one row per chunk for a node, however many edges the node has.
     """
-    chunk_length = BATCHES_PER_CHUNK
-
-    # Nested, so that it is sent to the executors whole and they don't need this package installed.
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, chunk_length)):
-            node, root, *priorities = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
-            priority, seen_at, ends = np.unique(np.concatenate(priorities), return_index=True, return_inverse=True)
-            nodes, ends = np.concatenate([node, root])[seen_at], ends.reshape(2, -1)
-            parent = np.arange(len(nodes))
-            while ends.size:
-                np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(parent, parent[parent]):
-                    parent = parent[parent]
-                ends = parent[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            yield pa.record_batch({"node": nodes, "root": nodes[parent], "priority": priority[parent]})
-
     # For a fixed seed, the hash of a single 64-bit number is one-to-one, so no two nodes tie.
     ends = [F.col(name).cast("bigint") for name in ("node", "root")]
     ranked = edges.select(*ends, *[F.xxhash64(F.lit(seed), end) for end in ends])
-    stars = ranked.mapInArrow(contract_chunks, "node bigint, root bigint, priority bigint")
+    find_roots = partial(chunk_roots, batches_per_chunk=BATCHES_PER_CHUNK)
+    stars = ranked.mapInArrow(find_roots, "node bigint, root bigint, priority bigint")
     by_priority = Window.partitionBy("node").orderBy("priority")
     return stars.select(
         "node",

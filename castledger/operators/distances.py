@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castledger.operators.components import connected_members
+from castledger.operators.in_task import search_piece
 from castledger.operators.joins import join_lookup
 from castledger.operators.rows import stack
 from castledger.operators.stages import materialize, stage
@@ -51,26 +50,11 @@ def member_distances(links: DataFrame, start_groups: DataFrame) -> DataFrame:
 
 def _finish_small_pieces(links: DataFrame, frontier: DataFrame, distance: int) -> tuple[DataFrame, DataFrame]:
     """The distances within all small connected pieces of ``links``, and the links of the large ones."""
-
-    # Nested, so that it is sent to the executors whole and they don't need this package installed.
-    def search(piece: pd.DataFrame) -> pd.DataFrame:
-        members_of, groups_of = defaultdict(list), defaultdict(list)
-        for group, member in zip(piece["group"], piece["member"]):
-            members_of[group].append(member)
-            groups_of[member].append(group)
-        distances = dict.fromkeys(groups_of)
-        waiting = deque((group, distance) for group in piece["group"][piece["on_frontier"].notna()])
-        while waiting:
-            group, steps = waiting.popleft()
-            for member in members_of.pop(group, []):
-                if distances[member] is None:
-                    distances[member] = steps
-                    waiting.extend((other, steps + 1) for other in groups_of[member])
-        return pd.DataFrame({"member": list(distances), "distance": pd.array(list(distances.values()), "Int64")})
-
     pieces = materialize(join_lookup(links, connected_members(links), "member"))
     large = pieces.groupBy("component").count().where(F.col("count") > MAX_LINKS_PER_TASK).drop("count")
     small = join_lookup(pieces, large, "component", "left_anti")
     marked = join_lookup(small, frontier.withColumn("on_frontier", F.lit(True)), "group", "left")
-    finished = marked.groupBy("component").applyInPandas(search, "member bigint, distance bigint")
+    finished = marked.groupBy("component").applyInArrow(
+        lambda piece: search_piece(piece, distance), "member bigint, distance bigint"
+    )
     return finished, join_lookup(pieces, large, "component", "left_semi").drop("component")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from castledger.operators.joins import repeated_lookups
 from castledger.operators.stages import stage
 
+# Usual settings need about fifteen steps. A tolerance below floating-point error would never be met.
+MAX_STEPS = 500
+
 
 def walk_shares(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each member's long-run ``share`` of a random walk, scaled to average 1.
@@ -32,7 +36,7 @@ def walk_shares(links: DataFrame, damping: float, tolerance: float) -> DataFrame
         return estimate.select("member", "share")
 
     with repeated_lookups(staged.rows, "member") as by_member, repeated_lookups(staged.rows, "group") as by_group:
-        for momentum, gain in _chebyshev_weights(damping):
+        for momentum, gain in islice(_chebyshev_weights(damping), MAX_STEPS):
             outflow = by_member(estimate.select("member", (share / F.col("degree")).alias("flow")))
             inflow = by_group(outflow.groupBy("group").agg(F.avg("flow").alias("flow")))
             checked = (
@@ -53,6 +57,8 @@ def walk_shares(links: DataFrame, damping: float, tolerance: float) -> DataFrame
             if error <= tolerance / (1 + tolerance):
                 break
             estimate = state.rows.withColumn("share", share + F.col("step"))
+        else:
+            raise ArithmeticError(f"the shares are still off by up to {error:.2g} after {MAX_STEPS} steps")
     staged.discard()
     return state.rows.select("member", "share")
 

@@ -10,7 +10,7 @@ from castledger.operators.rows import drop_missing, latest_per_key, with_scan_po
 from castledger.operators.stages import materialize
 from castledger.plans.cleaning import ACTOR_COUNT, DIRECTOR_COUNT, female_tallies, people, reported_years
 from castledger.schemas import FEMALE, FEMALE_COUNT, TableSpec
-from castledger.sources.tables import FolderTable
+from castledger.sources.folder_tables import FolderTable
 from castledger.sources.warehouse import FolderWarehouse
 
 # Each export's yearly counts, including the one-sided years that ``female_count`` leaves out.
@@ -27,6 +27,11 @@ def compact(table: FolderTable) -> DataFrame:
     return before.groupBy(*before.columns).agg(F.count("*").alias("copies"))
 
 
+def merge_files(table: FolderTable) -> None:
+    """Rewrite a table that many micro-batches have filled as few large files, keeping every row."""
+    table.rewrite(lambda rows: rows.hint("rebalance"))
+
+
 def merge_people(table: FolderTable, export: DataFrame) -> DataFrame:
     """Merge a later people export into ``actors`` or ``directors`` by id. Merging it twice does no harm.
 

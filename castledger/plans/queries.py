@@ -11,7 +11,7 @@ from castledger.plans.maintenance import build_female_count, merge_people, refre
 from castledger.schemas import ACTORS, MOVIES_GENRES, MOVIES_TOPIC
 from castledger.sources.locations import scratch_folder
 from castledger.sources.snapshot import Snapshot
-from castledger.sources.warehouse import FolderWarehouse
+from castledger.sources.warehouse import FolderWarehouse, Warehouse
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +46,8 @@ def sorted_actors_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def movie_score_history(spark: SparkSession, folder: str) -> DataFrame:
+def movie_score_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the table of each film's successive scores and the offsets between which each held."""
-    history = FolderWarehouse.scratch(spark).ensure(SCORE_HISTORY)
+    history = (warehouse or FolderWarehouse.scratch(spark)).ensure(SCORE_HISTORY)
     history.replace(score_history(Snapshot(spark, folder).messages(MOVIES_TOPIC)))
     return history.read()

@@ -52,7 +52,7 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
         # If another job has just made the target, Hadoop moves a folder into it instead of failing.
-        if (target / self.name).exists():
+        if self._file_system.isDirectory(target._hadoop_path) and (target / self.name).exists():
             (target / self.name).rename(self)
             raise FileExistsError(f"{target.path} was written by another job in the meantime")
 

@@ -10,8 +10,9 @@ from typing import Generic, TypeVar
 from pyspark.sql import Column, SparkSession
 
 from castledger.schemas import WAREHOUSE_TABLES, TableSpec
+from castledger.sources.folder_tables import FolderTable, SlicedTable, stored_spec
 from castledger.sources.locations import Location, scratch_folder
-from castledger.sources.tables import CatalogTable, ConnectorTable, FolderTable, SlicedTable, Table
+from castledger.sources.tables import CatalogTable, ConnectorTable, Table
 
 TableKind = TypeVar("TableKind", bound=Table)
 
@@ -47,16 +48,20 @@ class FolderWarehouse(Warehouse[FolderTable]):
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
     def table(self, spec: TableSpec) -> FolderTable:
-        return FolderTable(self._location(spec), spec)
+        return FolderTable(self._location(spec.name), spec)
+
+    def open(self, name: str) -> FolderTable:
+        """An existing table, with whatever columns it was created with."""
+        return self.table(stored_spec(self._location(name)))
 
     def ensure_sliced(self, spec: TableSpec, slice_of: Column) -> SlicedTable:
         """A table for upserts, created first if it is absent."""
-        table = SlicedTable(self._location(spec), spec, slice_of)
+        table = SlicedTable(self._location(spec.name), spec, slice_of)
         table.create()
         return table
 
-    def _location(self, spec: TableSpec) -> Location:
-        return Location(self.spark, self.root) / spec.name
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, self.root) / name
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,6 @@ from castledger.operators.rows import latest_per_key, replace_by_key, with_scan_
 from castledger.operators.stages import persisted, staged
 from castledger.plans.parsing import accepted_messages
 from castledger.schemas import BIGINT, DOUBLE, MOVIES_TOPIC, ROLES_TOPIC, STRING, TIMESTAMP, TableSpec, schema_of
-from castledger.sources.tables import SlicedTable
 from castledger.sources.topics import Broker
 from castledger.sources.warehouse import FolderWarehouse
 from castledger.streaming.runner import StreamSettings, start_batches
@@ -50,9 +49,8 @@ _CAST_SLOTS = TableSpec(
 _CAST_MENTIONS = TableSpec("cast_mentions", schema_of(id=BIGINT, slot=BIGINT, actor_id=BIGINT))
 
 
-def film_table(warehouse: FolderWarehouse, spec: TableSpec) -> SlicedTable:
-    """A table that is sliced by ranges of film ids."""
-    return warehouse.ensure_sliced(spec, floor_div(F.col("id"), FILMS_PER_SLICE))
+def _id_range() -> Column:
+    return floor_div(F.col("id"), FILMS_PER_SLICE)
 
 
 def _keep_newest(stored: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def start_current_films(broker: Broker, warehouse: FolderWarehouse, settings: St
 
     The highest offset wins, so a micro-batch that comes twice or out of order changes nothing.
     """
-    films = film_table(warehouse, CURRENT_FILMS)
+    films = warehouse.ensure_sliced(CURRENT_FILMS, _id_range())
 
     def upsert(batch: DataFrame, _load_id: str) -> None:
         with persisted(batch):
@@ -79,7 +77,7 @@ def start_scores_by_year(broker: Broker, warehouse: FolderWarehouse, settings: S
     A best score can't be withdrawn from a running total. So each film's score is upserted, the touched
     slices are summed up again, and the summary is combined from the sums of all slices.
     """
-    films = film_table(warehouse, _FILM_SCORES)
+    films = warehouse.ensure_sliced(_FILM_SCORES, _id_range())
     slice_sums, summary = warehouse.ensure_all([_SLICE_SCORES, SCORES_BY_YEAR])
 
     def update(batch: DataFrame, _load_id: str) -> None:
@@ -118,7 +116,7 @@ def start_cast_deliveries(broker: Broker, warehouse: FolderWarehouse, settings:
     of just its films are worked out anew. A slot is as long as the gap, so no delivery ends inside one.
     """
     slots, mentions = warehouse.ensure_all([_CAST_SLOTS, _CAST_MENTIONS])
-    deliveries = film_table(warehouse, CAST_DELIVERIES)
+    deliveries = warehouse.ensure_sliced(CAST_DELIVERIES, _id_range())
 
     def update(batch: DataFrame, load_id: str) -> None:
         with persisted(batch), staged(_sum_slots(batch), lowest=F.min("id"), highest=F.max("id")) as arrived:

@@ -49,13 +49,15 @@ _ANNOUNCEMENTS = TableSpec("film_announcements", schema_of(id=BIGINT, slot=BIGIN
 
 
 def start_film_director_pairs(
-    broker: Broker, warehouse: Warehouse, settings: StreamSettings, max_lateness: str | None = None
+    broker: Broker, warehouse: Warehouse, settings: StreamSettings, salts: int = 4, max_lateness: str | None = None
 ) -> StreamingQuery:
     """Start pairing scored film messages with director messages sent within ``PAIRING_SPAN`` of them.
 
-    The join key includes a time slot, which spreads a much-revised film over many tasks and keeps its
-    distant messages from being compared. By default every message stays in the state, so that no partner
-    is too late. A ``max_lateness`` such as ``"2 days"`` bounds the state and ignores what comes later.
+    The join key includes a time slot, so a film's distant messages are never compared. Within a slot, its
+    messages are dealt over ``salts`` tasks, a number that must stay the same for the life of the checkpoint.
+
+    By default every message stays in the state, so that no partner is too late. A ``max_lateness`` such as
+    ``"2 days"`` bounds the state and ignores what comes later.
     """
     movies = accepted_messages(broker.stream(MOVIES_TOPIC), MOVIES_TOPIC, "id").select(
         "id", F.col("msg_offset").alias("movie_offset"), F.col("msg_time").alias("movie_time"), "title", "score"
@@ -72,7 +74,9 @@ def start_film_director_pairs(
     reach = [F.col("msg_time") - PAIRING_SPAN, F.col("msg_time") + PAIRING_SPAN]
     movies = movies.withColumn("slot", time_slot(F.col("movie_time"), slot_length))
     directors = directors.withColumn("slot", F.explode(F.array(*[time_slot(end, slot_length) for end in reach])))
-    pairs = movies.join(directors, ["id", "slot"]).where(F.col("movie_time").between(*reach))
+    movies = movies.withColumn("salt", F.pmod(F.hash("movie_offset"), F.lit(salts)))
+    directors = directors.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    pairs = movies.join(directors, ["id", "slot", "salt"]).where(F.col("movie_time").between(*reach))
     sink = append_to(warehouse.ensure(FILM_DIRECTOR_PAIRS))
     return start_batches(pairs.select(*FILM_DIRECTOR_PAIRS.columns), settings, "film-director-pairs", sink)
 

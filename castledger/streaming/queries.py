@@ -90,7 +90,7 @@ def stream_female_roles(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_movies_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one current row per film from the movies stream."""
-    return films.film_table(_replay(spark, folder, films.start_current_films), films.CURRENT_FILMS).read()
+    return _replay(spark, folder, films.start_current_films).table(films.CURRENT_FILMS).read()
 
 
 def stream_scores_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,12 +100,12 @@ def stream_scores_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_cast_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Group each film's casting messages into deliveries, split by pauses of more than five minutes."""
-    return films.film_table(_replay(spark, folder, films.start_cast_deliveries), films.CAST_DELIVERIES).read()
+    return _replay(spark, folder, films.start_cast_deliveries).table(films.CAST_DELIVERIES).read()
 
 
 def stream_topic_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Count each topic's messages, bytes and accepted rows in every 15 seconds."""
-    return summaries.throughput_table(_replay(spark, folder, summaries.start_throughput)).read()
+    return _replay(spark, folder, summaries.start_throughput).table(summaries.TOPIC_THROUGHPUT).read()
 
 
 def stream_movie_director_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,4 @@ def run_streams(streams: Iterable[StreamingQuery], until: StopCondition | None =
 
 def is_idle(stream: StreamingQuery) -> bool:
     """Whether a timed stream has looked for messages and found none left to process."""
-    has_run = stream.lastProgress is not None
-    status = stream.status
-    return has_run and not status["isDataAvailable"] and not status["isTriggerActive"]
+    return stream.lastProgress is not None and not stream.status["isDataAvailable"]

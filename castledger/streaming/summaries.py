@@ -27,7 +27,6 @@ from castledger.schemas import (
     schema_of,
 )
 from castledger.sources.exports import stream_csv
-from castledger.sources.tables import SlicedTable
 from castledger.sources.topics import Broker
 from castledger.sources.warehouse import FolderWarehouse
 from castledger.streaming.runner import StreamSettings, start_batches
@@ -64,17 +63,12 @@ def start_female_count(
     return start_batches(tallies, settings, "female-count", store, output_mode="complete")
 
 
-def throughput_table(warehouse: FolderWarehouse) -> SlicedTable:
-    """The table ``topic_throughput``, sliced by day."""
-    return warehouse.ensure_sliced(TOPIC_THROUGHPUT, time_slot(F.col("window_start"), timedelta(days=1)))
-
-
 def start_throughput(broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings) -> StreamingQuery:
     """Start counting each topic's messages, bytes and accepted rows per 15 seconds of the sender's clock.
 
     A late message corrects its window. The state grows with time, not traffic: 5,760 rows per topic a day.
     """
-    table = throughput_table(warehouse)
+    table = warehouse.ensure_sliced(TOPIC_THROUGHPUT, time_slot(F.col("window_start"), timedelta(days=1)))
 
     def traffic(topic: Topic) -> DataFrame:
         parsed = parse_messages(broker.stream(topic), topic)

@@ -33,11 +33,11 @@ def bag(rows: DataFrame | list[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: str) -> int:
     """Check names, types and rows, in any order, and return the number of rows."""
     with open_snapshot(folder) as connection:
         expected = _comparable(connection.sql(sql).to_arrow_table())
-    actual = _comparable(result.toArrow())
+    actual = _comparable(result.toArrow() if isinstance(result, DataFrame) else result)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

@@ -4,32 +4,38 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from castledger.operators import components, distances, joins, ordering, partners, similar_groups
 from castledger.sources.topics import FolderBroker
 from castledger.sources.warehouse import FolderWarehouse
-from castledger.streaming import films
 from castledger.streaming.runner import StreamSettings
 from tests import samples
+from tests.running import large_input_paths, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, which compile and allocate more than they compute.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # An awkward zone, to show that no result depends on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -50,6 +56,11 @@ def medium_snapshot(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def full_snapshot(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def hostile_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_snapshot(tmp_path_factory.mktemp("hostile"), **samples.hostile_rows())
@@ -63,18 +74,8 @@ def empty_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    former: dict[str, str | None] = {}
-
-    def change(key: str, value: object) -> None:
-        former.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in former.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as undo:
+        yield lambda key, value: undo.enter_context(settings(spark, {key: value}))
 
 
 @pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
@@ -83,22 +84,9 @@ def either_ansi_mode(request: pytest.FixtureRequest, configure: Callable) -> Non
 
 
 @pytest.fixture
-def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few hundred rows take the paths of a huge input: no broadcasts, and every size limit reached."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 3)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
-    monkeypatch.setattr(joins, "TILE_SIDE", 5)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 7)
-    monkeypatch.setattr(ordering, "NUMBERS_PER_TASK", 4)
-    monkeypatch.setattr(partners, "CROWD_SIZE", 3)
-    monkeypatch.setattr(similar_groups, "SHARD_SIZE", 4)
-    monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 2)
-    monkeypatch.setattr(distances, "LEVELS_BEFORE_SPLITTING", 3)
-    monkeypatch.setattr(distances, "MAX_LINKS_PER_TASK", 12)
-    monkeypatch.setattr(films, "FILMS_PER_SLICE", 16)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_input_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

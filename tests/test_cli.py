@@ -58,11 +58,16 @@ def test_loading_step_by_step_leaves_nothing_for_the_whole_load(run, warehouse):
     assert sizes(warehouse) == [1, 3, 3, 5, 3, 2, 1]
 
 
-def test_archive_rebuild_and_compact(run, warehouse):
+def test_archive_rebuild_and_compact(run, warehouse, capsys):
     run("archive-topics --until-caught-up --archive {0}/archive", STREAMS)
     run("rebuild-tables --archive {0}/archive", WAREHOUSE)
+    run("merge-files roles", WAREHOUSE)
+    run("show-table roles", WAREHOUSE)
+    assert capsys.readouterr().out.count("Hero") == 2
     run("compact roles", WAREHOUSE)
     assert bag(warehouse.table(ROLES).read()) == bag([(1, 1, "Hero\n"), (1, 3, "\n")])
+    run("list-superseded roles", WAREHOUSE)
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.splitlines()] == ["version=1", "version=2"]
 
 
 def test_jobs_on_people_exports(spark, run, warehouse, tmp_path):
@@ -90,7 +95,10 @@ def test_queries_run_on_a_snapshot_of_live_inputs(spark, run, capsys):
     run("take-snapshot --snapshot {0}/snapshot --topics {0}/topics", EXPORTS)
     run("query top_films_per_genre --snapshot {0}/snapshot")
     assert "Alpha" in capsys.readouterr().out
-    run("query film_facts --snapshot {0}/snapshot --database default")
+    run("query female_actors_per_year --snapshot {0}/snapshot --database default")
+    assert spark.table("female_actors_per_year").count() == 4
+    for _ in range(2):
+        run("build-table film_facts --snapshot {0}/snapshot --database default")
     assert spark.table("film_facts").collect() == [(1, "Alpha", 1999, 8.0, ["Comedy", "Drama"], 2, 1, 1, 1)]
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from castledger.plans.bootstrap import load_warehouse
 from castledger.schemas import DIRECTORS_TOPIC, MOVIES_TOPIC, ROLES, ROLES_TOPIC, TOPICS
-from castledger.sources.tables import FolderTable
+from castledger.sources.folder_tables import FolderTable
 from castledger.streaming import archive
 from castledger.streaming.ingest import QUARANTINED_MESSAGES, ingest_topics, start_ingest
 from castledger.streaming.runner import StreamSettings, run_streams, running

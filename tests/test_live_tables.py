@@ -17,22 +17,18 @@ from tests.comparing import assert_matches_sql, bag
 from tests.samples import ACTORS_CSV, DIRECTORS_CSV, deliver, hostile_rows, messages
 
 
-def plain(spec):
+def stored(spec):
     return lambda warehouse: warehouse.table(spec).read()
 
 
-def by_film(spec):
-    return lambda warehouse: films.film_table(warehouse, spec).read()
-
-
 JOBS = {
-    queries.stream_dedup_roles: (ingest.start_distinct_roles, plain(ingest.DISTINCT_ROLES)),
-    queries.stream_female_roles: (ingest.start_female_roles, plain(ingest.FEMALE_ROLES)),
-    queries.stream_movies_upsert: (films.start_current_films, by_film(films.CURRENT_FILMS)),
-    queries.stream_scores_by_year: (films.start_scores_by_year, plain(films.SCORES_BY_YEAR)),
-    queries.stream_cast_deliveries: (films.start_cast_deliveries, by_film(films.CAST_DELIVERIES)),
-    queries.stream_topic_throughput: (summaries.start_throughput, lambda w: summaries.throughput_table(w).read()),
-    queries.stream_movie_director_join: (matching.start_film_director_pairs, plain(matching.FILM_DIRECTOR_PAIRS)),
+    queries.stream_dedup_roles: (ingest.start_distinct_roles, stored(ingest.DISTINCT_ROLES)),
+    queries.stream_female_roles: (ingest.start_female_roles, stored(ingest.FEMALE_ROLES)),
+    queries.stream_movies_upsert: (films.start_current_films, stored(films.CURRENT_FILMS)),
+    queries.stream_scores_by_year: (films.start_scores_by_year, stored(films.SCORES_BY_YEAR)),
+    queries.stream_cast_deliveries: (films.start_cast_deliveries, stored(films.CAST_DELIVERIES)),
+    queries.stream_topic_throughput: (summaries.start_throughput, stored(summaries.TOPIC_THROUGHPUT)),
+    queries.stream_movie_director_join: (matching.start_film_director_pairs, stored(matching.FILM_DIRECTOR_PAIRS)),
     queries.stream_unmatched_roles: (matching.start_role_alerts, matching.standing_alerts),
 }
 
@@ -108,14 +104,17 @@ def test_an_alert_is_raised_at_once_and_withdrawn_by_a_late_film_message(broker,
 
 
 def test_a_lateness_limit_bounds_the_pairing_state(broker, warehouse, catch_up):
+    state_sizes = []
     for day in (0, 10):
         deliver(broker, MOVIES_TOPIC, messages("1;A;1999;9", first_offset=day, at=timedelta(days=day)))
         deliver(broker, DIRECTORS_TOPIC, messages("1;5", first_offset=day, at=timedelta(days=day, minutes=15)))
         stream = matching.start_film_director_pairs(broker, warehouse, catch_up, max_lateness="1 day")
         run_streams([stream])
+        state_sizes.append(stream.lastProgress.stateOperators[0].numRowsTotal)
     pairs = warehouse.table(matching.FILM_DIRECTOR_PAIRS).read()
     assert bag(pairs.select("movie_offset", "director_offset")) == bag([(0, 0), (10, 10)])
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 3
+    # Only the latest day is left: its film message, and its director message in two slots of four salts.
+    assert state_sizes == [9, 9]
 
 
 def test_female_count_follows_the_files_as_they_land(warehouse, catch_up, tmp_path):

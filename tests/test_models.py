@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from castledger.catalogue import Catalogue
 from castledger.models import gaps, queries
 from castledger.models.fitting import fit_linear, fit_logistic
+from castledger.queries import QUERIES
 from castledger.schemas import MESSAGE, MOVIES_TOPIC
 from tests.comparing import ask, bag
+from tests.running import run_queries
 from tests.samples import messages
 
 
-@pytest.fixture(params=["medium_snapshot", "hostile_snapshot"])
-def folder(request):
-    if request.param == "hostile_snapshot":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["medium_snapshot", "large hostile_snapshot"])
+def results(request):
+    return run_queries(request, [name for name in QUERIES if hasattr(queries, name)])
+
+
+@pytest.fixture
+def folder(results):
+    return results.folder
 
 
 @pytest.fixture
@@ -28,7 +33,7 @@ def has_signal(folder, medium_snapshot):
     return folder == medium_snapshot
 
 
-def test_score_regression(spark, folder):
+def test_score_regression(results, folder):
     films = np.array(
         ask(
             folder,
@@ -40,7 +45,7 @@ def test_score_regression(spark, folder):
     exact = np.linalg.lstsq(films[:, :4] / scale, films[:, 4])[0] / scale
     terms = ["intercept", "year", "female_share", "female_directed"]
     expected = [(term, pytest.approx(value, rel=1e-8), len(films)) for term, value in zip(terms, exact)]
-    assert list(map(tuple, queries.score_regression(spark, folder).collect())) == expected
+    assert list(map(tuple, results["score_regression"])) == expected
 
 
 @pytest.mark.parametrize("second", ["1 / 3", "id / 3 + 1"], ids=["constant", "collinear"])
@@ -59,8 +64,8 @@ def assert_most_likely(x, hits, misses, fitted):
     assert abs(errors @ offsets) <= 1e-7 * (1 + np.abs(errors) @ np.abs(offsets))
 
 
-def test_forecast(spark, folder):
-    rows = sorted(queries.forecast_female_share(spark, folder).collect())
+def test_forecast(results, folder):
+    rows = sorted(results["forecast_female_share"])
     for occupation in ("actor", "director"):
         years, female, male = zip(
             *ask(
@@ -115,8 +120,8 @@ def labels(folder, column, usable, without_label):
     )
 
 
-def test_predicted_scores_beat_the_mean_on_unseen_films(spark, folder, has_signal):
-    rows = queries.predict_missing_scores(spark, folder).collect()
+def test_predicted_scores_beat_the_mean_on_unseen_films(results, folder, has_signal):
+    rows = results["predict_missing_scores"]
     assert bag([row[:3] for row in rows]) == bag(labels(folder, "score", "score BETWEEN 0 AND 10", "unscored"))
     assert all(0 <= row.predicted_score <= 10 for row in rows)
     if has_signal:
@@ -126,8 +131,8 @@ def test_predicted_scores_beat_the_mean_on_unseen_films(spark, folder, has_signa
         assert error <= 0.9 * mean((average - row.score) ** 2 for row in test) ** 0.5
 
 
-def test_predicted_genres_beat_the_commonest_on_unseen_films(spark, folder, has_signal):
-    rows = queries.predict_missing_genre_ids(spark, folder).collect()
+def test_predicted_genres_beat_the_commonest_on_unseen_films(results, folder, has_signal):
+    rows = results["predict_missing_genre_ids"]
     assert bag([row[:3] for row in rows]) == bag(labels(folder, "genre_id", "len(f) = 5", "unlabelled"))
     trained = Counter(row.genre_id for row in rows if row.subset == "train")
     assert {row.predicted_genre_id for row in rows} <= trained.keys()
@@ -158,8 +163,8 @@ def test_a_shifted_score_does_not_pass_for_a_genre(spark):
     assert bag(gaps.described_films(sent)) == bag([(1, "One", None, None, None), (2, "B", 1999, 7.0, 4)])
 
 
-def test_actor_types_are_tight_and_settled(spark, folder, has_signal):
-    rows = queries.cluster_actors_by_genre(spark, folder).collect()
+def test_actor_types_are_tight_and_settled(results, folder, has_signal):
+    rows = results["cluster_actors_by_genre"]
     working = """SELECT actor_id, count(DISTINCT id) AS films, actor_id IN (SELECT actor_id FROM female_actors)
                  FROM credits JOIN genres USING (id) GROUP BY actor_id HAVING films >= 5"""
     assert bag([row[:3] for row in rows]) == bag(ask(folder, working))
@@ -176,7 +181,7 @@ def test_actor_types_are_tight_and_settled(spark, folder, has_signal):
         assert distances[clusters, np.arange(len(rows))].sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_suggestions_are_new_complete_and_better_than_popularity(spark, folder, has_signal):
+def test_suggestions_are_new_complete_and_better_than_popularity(results, folder, has_signal):
     shared_films = "FROM directions JOIN credits USING (id) JOIN female_actors USING (actor_id)"
     pairs = set(ask(folder, f"SELECT director_id, actor_id {shared_films}"))
     held_out = {pair for pair in pairs if sum(pair) % 5 == 0}
@@ -184,7 +189,7 @@ def test_suggestions_are_new_complete_and_better_than_popularity(spark, folder,
     by_demand = [actor for actor, _ in Counter(sorted(actor for _, actor in training)).most_common()]
 
     suggested = defaultdict(list)
-    for director, place, actor in sorted(queries.recommend_female_actors(spark, folder).collect()):
+    for director, place, actor in sorted(results["recommend_female_actors"]):
         suggested[director].append(actor)
         assert place == len(suggested[director])
     assert suggested.keys() == {director for director, _ in training}

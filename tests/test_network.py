@@ -9,8 +9,11 @@ import pytest
 from castledger.network import queries
 from castledger.operators.communities import member_communities
 from tests.comparing import ask, bag
+from tests.running import run_queries
 from tests.samples import messages, write_snapshot
 
+SNAPSHOTS = ["small_snapshot", "chained_snapshot", "large chained_snapshot", "large hostile_snapshot"]
+
 
 @pytest.fixture(scope="module")
 def chained_snapshot(tmp_path_factory):
@@ -29,11 +32,14 @@ def chained_snapshot(tmp_path_factory):
     )
 
 
-@pytest.fixture(params=["small_snapshot", "chained_snapshot", "large chained_snapshot", "large hostile_snapshot"])
-def folder(request):
-    if request.param.startswith("large"):
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(request.param.split()[-1])
+@pytest.fixture(scope="module", params=SNAPSHOTS)
+def results(request):
+    return run_queries(request, ["collaboration_components", "degrees_of_separation", "actor_influence"])
+
+
+@pytest.fixture
+def folder(results):
+    return results.folder
 
 
 def costars_of(folder):
@@ -48,20 +54,20 @@ def search(costars, starts):
     return degrees
 
 
-def test_components(spark, folder):
+def test_components(results, folder):
     costars, expected = costars_of(folder), {}
     for actor in sorted(costars):
         if actor not in expected:
             component = search(costars, [actor])
             expected |= {member: (member, actor, len(component)) for member in component}
-    assert bag(queries.collaboration_components(spark, folder)) == bag(list(expected.values()))
+    assert bag(results["collaboration_components"]) == bag(list(expected.values()))
 
 
-def test_degrees_of_separation(spark, folder):
+def test_degrees_of_separation(results, folder):
     costars = costars_of(folder)
     starts = ask(folder, "SELECT actor_id FROM credits JOIN crews USING (id) WHERE female_directors > 0")
     degrees = search(costars, [actor for (actor,) in starts])
-    assert bag(queries.degrees_of_separation(spark, folder)) == bag([(actor, degrees.get(actor)) for actor in costars])
+    assert bag(results["degrees_of_separation"]) == bag([(actor, degrees.get(actor)) for actor in costars])
 
 
 def test_a_chain_of_thousands_is_followed_to_its_end(spark, tmp_path):
@@ -75,7 +81,7 @@ def test_a_chain_of_thousands_is_followed_to_its_end(spark, tmp_path):
     assert queries.collaboration_components(spark, folder).drop("actor_id").distinct().collect() == [(1, 5000)]
 
 
-def test_influence_is_within_a_thousandth_of_the_exact_solution(spark, folder):
+def test_influence_is_within_a_thousandth_of_the_exact_solution(results, folder):
     films, actors = np.array(ask(folder, "FROM credits")).T
     actor_ids, rows = np.unique(actors, return_inverse=True)
     film_ids, columns = np.unique(films, return_inverse=True)
@@ -85,7 +91,7 @@ def test_influence_is_within_a_thousandth_of_the_exact_solution(spark, folder):
     exact = np.linalg.solve(np.eye(len(actor_ids)) - 0.85 * moves.T, np.full(len(actor_ids), 0.15))
     women = {actor for actor, _ in ask(folder, "FROM female_actors")}
 
-    found = sorted(queries.actor_influence(spark, folder).collect())
+    found = sorted(results["actor_influence"])
     assert [(row.actor_id, row.female) for row in found] == [(actor, actor in women) for actor in actor_ids]
     assert [row.influence for row in found] == pytest.approx(exact, rel=0.001)
 

@@ -5,30 +5,32 @@ import pytest
 from castledger.queries import QUERIES
 from castledger.sql import sql_file, sql_of
 from tests.comparing import assert_matches_sql
+from tests.running import run_queries
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_file(query).is_file()]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-def check(spark, name, folder):
-    return assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(QUERIES[name]))
+def selected(request, test):
+    return {item.callspec.params["name"] for item in request.session.items if item.function is test}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_ordinary_input(spark, small_snapshot, name):
-    assert check(spark, name, small_snapshot) > 0
+@pytest.fixture(scope="module", params=["small_snapshot", "large hostile_snapshot", "empty_snapshot"])
+def results(request):
+    return run_queries(request, selected(request, test_query_matches_its_sql), lambda rows: rows.toArrow())
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_hostile_input_on_the_paths_for_large_data(spark, hostile_snapshot, as_if_large, name):
-    assert check(spark, name, hostile_snapshot) > 0
+@pytest.fixture(scope="module", params=["empty_snapshot"])
+def estimates(request):
+    return run_queries(request, selected(request, test_empty_input_gives_no_estimates))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_input(spark, empty_snapshot, name):
-    check(spark, name, empty_snapshot)
+def test_query_matches_its_sql(results, empty_snapshot, name):
+    rows = assert_matches_sql(results[name], results.folder, sql_of(QUERIES[name]))
+    assert rows > 0 or results.folder == empty_snapshot
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_empty_input_gives_no_estimates(spark, empty_snapshot, name):
-    assert QUERIES[name](spark, empty_snapshot).dropna().count() == 0
+def test_empty_input_gives_no_estimates(estimates, name):
+    assert [row for row in estimates[name] if None not in tuple(row)] == []

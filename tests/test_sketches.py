@@ -3,36 +3,38 @@
 import pytest
 from pyspark.sql import functions as F
 
-from castledger.reports import queries
 from castledger.reports.sketches import frequent_roles
 from tests.comparing import ask
+from tests.running import run_queries
 
 
-@pytest.fixture(params=["sf0.1", "hostile"])
-def folder(request, data_root):
-    if request.param == "hostile":
-        request.getfixturevalue("as_if_large")
-        return request.getfixturevalue("hostile_snapshot")
-    return str(data_root / request.param)
+@pytest.fixture(scope="module", params=["full_snapshot", "large hostile_snapshot"])
+def results(request):
+    return run_queries(request, ["approx_distinct_actors", "approx_score_quantiles", "approx_frequent_roles"])
 
 
-def test_distinct_actors(spark, folder):
+@pytest.fixture
+def folder(results):
+    return results.folder
+
+
+def test_distinct_actors(results, folder):
     exact = ask(
         folder,
         """SELECT genre, year, count(DISTINCT actor_id), count(DISTINCT w.actor_id)
            FROM credits JOIN dated_genres USING (id) LEFT JOIN female_actors w USING (actor_id)
            GROUP BY genre, ROLLUP (year)""",
     )
-    rows = queries.approx_distinct_actors(spark, folder).collect()
+    rows = results["approx_distinct_actors"]
     estimates = {row[:2]: row[2:] for row in rows}
     assert len(rows) == len(exact)
     for row in exact:
         assert estimates[row[:2]] == pytest.approx(row[2:], rel=0.03, abs=2)
 
 
-def test_score_quantiles(spark, folder):
+def test_score_quantiles(results, folder):
     scores_of = dict(ask(folder, "SELECT genre, list(score) FROM films JOIN genres USING (id) GROUP BY genre"))
-    rows = sorted(queries.approx_score_quantiles(spark, folder).collect())
+    rows = sorted(results["approx_score_quantiles"])
     assert [row[:2] for row in rows] == [(genre, level) for genre in sorted(scores_of) for level in (5, 25, 50, 75, 95)]
     assert rows == sorted(rows, key=lambda row: (row.genre, row.score))
     for genre, percentile, films, score in rows:
@@ -42,10 +44,10 @@ def test_score_quantiles(spark, folder):
         assert 100 * sum(other <= score for other in scores) >= (percentile - 1) * films
 
 
-def test_frequent_roles(spark, folder):
+def test_frequent_roles(results, folder):
     exact = dict(ask(folder, "SELECT folded(role) AS name, count(*) FROM roles WHERE name <> '' GROUP BY name"))
     total = sum(exact.values())
-    estimates = dict(queries.approx_frequent_roles(spark, folder).collect())
+    estimates = dict(results["approx_frequent_roles"])
     assert estimates.keys() >= {role for role, count in exact.items() if count >= 0.005 * total}
     for role, estimate in estimates.items():
         assert exact[role] >= 0.004 * total and abs(estimate - exact[role]) <= 0.001 * total

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from castledger.operators.rows import replace_by_key
 from castledger.schemas import BIGINT, MOVIES, STRING, WAREHOUSE_TABLES, TableSpec, schema_of
-from castledger.sources.tables import ConcurrentWriteError, SchemaMismatchError, conform
+from castledger.sources.folder_tables import ConcurrentWriteError, SchemaMismatchError
+from castledger.sources.tables import conform
 from castledger.sources.warehouse import CatalogWarehouse, ConnectorWarehouse
 from tests.comparing import bag
 
@@ -141,7 +142,7 @@ def test_an_upsert_rewrites_only_the_touched_slices(warehouse, notes):
     for note in "bcd":
         assert upsert((11, note)) == {1}
     assert upsert() == set()
-    assert bag(table.read()) == bag([(-1, "a"), (11, "d"), (12, "a")])
+    assert bag(table.read()) == bag(warehouse.table(NOTES).read()) == bag([(-1, "a"), (11, "d"), (12, "a")])
     assert bag(table.read({-1, 5})) == bag([(-1, "a")])
     kept = {(path.parent.name, path.name) for path in Path(warehouse.root).glob("notes/*/slice=*")}
     assert kept == {("version=1", "slice=-1"), ("version=3", "slice=1"), ("version=4", "slice=1")}
