@@ -7,6 +7,8 @@ the films: they grow with the number of people and words, and are never collecte
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from castledger.schemas import MOVIES_TOPIC
 SCORE_SHRINKAGE = 2.0
 # A feature's genre counts are smoothed as if by this many films with the overall mix of genres.
 GENRE_SMOOTHING = 10.0
+# The catalogue has about twenty genres. Ids beyond the commonest this many are typing errors.
+PREDICTABLE_GENRES = 64
 
 
 def described_films(movie_messages: DataFrame) -> DataFrame:
@@ -99,28 +103,32 @@ def predict_scores(films: DataFrame, genres: DataFrame, directions: DataFrame, c
 def predict_genre_ids(films: DataFrame, genres: DataFrame, directions: DataFrame) -> DataFrame:
     """A main genre for each of ``described_films``, by naive Bayes on title words, genres and directors.
 
-    Only genres that a feature was seen with get a row. Of all the others, none can beat the commonest
-    genre, so that one is always a candidate too.
+    A feature's evidence is one row with a column per genre id, so adding it up doesn't multiply any rows.
     """
-    staged = stage(_with_subset(films.drop("year", "score"), "genre_id", "unlabelled"), train=F.count("known"))
-    films = staged.rows
+    films = materialize(_with_subset(films.drop("year", "score"), "genre_id", "unlabelled"))
+    priors = _genre_shares(films)
+    if not priors:
+        return films.select("id", "subset", "genre_id", F.lit(None).cast("bigint").alias("predicted_genre_id"))
+
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}]+"), 0)))
     kinds = {"word": (films, words), "genre": (genres, F.col("genre")), "director": (directions, F.col("director_id"))}
     features = materialize(join_lookup(_features(kinds).drop("kind"), films.select("id", "known"), "id"))
-
-    share = F.count("*") / max(staged.measures["train"], 1)
-    priors = materialize(films.dropna(subset=["known"]).groupBy("known").agg(share.alias("prior")))
-    evidence = join_lookup(features.groupBy("feature", "known").count(), priors, "known").select(
-        "feature", "known", "prior", F.log1p(F.col("count") / (GENRE_SMOOTHING * F.col("prior"))).alias("evidence")
-    )
-    merit = F.struct((F.log("prior") + F.col("evidence")).alias("merit"), "known")
-    supported = (
-        join_lookup(features.drop("known"), materialize(evidence), "feature")
-        .groupBy("id", "known", "prior")
-        .agg(F.sum("evidence").alias("evidence"))
-        .groupBy("id")
-        .agg(F.max(merit).alias("best"))
-    )
-    commonest = priors.withColumn("evidence", F.lit(0.0)).agg(F.max(merit)).scalar()
-    predicted = F.greatest("best", commonest)["known"]
-    return films.join(supported, "id", "left").select("id", "subset", "genre_id", predicted.alias("predicted_genre_id"))
+    weights = [
+        F.log1p(F.count_if(F.col("known") == genre_id) / (GENRE_SMOOTHING * prior)).alias(f"for_{genre_id}")
+        for genre_id, prior in priors.items()
+    ]
+    evidence = features.dropna(subset=["known"]).groupBy("feature").agg(*weights)
+
+    merits = F.array([math.log(prior) + F.sum(f"for_{genre_id}") for genre_id, prior in priors.items()])
+    rated = join_lookup(features, evidence, "feature").groupBy("id").agg(merits.alias("merits"))
+    # Without any evidence, the first and commonest genre wins.
+    winner = F.coalesce(F.array_position("merits", F.array_max("merits")), F.lit(1)).cast("int")
+    predicted = F.element_at(F.lit(list(priors)), winner).cast("bigint").alias("predicted_genre_id")
+    return films.join(rated, "id", "left").select("id", "subset", "genre_id", predicted)
+
+
+def _genre_shares(films: DataFrame) -> dict[int, float]:
+    """The genre ids that can be predicted, commonest first, with their shares of the training films."""
+    counts = films.dropna(subset=["known"]).groupBy("known").count()
+    commonest = dict(counts.orderBy(F.desc("count"), "known").limit(PREDICTABLE_GENRES).collect())
+    return {genre_id: count / sum(commonest.values()) for genre_id, count in commonest.items()}

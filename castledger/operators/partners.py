@@ -1,18 +1,30 @@
-"""Finding members that share several groups, exactly and without pairing up a crowd."""
+"""Finding members that share several groups, exactly and without forming all pairs of a group.
+
+Three filters keep the pairs few, and none of them can lose one that qualifies:
+
+- A member with too few groups drops out.
+- Two members of a group are paired only if the fingerprints of their groups allow enough overlap.
+- Each member sets aside its largest crowds, one fewer than the overlap asked for. A pair that qualifies
+  must still meet in a group that neither has set aside; the others are looked up for it afterwards.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castledger.operators.joins import join_in_tiles, join_lookup
 from castledger.operators.rows import suffixed, top_per_group
 from castledger.operators.stages import materialize, stage
 
-# A group is crowded if it has more members than this on both sides. In all other groups a link meets at
-# most this many others on average, so that their work grows only in step with the input.
+# A crowd is a group with more members than this on both sides. In any other group, a link is compared
+# with at most this many others on average, so that work grows only in step with the input.
 CROWD_SIZE = 200
 
+# A fingerprint has 64 bits in each of these columns, and each of a member's groups sets one of them.
+_WORDS = ("bits0", "bits1", "bits2", "bits3")
+_PAIR = ["member_a", "member_b"]
+
 
 def frequent_partners(left: DataFrame, right: DataFrame | None, min_shared: int) -> DataFrame:
     """The pairs of a left and a right member that have at least ``min_shared`` groups in common.
@@ -20,43 +32,55 @@ def frequent_partners(left: DataFrame, right: DataFrame | None, min_shared: int)
     Both sides are distinct ``group, member`` links. Without ``right``, the left members are paired among
     themselves, the lesser first. Returns ``member_a, member_b, shared`` and each one's number of groups,
     ``total_a`` and ``total_b``.
-
-    This is an overlap join with prefix filtering. Members with too few groups drop out, and every other
-    member sets aside up to ``min_shared - 1`` crowded groups, largest first. A pair that qualifies must
-    still meet in a group that neither has set aside, so only such pairs are formed, and the groups set
-    aside are looked up for them afterwards.
     """
     sides = [_regulars(links, min_shared) for links in (left, right) if links is not None]
     crowds = stage(_crowds(sides[0], sides[-1]))
     if not crowds.count:
-        return _meetings(sides).where(F.col("shared") >= min_shared)
+        return _meetings(sides, min_shared).where(F.col("shared") >= min_shared)
 
-    in_crowds = [materialize(join_lookup(side.drop("total"), crowds.rows, "group")) for side in sides]
-    prefixes = [_set_aside(side, crowded, min_shared - 1) for side, crowded in zip(sides, in_crowds)]
+    in_crowds = [materialize(join_lookup(side.select("group", "member"), crowds.rows, "group")) for side in sides]
+    remaining = [_set_aside(side, crowded, min_shared - 1) for side, crowded in zip(sides, in_crowds)]
     # All uncounted common groups were set aside by the same member: by whoever set aside the smallest.
     at_most = F.col("shared") + F.greatest(F.size("aside_a"), F.size("aside_b"))
-    candidates = materialize(_meetings(prefixes).where(at_most >= min_shared))
+    candidates = materialize(_meetings(remaining, min_shared, "aside").where(at_most >= min_shared))
+    return _add_common_crowds(candidates, in_crowds[0], in_crowds[-1]).where(F.col("shared") >= min_shared)
 
-    common = candidates.select("member_a", "member_b", F.explode(F.array_union("aside_a", "aside_b")).alias("group"))
-    for member, crowded in (("member_a", in_crowds[0]), ("member_b", in_crowds[-1])):
-        memberships = crowded.select("group", F.col("member").alias(member))
-        common = join_lookup(common, memberships, ["group", member], "left_semi")
-    return (
-        candidates.join(common.groupBy("member_a", "member_b").count(), ["member_a", "member_b"], "left")
-        .withColumn("shared", F.col("shared") + F.coalesce("count", F.lit(0)))
-        .where(F.col("shared") >= min_shared)
-        .drop("count", "aside_a", "aside_b")
+
+def _regulars(links: DataFrame, min_groups: int) -> DataFrame:
+    """The links of the members with enough groups, each with the member's ``total`` and fingerprint.
+
+    ``clashes`` is the number of the member's groups whose bit another one had already set.
+    """
+    hashed = F.xxhash64("group")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(len(_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    words = [F.bit_or(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_WORDS)]
+    members = (
+        links.groupBy("member")
+        .agg(F.count("*").alias("total"), *words)
+        .where(F.col("total") >= min_groups)
+        .withColumn("clashes", F.col("total") - sum(map(F.bit_count, _WORDS)))
     )
+    return materialize(join_lookup(links, members, "member"))
 
 
-def _regulars(links: DataFrame, min_groups: int) -> DataFrame:
-    """The links of the members with enough groups, each with the member's ``total``."""
-    totals = links.groupBy("member").agg(F.count("*").alias("total")).where(F.col("total") >= min_groups)
-    return materialize(join_lookup(links, totals, "member"))
+def _possible_overlap() -> Column:
+    """An upper bound on two members' common groups: each sets a common bit, or clashes in both fingerprints."""
+    common_bits = sum(F.bit_count(F.col(f"{name}_a").bitwiseAND(F.col(f"{name}_b"))) for name in _WORDS)
+    return common_bits + F.least("clashes_a", "clashes_b")
+
+
+def _meetings(sides: list[DataFrame], min_shared: int, *carried: str) -> DataFrame:
+    """For the pairs that their fingerprints let through, the number of groups in which they meet."""
+    met = join_in_tiles(suffixed(sides[0], "a", "group"), suffixed(sides[-1], "b", "group"), "group")
+    if len(sides) == 1:
+        met = met.where(F.col("member_a") < F.col("member_b"))
+    kept = [f"{name}_{side}" for name in ("member", "total", *carried) for side in "ab"]
+    return met.where(_possible_overlap() >= min_shared).groupBy(*kept).agg(F.count("*").alias("shared"))
 
 
 def _crowds(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The crowded groups, with the ``size`` of their smaller side."""
+    """The crowds, with the ``size`` of their smaller side."""
     large = [side.groupBy("group").count().where(F.col("count") > CROWD_SIZE) for side in (left, right)]
     both = suffixed(large[0], "a", "group").join(suffixed(large[1], "b", "group"), "group")
     return both.select("group", F.least("count_a", "count_b").alias("size"))
@@ -70,9 +94,14 @@ def _set_aside(links: DataFrame, in_crowds: DataFrame, limit: int) -> DataFrame:
     return materialize(marked.where(~F.array_contains("aside", F.col("group"))))
 
 
-def _meetings(sides: list[DataFrame]) -> DataFrame:
-    """The number of groups in which each two members meet."""
-    met = join_in_tiles(suffixed(sides[0], "a", "group"), suffixed(sides[-1], "b", "group"), "group").drop("group")
-    if len(sides) == 1:
-        met = met.where(F.col("member_a") < F.col("member_b"))
-    return met.groupBy(*met.columns).agg(F.count("*").alias("shared"))
+def _add_common_crowds(candidates: DataFrame, left_in_crowds: DataFrame, right_in_crowds: DataFrame) -> DataFrame:
+    """Add to ``shared`` the crowds that either member has set aside and both belong to."""
+    common = candidates.select(*_PAIR, F.explode(F.array_union("aside_a", "aside_b")).alias("group"))
+    for member, in_crowds in zip(_PAIR, (left_in_crowds, right_in_crowds)):
+        memberships = in_crowds.select("group", F.col("member").alias(member))
+        common = join_lookup(common, memberships, ["group", member], "left_semi")
+    return (
+        candidates.join(common.groupBy(*_PAIR).count(), _PAIR, "left")
+        .withColumn("shared", F.col("shared") + F.coalesce("count", F.lit(0)))
+        .drop("count", "aside_a", "aside_b")
+    )

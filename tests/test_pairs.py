@@ -55,6 +55,12 @@ def test_partners_across_two_sides(spark, either_size):
     assert found_partners(spark.createDataFrame(left, LINK), spark.createDataFrame(right, LINK), 3) == expected
 
 
+def test_clashing_fingerprints_lose_no_partner(spark):
+    """A thousand common groups can't set more than a few hundred common bits."""
+    links = spark.range(1000).select(F.col("id").alias("group"), F.explode(F.lit([1, 2])).alias("member"))
+    assert found_partners(links, None, 1000) == bag([(1, 2, 1000, 1000, 1000)])
+
+
 def test_crowds_count_towards_partnerships_without_being_paired_up(spark):
     """Pairing up either crowd would take five billion rows."""
     members = spark.range(100_000).toDF("member")
