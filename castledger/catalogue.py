@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,22 @@ from castledger.operators.rows import drop_missing, latest_per_key
 from castledger.plans.cleaning import clean_genres, people_of_gender
 from castledger.plans.parsing import accepted_messages, parse_messages
 from castledger.schemas import DIRECTORS_TOPIC, MOVIES_TOPIC, ROLES_TOPIC
+from castledger.sources.locations import Location
 from castledger.sources.snapshot import Snapshot
 
+# In the order in which they build on one another.
+PREPARED_ENTITIES = (
+    "films",
+    "credits",
+    "directions",
+    "genres",
+    "dated_genres",
+    "female_actors",
+    "female_directors",
+    "casts",
+    "crews",
+)
+
 
 def score_revisions(movie_messages: DataFrame) -> DataFrame:
     """The messages that give a film a valid score: ``msg_offset`` and the topic's fields."""
@@ -76,13 +91,25 @@ def as_links(rows: DataFrame, person: str) -> DataFrame:
     return rows.select(F.col("id").alias("group"), F.col(person).alias("member"))
 
 
+def _entity(derive: Callable[[Catalogue], DataFrame]) -> cached_property[DataFrame]:
+    """A property that is read from the snapshot if it has been prepared there, and derived otherwise."""
+
+    @wraps(derive)
+    def read_or_derive(catalogue: Catalogue) -> DataFrame:
+        prepared = catalogue.prepared_folder / derive.__name__
+        return prepared.spark.read.parquet(prepared.path) if prepared.exists() else derive(catalogue)
+
+    return cached_property(read_or_derive)
+
+
 class Catalogue:
     """The entities in a snapshot, as lazy DataFrames. A person is a woman if any export row says so."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.snapshot = Snapshot(spark, folder)
+        self.prepared_folder = Location(spark, folder) / "prepared"
 
-    @cached_property
+    @_entity
     def films(self) -> DataFrame:
         """``id, msg_offset, title, year, score, genre_id``"""
         return current_films(self.snapshot.messages(MOVIES_TOPIC))
@@ -92,44 +119,59 @@ class Catalogue:
         """``id, actor_id`` with repeats, for uses that they can't disturb"""
         return castings(self.snapshot.messages(ROLES_TOPIC))
 
-    @cached_property
+    @_entity
     def credits(self) -> DataFrame:
         """``id, actor_id``, each pair once however many roles it stands for"""
         return self.castings.distinct()
 
-    @cached_property
+    @_entity
     def directions(self) -> DataFrame:
         """``id, director_id``"""
         return directions(self.snapshot.messages(DIRECTORS_TOPIC))
 
-    @cached_property
+    @_entity
     def genres(self) -> DataFrame:
         """``id, genre``"""
         return drop_missing(clean_genres(self.snapshot.raw_genres).select("id", "genre"), "id").distinct()
 
-    @cached_property
+    @_entity
     def dated_genres(self) -> DataFrame:
         """``id, genre, year`` by the genre export's own years, of which a film can have several"""
         listed = drop_missing(clean_genres(self.snapshot.raw_genres), "id", "year")
         return listed.where(F.col("year") > 0).distinct()
 
-    @cached_property
+    @_entity
     def female_actors(self) -> DataFrame:
         """``actor_id, name``"""
         return one_row_per_person(people_of_gender(self.snapshot.raw_actors), "actor_id")
 
-    @cached_property
+    @_entity
     def female_directors(self) -> DataFrame:
         """``director_id, name``"""
         return one_row_per_person(people_of_gender(self.snapshot.raw_directors), "director_id")
 
-    @cached_property
+    @_entity
     def casts(self) -> DataFrame:
         """``id, cast_size, female_cast`` for the films with a credit"""
         return head_counts(self.credits, self.female_actors, "actor_id", "cast_size", "female_cast")
 
-    @cached_property
+    @_entity
     def crews(self) -> DataFrame:
         """``id, director_count, female_directors`` for the films with a director"""
         women = self.female_directors
         return head_counts(self.directions, women, "director_id", "director_count", "female_directors")
+
+
+def prepare_snapshot(spark: SparkSession, folder: str) -> None:
+    """Save the entities beside the raw inputs, so that each later query needn't parse and join those again.
+
+    An entity appears whole or not at all, so an interrupted call can simply be repeated. The raw inputs
+    must not change afterwards.
+    """
+    for name in PREPARED_ENTITIES:
+        catalogue = Catalogue(spark, folder)
+        target = catalogue.prepared_folder / name
+        if not target.exists():
+            with catalogue.prepared_folder.draft() as draft:
+                getattr(catalogue, name).write.parquet(draft.path)
+                draft.rename(target)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from castledger import catalogue
 from castledger.plans import bootstrap, derived, loads, maintenance, publishing
 from castledger.plans.queries import movie_score_history
 from castledger.quality.loads import audit_load
@@ -166,6 +167,11 @@ def take_snapshot(spark: SparkSession, args: Namespace) -> None:
     Snapshot(spark, args.snapshot).capture(read_exports(spark, _exports(args)), _broker(spark, args))
 
 
+def prepare_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Save a snapshot's films, credits and people once, for all later queries on it."""
+    catalogue.prepare_snapshot(spark, args.snapshot)
+
+
 def build_table(spark: SparkSession, args: Namespace) -> None:
     """Build film_facts or movie_score_history from a snapshot, replacing an earlier build."""
     BUILT_TABLES[args.table](spark, args.snapshot, _warehouse(spark, args))
@@ -267,6 +273,7 @@ def build_parser() -> ArgumentParser:
 
     add(audit_exports, _three_exports).add_argument("--quarantine", metavar="FOLDER", required=True)
     add(take_snapshot, _three_exports, _topics, _snapshot)
+    add(prepare_snapshot, _snapshot)
     add(build_table, _snapshot, _any_warehouse).add_argument("table", choices=BUILT_TABLES)
 
     command = add(query, _snapshot)

@@ -18,7 +18,8 @@ BATCHES_PER_CHUNK = 100
 def connected_members(links: DataFrame) -> DataFrame:
     """Label each member with a ``component`` that it shares with all whom chains of common groups reach.
 
-    ``links`` has ``group, member`` as numbers below 2**62 in size, and may repeat. The labels are arbitrary.
+    ``links`` has ``group, member`` as numbers below 2**62 in size, and may repeat. It should come from
+    files without a shuffle, so that a retried task sees the same chunks. The labels are arbitrary.
 
     Groups are nodes too, so the graph has one edge per link and no pairs are formed. In a pass, every node
     merges into the node of least random priority that it is seen to be connected with. However the edges

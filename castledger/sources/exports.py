@@ -13,8 +13,9 @@ from castledger.functions.text import empty_as_null, is_blank
 from castledger.schemas import GENRE_COLUMNS, PEOPLE_COLUMNS, STRING, schema_of
 
 # Quoting as in RFC 4180: a quote inside a field is doubled, and a backslash means nothing special.
-# Short lines are padded with nulls and extra fields are ignored.
-CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+# Short lines are padded with nulls and extra fields are ignored, but Spark fails on a line with more fields
+# than ``maxColumns``, which a file that has lost its line breaks soon reaches.
+CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "500000"}
 
 
 class MissingColumnsError(ValueError):

@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
@@ -71,20 +71,14 @@ class VersionedFolder:
         reader = self.location.spark.read.schema(stored_spec(self.location).schema)
         return reader.parquet(*[folder.path for folder in folders], recursiveFileLookup=True)
 
-    @contextmanager
-    def draft(self) -> Iterator[Location]:
-        """A hidden folder to write to and then rename into place. It is removed if that fails."""
+    def draft(self) -> AbstractContextManager[Location]:
+        """Begin a write, unless the table is stored with other columns than declared."""
         stored = stored_spec(self.location).schema
         if stored.simpleString() != self.spec.schema.simpleString():
             raise SchemaMismatchError(
                 f"{self.location.path} holds {stored.simpleString()}, not {self.spec.schema.simpleString()}"
             )
-        draft = self.location / f"_draft-{uuid.uuid4().hex}"
-        try:
-            yield draft
-        except Exception:
-            draft.remove()
-            raise
+        return self.location.draft()
 
 
 def _number_in(folder: Location) -> int:

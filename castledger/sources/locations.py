@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, suppress
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -47,42 +49,42 @@ class Location:
 
     def rename(self, target: Location) -> None:
         """Move to ``target``, which must not exist yet."""
-        if target.exists():
-            raise FileExistsError(f"{target.path} was written by another job in the meantime")
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+        moved = not target.exists() and self._file_system.rename(self._hadoop_path, target._hadoop_path)
         # If another job has just made the target, Hadoop moves a folder into it instead of failing.
-        if self._file_system.isDirectory(target._hadoop_path) and (target / self.name).exists():
+        if moved and self._file_system.isDirectory(target._hadoop_path) and (target / self.name).exists():
             (target / self.name).rename(self)
+            moved = False
+        if not moved and target.exists():
             raise FileExistsError(f"{target.path} was written by another job in the meantime")
+        if not moved:
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Delete with all content. Only for what the caller has itself written in this run."""
         self._file_system.delete(self._hadoop_path, True)
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text_once(self, text: str) -> None:
         """Create the file, whole or not at all. A file that is already there is left as it is."""
         if self.exists():
             return
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._hadoop_path)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        try:
+        with suppress(FileExistsError), self.parent.draft() as draft:
+            with closing(self._file_system.create(draft._hadoop_path)) as stream:
+                stream.write(text.encode())
             draft.rename(self)
-        except OSError:
+
+    @contextmanager
+    def draft(self) -> Iterator[Location]:
+        """A hidden path in this folder, to write to and then rename into place. It is removed if that fails."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        except Exception:
             draft.remove()
-            if not self.exists():
-                raise
+            raise
 
     @cached_property
     def _hadoop_path(self) -> JavaObject:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 DEFAULT_INTERVAL = "15 seconds"
 POLL_SECONDS = 0.05
 
+_ONE_START_AT_A_TIME = threading.Lock()
+
 # Takes a micro-batch and its load id. A micro-batch that is delivered again comes with the same id.
 BatchHandler = Callable[[DataFrame, str], None]
 StopCondition = Callable[[StreamingQuery], bool]
@@ -54,12 +57,33 @@ def stream_writer(rows: DataFrame, settings: StreamSettings, job: str) -> DataSt
 
 
 def start_batches(
-    rows: DataFrame, settings: StreamSettings, job: str, handle: BatchHandler, output_mode: str = "append"
+    rows: DataFrame,
+    settings: StreamSettings,
+    job: str,
+    handle: BatchHandler,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a stream that passes each micro-batch to ``handle``."""
+    """Start a stream that passes each micro-batch to ``handle``.
+
+    A stream saves a state file per shuffle partition in every micro-batch. Give ``state_partitions`` if
+    its state stays small, so that it doesn't inherit the thousands that a large cluster is set up for.
+    """
     stream_id = _stream_id(rows, settings, job)
     writer = stream_writer(rows, settings, job).outputMode(output_mode)
-    return writer.foreachBatch(lambda batch, number: handle(batch, f"{stream_id}-{number}")).start()
+    with _shuffle_partitions(rows.sparkSession, state_partitions):
+        return writer.foreachBatch(lambda batch, number: handle(batch, f"{stream_id}-{number}")).start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Set the count for one stream, which copies the session's settings when it starts."""
+    key = "spark.sql.shuffle.partitions"
+    with _ONE_START_AT_A_TIME, ExitStack() as undo:
+        if count:
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, count)
+        yield
 
 
 def append_to(table: Table) -> BatchHandler:

@@ -33,6 +33,9 @@ from castledger.streaming.runner import StreamSettings, start_batches
 
 THROUGHPUT_WINDOW = "15 seconds"
 
+# Both jobs count inside the reading tasks, and keep just one row of state per year or window.
+SMALL_STATE_PARTITIONS = 4
+
 TOPIC_THROUGHPUT = TableSpec(
     "topic_throughput",
     schema_of(topic=STRING, window_start=TIMESTAMP, messages=BIGINT, byte_count=BIGINT, accepted=BIGINT),
@@ -60,7 +63,7 @@ def start_female_count(
     def store(batch: DataFrame, _load_id: str) -> None:
         table.refresh(reported_years(batch))
 
-    return start_batches(tallies, settings, "female-count", store, output_mode="complete")
+    return start_batches(tallies, settings, "female-count", store, "complete", SMALL_STATE_PARTITIONS)
 
 
 def start_throughput(broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings) -> StreamingQuery:
@@ -90,4 +93,4 @@ def start_throughput(broker: Broker, warehouse: FolderWarehouse, settings: Strea
         .withColumn("window_start", F.col("window.start"))
         .select(*TOPIC_THROUGHPUT.columns)
     )
-    return start_batches(windows, settings, "throughput", upsert, output_mode="update")
+    return start_batches(windows, settings, "throughput", upsert, "update", SMALL_STATE_PARTITIONS)

@@ -93,6 +93,7 @@ def test_live_tables(run, warehouse):
 
 def test_queries_run_on_a_snapshot_of_live_inputs(spark, run, capsys):
     run("take-snapshot --snapshot {0}/snapshot --topics {0}/topics", EXPORTS)
+    run("prepare-snapshot --snapshot {0}/snapshot")
     run("query top_films_per_genre --snapshot {0}/snapshot")
     assert "Alpha" in capsys.readouterr().out
     run("query female_actors_per_year --snapshot {0}/snapshot --database default")

@@ -13,6 +13,7 @@ LINES = {
     '1,"",,"Di ""Dee""",F,': ("1", None, None, 'Di "Dee"', "F", None),
     '2,3,"back\\",x': ("2", "3", "back\\", "x", None, None),
     "3,4,a,b,F,2000,extra,fields": ("3", "4", "a", "b", "F", "2000"),
+    "4,5,a,b,F,2000" + ",x" * 30_000: ("4", "5", "a", "b", "F", "2000"),
     "#5,007": ("#5", "007", None, None, None, None),
     ",,,,,": (None,) * 6,
     ",".join(ACTORS_HEADER): ACTORS_HEADER,

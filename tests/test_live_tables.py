@@ -36,12 +36,12 @@ JOBS = {
 def run_until_crash(start):
     """Run a job that dies after it has handled a micro-batch and before Spark records that."""
 
-    def start_doomed(rows, settings, job, handle, **options):
+    def start_doomed(rows, settings, job, handle, *more, **options):
         def handle_and_crash(batch, load_id):
             handle(batch, load_id)
             raise RuntimeError("power cut")
 
-        return runner.start_batches(rows, settings, job, handle_and_crash, **options)
+        return runner.start_batches(rows, settings, job, handle_and_crash, *more, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         for module in (films, ingest, matching, summaries):
@@ -139,3 +139,12 @@ def test_a_landing_file_with_shuffled_columns_is_refused(warehouse, catch_up, tm
     (tmp_path / "actors.csv").write_text("index,id,first_name,last_name,year,gender\n0,1,Ann,Lee,1999,F\n")
     with pytest.raises(StreamingQueryException, match="actors.csv"):
         run_streams([summaries.start_female_count(f"{tmp_path}/d*.csv", f"{tmp_path}/a*.csv", warehouse, catch_up)])
+
+
+def test_small_state_ignores_and_keeps_the_sessions_partition_count(spark, broker, warehouse, catch_up, configure):
+    configure("spark.sql.shuffle.partitions", 5000)
+    deliver(broker, MOVIES_TOPIC, messages("1;A;1999;9"))
+    stream = summaries.start_throughput(broker, warehouse, catch_up)
+    run_streams([stream])
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == summaries.SMALL_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
