@@ -23,7 +23,7 @@ from castledger.sources.exports import ExportPaths, read_exports, read_people, w
 from castledger.sources.snapshot import Snapshot
 from castledger.sources.topics import Broker, FolderBroker, KafkaBroker
 from castledger.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, FolderWarehouse, Warehouse
-from castledger.streaming import archive, films, ingest, matching, summaries
+from castledger.streaming import archive, deliveries, films, ingest, matching, summaries
 from castledger.streaming.runner import DEFAULT_INTERVAL, StopCondition, StreamSettings, run_streams
 
 LIVE_TABLES = {
@@ -31,7 +31,7 @@ LIVE_TABLES = {
     ingest.FEMALE_ROLES.name: ingest.start_female_roles,
     films.CURRENT_FILMS.name: films.start_current_films,
     films.SCORES_BY_YEAR.name: films.start_scores_by_year,
-    films.CAST_DELIVERIES.name: films.start_cast_deliveries,
+    deliveries.CAST_DELIVERIES.name: deliveries.start_cast_deliveries,
     summaries.TOPIC_THROUGHPUT.name: summaries.start_throughput,
     matching.FILM_DIRECTOR_PAIRS.name: matching.start_film_director_pairs,
     matching.ROLE_ALERTS.name: matching.start_role_alerts,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +12,8 @@ from castledger.operators.in_task import chunk_roots
 from castledger.operators.joins import join_lookup
 from castledger.operators.stages import Stage, stage, staged
 
-# A task works on this many Arrow batches at a time: a million edges at the default batch size.
-BATCHES_PER_CHUNK = 100
+# A task holds about this many edges in memory at a time.
+EDGES_PER_CHUNK = 1_000_000
 
 
 def connected_members(links: DataFrame) -> DataFrame:
@@ -31,7 +32,9 @@ def connected_members(links: DataFrame) -> DataFrame:
         with staged(_contract(passes[-1].rows)) as remaining:
             if not remaining.count:
                 break
-            passes.append(stage(_stars(remaining.rows, seed=len(passes))))
+            # The fuller a chunk is, the more of its edges connect.
+            full_chunks = remaining.rows.coalesce(math.ceil(remaining.count / EDGES_PER_CHUNK))
+            passes.append(stage(_stars(full_chunks, seed=len(passes))))
 
     members = _final_labels(passes).where(F.col("node").bitwiseAND(1) == 0)
     return members.select(F.shiftright("node", 1).alias("member"), F.col("label").alias("component"))
@@ -58,7 +61,7 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
     # For a fixed seed, the hash of a single 64-bit number is one-to-one, so no two nodes tie.
     ends = [F.col(name).cast("bigint") for name in ("node", "root")]
     ranked = edges.select(*ends, *[F.xxhash64(F.lit(seed), end) for end in ends])
-    find_roots = partial(chunk_roots, batches_per_chunk=BATCHES_PER_CHUNK)
+    find_roots = partial(chunk_roots, edges_per_chunk=EDGES_PER_CHUNK)
     stars = ranked.mapInArrow(find_roots, "node bigint, root bigint, priority bigint")
     by_priority = Window.partitionBy("node").orderBy("priority")
     return stars.select(

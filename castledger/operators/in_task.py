@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +14,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def chunk_roots(batches: Iterator[pa.RecordBatch], batches_per_chunk: int) -> Iterator[pa.RecordBatch]:
+def chunk_roots(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:
     """For each chunk of edges, every ``node`` with the ``root`` of least ``priority`` that the chunk links it to.
 
     An edge's columns are its two nodes, followed by their two priorities. No two nodes share a priority.
     """
-    while chunk := list(islice(batches, batches_per_chunk)):
+    for chunk in _chunks(batches, edges_per_chunk):
         columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
         priorities, seen_at, ranks = np.unique(np.concatenate(columns[2:]), return_index=True, return_inverse=True)
         nodes = np.concatenate(columns[:2])[seen_at]
@@ -28,6 +27,18 @@ def chunk_roots(batches: Iterator[pa.RecordBatch], batches_per_chunk: int) -> It
         yield pa.record_batch({"node": nodes, "root": nodes[roots], "priority": priorities[roots]})
 
 
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    chunk, rows = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        rows += batch.num_rows
+        if rows >= size:
+            yield chunk
+            chunk, rows = [], 0
+    if chunk:
+        yield chunk
+
+
 def _least_connected(edges: np.ndarray, size: int) -> np.ndarray:
     """Vectorised union-find: hook each edge's greater end to the lesser, flatten the trees, and repeat."""
     parent = np.arange(size)

@@ -124,7 +124,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _ways(count: Column, rows_per_way: int) -> Column:
-    return F.least(F.ceil(count / rows_per_way), F.lit(MAX_WAYS))
+    return F.least(F.floor(count / rows_per_way) + 1, F.lit(MAX_WAYS))
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:

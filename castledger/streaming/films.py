@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from castledger.catalogue import score_revisions
 from castledger.functions.numbers import floor_div
-from castledger.functions.times import time_slot, within
-from castledger.operators.joins import join_lookup
-from castledger.operators.rows import latest_per_key, replace_by_key, with_scan_position
-from castledger.operators.stages import persisted, staged
-from castledger.plans.parsing import accepted_messages
-from castledger.schemas import BIGINT, DOUBLE, MOVIES_TOPIC, ROLES_TOPIC, STRING, TIMESTAMP, TableSpec, schema_of
+from castledger.operators.rows import latest_per_key
+from castledger.operators.stages import persisted
+from castledger.schemas import BIGINT, DOUBLE, MOVIES_TOPIC, STRING, TableSpec, schema_of
 from castledger.sources.topics import Broker
 from castledger.sources.warehouse import FolderWarehouse
 from castledger.streaming.runner import StreamSettings, start_batches
@@ -24,8 +18,6 @@ from castledger.streaming.runner import StreamSettings, start_batches
 # Ids have 32 bits, so a table has at most 4,096 slices. New films get neighbouring ids and touch few.
 FILMS_PER_SLICE = 2**20
 
-DELIVERY_GAP = timedelta(minutes=5)
-
 CURRENT_FILMS = TableSpec(
     "current_films",
     schema_of(id=BIGINT, msg_offset=BIGINT, title=STRING, year=BIGINT, score=DOUBLE, genre_id=BIGINT),
@@ -33,23 +25,16 @@ CURRENT_FILMS = TableSpec(
 SCORES_BY_YEAR = TableSpec(
     "scores_by_year", schema_of(year=BIGINT, films=BIGINT, mean_score=DOUBLE, best_score=DOUBLE)
 )
-CAST_DELIVERIES = TableSpec(
-    "cast_deliveries",
-    schema_of(id=BIGINT, first_time=TIMESTAMP, last_time=TIMESTAMP, messages=BIGINT, actors=BIGINT),
-)
 
-# Working tables of the jobs below.
+# The working tables behind ``scores_by_year``.
 _FILM_SCORES = TableSpec("scores_by_film", schema_of(id=BIGINT, msg_offset=BIGINT, year=BIGINT, score=DOUBLE))
 _SLICE_SCORES = TableSpec(
     "scores_by_slice", schema_of(slice=BIGINT, year=BIGINT, films=BIGINT, score_sum=DOUBLE, best_score=DOUBLE)
 )
-_CAST_SLOTS = TableSpec(
-    "cast_slots", schema_of(id=BIGINT, slot=BIGINT, first_time=TIMESTAMP, last_time=TIMESTAMP, messages=BIGINT)
-)
-_CAST_MENTIONS = TableSpec("cast_mentions", schema_of(id=BIGINT, slot=BIGINT, actor_id=BIGINT))
 
 
-def _id_range() -> Column:
+def film_id_range() -> Column:
+    """The slice that a film's rows are stored in."""
     return floor_div(F.col("id"), FILMS_PER_SLICE)
 
 
@@ -62,7 +47,7 @@ def start_current_films(broker: Broker, warehouse: FolderWarehouse, settings: St
 
     The highest offset wins, so a micro-batch that comes twice or out of order changes nothing.
     """
-    films = warehouse.ensure_sliced(CURRENT_FILMS, _id_range())
+    films = warehouse.ensure_sliced(CURRENT_FILMS, film_id_range())
 
     def upsert(batch: DataFrame, _load_id: str) -> None:
         with persisted(batch):
@@ -77,7 +62,7 @@ def start_scores_by_year(broker: Broker, warehouse: FolderWarehouse, settings: S
     A best score can't be withdrawn from a running total. So each film's score is upserted, the touched
     slices are summed up again, and the summary is combined from the sums of all slices.
     """
-    films = warehouse.ensure_sliced(_FILM_SCORES, _id_range())
+    films = warehouse.ensure_sliced(_FILM_SCORES, film_id_range())
     slice_sums, summary = warehouse.ensure_all([_SLICE_SCORES, SCORES_BY_YEAR])
 
     def update(batch: DataFrame, _load_id: str) -> None:
@@ -106,60 +91,3 @@ def _combine_slices(slice_sums: DataFrame) -> DataFrame:
         (F.sum("score_sum") / F.sum("films")).alias("mean_score"),
         F.max("best_score").alias("best_score"),
     )
-
-
-def start_cast_deliveries(broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings) -> StreamingQuery:
-    """Start grouping each film's casting messages into ``cast_deliveries``, split by ``DELIVERY_GAP``.
-
-    A late message can extend a delivery or join two. Session windows would have to drop it or emit all
-    sessions again each time. Instead, each micro-batch is filed by film and time slot, and the deliveries
-    of just its films are worked out anew. A slot is as long as the gap, so no delivery ends inside one.
-    """
-    slots, mentions = warehouse.ensure_all([_CAST_SLOTS, _CAST_MENTIONS])
-    deliveries = warehouse.ensure_sliced(CAST_DELIVERIES, _id_range())
-
-    def update(batch: DataFrame, load_id: str) -> None:
-        with persisted(batch), staged(_sum_slots(batch), lowest=F.min("id"), highest=F.max("id")) as arrived:
-            if not arrived.count:
-                return
-            slots.append(arrived.rows, load_id)
-            mentions.append(batch.dropna(subset=["actor_id"]), load_id)
-            nearby = F.col("id").between(arrived.measures["lowest"], arrived.measures["highest"])
-            affected = slots.read().where(nearby).join(arrived.rows, "id", "left_semi")
-            with staged(_number_deliveries(affected)) as numbered:
-                with persisted(_sum_deliveries(numbered.rows, mentions.read().where(nearby))) as changes:
-                    deliveries.upsert(changes, partial(replace_by_key, key=["id"]))
-
-    messages = accepted_messages(broker.stream(ROLES_TOPIC), ROLES_TOPIC, "id")
-    slotted = messages.select("id", time_slot(F.col("msg_time"), DELIVERY_GAP).alias("slot"), "actor_id", "msg_time")
-    return start_batches(slotted, settings, "cast-deliveries", update)
-
-
-def _spans(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.sum("messages").alias("messages"),
-    )
-
-
-def _sum_slots(messages: DataFrame) -> DataFrame:
-    time = F.col("msg_time")
-    return _spans(messages.withColumns({"first_time": time, "last_time": time, "messages": F.lit(1)}), "id", "slot")
-
-
-def _number_deliveries(slots: DataFrame) -> DataFrame:
-    """Give each slot its ``delivery``. The window sees a film's slots, not its messages, however many they are."""
-    in_order = Window.partitionBy("id").orderBy("slot")
-    follows = within(F.col("first_time"), F.lag("last_time").over(in_order), DELIVERY_GAP)
-    merged = _spans(slots, "id", "slot").withColumn("opens", ~F.coalesce(follows, F.lit(False)))
-    return merged.withColumn("delivery", F.count_if("opens").over(in_order))
-
-
-def _sum_deliveries(numbered_slots: DataFrame, mentions: DataFrame) -> DataFrame:
-    actors = (
-        join_lookup(with_scan_position(mentions), numbered_slots.select("id", "slot", "delivery"), ["id", "slot"])
-        .groupBy("id", "delivery")
-        .agg(F.count_distinct("actor_id").alias("actors"))
-    )
-    return _spans(numbered_slots, "id", "delivery").join(actors, ["id", "delivery"], "left").fillna({"actors": 0})

@@ -97,11 +97,8 @@ def start_role_alerts(broker: Broker, warehouse: FolderWarehouse, settings: Stre
                 return
             announcements.append(batch.where(~F.col("is_role")), load_id)
             standing = _standing(alerts.read().where(F.col("slot").between(first - 1, last + 1)))
-            in_question = stack([labelled(batch.where("is_role"), raised=False), labelled(standing, raised=True)])
             nearby = announcements.read().where(F.col("slot").between(first - 2, last + 2))
-            judged = _with_announced(in_question.drop("is_role"), nearby)
-            changes = judged.where(F.col("announced") == F.col("raised"))
-            alerts.append(changes.withColumnRenamed("announced", "withdrawn"), load_id)
+            alerts.append(_alert_changes(batch.where("is_role").drop("is_role"), standing, nearby), load_id)
 
     roles = accepted_messages(broker.stream(ROLES_TOPIC), ROLES_TOPIC, "id")
     films = drop_missing(parse_messages(broker.stream(MOVIES_TOPIC), MOVIES_TOPIC), "id")
@@ -125,6 +122,14 @@ def _standing(log: DataFrame) -> DataFrame:
     return log.where(~F.col("withdrawn")).join(withdrawn, "msg_offset", "left_anti").drop("withdrawn")
 
 
+def _alert_changes(new_roles: DataFrame, standing: DataFrame, announcements: DataFrame) -> DataFrame:
+    """The next entries of the alert log. They are written together, so a crash can't leave half of them."""
+    in_question = stack([labelled(new_roles, has_alert=False), labelled(standing, has_alert=True)])
+    announced, has_alert = F.col("announced"), F.col("has_alert")
+    raised, withdrawn = ~has_alert & ~announced, has_alert & announced
+    return _with_announced(in_question, announcements).where(raised | withdrawn).withColumn("withdrawn", withdrawn)
+
+
 def _with_announced(roles: DataFrame, announcements: DataFrame) -> DataFrame:
     """Add ``announced``, by a lookup with one row per film and slot, however often a film is announced.
 

@@ -15,7 +15,7 @@ from castledger.schemas import ACTORS, DIRECTORS_TOPIC, MOVIES_TOPIC, ROLES_TOPI
 from castledger.sources.locations import scratch_folder
 from castledger.sources.snapshot import Snapshot
 from castledger.sources.warehouse import FolderWarehouse
-from castledger.streaming import archive, films, ingest, matching, summaries
+from castledger.streaming import archive, deliveries, films, ingest, matching, summaries
 from castledger.streaming.runner import StreamSettings, run_streams
 
 
@@ -100,7 +100,7 @@ def stream_scores_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_cast_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Group each film's casting messages into deliveries, split by pauses of more than five minutes."""
-    return _replay(spark, folder, films.start_cast_deliveries).table(films.CAST_DELIVERIES).read()
+    return _replay(spark, folder, deliveries.start_cast_deliveries).table(deliveries.CAST_DELIVERIES).read()
 
 
 def stream_topic_throughput(spark: SparkSession, folder: str) -> DataFrame:

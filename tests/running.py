@@ -50,7 +50,7 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(ordering, "NUMBERS_PER_TASK", 4)
         patch.setattr(partners, "CROWD_SIZE", 3)
         patch.setattr(similar_groups, "SHARD_SIZE", 4)
-        patch.setattr(components, "BATCHES_PER_CHUNK", 2)
+        patch.setattr(components, "EDGES_PER_CHUNK", 100)
         patch.setattr(distances, "LEVELS_BEFORE_SPLITTING", 3)
         patch.setattr(distances, "MAX_LINKS_PER_TASK", 12)
         patch.setattr(films, "FILMS_PER_SLICE", 16)

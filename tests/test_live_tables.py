@@ -10,10 +10,13 @@ from castledger.plans.cleaning import clean_people
 from castledger.schemas import ACTORS, DIRECTORS_TOPIC, FEMALE_COUNT, MOVIES_TOPIC, ROLES_TOPIC, TOPICS
 from castledger.session import PREFERRED_SETTINGS
 from castledger.sources.snapshot import Snapshot
+from castledger.sources.topics import FolderBroker
+from castledger.sources.warehouse import FolderWarehouse
 from castledger.sql import sql_of
-from castledger.streaming import films, ingest, matching, queries, runner, summaries
-from castledger.streaming.runner import run_streams
+from castledger.streaming import deliveries, films, ingest, matching, queries, runner, summaries
+from castledger.streaming.runner import StreamSettings, run_streams, running
 from tests.comparing import assert_matches_sql, bag
+from tests.running import large_input_paths, settings
 from tests.samples import ACTORS_CSV, DIRECTORS_CSV, deliver, hostile_rows, messages
 
 
@@ -26,55 +29,61 @@ JOBS = {
     queries.stream_female_roles: (ingest.start_female_roles, stored(ingest.FEMALE_ROLES)),
     queries.stream_movies_upsert: (films.start_current_films, stored(films.CURRENT_FILMS)),
     queries.stream_scores_by_year: (films.start_scores_by_year, stored(films.SCORES_BY_YEAR)),
-    queries.stream_cast_deliveries: (films.start_cast_deliveries, stored(films.CAST_DELIVERIES)),
+    queries.stream_cast_deliveries: (deliveries.start_cast_deliveries, stored(deliveries.CAST_DELIVERIES)),
     queries.stream_topic_throughput: (summaries.start_throughput, stored(summaries.TOPIC_THROUGHPUT)),
     queries.stream_movie_director_join: (matching.start_film_director_pairs, stored(matching.FILM_DIRECTOR_PAIRS)),
     queries.stream_unmatched_roles: (matching.start_role_alerts, matching.standing_alerts),
 }
 
 
-def run_until_crash(start):
-    """Run a job that dies after it has handled a micro-batch and before Spark records that."""
+def run_until_crash(*starts):
+    """Run jobs that each die after they have handled a micro-batch and before Spark records that."""
 
-    def start_doomed(rows, settings, job, handle, *more, **options):
+    def start_doomed(rows, stream_settings, job, handle, *more, **options):
         def handle_and_crash(batch, load_id):
             handle(batch, load_id)
             raise RuntimeError("power cut")
 
-        return runner.start_batches(rows, settings, job, handle_and_crash, *more, **options)
+        return runner.start_batches(rows, stream_settings, job, handle_and_crash, *more, **options)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        for module in (films, ingest, matching, summaries):
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (deliveries, films, ingest, matching, summaries):
             patch.setattr(module, "start_batches", start_doomed)
-        run_streams([start()])
-
-
-@pytest.fixture
-def production_settings(configure):
-    for key, value in PREFERRED_SETTINGS.items():
-        configure(key, value)
-
-
-@pytest.mark.usefixtures("as_if_large", "production_settings")
-@pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_shuffled_instalments_with_a_restart_and_a_crash(spark, hostile_snapshot, broker, warehouse, catch_up, query):
-    start_job, read = JOBS[query]
-    start = partial(start_job, broker, warehouse, catch_up)
-    rows = hostile_rows()
+        with running(start() for start in starts) as streams:
+            for stream in streams:
+                with pytest.raises(StreamingQueryException, match="power cut"):
+                    stream.awaitTermination()
+
+
+@pytest.fixture(scope="module")
+def battered_warehouse(spark, hostile_snapshot, tmp_path_factory):
+    """All jobs have run side by side on shuffled instalments, through a restart, a crash and an empty batch."""
+    folder, rows = tmp_path_factory.mktemp("live"), hostile_rows()
+    broker = FolderBroker(spark, f"{folder}/topics", files_per_batch=1)
+    warehouse = FolderWarehouse(spark, f"{folder}/warehouse")
     warehouse.ensure(ACTORS).append(clean_people(Snapshot(spark, hostile_snapshot).raw_actors))
+    catch_up = StreamSettings(f"{folder}/checkpoints", until_caught_up=True)
+    starts = [partial(start, broker, warehouse, catch_up) for start, _ in JOBS.values()]
 
     def arrive(part):
         for topic in TOPICS:
             deliver(broker, topic, rows[f"msg_{topic.name}"][part])
 
-    arrive(slice(0, 40))
-    run_streams([start()])
-    arrive(slice(40, -5))
-    run_until_crash(start)
-    arrive(slice(0, 0))
-    arrive(slice(-5, None))
-    run_streams([start()])
-    assert_matches_sql(read(warehouse), hostile_snapshot, sql_of(query))
+    with large_input_paths(spark), settings(spark, PREFERRED_SETTINGS):
+        arrive(slice(0, 40))
+        run_streams(start() for start in starts)
+        arrive(slice(40, -5))
+        run_until_crash(*starts)
+        arrive(slice(0, 0))
+        arrive(slice(-5, None))
+        run_streams(start() for start in starts)
+    return warehouse
+
+
+@pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
+def test_the_batch_result_is_reached(battered_warehouse, hostile_snapshot, query):
+    _, read = JOBS[query]
+    assert_matches_sql(read(battered_warehouse), hostile_snapshot, sql_of(query))
 
 
 def test_a_revision_withdraws_the_score_from_its_former_year(broker, warehouse, catch_up):
@@ -89,6 +98,17 @@ def test_a_revision_withdraws_the_score_from_its_former_year(broker, warehouse,
     assert summary_after("1;A;1950;10", first_offset=0) == [(2000, 2, 3, 4)]
 
 
+def test_a_late_message_joins_two_deliveries_and_leaves_a_third_alone(broker, warehouse, catch_up):
+    def deliveries_after(actor_by_minute):
+        sent = [messages(f"1;{actor};A", first_offset=at, at=timedelta(minutes=at))[0] for at, actor in actor_by_minute]
+        deliver(broker, ROLES_TOPIC, sent)
+        run_streams([deliveries.start_cast_deliveries(broker, warehouse, catch_up)])
+        return [row[-2:] for row in sorted(warehouse.table(deliveries.CAST_DELIVERIES).read().collect())]
+
+    assert deliveries_after([(0, 7), (10, 7), (11, 8), (60, "x")]) == [(1, 1), (2, 2), (1, 0)]
+    assert deliveries_after([(5, 9)]) == [(4, 3), (1, 0)]
+
+
 def test_an_alert_is_raised_at_once_and_withdrawn_by_a_late_film_message(broker, warehouse, catch_up):
     hour = timedelta(hours=1)
 

@@ -8,6 +8,7 @@ import pytest
 
 from castledger.network import queries
 from castledger.operators.communities import member_communities
+from castledger.operators.components import connected_members
 from tests.comparing import ask, bag
 from tests.running import run_queries
 from tests.samples import messages, write_snapshot
@@ -81,6 +82,16 @@ def test_a_chain_of_thousands_is_followed_to_its_end(spark, tmp_path):
     assert queries.collaboration_components(spark, folder).drop("actor_id").distinct().collect() == [(1, 5000)]
 
 
+def test_scattered_chains_and_a_star_contract_over_many_passes(spark, as_if_large):
+    links = [(member // 400 * 1000 + member + step, member) for member in range(800) for step in (0, 1)]
+    links += [(-1, member) for member in range(800, 1200)]
+    random.Random(4).shuffle(links)
+    found = defaultdict(set)
+    for member, component in connected_members(spark.createDataFrame(links, "group long, member long")).collect():
+        found[component].add(member)
+    assert sorted(found.values(), key=min) == [set(range(start, start + 400)) for start in (0, 400, 800)]
+
+
 def test_influence_is_within_a_thousandth_of_the_exact_solution(results, folder):
     films, actors = np.array(ask(folder, "FROM credits")).T
     actor_ids, rows = np.unique(actors, return_inverse=True)
