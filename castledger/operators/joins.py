@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from operator import or_
+from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castledger.operators.rows import evaluated_once
+from castledger.operators.rows import evaluated_once, labelled, stack
 from castledger.operators.stages import persisted, stage
 
 # At most this many keys are split, which bounds the broadcast list of them. Any other key holds less
@@ -30,6 +30,8 @@ ROWS_PER_PART = 20_000
 TILE_SIDE = 1000
 # Counting this many rows of a part gives its size to within about a tenth.
 WITNESSES_PER_PART = 100
+# Salts are hashed to partitions, and a few of them would often collide. Many small ones even out.
+SALTS_PER_PART = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -51,7 +53,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = _hot_keys(rows, keys)
+    hot = _salt_counts(rows, keys)
     return _deal(rows, hot, keys).join(_copy(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -66,7 +68,7 @@ def repeated_lookups(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     if fits_broadcast(rows):
         yield lambda lookup: rows.join(F.broadcast(lookup), key)
         return
-    hot = stage(_hot_keys(rows, [key]))
+    hot = stage(_salt_counts(rows, [key]))
     dealt = _deal(rows, hot.rows, [key]).repartition(shuffle_partitions(rows), key, "_salt")
     with persisted(dealt.sortWithinPartitions(key, "_salt")) as placed:
         yield lambda lookup: placed.join(_copy(lookup, hot.rows, [key]), [key, "_salt"]).drop("_salt")
@@ -80,17 +82,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     fixed, because adaptive execution sizes partitions by their input and would pack the tiles together.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    grids = (
-        sides.groupBy(*keys)
-        .agg(
-            _ways(F.count_if("_left"), TILE_SIDE).alias("_down"),
-            _ways(F.count_if(~F.col("_left")), TILE_SIDE).alias("_across"),
-        )
-        .where(F.col("_down") * F.col("_across") > 1)
-        .orderBy((F.col("_down") * F.col("_across")).desc(), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    grids = _hot_keys(keys, TILE_SIDE, _down=left, _across=right)
     tile = [*keys, "_down", "_across"]
 
     def tiled(side: DataFrame, dealt: str, copied: str) -> DataFrame:
@@ -105,26 +97,31 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     return matches.drop("_down", "_across")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The heaviest keys and the number of ``_ways`` to split each; the same list whenever it is computed.
+def _hot_keys(keys: list[str], part_size: int, **sides: DataFrame) -> DataFrame:
+    """The heaviest keys, and in a column named after each side, the number of ways to split its rows.
 
-    A key's weight is estimated from the rows with certain hashes, which spares a shuffle of all keys. The
-    estimate decides only where rows are joined, never whether.
+    A key's weight is estimated from the rows with certain hashes, which spares a shuffle of all keys and
+    gives the same list whenever it is computed. The estimate decides where rows are joined, never whether.
     """
-    stride = max(1, ROWS_PER_PART // WITNESSES_PER_PART)
-    hashed = evaluated_once(rows.select(*keys, F.xxhash64(*rows.columns).alias("_hash")), "_hash")
-    return (
-        hashed.where(F.pmod("_hash", F.lit(stride)) == 0)
-        .groupBy(*keys)
-        .agg(_ways(F.count("*") * stride, ROWS_PER_PART).alias("_ways"))
-        .where(F.col("_ways") > 1)
-        .orderBy(F.desc("_ways"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    stride = max(1, part_size // WITNESSES_PER_PART)
+
+    def witnesses(side: str, rows: DataFrame) -> DataFrame:
+        hashed = evaluated_once(rows.select(*keys, F.xxhash64(*rows.columns).alias("_hash")), "_hash")
+        return labelled(hashed.where(F.pmod("_hash", F.lit(stride)) == 0), _side=side)
+
+    def ways(side: str) -> Column:
+        parts = F.floor(F.count_if(F.col("_side") == side) * stride / part_size) + 1
+        return F.least(parts, F.lit(MAX_WAYS)).alias(side)
+
+    sized = stack(witnesses(side, rows) for side, rows in sides.items()).groupBy(*keys).agg(*map(ways, sides))
+    weight = reduce(mul, map(F.col, sides))
+    return sized.where(weight > 1).orderBy(weight.desc(), *keys).limit(MAX_HOT_KEYS)
 
 
-def _ways(count: Column, rows_per_way: int) -> Column:
-    return F.least(F.floor(count / rows_per_way) + 1, F.lit(MAX_WAYS))
+def _salt_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The hot keys of a lookup's large side, and the number of ``_ways`` to salt each."""
+    hot = _hot_keys(keys, ROWS_PER_PART, _parts=rows)
+    return hot.select(*keys, F.least(F.col("_parts") * SALTS_PER_PART, F.lit(MAX_WAYS)).alias("_ways"))
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:

@@ -30,9 +30,15 @@ def similar_groups(links: DataFrame, threshold: Fraction, min_size: int = 1) ->
     frequencies = staged.groupBy("member").agg(F.count("*").alias("frequency"))
     described = join_lookup(join_lookup(staged, sizes, "group"), frequencies, "member")
     candidates = materialize(_candidates(materialize(_shards(described, threshold)), threshold))
+    return _confirmed(candidates, staged, threshold)
 
-    members_a = join_in_tiles(candidates, suffixed(staged, "a", "member"), "group_a")
-    in_both = members_a.join(suffixed(staged, "b", "member"), ["group_b", "member"], "left_semi")
+
+def _confirmed(candidates: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+    """Count each candidate's common members, and keep the candidates that have enough."""
+    groups = candidates.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
+    involved = materialize(join_lookup(links, groups, "group", "left_semi"))
+    members_a = join_in_tiles(candidates, suffixed(involved, "a", "member"), "group_a")
+    in_both = members_a.join(suffixed(involved, "b", "member"), ["group_b", "member"], "left_semi")
     in_either = F.col("sizes") - F.col("shared")
     return (
         in_both.groupBy("group_a", "group_b", "sizes")

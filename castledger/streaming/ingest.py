@@ -58,7 +58,7 @@ def start_ingest(
             table.append(batch.where(F.col("reason").isNull()), load_id)
             rejects.append(labelled(batch.dropna(subset=["reason"]), topic=topic.name), load_id)
 
-    return start_batches(judge_messages(messages, topic, strip_terminator), settings, job, store_both)
+    return start_batches(screen_messages(messages, topic, strip_terminator), settings, job, store_both)
 
 
 def ingest_topics(
@@ -73,13 +73,12 @@ def ingest_topics(
     run_streams((start_ingest(broker, warehouse, settings, topic, **options) for topic in topics), until)
 
 
-def judge_messages(messages: DataFrame, topic: Topic, strip_terminator: bool = False) -> DataFrame:
+def screen_messages(messages: DataFrame, topic: Topic, strip_terminator: bool = False) -> DataFrame:
     """Every message's fields, and for one that its table doesn't take, the ``reason`` and the ``message``."""
-    judged = parse_messages(messages, topic, strip_terminator).withColumn(
-        "reason", _rejection(topic, strip_terminator)
-    )
+    parsed = parse_messages(messages, topic, strip_terminator)
+    screened = parsed.withColumn("reason", _rejection(topic, strip_terminator))
     message = F.when(F.col("reason").isNotNull(), message_text(F.col("value")))
-    return judged.select("msg_offset", *topic.fields, "reason", message.alias("message"))
+    return screened.select("msg_offset", *topic.fields, "reason", message.alias("message"))
 
 
 def _rejection(topic: Topic, blank_is_missing: bool) -> Column:

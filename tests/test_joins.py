@@ -50,6 +50,14 @@ def test_no_task_gets_a_hot_key_whole(facts, lookup, as_if_large, configure):
     assert busiest_share(join_in_tiles(facts, facts.toDF("key", "other"), "key")) < 0.1
 
 
+def test_hot_keys_are_found_at_the_real_part_sizes(spark, lookup, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(600_000).select(F.shiftright("id", 30).alias("key"), "id")
+    assert busiest_share(join_lookup(rows, lookup, "key")) < 0.3
+    assert busiest_share(join_in_tiles(lookup, rows, "key")) < 0.3
+
+
 def test_only_inputs_of_a_known_small_size_are_broadcast(spark, lookup, configure):
     assert fits_broadcast(lookup)
     assert not fits_broadcast(spark.range(10**9))
