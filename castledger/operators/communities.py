@@ -25,12 +25,12 @@ def member_communities(links: DataFrame, max_sweeps: int) -> DataFrame:
     has to beat the votes that it would get by chance, so a member who is everywhere can't pull all others
     into one community. The result doesn't depend on the order or partitioning of the rows.
     """
-    staged = stage(links)
-    for side in ("member", "group"):
-        degrees = staged.rows.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        previous, staged = staged, stage(join_lookup(staged.rows, degrees, side))
-        previous.discard()
-    members = stage(staged.rows.groupBy("member").agg(F.col("member").alias("label"), F.count("*").alias("degree")))
+    plain = stage(links)
+    member_degrees = plain.rows.groupBy("member").agg(F.count("*").alias("member_degree"))
+    group_degrees = plain.rows.groupBy("group").agg(F.count("*").alias("group_degree"))
+    staged = stage(join_lookup(join_lookup(plain.rows, member_degrees, "member"), group_degrees, "group"))
+    members = stage(member_degrees.toDF("member", "degree").withColumn("label", F.col("member")))
+    plain.discard()
 
     inside = 0
     with repeated_lookups(staged.rows, "member") as by_member, repeated_lookups(staged.rows, "group") as by_group:

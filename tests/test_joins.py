@@ -31,6 +31,13 @@ def test_a_lookup_equals_the_plain_join(facts, lookup, either_size, how):
     assert bag(join_lookup(facts, lookup, "key", how)) == bag(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_rows_look_up_a_large_table(spark, facts, how):
+    large = spark.range(5, 3_000_000).select(F.col("id").alias("key"), (-F.col("id")).alias("label"))
+    assert not fits_broadcast(large)
+    assert bag(join_lookup(facts, large, "key", how)) == bag(facts.join(large.where("key < 100"), "key", how))
+
+
 def test_tiles_equal_the_plain_join(facts, either_size):
     others = facts.where(F.col("fact") % 7 == 0).toDF("key", "other")
     assert bag(join_in_tiles(facts, others, "key")) == bag(facts.join(others, "key"))
