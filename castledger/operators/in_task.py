@@ -23,7 +23,7 @@ def chunk_roots(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iter
         columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
         priorities, seen_at, ranks = np.unique(np.concatenate(columns[2:]), return_index=True, return_inverse=True)
         nodes = np.concatenate(columns[:2])[seen_at]
-        roots = _least_connected(ranks.reshape(2, -1), len(nodes))
+        roots = least_connected(ranks.reshape(2, -1), len(nodes))
         yield pa.record_batch({"node": nodes, "root": nodes[roots], "priority": priorities[roots]})
 
 
@@ -39,8 +39,11 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.Re
         yield chunk
 
 
-def _least_connected(edges: np.ndarray, size: int) -> np.ndarray:
-    """Vectorised union-find: hook each edge's greater end to the lesser, flatten the trees, and repeat."""
+def least_connected(edges: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes, the least node that the two rows of ``edges`` connect it to.
+
+    This is a vectorised union-find: hook each edge's greater end to the lesser, flatten the trees, and repeat.
+    """
     parent = np.arange(size)
     while edges.size:
         np.minimum.at(parent, edges.max(axis=0), edges.min(axis=0))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from castledger.sources.locations import Location, scratch_folder
 
+Arguments = ParamSpec("Arguments")
+
+# The stages written so far in the innermost ``stage_scope`` of this thread, if there is one.
+_scope: ContextVar[list[Location]] = ContextVar("stage_scope")
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -46,6 +53,7 @@ def stage(rows: DataFrame, **measures: Column) -> Stage:
 
 
 def _through(rows: DataFrame, folder: Location) -> DataFrame:
+    _scope.get([]).append(folder)
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
@@ -60,6 +68,35 @@ def staged(rows: DataFrame, **measures: Column) -> Iterator[Stage]:
         result.discard()
 
 
+@contextmanager
+def stage_scope() -> Iterator[list[Location]]:
+    """Discard all stages that the block writes when it ends, but for those that it takes off the yielded list."""
+    written: list[Location] = []
+    token = _scope.set(written)
+    try:
+        yield written
+    finally:
+        _scope.reset(token)
+        for folder in written:
+            folder.remove()
+
+
+def frees_stages(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function leave behind only those of its stages that its result reads, and none if it fails."""
+
+    @wraps(function)
+    def freeing(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        outer = _scope.get([])
+        with stage_scope() as written:
+            result = function(*args, **kwargs)
+            read = {file.rsplit("/", 2)[-2] for file in result.inputFiles()} if written else set()
+            outer.extend(folder for folder in written if folder.name in read)
+            written[:] = [folder for folder in written if folder.name not in read]
+        return result
+
+    return freeing
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost partitions are recomputed."""
