@@ -86,11 +86,11 @@ class Words:
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space, unchanged."""
     lists = pc.ascii_split_whitespace(texts)
-    words = lists.flatten()
-    filled = pc.binary_length(words).to_numpy() > 0
-    encoded = words.filter(filled).dictionary_encode()
-    rows = pc.list_parent_indices(lists).to_numpy()[filled]
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), rows, np.bincount(rows, minlength=len(texts)))
+    # White space at the edge of a text gives an empty word. Putting one in front gives those the code 0.
+    encoded = pa.chunked_array([pa.array([""], texts.type), lists.flatten()]).dictionary_encode().combine_chunks()
+    codes = encoded.indices.to_numpy()[1:] - 1
+    rows = pc.list_parent_indices(lists).to_numpy()[codes >= 0]
+    return Words(encoded.dictionary[1:], codes[codes >= 0], rows, np.bincount(rows, minlength=len(texts)))
 
 
 def split_terms(texts: pa.Array) -> Words:

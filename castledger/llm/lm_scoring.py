@@ -158,9 +158,9 @@ def _tally(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for chunk in text_chunks(batches):
         texts, trains = pc.ascii_lower(chunk["text"]), ~chunk["held_out"].to_numpy(zero_copy_only=False)
         grams, sizes = byte_grams(texts, depth)
-        codes, distinct = pd.factorize(grams)
-        counts = np.bincount(codes[np.repeat(trains, sizes)], minlength=len(distinct))
-        yield pa.record_batch({"gram": distinct, "word": pa.nulls(len(counts), pa.string()), "count": counts})
+        flagged, counts = np.unique(grams << 1 | np.repeat(trains, sizes), return_counts=True)
+        counts *= flagged & 1
+        yield pa.record_batch({"gram": flagged >> 1, "word": pa.nulls(len(counts), pa.string()), "count": counts})
         if trains.any():
             words = split_words(texts.filter(trains))
             vocabulary = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([_END])])
