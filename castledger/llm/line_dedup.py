@@ -101,8 +101,8 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
 @frees_stages
 def _deduplicated(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The boxed documents with their new ``text`` and ``removed_lines``."""
-    if min(min_lines, min_words) < 1:
-        raise ValueError("a run needs at least one line and one word")
+    if min_lines < 2 or min_words < 1:
+        raise ValueError("min_lines must be at least 2 and min_words at least 1; the latter makes every line a run")
     surroundings = _Surroundings(min_lines, min_words)
     deletions = materialize(_later_lines(materialize(_winnowed(docs, surroundings)), surroundings))
     rows = boxed(docs).join(deletions, "key", "left")
