@@ -60,6 +60,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return _deal(rows, hot, keys).join(_copy(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A ``join_lookup`` for a lookup that grows with the rows: always salted, and never broadcast."""
+    hot = _salt_counts(rows, keys)
+    return _deal(rows, hot, keys).join(_copy(lookup, hot, keys).hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 @contextmanager
 def repeated_lookups(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Prepare staged rows for many inner joins on ``key``, as an iteration makes them.
