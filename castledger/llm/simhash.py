@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     members = _with_leaders(docs, shingle_words, max_distance)
     leaders = materialize(members.where(F.col("key") == F.col("leader")).select("key").distinct())
-    copies = boxed(docs).join(leaders, "key", "left_semi")
+    copies = boxed(docs).join(leaders.hint("merge"), "key", "left_semi")
     others = F.to_json(F.col("document").dropFields("text"))
     return unboxed(top_per_group(copies, ["key"], [others], 1))
 
