@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import string
+from array import array
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,24 +15,33 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from castledger.llm.batches import offsets_of, per_worker, places_in, split_words
+from castledger.llm.batches import binary_array, bytes_and_offsets, offsets_of, per_worker, places_in, split_words
 
 # Ids leave the operators as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of at most this many words of at most this many bytes. Others are encoded anew.
-REMEMBERED_WORDS = 2_000_000
-REMEMBERED_WORD_BYTES = 40
+# A worker remembers the ids of at most this many pieces of at most this many bytes. Others are encoded anew.
+REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECE_BYTES = 40
 
 _TEXTS_PER_CALL = 10_000
-_SPACING_PROBE = " It's  a\ttest,\nof 12\x0bkinds\x0cof\r\nwhite space. "
+# Latin-1 and Russian letters, which have simple lower cases and which normalisation leaves alone.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+# Byte-level vocabularies spell a printable Latin-1 byte as itself, and number the others from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+_PROBE = " It's  a\tTest, isn't it'\nof 12\x0bkinds?!\x0cof\r\nWHITE space... ÉtÉ. (a-b) " + " ".join(
+    f"{mark} A{mark} A{mark}z{mark}." for mark in map(chr, range(0x21, 0x460))
+)
 
 
 class Encoder:
     """Encodes whole texts without special tokens.
 
-    A tokenizer that drops white space gives a text the ids of its words, one after the other. Each word is then
-    encoded only once, which is several times faster. Any other tokenizer gets the texts as they are.
+    A tokenizer that ignores case and white space, and parts letters from punctuation, gives a text the ids of its
+    pieces one after the other. Each distinct piece is then encoded only once, and one of plain letters goes straight
+    to the tokenizer's model, which is many times faster. A probe text shows whether the tokenizer is of that kind.
+    Any other gets the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
@@ -38,36 +50,71 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._word_ids = self._encode_each(self._words)
-        whole, by_word = (self._encode_each(pa.array(texts)) for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._drops_space = whole.flatten().equals(by_word.flatten())
+        self._pieces, self._piece_ids = pa.array([], pa.string()), _id_lists([])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *(f"{token} a{token}z {token.upper()}" for token in added)])
+        self.works_by_piece = np.array_equal(self._encode_by_piece(probe)[0], self._encode_each(probe).flatten())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's ids."""
-        if not self._drops_space:
-            ids = self._encode_each(texts)
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+        if self.works_by_piece:
+            return self._encode_by_piece(texts)
+        ids = self._encode_each(texts)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def _encode_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        ids = self._encode_words(words.vocabulary.cast(pa.string())).take(words.codes)
+        pieces = _halves(words.vocabulary).dictionary_encode()
+        half_ids = self._recall_or_encode(pieces.dictionary).take(pieces.indices)
+        ids = pa.ListArray.from_arrays(half_ids.offsets.to_numpy()[::2], half_ids.values).take(words.codes)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[offsets_of(words.per_text)].astype(np.int64)
 
-    def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
-        places = places_in(self._words, distinct)
-        is_new = places < 0
-        new_words = distinct.filter(is_new)
-        new_ids = self._encode_each(new_words)
-        known_then_new = pa.concat_arrays([self._word_ids.take(places[~is_new]), new_ids])
-        if len(self._words) + len(new_words) <= REMEMBERED_WORDS:
-            short = pc.less_equal(pc.binary_length(new_words), REMEMBERED_WORD_BYTES)
-            self._words = pa.concat_arrays([self._words, new_words.filter(short)])
-            self._word_ids = pa.concat_arrays([self._word_ids, new_ids.filter(short)])
-        return known_then_new.take(np.where(is_new, (~is_new).sum() + np.cumsum(is_new), np.cumsum(~is_new)) - 1)
+    def _recall_or_encode(self, distinct: pa.Array) -> pa.ListArray:
+        places = places_in(self._pieces, distinct)
+        known_ids, new = self._piece_ids.take(places[places >= 0]), distinct.filter(places < 0)
+        plain = pc.match_substring_regex(new, _PLAIN_LETTERS).to_numpy(zero_copy_only=False)
+        new_ids = _merged(plain, self._encode_letters(new.filter(plain)), self._encode_each(new.filter(~plain)))
+        if len(self._pieces) + len(new) <= REMEMBERED_PIECES:
+            short = pc.less_equal(pc.binary_length(new), REMEMBERED_PIECE_BYTES)
+            self._pieces = pa.concat_arrays([self._pieces, new.filter(short)])
+            self._piece_ids = pa.concat_arrays([self._piece_ids, new_ids.filter(short)])
+        return _merged(places >= 0, known_ids, new_ids)
+
+    def _encode_letters(self, pieces: pa.Array) -> pa.ListArray:
+        tokenize = self._tokenizer.model.tokenize
+        content, offsets = bytes_and_offsets(pieces)
+        spelled = np.array(_BYTE_SPELLING, "<u2")[content].tobytes().decode("utf-16-le")
+        each = (spelled[start:stop] for start, stop in pairwise(offsets.tolist()))
+        return _id_lists([token.id for token in tokenize(piece)] for piece in each)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         calls = (texts[start : start + _TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
         encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return pa.array([encoding.ids for encodings in encoded for encoding in encodings], pa.list_(pa.uint32()))
+        return _id_lists(encoding.ids for encodings in encoded for encoding in encodings)
+
+
+def _halves(words: pa.Array) -> pa.Array:
+    """Two pieces for each word: plain letters in lower case and the punctuation after them, or all and nothing."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_LETTERS)
+    content, offsets = bytes_and_offsets(pc.if_else(is_plain, pc.utf8_lower(words), words))
+    borders = np.repeat(offsets, 2)[:-1]
+    borders[1::2] += pc.if_else(is_plain, pc.binary_length(stems), pc.binary_length(words)).to_numpy()
+    return binary_array(content, borders).view(pa.string())
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, offsets = array("I"), array("i", [0])
+    for some in lists:
+        ids.fromlist(some)
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.uint32))
+
+
+def _merged(from_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of two arrays in their own orders, taking from the first wherever ``from_first`` is true."""
+    places = np.where(from_first, np.cumsum(from_first), len(first) + np.cumsum(~from_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
