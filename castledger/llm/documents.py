@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castledger.operators.stages import materialize
+
 
 def readable(text: str | Column = "text") -> Column:
     """The text with null as empty, and with bytes that aren't UTF-8 replaced."""
@@ -32,3 +34,13 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 def unboxed(rows: DataFrame) -> DataFrame:
     return rows.select("document.*")
+
+
+def bounded_sample(rows: DataFrame, lot: Column, limit: int) -> DataFrame:
+    """At most ``limit`` rows, those of the least ``lot``, which is a 64-bit hash. The result is staged.
+
+    Rows whose lot is far too high to be among them are filtered out where they are read.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    likely = rows.where(lot / 2.0**64 + 0.5 <= share)
+    return materialize(likely.orderBy(lot).limit(limit))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castledger.llm.batches import text_slices
-from castledger.llm.documents import readable
+from castledger.llm.documents import bounded_sample, readable
 from castledger.llm.linear import LinearModel, fit_calibration, fit_logistic, probabilities, softened
 from castledger.llm.quality_views import VIEWS, feature_lists, page_features, tag_buckets
 from castledger.operators.joins import join_lookup
@@ -108,8 +108,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: CoTraining =
     """
     with stage_scope():
         pages = _distinct_pages(docs, labels, training.tags)
-        sample = pages.dropna(subset="good").select("page").orderBy("page").limit(training.max_labelled)
-        labelled = _Examples.of(pages.join(F.broadcast(sample), "page").toArrow().sort_by("page"))
+        sample = bounded_sample(pages.dropna(subset="good"), F.col("page"), training.max_labelled)
+        labelled = _Examples.of(sample.toArrow().sort_by("page"))
         if len(np.unique(labelled.good)) < 2:
             return _undecided_model(training.tags)
         received = _exchange_labels(pages.where(F.col("good").isNull()), labelled, training)

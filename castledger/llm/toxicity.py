@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castledger.llm.batches import Words, offsets_of, places_in, split_terms, text_chunks
-from castledger.llm.documents import id_and_text
+from castledger.llm.documents import bounded_sample, id_and_text
 from castledger.llm.linear import LinearModel, SparseMatrix, fit_logistic, probabilities
 from castledger.operators.joins import shuffle_partitions
 from castledger.operators.stages import materialize, stage_scope
@@ -137,8 +137,8 @@ def _labelled_sample(
     docs: DataFrame, labels: DataFrame, categories: Mapping[str, Column], training: ChainTraining
 ) -> DataFrame:
     """``doc_id``, ``text``, ``targets`` and ``fold``. Copies of a text share a fold."""
-    chosen = labels.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(training.max_labelled)
-    chosen = F.broadcast(materialize(chosen))
+    labelled_ids = labels.select("doc_id").dropna().distinct()
+    chosen = F.broadcast(bounded_sample(labelled_ids, F.xxhash64("doc_id"), training.max_labelled))
     texts = id_and_text(docs).join(chosen, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     spread = texts.repartition(shuffle_partitions(docs), "doc_id")
     joined = spread.join(labels.drop("text").join(chosen, "doc_id"), "doc_id")
