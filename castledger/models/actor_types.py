@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castledger.catalogue import with_female
 from castledger.operators.joins import join_lookup
+from castledger.operators.ordering import number_rows
 from castledger.operators.stages import materialize, stage
-
-# A profile has a place for each of this many commonest genres. Any rarer spellings share one more place.
-PROFILE_GENRES = 255
+from castledger.schemas import schema_of
 
 
 def actor_types(
@@ -27,23 +26,23 @@ def actor_types(
 
     An actor's profile is their number of films in each genre, scaled to sum to 1.
     """
-    profiles = stage(genre_profiles(credits, genres, min_films))
-    vectors = profiles.rows.withColumn("features", array_to_vector("profile"))
-    if profiles.count:
-        clustered = KMeans(k=types, seed=seed, maxIter=100, tol=0.002).fit(vectors).transform(vectors)
+    shape = F.xxhash64("features")
+    profiles = stage(genre_profiles(credits, genres, min_films), differ=F.min(shape) < F.max(shape))
+    if profiles.measures["differ"]:
+        clustered = KMeans(k=types, seed=seed, maxIter=100, tol=0.002).fit(profiles.rows).transform(profiles.rows)
     else:
-        clustered = vectors.withColumn("prediction", F.lit(0))
+        clustered = profiles.rows.withColumn("prediction", F.lit(0))
     actors = clustered.select("actor_id", "films", F.col("prediction").cast("bigint").alias("cluster"))
     return with_female(actors, female_actors, "actor_id").select("actor_id", "films", "female", "cluster")
 
 
 def genre_profiles(credits: DataFrame, genres: DataFrame, min_films: int) -> DataFrame:
-    """``actor_id, films, profile``, where the profile is an array of the genres' shares."""
+    """``actor_id, films, features``: the genres' shares as a sparse vector, with a place for every genre."""
     genres = materialize(genres)
-    commonest = genres.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(PROFILE_GENRES)
-    vocabulary = [row.genre for row in commonest.collect()]
-    place = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("genre"))
-    film_places = genres.groupBy("id").agg(F.collect_set(place).alias("places"))
+    numbered = number_rows(genres.select("genre").distinct(), "genre")
+    vocabulary = stage(numbered.select("genre", (F.col("row_no") - 1).alias("place")))
+    placed = join_lookup(genres, vocabulary.rows, "genre")
+    film_places = placed.groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
     counts = (
         join_lookup(credits, film_places, "id")
@@ -54,9 +53,16 @@ def genre_profiles(credits: DataFrame, genres: DataFrame, min_films: int) -> Dat
         .agg(
             F.sum("films").alias("films"),
             F.sum("count").alias("total"),
-            F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("place", "count"))).alias("counts"),
         )
     )
-    places = F.sequence(F.lit(0).cast("bigint"), F.lit(len(vocabulary)))
-    profile = F.transform(places, lambda at: F.coalesce(F.try_element_at("counts", at), F.lit(0)) / F.col("total"))
-    return counts.where(F.col("films") >= min_films).select("actor_id", "films", profile.alias("profile"))
+    shares = F.transform("counts.count", lambda count: count / F.col("total"))
+    features = _sparse_vector(vocabulary.count, F.col("counts.place"), shares)
+    return counts.where(F.col("films") >= min_films).select("actor_id", "films", features.alias("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON, without any Python."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[column.alias(name) for name, column in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), schema_of(vector=VectorUDT()))["vector"]

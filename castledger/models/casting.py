@@ -11,8 +11,6 @@ from castledger.operators.ordering import count_up_to, rank_within
 from castledger.operators.rows import labelled, stack, top_per_group
 from castledger.operators.stages import materialize
 
-SCENE_SWEEPS = 3
-
 # The label of the list that ranks all actors. Real scenes are labelled by 32-bit director ids.
 _EVERYONE = 2**62
 
@@ -32,7 +30,7 @@ def suggest_actors(pairs: DataFrame, limit: int = 10) -> DataFrame:
     """
     pairs = materialize(pairs)
     links = pairs.select(F.col("actor_id").alias("group"), F.col("director_id").alias("member"))
-    scenes = member_communities(links, SCENE_SWEEPS).toDF("director_id", "scene")
+    scenes = member_communities(links).toDF("director_id", "scene")
 
     depths = pairs.groupBy("director_id").agg((F.count("*") + limit).alias("depth"))
     lists = depths.join(scenes, "director_id").withColumn("scene", F.explode(F.array("scene", F.lit(_EVERYONE))))

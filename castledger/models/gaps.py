@@ -7,8 +7,6 @@ the films: they grow with the number of people and words, and are never collecte
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,6 @@ from castledger.schemas import MOVIES_TOPIC
 SCORE_SHRINKAGE = 2.0
 # A feature's genre counts are smoothed as if by this many films with the overall mix of genres.
 GENRE_SMOOTHING = 10.0
-# The catalogue has about twenty genres. Ids beyond the commonest this many are typing errors.
-PREDICTABLE_GENRES = 64
 
 
 def described_films(movie_messages: DataFrame) -> DataFrame:
@@ -103,32 +99,29 @@ def predict_scores(films: DataFrame, genres: DataFrame, directions: DataFrame, c
 def predict_genre_ids(films: DataFrame, genres: DataFrame, directions: DataFrame) -> DataFrame:
     """A main genre for each of ``described_films``, by naive Bayes on title words, genres and directors.
 
-    A feature's evidence is one row with a column per genre id, so adding it up doesn't multiply any rows.
+    Evidence is a row for each feature and each genre id that it was seen with, so any number of ids can be told apart.
     """
-    films = materialize(_with_subset(films.drop("year", "score"), "genre_id", "unlabelled"))
-    priors = _genre_shares(films)
-    if not priors:
-        return films.select("id", "subset", "genre_id", F.lit(None).cast("bigint").alias("predicted_genre_id"))
+    staged = stage(_with_subset(films.drop("year", "score"), "genre_id", "unlabelled"), known=F.count("known"))
+    films, candidate = staged.rows, F.col("known").alias("candidate")
+    prior = (F.count("*") / max(staged.measures["known"], 1)).alias("prior")
+    priors = materialize(films.dropna(subset=["known"]).groupBy(candidate).agg(prior))
 
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}]+"), 0)))
     kinds = {"word": (films, words), "genre": (genres, F.col("genre")), "director": (directions, F.col("director_id"))}
     features = materialize(join_lookup(_features(kinds).drop("kind"), films.select("id", "known"), "id"))
-    weights = [
-        F.log1p(F.count_if(F.col("known") == genre_id) / (GENRE_SMOOTHING * prior)).alias(f"for_{genre_id}")
-        for genre_id, prior in priors.items()
-    ]
-    evidence = features.dropna(subset=["known"]).groupBy("feature").agg(*weights)
-
-    merits = F.array([math.log(prior) + F.sum(f"for_{genre_id}") for genre_id, prior in priors.items()])
-    rated = join_lookup(features, evidence, "feature").groupBy("id").agg(merits.alias("merits"))
-    # Without any evidence, the first and commonest genre wins.
-    winner = F.coalesce(F.array_position("merits", F.array_max("merits")), F.lit(1)).cast("int")
-    predicted = F.element_at(F.lit(list(priors)), winner).cast("bigint").alias("predicted_genre_id")
-    return films.join(rated, "id", "left").select("id", "subset", "genre_id", predicted)
-
-
-def _genre_shares(films: DataFrame) -> dict[int, float]:
-    """The genre ids that can be predicted, commonest first, with their shares of the training films."""
-    counts = films.dropna(subset=["known"]).groupBy("known").count()
-    commonest = dict(counts.orderBy(F.desc("count"), "known").limit(PREDICTABLE_GENRES).collect())
-    return {genre_id: count / sum(commonest.values()) for genre_id, count in commonest.items()}
+    seen = join_lookup(features.dropna(subset=["known"]).groupBy("feature", candidate).count(), priors, "candidate")
+    weight = F.log1p(F.col("count") / (GENRE_SMOOTHING * F.col("prior"))).alias("weight")
+    evidence = materialize(seen.select("feature", "candidate", "prior", weight))
+
+    best = (
+        join_lookup(features, evidence, "feature")
+        .groupBy("id", "candidate", "prior")
+        .agg((F.log("prior") + F.sum("weight")).alias("merit"))
+        .groupBy("id")
+        .agg(F.max(F.struct("merit", "candidate")).alias("best"))
+    )
+    # Of the genres without any evidence, only the commonest can win.
+    commonest = priors.agg(F.max(F.struct(F.log("prior").alias("merit"), "candidate"))).first()[0] or (None, None)
+    rivals = F.col("best"), F.struct(*map(F.lit, commonest))
+    predicted = F.greatest(*(rival.cast("struct<merit: double, candidate: bigint>") for rival in rivals))["candidate"]
+    return films.join(best, "id", "left").select("id", "subset", "genre_id", predicted.alias("predicted_genre_id"))

@@ -11,23 +11,27 @@ from castledger.models.casting import suggest_actors, working_pairs
 from castledger.models.gaps import described_films, predict_genre_ids, predict_scores
 from castledger.models.holdout import is_held_out
 from castledger.models.trends import forecast_shares, score_effects
+from castledger.operators.stages import frees_stages
 from castledger.reports.years import gender_shares
 from castledger.schemas import MOVIES_TOPIC
 from castledger.sources.snapshot import Snapshot
 
 
+@frees_stages
 def score_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how a film's score goes with women in its cast and as its director, holding the year equal."""
     catalogue = Catalogue(spark, folder)
     return score_effects(catalogue.films, catalogue.casts, catalogue.crews)
 
 
+@frees_stages
 def forecast_female_share(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the trend in women's share of actors and directors, and project it ten years ahead."""
     snapshot = Snapshot(spark, folder)
     return forecast_shares(gender_shares(snapshot.raw_directors, snapshot.raw_actors))
 
 
+@frees_stages
 def predict_missing_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate a score for the unscored films, from year, genres, directors and cast."""
     catalogue = Catalogue(spark, folder)
@@ -35,6 +39,7 @@ def predict_missing_scores(spark: SparkSession, folder: str) -> DataFrame:
     return predict_scores(films, catalogue.genres, catalogue.directions, catalogue.credits)
 
 
+@frees_stages
 def predict_missing_genre_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Fill in the main genre of the films that lack one, from title, listed genres and directors."""
     catalogue = Catalogue(spark, folder)
@@ -42,20 +47,26 @@ def predict_missing_genre_ids(spark: SparkSession, folder: str) -> DataFrame:
     return predict_genre_ids(films, catalogue.genres, catalogue.directions)
 
 
+@frees_stages
 def cluster_actors_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Group the working actors into eight types by the genres that they play in."""
     catalogue = Catalogue(spark, folder)
     return actor_types(catalogue.credits, catalogue.genres, catalogue.female_actors)
 
 
-def recommend_female_actors(spark: SparkSession, folder: str, hold_out: bool = True) -> DataFrame:
-    """Suggest to each director ten female actors whom they haven't worked with.
+@frees_stages
+def recommend_female_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest to each director ten female actors whom they haven't worked with."""
+    return suggest_actors(_pairs_with_women(spark, folder))
 
-    With ``hold_out``, a fifth of the known pairs are hidden from the model, so that the suggestions can
-    be judged by how many of those they find again.
-    """
+
+@frees_stages
+def rehearse_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Make the suggestions with a fifth of the known pairs hidden, to judge them by how many of those they find."""
+    pairs = _pairs_with_women(spark, folder)
+    return suggest_actors(pairs.where(~is_held_out(F.col("director_id") + F.col("actor_id"))))
+
+
+def _pairs_with_women(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = Catalogue(spark, folder)
-    pairs = working_pairs(catalogue.directions, catalogue.credits, catalogue.female_actors)
-    if hold_out:
-        pairs = pairs.where(~is_held_out(F.col("director_id") + F.col("actor_id")))
-    return suggest_actors(pairs)
+    return working_pairs(catalogue.directions, catalogue.credits, catalogue.female_actors)

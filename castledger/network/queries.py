@@ -6,41 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castledger.catalogue import Catalogue
 from castledger.network import pairs, standing
+from castledger.operators.stages import frees_stages
 
 
+@frees_stages
 def costar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Find the actors who appear together in three or more films."""
     return pairs.costars(Catalogue(spark, folder).credits)
 
 
+@frees_stages
 def director_actor_partnerships(spark: SparkSession, folder: str) -> DataFrame:
     """Find the directors and actors who have made three or more films together."""
     catalogue = Catalogue(spark, folder)
     return pairs.partnerships(catalogue.directions, catalogue.credits)
 
 
+@frees_stages
 def similar_casts(spark: SparkSession, folder: str) -> DataFrame:
     """Find films with nearly the same cast: sequels, recuts and films entered twice."""
     return pairs.films_with_like_casts(Catalogue(spark, folder).credits)
 
 
+@frees_stages
 def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     """Split the actors into the groups that are connected through shared films."""
     return standing.components(Catalogue(spark, folder).castings)
 
 
+@frees_stages
 def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how many collaborations separate each actor from working with a female director."""
     catalogue = Catalogue(spark, folder)
     return standing.steps_from_female_directors(catalogue.credits, catalogue.crews)
 
 
+@frees_stages
 def actor_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Score how central each actor is in the casting network."""
     catalogue = Catalogue(spark, folder)
     return standing.influence(catalogue.credits, catalogue.female_actors)
 
 
+@frees_stages
 def collaboration_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Discover the closely knit film scenes, and the share of women in each."""
     catalogue = Catalogue(spark, folder)

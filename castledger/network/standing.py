@@ -35,9 +35,9 @@ def influence(
     return with_female(shares, female_actors, "actor_id").select("actor_id", "female", "influence")
 
 
-def scenes(credits: DataFrame, female_actors: DataFrame, max_sweeps: int = 10) -> DataFrame:
+def scenes(credits: DataFrame, female_actors: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Each actor's film scene, named by its least actor id, with the scene's size and share of women."""
-    labelled = member_communities(as_links(credits, "actor_id"), max_sweeps).toDF("actor_id", "label")
+    labelled = member_communities(as_links(credits, "actor_id"), tolerance).toDF("actor_id", "label")
     actors = materialize(with_female(labelled, female_actors, "actor_id"))
     summaries = actors.groupBy("label").agg(
         F.min("actor_id").alias("community"),

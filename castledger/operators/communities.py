@@ -13,18 +13,21 @@ from castledger.operators.stages import Stage, stage
 # A label's size counts against it in steps of a twentieth of all links. Small labels merge freely, and at
 # most this many labels have a penalty, which bounds the broadcast list of them.
 PENALTY_STEPS = 20
-# The search ends when a sweep brings less than this share of the links into communities.
-MIN_GAIN = 0.01
 
 
-def member_communities(links: DataFrame, max_sweeps: int) -> DataFrame:
+def member_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Label each member with a ``community`` of members that mostly share their groups with one another.
 
     ``links`` has distinct ``group, member``. In a sweep, every group takes the commonest label among its
     members, and every member the commonest among its groups. As in bipartite modularity, a large label
     has to beat the votes that it would get by chance, so a member who is everywhere can't pull all others
     into one community. The result doesn't depend on the order or partitioning of the rows.
+
+    Sweeps go on until one brings less than ``tolerance`` of all links into communities. As no more than all links
+    can be brought in, that happens within 1 / ``tolerance`` + 1 sweeps.
     """
+    if not 0 < tolerance < 1:
+        raise ValueError(f"the tolerance must lie between 0 and 1, not at {tolerance}")
     plain = stage(links)
     member_degrees = plain.rows.groupBy("member").agg(F.count("*").alias("member_degree"))
     group_degrees = plain.rows.groupBy("group").agg(F.count("*").alias("group_degree"))
@@ -34,11 +37,11 @@ def member_communities(links: DataFrame, max_sweeps: int) -> DataFrame:
 
     inside = 0
     with repeated_lookups(staged.rows, "member") as by_member, repeated_lookups(staged.rows, "group") as by_group:
-        for _ in range(max_sweeps if staged.count else 0):
+        while staged.count:
             groups = _adopt_labels(members, by_member, "group", staged.count)
             members = _adopt_labels(groups, by_group, "member", staged.count)
             gained, inside = members.measures["inside"] - inside, members.measures["inside"]
-            if gained < MIN_GAIN * staged.count:
+            if gained < tolerance * staged.count:
                 break
     staged.discard()
     return members.rows.select("member", F.col("label").alias("community"))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castledger.operators.components import connected_members
 from castledger.operators.in_task import search_piece
-from castledger.operators.joins import join_lookup
-from castledger.operators.rows import stack
+from castledger.operators.joins import join_lookup, repeated_lookups
+from castledger.operators.rows import labelled, stack
+from castledger.operators.shortcuts import SOURCE, path_lengths
 from castledger.operators.stages import materialize, stage
 
 # A search that has gone this many levels is following thin chains, and is worth splitting into pieces.
@@ -25,36 +24,45 @@ def member_distances(links: DataFrame, start_groups: DataFrame) -> DataFrame:
     ``links`` has distinct ``group, member`` and ``start_groups`` has ``group``. A member that no chain
     reaches has a null distance.
 
-    Each level removes the members that it reaches, so the work shrinks quickly. Once the well-connected
-    core is gone, the rest falls apart into pieces. Small ones are finished side by side in tasks, so a
-    long chain doesn't cost a Spark job for each of its steps.
+    The links are partitioned once, and a level writes only its frontier. Once the well-connected core is
+    reached, the rest falls apart into pieces. Small ones are finished side by side in tasks and large ones
+    by shortcuts, so a long chain doesn't cost a Spark job for each of its steps.
     """
-    level = stage(links)
-    unreached, frontier = level.rows, start_groups.distinct()
-    found = []
-    for distance in count(1):
-        if distance % LEVELS_BEFORE_SPLITTING == 0:
-            finished, unreached = _finish_small_pieces(unreached, frontier, distance)
-            found = [materialize(stack([*found, finished]))]
-        reached = stage(join_lookup(unreached, frontier, "group", "left_semi").select("member").distinct())
-        if not reached.count:
-            break
-        found.append(reached.rows.withColumn("distance", F.lit(distance).cast("bigint")))
-        previous, level = level, stage(join_lookup(unreached, found[-1], "member", "left"))
-        previous.discard()
-        unreached = level.rows.where(F.col("distance").isNull()).drop("distance")
-        frontier = level.rows.where(F.col("distance").isNotNull()).select("group").distinct()
-    cut_off = unreached.select("member", F.lit(None).cast("bigint").alias("distance")).distinct()
-    return stack([*found, cut_off])
-
-
-def _finish_small_pieces(links: DataFrame, frontier: DataFrame, distance: int) -> tuple[DataFrame, DataFrame]:
-    """The distances within all small connected pieces of ``links``, and the links of the large ones."""
-    pieces = materialize(join_lookup(links, connected_members(links), "member"))
-    large = pieces.groupBy("component").count().where(F.col("count") > MAX_LINKS_PER_TASK).drop("count")
-    small = join_lookup(pieces, large, "component", "left_anti")
-    marked = join_lookup(small, frontier.withColumn("on_frontier", F.lit(True)), "group", "left")
-    finished = marked.groupBy("component").applyInArrow(
-        lambda piece: search_piece(piece, distance), "member bigint, distance bigint"
-    )
-    return finished, join_lookup(pieces, large, "component", "left_semi").drop("component")
+    links, frontier = materialize(links), materialize(start_groups.distinct())
+    found = [links.select("member", F.lit(0).cast("bigint").alias("distance")).limit(0)]
+    with repeated_lookups(links, "group") as by_group, repeated_lookups(links, "member") as by_member:
+        for distance in range(1, LEVELS_BEFORE_SPLITTING + 1):
+            # A neighbour of the frontier is either new or from the level just before it.
+            reached = stage(by_group(frontier).select("member").distinct().join(found[-1], "member", "left_anti"))
+            if not reached.count:
+                break
+            found.append(reached.rows.withColumn("distance", F.lit(distance)))
+            frontier = materialize(by_member(reached.rows).select("group").distinct().join(frontier, "group", "anti"))
+        else:
+            unreached = materialize(join_lookup(links, stack(found), "member", "left_anti"))
+            found.append(_finish_pieces(unreached, frontier, LEVELS_BEFORE_SPLITTING + 1))
+    return links.select("member").distinct().join(stack(found), "member", "left")
+
+
+def _finish_pieces(links: DataFrame, frontier: DataFrame, distance: int) -> DataFrame:
+    """The distances within all connected pieces of ``links`` that the frontier touches."""
+    marked = join_lookup(links, labelled(frontier, on_frontier=True), "group", "left").fillna({"on_frontier": False})
+    pieces = materialize(join_lookup(marked, connected_members(links), "member"))
+    is_large = (F.count("*") > MAX_LINKS_PER_TASK).alias("is_large")
+    sizes = pieces.groupBy("component").agg(is_large, F.bool_or("on_frontier").alias("touched")).where("touched")
+    sized = stage(join_lookup(pieces, sizes, "component"), large=F.count_if("is_large"))
+
+    small = sized.rows.where(~F.col("is_large")).groupBy("component")
+    finished = small.applyInArrow(lambda piece: search_piece(piece, distance), "member bigint, distance bigint")
+    if not sized.measures["large"]:
+        return finished
+    return finished.unionByName(_search_by_shortcuts(sized.rows.where("is_large"), distance))
+
+
+def _search_by_shortcuts(links: DataFrame, distance: int) -> DataFrame:
+    """Groups are nodes too, so the step from one member to the next is two edges long."""
+    member, group = F.col("member").cast("bigint") * 2, F.col("group").cast("bigint") * 2 + 1
+    entrances = links.where("on_frontier").select(F.lit(SOURCE), member, F.lit(2 * distance))
+    lengths = path_lengths(links.select(group, member, F.lit(1)).union(entrances).toDF("node", "other", "length"))
+    members = lengths.where(F.col("node").bitwiseAND(1) == 0)
+    return members.select(F.shiftright("node", 1).alias("member"), F.shiftright("length", 1).alias("distance"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,18 +54,18 @@ def least_connected(edges: np.ndarray, size: int) -> np.ndarray:
 
 
 def search_piece(piece: pa.Table, first_distance: int) -> pa.Table:
-    """``member, distance`` by breadth-first search of ``group, member`` links from the groups ``on_frontier``."""
-    members_of, groups_of = defaultdict(list), defaultdict(list)
-    for group, member in zip(piece["group"].to_pylist(), piece["member"].to_pylist()):
-        members_of[group].append(member)
-        groups_of[member].append(group)
+    """``member, distance`` by breadth-first search of connected ``group, member`` links from those ``on_frontier``."""
+    members, member_of = np.unique(piece["member"].to_numpy(), return_inverse=True)
+    group_of = len(members) + np.unique(piece["group"].to_numpy(), return_inverse=True)[1]
+    tails, heads = np.concatenate([member_of, group_of]), np.concatenate([group_of, member_of])
+    neighbours, degrees = heads[np.argsort(tails)], np.bincount(tails)
+    ends = np.cumsum(degrees)
 
-    distances = dict.fromkeys(groups_of)
-    waiting = deque((group, first_distance) for group in piece["group"].filter(piece["on_frontier"]).to_pylist())
-    while waiting:
-        group, distance = waiting.popleft()
-        for member in members_of.pop(group, []):
-            if distances[member] is None:
-                distances[member] = distance
-                waiting.extend((other, distance + 1) for other in groups_of[member])
-    return pa.table({"member": list(distances), "distance": pa.array(list(distances.values()), pa.int64())})
+    steps = np.full(len(degrees), -1)
+    frontier, step = np.unique(group_of[piece["on_frontier"].to_numpy()]), 0
+    while len(frontier):
+        steps[frontier] = step
+        sizes = degrees[frontier]
+        adjacent = neighbours[np.repeat(ends[frontier] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+        frontier, step = np.unique(adjacent[steps[adjacent] < 0]), step + 1
+    return pa.table({"member": members, "distance": first_distance + steps[: len(members)] // 2})

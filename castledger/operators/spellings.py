@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castledger.operators.joins import join_in_tiles, join_lookup
@@ -33,19 +33,48 @@ def close_spellings(entries: DataFrame) -> DataFrame:
 def _neighbouring_spellings(entries: DataFrame) -> DataFrame:
     """Spellings one edit apart, and each spelling that several ids share paired with itself.
 
-    A text is filed whole (``gap`` 0) and once without each of its characters. Two texts are one edit apart
-    just if they meet with the same gap, or one is whole. So the join yields true matches only, and the size
-    of a block doesn't matter.
+    A text is filed whole (``gap`` 0) and once without each of its characters. Two texts differ by a change just
+    if they meet with the same gap, and by an insertion if one is whole. So the joins yield true matches only,
+    each once, however large a block is and however often a letter repeats.
     """
-    text, gap = F.col("text"), F.col("gap")
-    shortened = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
     spellings = entries.groupBy("block", "text", "spelling").count()
-    variants = spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        F.xxhash64("block", shortened).alias("variant"), "gap", "spelling"
-    )
-    # Spark would size the variants by the texts that they came from, and might broadcast them.
-    meetings = suffixed(variants, "a", "variant").join(suffixed(variants, "b", "variant").hint("merge"), "variant")
-    changed = (F.col("gap_a") == F.col("gap_b")) & (F.col("spelling_a") < F.col("spelling_b"))
-    inserted = (F.col("gap_a") == 0) & (F.col("gap_b") > 0)
+    variants = materialize(_variants(spellings))
     shared = spellings.where(F.col("count") > 1).select("spelling", "spelling")
-    return meetings.where(changed | inserted).select("spelling_a", "spelling_b").union(shared).distinct()
+    return _meetings(variants).where(F.col("spelling_a") != F.col("spelling_b")).union(shared).distinct()
+
+
+def _variants(spellings: DataFrame) -> DataFrame:
+    """``variant, gap, spelling``, in time proportional to a text's length.
+
+    A variant is the XOR of a hash of each character and its place. So it follows from running XORs of the characters
+    before the gap, and of those after it moved up by one. Leaving out an appended mark gives the whole text.
+    """
+    split = spellings.repartition("spelling").select(
+        "spelling",
+        F.xxhash64("block").alias("block"),
+        F.length("text").alias("size"),
+        F.split(F.concat("text", F.lit("$")), "").alias("letters"),
+    )
+    letters = split.select("spelling", "block", "size", F.posexplode("letters").alias("place", "letter"))
+    text = Window.partitionBy("spelling").orderBy("place")
+    so_far = text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    staying = F.xxhash64("place", "letter")
+    moved = F.when(F.col("place") < F.col("size"), F.xxhash64(F.col("place") - 1, "letter")).otherwise(0)
+    before = F.bit_xor(staying).over(so_far).bitwiseXOR(staying)
+    after = F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far))
+    gap = (F.col("place") + 1) % (F.col("size") + 1)
+    return letters.select(F.xxhash64("block", before.bitwiseXOR(after)).alias("variant"), gap.alias("gap"), "spelling")
+
+
+def _meetings(variants: DataFrame) -> DataFrame:
+    """``spelling_a <= spelling_b`` for every match of two filed variants."""
+
+    def meeting(first: DataFrame, second: DataFrame, *keys: str) -> DataFrame:
+        matched = suffixed(first, "a", *keys).join(suffixed(second, "b", *keys), list(keys))
+        return matched.select(F.least("spelling_a", "spelling_b"), F.greatest("spelling_a", "spelling_b"))
+
+    whole, shortened = variants.where(F.col("gap") == 0), variants.where(F.col("gap") > 0)
+    changed = meeting(shortened, shortened, "variant", "gap")
+    inserted = meeting(whole, shortened.drop("gap").distinct(), "variant")
+    return changed.union(inserted).toDF("spelling_a", "spelling_b")

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from castledger.operators.stages import staged
+from castledger.operators.stages import frees_stages, materialize, staged
 from castledger.sources.locations import Location, checkpoint_root
 
 
@@ -49,3 +49,25 @@ def test_a_file_is_written_once_and_a_rename_replaces_nothing(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.rename(first)
     assert (first.read_text(), second.read_text()) == ("é", "b")
+
+
+def test_a_function_leaves_only_the_stages_that_its_result_reads(spark):
+    @frees_stages
+    def inner():
+        return materialize(materialize(spark.range(5)).where("id > 1"))
+
+    @frees_stages
+    def outer(fail=False):
+        result = materialize(inner().where("id > 2")).union(inner())
+        if fail:
+            raise RuntimeError("power cut")
+        return result
+
+    def stages():
+        return len(checkpoint_root(spark).glob("stage-*"))
+
+    before = stages()
+    assert sorted(row.id for row in outer().collect()) == [2, 3, 3, 4, 4]
+    with pytest.raises(RuntimeError, match="power cut"):
+        outer(fail=True)
+    assert stages() == before + 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from castledger.catalogue import Catalogue
 from castledger.models import gaps, queries
+from castledger.models.actor_types import actor_types
 from castledger.models.fitting import fit_linear, fit_logistic
 from castledger.queries import QUERIES
 from castledger.schemas import MESSAGE, MOVIES_TOPIC
@@ -158,6 +159,23 @@ def test_predictions_do_not_depend_on_held_out_labels(spark, small_snapshot, lab
     assert predictions(relabelled) == pytest.approx(predictions(films))
 
 
+def test_hundreds_of_genres_can_all_be_predicted(spark):
+    films = spark.range(8020).selectExpr("id", "'A' AS title", "1999L AS year", "5.0D AS score", "id % 401 AS genre_id")
+    genres = films.select("id", F.col("genre_id").cast("string").alias("genre"))
+    predicted = gaps.predict_genre_ids(films, genres, films.selectExpr("id", "id AS director_id"))
+    tested = predicted.where("subset = 'test'").collect()
+    assert len(tested) == 1604 and all(row.predicted_genre_id == row.genre_id for row in tested)
+
+
+@pytest.mark.parametrize("kinds", [1, 8])
+def test_rare_genres_among_hundreds_are_told_apart(spark, kinds):
+    common = spark.range(1000, 1000 + 255 * 10).selectExpr("id", "concat('common', id % 255) AS genre")
+    rare = spark.range(5 * kinds).selectExpr("id", "concat('rare', id DIV 5) AS genre")
+    credits = spark.range(15 * kinds).selectExpr("id DIV 15 * 5 + id % 5 AS id", "id DIV 5 AS actor_id")
+    found = actor_types(credits, common.union(rare), credits.select("actor_id").limit(0)).collect()
+    assert len({(row.actor_id // 3, row.cluster) for row in found}) == len({row.cluster for row in found}) == kinds
+
+
 def test_a_shifted_score_does_not_pass_for_a_genre(spark):
     sent = spark.createDataFrame(messages("1;One;Two;2001;6.5;3\n", "2;A;1999;7;4\n", "2;B;;;\n"), MESSAGE)
     assert bag(gaps.described_films(sent)) == bag([(1, "One", None, None, None), (2, "B", 1999, 7.0, 4)])
@@ -186,10 +204,12 @@ def test_suggestions_are_new_complete_and_better_than_popularity(results, folder
     pairs = set(ask(folder, f"SELECT director_id, actor_id {shared_films}"))
     held_out = {pair for pair in pairs if sum(pair) % 5 == 0}
     training = pairs - held_out
+    for_real = {(director, actor) for director, _, actor in results["recommend_female_actors"]}
+    assert for_real and not for_real & pairs
     by_demand = [actor for actor, _ in Counter(sorted(actor for _, actor in training)).most_common()]
 
     suggested = defaultdict(list)
-    for director, place, actor in sorted(results["recommend_female_actors"]):
+    for director, place, actor in sorted(results["rehearse_recommendations"]):
         suggested[director].append(actor)
         assert place == len(suggested[director])
     assert suggested.keys() == {director for director, _ in training}

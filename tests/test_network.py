@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from castledger.network import queries
+from castledger.operators import shortcuts
 from castledger.operators.communities import member_communities
 from castledger.operators.components import connected_members
+from castledger.operators.distances import member_distances
 from tests.comparing import ask, bag
 from tests.running import run_queries
 from tests.samples import messages, write_snapshot
@@ -82,6 +85,18 @@ def test_a_chain_of_thousands_is_followed_to_its_end(spark, tmp_path):
     assert queries.collaboration_components(spark, folder).drop("actor_id").distinct().collect() == [(1, 5000)]
 
 
+def test_a_chain_too_long_for_a_task_takes_far_fewer_passes_than_steps(spark, monkeypatch):
+    monkeypatch.setattr("castledger.operators.distances.MAX_LINKS_PER_TASK", 12)
+    monkeypatch.setattr(shortcuts, "stage", Mock(wraps=shortcuts.stage))
+    chain = [(film, actor) for actor in range(1, 1001) for film in (actor - 1, actor)]
+    # A crowd in the middle, which no shortcut removes.
+    crowd = [(film, actor) for film in range(-5, 0) for actor in (500, *range(2000, 2005))]
+    links = spark.createDataFrame(chain + crowd, "group long, member long")
+    found = dict(member_distances(links, spark.range(1).toDF("group")).collect())
+    assert found == {actor: actor for actor in range(1, 1001)} | dict.fromkeys(range(2000, 2005), 501)
+    assert shortcuts.stage.call_count < 60
+
+
 def test_scattered_chains_and_a_star_contract_over_many_passes(spark, as_if_large):
     links = [(member // 400 * 1000 + member + step, member) for member in range(800) for step in (0, 1)]
     links += [(-1, member) for member in range(800, 1200)]
@@ -112,12 +127,20 @@ def test_planted_scenes_are_found_despite_a_member_who_is_everywhere(spark, eith
     links = [(group, group % 4 * 100 + member) for group in range(120) for member in draw.sample(range(20), 8)]
     links += [(group, -1) for group in range(120)] + [(999, 999)]
     found = defaultdict(set)
-    for member, community in member_communities(spark.createDataFrame(links, "group long, member long"), 10).collect():
+    for member, community in member_communities(spark.createDataFrame(links, "group long, member long")).collect():
         if member != -1:
             found[community].add(member)
     assert sorted(found.values(), key=min) == [*[set(range(start, start + 20)) for start in range(0, 400, 100)], {999}]
 
 
+def test_a_finer_tolerance_lets_the_labels_settle_further(spark):
+    draw = random.Random(2)
+    pairs = [(group, group % 4 * 1000 + member) for group in range(400) for member in draw.sample(range(60), 6)]
+    links = spark.createDataFrame(pairs, "group long, member long")
+    hasty, settled = (member_communities(links, gain).select("community").distinct().count() for gain in (0.99, 0.01))
+    assert hasty > 2 * settled
+
+
 def test_scenes_are_closely_knit_and_their_figures_add_up(spark, medium_snapshot):
     rows = queries.collaboration_communities(spark, medium_snapshot).collect()
     scene_of = {row.actor_id: row.community for row in rows}

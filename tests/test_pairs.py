@@ -8,6 +8,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from castledger.operators import spellings
 from castledger.operators.partners import frequent_partners
 from castledger.operators.similar_groups import similar_groups
 from castledger.operators.spellings import close_spellings
@@ -109,3 +110,16 @@ def test_close_spellings(spark, either_size):
             expected[a, b] = min(distance, expected.get((a, b), 1))
     found = close_spellings(spark.createDataFrame(entries * 2, "id long, block long, text string"))
     assert bag(found) == bag([(*pair, distance) for pair, distance in expected.items()])
+
+
+def test_a_long_run_of_one_letter_joins_no_more_rows_than_it_has_letters(spark, monkeypatch):
+    meetings, joined = spellings._meetings, []
+
+    def counting(variants):
+        joined.append(meetings(variants).count())
+        return meetings(variants)
+
+    monkeypatch.setattr(spellings, "_meetings", counting)
+    entries = spark.createDataFrame([(1, 0, "a" * 30_000), (2, 0, "a" * 29_999)], "id long, block long, text string")
+    assert close_spellings(entries).collect() == [(1, 2, 1)]
+    assert joined == [60_000]
