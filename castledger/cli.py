@@ -12,16 +12,18 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from castledger import catalogue
-from castledger.plans import bootstrap, derived, loads, maintenance, publishing
+from castledger.operators.stages import stage_scope
+from castledger.plans import bootstrap, derived, inventory, loads, maintenance, publishing
 from castledger.plans.queries import movie_score_history
 from castledger.quality.loads import audit_load
+from castledger.quality.people import resolve_identities
 from castledger.queries import QUERIES
 from castledger.reports.queries import film_facts
-from castledger.schemas import ACTORS, DIRECTORS, TOPICS, WAREHOUSE_TABLES, TableSpec
+from castledger.schemas import ACTORS, DIRECTORS, ROLES, TOPICS, WAREHOUSE_TABLES, TableSpec
 from castledger.session import build_session
 from castledger.sources.exports import ExportPaths, read_exports, read_people, with_line_order
 from castledger.sources.snapshot import Snapshot
-from castledger.sources.topics import Broker, FolderBroker, KafkaBroker
+from castledger.sources.topics import Broker, FolderBroker, KafkaBroker, RecordDump
 from castledger.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, FolderWarehouse, Warehouse
 from castledger.streaming import archive, deliveries, films, ingest, matching, summaries
 from castledger.streaming.runner import DEFAULT_INTERVAL, StopCondition, StreamSettings, run_streams
@@ -36,6 +38,7 @@ LIVE_TABLES = {
     matching.FILM_DIRECTOR_PAIRS.name: matching.start_film_director_pairs,
     matching.ROLE_ALERTS.name: matching.start_role_alerts,
 }
+SLICED_BY_FILM = [films.CURRENT_FILMS.name, films.SCORES_BY_YEAR.name, deliveries.CAST_DELIVERIES.name]
 
 BUILT_TABLES = {"film_facts": film_facts, "movie_score_history": movie_score_history}
 
@@ -50,7 +53,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in QUERIES.items():
             print(f"{name:31} {function.__doc__.splitlines()[0]}")
     else:
-        args.job(build_session(f"castledger {args.command}", dict(args.conf)), args)
+        with stage_scope():
+            args.job(build_session(f"castledger {args.command}", dict(args.conf)), args)
 
 
 def create_tables(spark: SparkSession, args: Namespace) -> None:
@@ -60,13 +64,13 @@ def create_tables(spark: SparkSession, args: Namespace) -> None:
 
 def load_batch(spark: SparkSession, args: Namespace) -> None:
     """Load the three CSV exports into directors, actors, movies_genres and female_count."""
-    loads.load_batch(spark, _exports(args), _warehouse(spark, args), args.mode, args.load_id)
+    loads.load_batch(spark, _exports(args), _warehouse(spark, args), args.mode, args.load_id, args.sort)
 
 
 def load_all(spark: SparkSession, args: Namespace) -> None:
     """Create the tables, load the exports, catch up with the topics, and show control totals."""
     broker, warehouse = _broker(spark, args), _warehouse(spark, args)
-    bootstrap.load_warehouse(spark, _exports(args), broker, warehouse, args.checkpoints).show()
+    bootstrap.load_warehouse(spark, _exports(args), broker, warehouse, args.checkpoints, args.load_id).show()
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -86,6 +90,7 @@ def ingest_topics(spark: SparkSession, args: Namespace) -> None:
             until,
             strip_terminator=args.strip_terminator,
             keep_offset=args.keep_offset,
+            keep_partition=args.keep_partition,
             quarantine=args.quarantine,
         )
 
@@ -93,8 +98,10 @@ def ingest_topics(spark: SparkSession, args: Namespace) -> None:
 def keep_live(spark: SparkSession, args: Namespace) -> None:
     """Keep derived tables current from the topics."""
     broker, warehouse, settings = _broker(spark, args), _warehouse(spark, args), _settings(args)
+    options = dict.fromkeys(SLICED_BY_FILM, {"films_per_slice": args.films_per_slice})
+    starts = (LIVE_TABLES[name](broker, warehouse, settings, **options.get(name, {})) for name in args.tables)
     with _until_signalled() as until:
-        run_streams((LIVE_TABLES[name](broker, warehouse, settings) for name in args.tables), until)
+        run_streams(starts, until)
 
 
 def watch_exports(spark: SparkSession, args: Namespace) -> None:
@@ -130,6 +137,11 @@ def show_table(spark: SparkSession, args: Namespace) -> None:
     _warehouse(spark, args).open(args.table).read().show(SHOWN_ROWS)
 
 
+def profile_tables(spark: SparkSession, args: Namespace) -> None:
+    """Print the nulls, blanks, distinct values and range of every column of the seven tables."""
+    inventory.column_profiles(_warehouse(spark, args)).orderBy("table_name", "column_name").show(SHOWN_ROWS)
+
+
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
     """List a table's folders whose rows have been replaced."""
     for folder in _warehouse(spark, args).open(args.table).superseded():
@@ -143,6 +155,12 @@ def merge_people(spark: SparkSession, args: Namespace) -> None:
     merged.groupBy("origin").count().show()
 
 
+def resolve_actors(spark: SparkSession, args: Namespace) -> None:
+    """Unite the actor ids that seem to be one person, and copy the roles table with the united ids."""
+    warehouse = _warehouse(spark, args)
+    resolve_identities(read_people(spark, args.actors), warehouse.table(ROLES).read(), warehouse)
+
+
 def count_women(spark: SparkSession, args: Namespace) -> None:
     """Build a female_count that later exports can be added to, or add one to it."""
     exports = read_people(spark, args.directors), read_people(spark, args.actors)
@@ -197,7 +215,9 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 def _broker(spark: SparkSession, args: Namespace) -> Broker:
     if args.topics:
         return FolderBroker(spark, args.topics)
-    return KafkaBroker(spark, args.kafka, args.kafka_partitions, dict(args.kafka_option))
+    if args.kafka_dump:
+        return RecordDump(spark, args.kafka_dump)
+    return KafkaBroker(spark, args.kafka, dict(args.kafka_option))
 
 
 def _exports(args: Namespace) -> ExportPaths:
@@ -233,12 +253,14 @@ def build_parser() -> ArgumentParser:
         return command
 
     add(create_tables, _any_warehouse)
-    add(load_all, _three_exports, _topics, _any_warehouse, _checkpoints)
+    add(profile_tables, _any_warehouse)
+    add(resolve_actors, _any_warehouse).add_argument("--actors", metavar="CSV", required=True)
+    add(load_all, _three_exports, _topics, _any_warehouse, _checkpoints, _load_id)
     add(watch_exports, _people_exports, _folder_warehouse, _schedule)
 
-    command = add(load_batch, _three_exports, _any_warehouse)
+    command = add(load_batch, _three_exports, _any_warehouse, _load_id)
     command.add_argument("--mode", choices=loads.WRITE_MODES, default="append")
-    command.add_argument("--load-id", help="names the load, so that a restart skips the finished tables")
+    command.add_argument("--sort", action="store_true", help="write each table in the order of its ids or years")
 
     command = add(publish, _topics)
     for topic in TOPICS:
@@ -249,10 +271,12 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--only", nargs="+", choices=names, default=names, help="the topics to load")
     command.add_argument("--strip-terminator", action="store_true", help="remove line feeds and blank roles")
     command.add_argument("--keep-offset", action="store_true", help="store each row's message offset")
+    command.add_argument("--keep-partition", action="store_true", help="store each row's partition and offset there")
     command.add_argument("--quarantine", action="store_true", help="keep the rejected messages")
 
     command = add(keep_live, _topics, _folder_warehouse, _schedule)
     command.add_argument("tables", nargs="+", choices=LIVE_TABLES)
+    command.add_argument("--films-per-slice", type=int, metavar="N", help="the most films that one change rewrites")
 
     add(archive_topics, _topics, _schedule).add_argument("--archive", metavar="FOLDER", required=True)
     add(rebuild_tables, _any_warehouse).add_argument("--archive", metavar="FOLDER", required=True)
@@ -294,6 +318,10 @@ def _three_exports(command: ArgumentParser) -> None:
     command.add_argument("--genres", metavar="CSV", required=True)
 
 
+def _load_id(command: ArgumentParser) -> None:
+    command.add_argument("--load-id", help="names a load into --warehouse, so that a restart skips finished tables")
+
+
 def _snapshot(command: ArgumentParser) -> None:
     command.add_argument("--snapshot", metavar="FOLDER", required=True)
 
@@ -314,7 +342,7 @@ def _topics(command: ArgumentParser) -> None:
     broker = command.add_mutually_exclusive_group(required=True)
     broker.add_argument("--topics", metavar="FOLDER", help="topics kept as Parquet folders")
     broker.add_argument("--kafka", metavar="SERVERS", help="topics on a Kafka cluster")
-    command.add_argument("--kafka-partitions", type=int, default=1, metavar="N", help="most partitions of a topic")
+    broker.add_argument("--kafka-dump", metavar="FOLDER", help="Kafka's records, saved as Parquet by topic")
     _add_pairs(command, "--kafka-option", "an option of the Kafka connector")
 
 

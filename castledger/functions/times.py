@@ -20,11 +20,6 @@ def time_slot(time: Column, length: timedelta) -> Column:
     return floor_div(F.unix_micros(time), micros(length))
 
 
-def within(first: Column, second: Column, span: timedelta) -> Column:
-    """Whether two times are at most ``span`` apart, either being the earlier."""
-    return F.abs(F.unix_micros(first) - F.unix_micros(second)) <= micros(span)
-
-
 def utc_date(time: Column) -> Column:
     """The date in UTC."""
     return F.date_from_unix_date(time_slot(time, timedelta(days=1)).cast("int"))

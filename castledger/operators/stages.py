@@ -105,3 +105,11 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def sized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows at once, so that joins are planned by their true size. Most stream sources report none."""
+    with persisted(rows):
+        rows.count()
+        yield rows

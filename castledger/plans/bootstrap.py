@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from castledger.plans.inventory import control_totals
-from castledger.plans.loads import store_exports
+from castledger.plans.loads import check_load_id, store_in_turn
 from castledger.schemas import TOPICS
-from castledger.sources.exports import ExportPaths, read_exports
+from castledger.sources.exports import ExportPaths, exports_id, read_exports
 from castledger.sources.topics import Broker
 from castledger.sources.warehouse import Warehouse
 from castledger.streaming.ingest import start_ingest
-from castledger.streaming.runner import StreamSettings, await_streams, running
+from castledger.streaming.runner import StreamSettings, run_streams, running
 
 
 def load_warehouse(
@@ -20,17 +22,25 @@ def load_warehouse(
     broker: Broker,
     warehouse: Warehouse,
     checkpoints: str,
-    load_id: str = "initial",
+    load_id: str | None = None,
 ) -> DataFrame:
     """Create the seven tables, load the exports and catch up with the topics; return the control totals.
 
-    The batch load and the three streams run side by side, and if one of them fails, all streams stop.
-    Running this again on a folder warehouse finishes what is missing and repeats nothing.
+    The batch load and the three streams run side by side. If one of them fails, all streams stop, and the batch
+    load begins no further table. Running this again on a folder warehouse finishes what is missing and repeats
+    nothing. Without a ``load_id``, exports count as new when a file's path, size or time has changed.
     """
+    check_load_id(warehouse, load_id)
     exports = read_exports(spark, paths)
     warehouse.ensure_all()
     settings = StreamSettings(checkpoints, until_caught_up=True)
-    with running(start_ingest(broker, warehouse, settings, topic) for topic in TOPICS) as streams:
-        store_exports(exports, warehouse, load_id=load_id)
-        await_streams(streams)
+    starts = (start_ingest(broker, warehouse, settings, topic) for topic in TOPICS)
+    with ThreadPoolExecutor(1) as pool, running(starts) as streams:
+        watch = pool.submit(run_streams, streams)
+        if warehouse.records_loads:
+            load_id = load_id or exports_id(spark, paths)
+        for _ in store_in_turn(exports, warehouse, load_id=load_id):
+            if any(stream.exception() for stream in streams):
+                break
+        watch.result()
     return control_totals(warehouse)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castledger.functions.text import is_blank
+from castledger.operators.joins import join_lookup
 from castledger.operators.rows import labelled, stack
 from castledger.schemas import WAREHOUSE_TABLES, TableSpec
 from castledger.sources.warehouse import Warehouse
@@ -56,3 +58,59 @@ def control_totals(warehouse: Warehouse, specs: Iterable[TableSpec] = WAREHOUSE_
         )
 
     return stack(labelled(totals(warehouse.table(spec).read()), table_name=spec.name) for spec in specs)
+
+
+def column_profiles(warehouse: Warehouse, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> DataFrame:
+    """Exact figures for each stored column, to spot gaps, impossible values and dominant keys.
+
+    They are its rows, nulls, blank texts and distinct values, the rows of its commonest value, and its least and
+    greatest number or length of text. A table is scanned once, and equal values are counted before the shuffle.
+    """
+    kinds = {"bigint": "whole", "double": "fraction", "string": "text"}
+
+    def cells(rows: DataFrame) -> DataFrame:
+        """Every value in the column for its type, after a weightless one per column that keeps empty tables listed."""
+        spread = [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                *[(rows[name] if own == kind else F.lit(None).cast(kind)).alias(kinds[kind]) for kind in kinds],
+            )
+            for name, own in rows.dtypes
+        ]
+        names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+        return stack([labelled(names, weight=0), labelled(rows.select(F.inline(F.array(*spread))), weight=1)])
+
+    copies, measure = F.col("copies"), F.coalesce("fraction", "whole", F.length("text"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.when(condition, copies).otherwise(0)
+
+    return (
+        stack(labelled(cells(warehouse.table(spec).read()), table_name=spec.name) for spec in specs)
+        .groupBy("table_name", "column_name", *kinds.values())
+        .agg(F.sum("weight").alias("copies"))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(rows_where(measure.isNull())).alias("null_count"),
+            F.sum(rows_where(is_blank(F.col("text")))).alias("blank_count"),
+            F.count(measure).alias("distinct_count"),
+            F.max(rows_where(measure.isNotNull())).alias("top_count"),
+            F.min(measure).alias("min_value"),
+            F.max(measure).alias("max_value"),
+        )
+    )
+
+
+def with_stored_place(stored: DataFrame, key: str) -> DataFrame:
+    """Add ``place`` to a table's rows: where its files, read in name order, first show the row's ``key``, from 1."""
+    rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # This window sees one row per file.
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
+    files = rows.groupBy("_file").count().select("_file", rows_before.alias("_before"))
+    # As a struct, a null key matches itself.
+    keyed = rows.withColumn("_key", F.struct(key))
+    firsts = join_lookup(keyed.groupBy("_key", "_file").agg(F.min("_row").alias("_row")), files, "_file")
+    places = firsts.groupBy("_key").agg(F.min(F.col("_before") + F.col("_row") + 1).alias("place"))
+    return join_lookup(keyed, places, "_key").select("place", *stored.columns)

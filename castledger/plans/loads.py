@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castledger.operators.rows import with_scan_position
 from castledger.plans.cleaning import clean_genres, clean_people, female_count
 from castledger.schemas import ACTORS, BATCH_TABLES, DIRECTORS, FEMALE_COUNT, MOVIES_GENRES, TableSpec
 from castledger.sources.exports import ExportPaths, Exports, read_exports, read_genres, read_people
@@ -17,6 +19,8 @@ log = logging.getLogger(__name__)
 WriteMode = Literal["append", "overwrite"]
 WRITE_MODES = get_args(WriteMode)
 
+SORT_KEYS = {DIRECTORS: "id", ACTORS: "id", MOVIES_GENRES: "id", FEMALE_COUNT: "year"}
+
 
 def load_batch(
     spark: SparkSession,
@@ -24,37 +28,57 @@ def load_batch(
     warehouse: Warehouse,
     mode: WriteMode = "append",
     load_id: str | None = None,
+    sort: bool = False,
 ) -> list[str]:
     """Load the three CSV exports into the four batch tables; see ``store_exports``."""
-    return store_exports(read_exports(spark, paths), warehouse, mode, load_id)
+    return store_exports(read_exports(spark, paths), warehouse, mode, load_id, sort)
 
 
 def store_exports(
-    exports: Exports, warehouse: Warehouse, mode: WriteMode = "append", load_id: str | None = None
+    exports: Exports, warehouse: Warehouse, mode: WriteMode = "append", load_id: str | None = None, sort: bool = False
 ) -> list[str]:
     """Create the four batch tables if absent, write them in turn, and return the names of those written.
 
     In a folder warehouse, a load that is started again with the same ``load_id`` skips the tables it has
     finished. So a failed load can be resumed, and repeating a finished one changes nothing. Without an
-    id, every call is a new load.
+    id, every call is a new load. Other warehouses can't keep that promise, and refuse an id.
+
+    With ``sort``, the files of each write hold its rows in the order of ``SORT_KEYS``, nulls first.
     """
+    return list(store_in_turn(exports, warehouse, mode, load_id, sort))
+
+
+def check_load_id(warehouse: Warehouse, load_id: str | None) -> None:
+    if load_id and not warehouse.records_loads:
+        raise ValueError("only a folder warehouse records load ids; here a repeated load would be stored again")
+
+
+def store_in_turn(
+    exports: Exports, warehouse: Warehouse, mode: WriteMode = "append", load_id: str | None = None, sort: bool = False
+) -> Iterator[str]:
+    """Like ``store_exports``, but each table is written only when its name is asked for."""
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    check_load_id(warehouse, load_id)
     content = {
         DIRECTORS: clean_people(exports.directors),
         ACTORS: clean_people(exports.actors),
         MOVIES_GENRES: clean_genres(exports.genres),
         FEMALE_COUNT: female_count(exports.directors, exports.actors),
     }
-    written = []
     for table in warehouse.ensure_all(BATCH_TABLES):
         write = table.append if mode == "append" else table.replace
-        if write(content[table.spec], load_id):
-            written.append(table.spec.name)
+        rows = content[table.spec]
+        if write(_in_order(rows, SORT_KEYS[table.spec]) if sort else rows, load_id):
             log.info("stored %s (%s)", table.spec.name, mode)
+            yield table.spec.name
         else:
             log.info("%s already holds load %s", table.spec.name, load_id)
-    return written
+
+
+def _in_order(rows: DataFrame, key: str) -> DataFrame:
+    """Sorted by ``key``. The rows of a frequent key are shared among files."""
+    return with_scan_position(rows).orderBy(key, "_position").drop("_position")
 
 
 def load_directors(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame:

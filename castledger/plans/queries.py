@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castledger.operators.stages import frees_stages
 from castledger.plans.cleaning import clean_genres, clean_people
 from castledger.plans.derived import SCORE_HISTORY, export_sorted_people, score_history
-from castledger.plans.inventory import stored_columns
+from castledger.plans.inventory import column_profiles, stored_columns
+from castledger.plans.loads import store_exports
 from castledger.plans.maintenance import build_female_count, merge_people, refresh_female_count
-from castledger.schemas import ACTORS, MOVIES_GENRES, MOVIES_TOPIC
+from castledger.schemas import ACTORS, DIRECTORS, MOVIES_GENRES, MOVIES_TOPIC
 from castledger.sources.locations import scratch_folder
 from castledger.sources.snapshot import Snapshot
 from castledger.sources.warehouse import FolderWarehouse, Warehouse
+from castledger.streaming.ingest import ingest_topics
+from castledger.streaming.runner import StreamSettings
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +27,15 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     return stored_columns(warehouse)
 
 
+def profile_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the seven tables, and profile every column that they store."""
+    snapshot, warehouse = Snapshot(spark, folder), FolderWarehouse.scratch(spark)
+    store_exports(snapshot.exports, warehouse)
+    ingest_topics(snapshot.broker, warehouse, StreamSettings.scratch(spark))
+    return column_profiles(warehouse)
+
+
+@frees_stages
 def merge_actor_export(spark: SparkSession, folder: str) -> DataFrame:
     """Load the actors, merge the later export into them by id, and tell each row's origin."""
     snapshot = Snapshot(spark, folder)
@@ -31,6 +44,15 @@ def merge_actor_export(spark: SparkSession, folder: str) -> DataFrame:
     return merge_people(actors, snapshot.later_actors)
 
 
+@frees_stages
+def merge_director_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the directors, merge the later export into them by id, and tell each row's origin."""
+    snapshot = Snapshot(spark, folder)
+    directors = FolderWarehouse.scratch(spark).ensure(DIRECTORS)
+    directors.append(clean_people(snapshot.raw_directors))
+    return merge_people(directors, snapshot.later_directors)
+
+
 def female_count_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build female_count, bring it up to date from the later export alone, and tell which years changed."""
     snapshot = Snapshot(spark, folder)

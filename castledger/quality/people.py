@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from castledger.functions.text import empty_as_null, strip_space
-from castledger.operators.rows import drop_missing
+from castledger.operators.components import connected_members
+from castledger.operators.joins import join_lookup
+from castledger.operators.rows import drop_missing, with_scan_position
 from castledger.operators.spellings import close_spellings
+from castledger.operators.stages import frees_stages, materialize
 from castledger.plans.cleaning import integer_field, people
+from castledger.schemas import BIGINT, FEMALE, ROLES, STRING, TableSpec, schema_of
+from castledger.sources.warehouse import Warehouse
+
+ACTOR_PERSONS = TableSpec("actor_persons", schema_of(actor_id=BIGINT, person_id=BIGINT))
+PERSONS = TableSpec("persons", schema_of(person_id=BIGINT, female=BooleanType(), name=STRING, films=BIGINT))
+PERSON_ROLES = TableSpec("person_roles", ROLES.schema)
 
 
 def conflicting_ids(raw: DataFrame) -> DataFrame:
@@ -30,6 +40,56 @@ def likely_doubles(raw: DataFrame) -> DataFrame:
 
     Names are compared without case and outer white space; accents matter.
     """
+    return close_spellings(_spelled_entries(raw))
+
+
+@frees_stages
+def resolve_identities(raw_actors: DataFrame, roles: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Unite the ids that chains of ``likely_doubles`` link into persons, each named by its least id.
+
+    This replaces three tables. ``actor_persons`` maps the ids. ``person_roles`` is ``roles`` with the mapped ids
+    replaced. ``persons`` tells whether any row of a person is female, their commonest name (the least of equally
+    common ones), and their number of films. Returns each actor id beside its person.
+    """
+    mapping, persons, person_roles = warehouse.ensure_all([ACTOR_PERSONS, PERSONS, PERSON_ROLES])
+    is_female = F.col("gender").eqNullSafe(FEMALE)
+    listed = materialize(
+        drop_missing(people(raw_actors), "id")
+        .groupBy(F.col("id").alias("actor_id"), "name")
+        .agg(F.count("*").alias("uses"), F.bool_or(is_female).alias("female"))
+    )
+    matched = listed.select("actor_id").distinct().join(_least_linked_ids(raw_actors), "actor_id", "left")
+    mapping.replace(matched.withColumn("person_id", F.coalesce("person_id", "actor_id")))
+
+    mapped_roles = join_lookup(with_scan_position(roles), mapping.read(), "actor_id", "left")
+    person_roles.replace(mapped_roles.withColumn("actor_id", F.coalesce("person_id", "actor_id")))
+
+    films = person_roles.read().groupBy(F.col("actor_id").alias("person_id")).agg(F.count_distinct("id").alias("films"))
+    commonest = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("uses"), "name")))["name"]
+    described = (
+        join_lookup(listed, mapping.read(), "actor_id")
+        .groupBy("person_id", "name")
+        .agg(F.sum("uses").alias("uses"), F.bool_or("female").alias("female"))
+        .groupBy("person_id")
+        .agg(F.bool_or("female").alias("female"), commonest.alias("name"))
+    )
+    persons.replace(described.join(films, "person_id", "left").fillna({"films": 0}))
+    return join_lookup(mapping.read(), persons.read(), "person_id").select("actor_id", *PERSONS.columns)
+
+
+def _least_linked_ids(raw: DataFrame) -> DataFrame:
+    """``actor_id, person_id``. Ids of one spelling are tied to the least of them, so that they are never paired up."""
+    entries = materialize(_spelled_entries(raw).distinct())
+    spellings = materialize(entries.groupBy("block", "text").agg(F.min("id").alias("id")))
+    same = join_lookup(entries, spellings.withColumnRenamed("id", "group"), ["block", "text"]).select("group", "id")
+    links = materialize(same.union(close_spellings(spellings).select("id_a", "id_b")).toDF("group", "member"))
+    members = connected_members(links).toDF("actor_id", "component")
+    least = members.groupBy("component").agg(F.min("actor_id").alias("person_id"))
+    return join_lookup(members, least, "component").drop("component")
+
+
+def _spelled_entries(raw: DataFrame) -> DataFrame:
+    """The ``id`` of each complete row, its year and first name as ``block``, and its last name as ``text``."""
 
     def comparable(name: str) -> Column:
         return empty_as_null(F.lower(strip_space(F.col(name)))).alias(name)
@@ -37,4 +97,4 @@ def likely_doubles(raw: DataFrame) -> DataFrame:
     listed = raw.select(integer_field("id"), integer_field("year"), comparable("first_name"), comparable("last_name"))
     complete = drop_missing(listed, *listed.columns)
     block = F.struct("year", "first_name").alias("block")
-    return close_spellings(complete.select("id", block, F.col("last_name").alias("text")))
+    return complete.select("id", block, F.col("last_name").alias("text"))

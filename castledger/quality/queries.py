@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castledger.catalogue import Catalogue
 from castledger.operators.rows import labelled, stack
+from castledger.operators.stages import frees_stages
+from castledger.plans.parsing import accepted_messages
 from castledger.quality.links import audit_links
 from castledger.quality.loads import audit_load, audit_numbers, reconcile_female_count
 from castledger.quality.messages import genre_names, late_arrivals, repaired_films, resends
-from castledger.quality.people import conflicting_ids, likely_doubles
-from castledger.schemas import MOVIES_TOPIC
+from castledger.quality.people import conflicting_ids, likely_doubles, resolve_identities
+from castledger.schemas import MOVIES_TOPIC, ROLES_TOPIC
 from castledger.sources.locations import scratch_folder
 from castledger.sources.snapshot import RAW_ACTORS, RAW_DIRECTORS, Snapshot
+from castledger.sources.warehouse import FolderWarehouse
 
 
 def batch_load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,11 +48,19 @@ def conflicting_people(spark: SparkSession, folder: str) -> DataFrame:
     return stack(labelled(conflicting_ids(raw), source=name) for name, raw in sources.items())
 
 
+@frees_stages
 def duplicate_actor_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Find actors who seem to be entered under two ids."""
     return likely_doubles(Snapshot(spark, folder).raw_actors)
 
 
+def resolve_actor_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a master list of actors: unite the ids that seem to be one person, and give them one name."""
+    snapshot = Snapshot(spark, folder)
+    roles = accepted_messages(snapshot.messages(ROLES_TOPIC), ROLES_TOPIC).select(*ROLES_TOPIC.fields)
+    return resolve_identities(snapshot.raw_actors, roles, FolderWarehouse.scratch(spark))
+
+
 def repair_shifted_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the film messages whose title holds a semicolon."""
     return repaired_films(Snapshot(spark, folder).messages(MOVIES_TOPIC))

@@ -37,9 +37,9 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def with_offset(self) -> TableSpec:
-        """The same table with a leading ``msg_offset``, which traces each row to its message."""
-        return TableSpec(self.name, StructType([StructField("msg_offset", BIGINT), *self.schema]))
+    def with_leading(self, *numbers: str) -> TableSpec:
+        """The same table with more whole-number columns in front."""
+        return TableSpec(self.name, StructType([*(StructField(name, BIGINT) for name in numbers), *self.schema]))
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,8 @@ DIRECTORS_TOPIC = Topic("directors", ("id", "director_id"), "director_id", MOVIE
 
 TOPICS = (MOVIES_TOPIC, ROLES_TOPIC, DIRECTORS_TOPIC)
 
-# A message as every topic source delivers it. The offset is unique in its topic and rises with arrival.
+# A message as every topic source delivers it. The offset is unique in its topic, and rises with arrival
+# within a partition.
 MESSAGE = schema_of(msg_offset=BIGINT, msg_time=TIMESTAMP, value=BinaryType())
 
 # The columns that the loads need from the CSV exports.

@@ -9,11 +9,11 @@ from pyspark.sql import SparkSession
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Streams here never drop a late message, so their state grows and belongs on disk, not on the heap.
-PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+PREFERRED_SETTINGS = {"spark.sql.session.timeZone": "UTC", **STATE_ON_DISK}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

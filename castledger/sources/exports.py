@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from castledger.functions.text import empty_as_null, is_blank
 from castledger.schemas import GENRE_COLUMNS, PEOPLE_COLUMNS, STRING, schema_of
+from castledger.sources.locations import FILES_OF_ANY_AGE
 
 # Quoting as in RFC 4180: a quote inside a field is doubled, and a backslash means nothing special.
 # Short lines are padded with nulls and extra fields are ignored, but Spark fails on a line with more fields
@@ -35,9 +36,18 @@ def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """A headered CSV file, or a folder of them with the same header, as text columns.
 
     Empty fields are null, spaces are kept, blank lines are skipped, and a blank header is named by
-    its position, as in ``_c0``. ``options`` go to Spark's CSV reader.
+    its position, as in ``_c0``. A file that has a needed column in another place than the others fails
+    the job; it isn't misread. ``options`` go to Spark's CSV reader.
     """
-    return spark.read.options(**{**CSV_DIALECT, **options}).csv(path, header=True)
+    dialect = {**CSV_DIALECT, **options}
+    names = header = spark.read.options(**dialect).csv(path, header=True).columns
+    if any(name == f"_c{place}" for place, name in enumerate(names)):
+        # Spark compares each file's header with the schema, so there a blank name has to stay blank.
+        spelled = tuple(spark.read.options(**dialect).csv(path, schema=_text_schema(names)).first())
+        header = ["" if text is None and spelled.count(None) == 1 else name for name, text in zip(names, spelled)]
+    reader = spark.read.options(**dialect)
+    rows = reader.csv(path, schema=_text_schema(header), header=True, enforceSchema=False)
+    return rows if header == names else rows.toDF(*names)
 
 
 def stream_csv(spark: SparkSession, folder: str, header: Sequence[str], **options: str) -> DataFrame:
@@ -45,7 +55,7 @@ def stream_csv(spark: SparkSession, folder: str, header: Sequence[str], **option
 
     A file that has a needed column in another place than ``header`` fails the stream; it isn't misread.
     """
-    reader = spark.readStream.options(**{**CSV_DIALECT, **options})
+    reader = spark.readStream.options(**{**CSV_DIALECT, **FILES_OF_ANY_AGE, **options})
     return reader.csv(folder, schema=_text_schema(header), header=True, enforceSchema=False)
 
 
@@ -98,6 +108,13 @@ class Exports:
     genres: DataFrame
 
 
+def exports_id(spark: SparkSession, paths: ExportPaths) -> str:
+    """A load id that stays the same for as long as the files keep their paths, sizes and times."""
+    files = spark.read.load([paths.directors, paths.actors, paths.genres], "binaryFile", recursiveFileLookup=True)
+    digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    return f"exports-{digest}"
+
+
 def read_exports(spark: SparkSession, paths: ExportPaths) -> Exports:
     """Open all three exports, so that a wrong header is found before anything is written."""
     return Exports(

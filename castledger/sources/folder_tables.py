@@ -16,10 +16,11 @@ from castledger.sources.locations import Location
 from castledger.sources.tables import Table, conform
 
 SCHEMA_FILE = "_schema.json"
+LAYOUT_FILE = "_layout.txt"
 
 
 class SchemaMismatchError(ValueError):
-    """A table is stored with other columns than the job declares."""
+    """A table is stored with other columns or slices than the job declares."""
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -169,6 +170,53 @@ def _load_folder(load_id: str | None) -> str:
     return f"load={load_id or uuid.uuid4().hex}"
 
 
+def _distinct_values(rows: DataFrame, folder_number: Column) -> set[int]:
+    return {row[0] for row in rows.select(folder_number).dropna().distinct().collect()}
+
+
+class PeriodTable:
+    """An append-only Parquet table laid out as ``version=N/period=K/load=ID/``, for one job to look back in.
+
+    Reading some periods neither lists nor opens the others. A load appears period by period, and repeating it adds
+    only the periods that are missing. Rows without a period aren't stored.
+    """
+
+    def __init__(self, location: Location, spec: TableSpec, period_of: Column) -> None:
+        self.spec = spec
+        self._period_of = period_of
+        self._folder = VersionedFolder(location, spec)
+
+    def create(self) -> None:
+        self._folder.create()
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        return _distinct_values(rows, self._period_of)
+
+    def read(self, periods: Collection[int], margin: int = 0) -> DataFrame:
+        """The rows of the given periods, and of ``margin`` periods to either side of each."""
+        wanted = {period + step for period in periods for step in range(-margin, margin + 1)}
+        version = self._folder.version(self._folder.newest())
+        # Merging a table's files leaves one load outside the periods.
+        folders = version.glob("{" + ",".join(["load=*", *(f"period={period}" for period in wanted)]) + "}")
+        reader = self._folder.location.spark.read.schema(self.spec.schema)
+        stored = reader.parquet(*[folder.path for folder in folders], recursiveFileLookup=True)
+        return stored.where(self._period_of.isin(wanted))
+
+    def append(self, rows: DataFrame, load_id: str) -> set[int]:
+        """Add the rows, and return their periods."""
+        version, load = self._folder.version(self._folder.newest()), _load_folder(load_id)
+        dated = conform(rows, self.spec).withColumn("period", self._period_of).dropna(subset="period")
+        with self._folder.draft() as draft:
+            dated.hint("rebalance", "period").write.parquet(draft.path, partitionBy="period")
+            parts = draft.glob("period=*")
+            for part in parts:
+                if not self._folder.location.glob(f"version=*/{part.name}/{load}"):
+                    (version / part.name).make_folder()
+                    part.rename(version / part.name / load)
+            draft.remove()
+        return set(map(_number_in, parts))
+
+
 class SlicedTable:
     """A Parquet table for upserts, laid out as ``version=N/slice=K/``; each slice's newest copy counts.
 
@@ -182,19 +230,28 @@ class SlicedTable:
         self._folder = VersionedFolder(location, spec)
         self._own_versions: set[int] = set()
 
-    def create(self) -> None:
+    def create(self, layout: str = "") -> None:
+        """Create the table if it is absent, and refuse one whose rows were sliced by another ``layout``."""
         self._folder.create()
+        record = self._folder.location / LAYOUT_FILE
+        if layout and not self._folder.newest():
+            record.write_text_once(layout)
+        if layout != (record.read_text() if record.exists() else ""):
+            raise SchemaMismatchError(f"{self._folder.location.path} isn't stored with {layout}")
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The stored rows of the given slices, or of all."""
         return self._folder.read(slices)
 
+    def slices_of(self, rows: DataFrame) -> set[int]:
+        return _distinct_values(rows, self.slice_of)
+
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> set[int]:
         """Store ``merge(stored rows, changes)`` for the slices that the changes touch, and return those.
 
         ``changes`` is read twice, so the caller should persist it. ``merge`` must not empty a slice.
         """
-        touched = {row[0] for row in changes.select(self.slice_of).distinct().collect()}
+        touched = self.slices_of(changes)
         if not touched:
             return touched
         number = self._folder.newest() + 1

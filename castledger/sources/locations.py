@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default a file stream ignores files dated a week before its newest one, as moved or restored files may be.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API. For listings and tiny files only."""

@@ -2,51 +2,92 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castledger.operators.ordering import number_rows, with_earlier_maximum
+from castledger.operators.stages import materialize
 from castledger.schemas import MESSAGE, Topic
-from castledger.sources.locations import Location
+from castledger.sources.locations import FILES_OF_ANY_AGE, Location
+
+# The columns of Kafka's records that the jobs use.
+RECORD = "partition int, offset bigint, timestamp timestamp, value binary"
+
+# A record's ``msg_offset`` is its partition, followed by its offset there in this many bits.
+_OFFSET_BITS = 46
 
 
 class Broker(Protocol):
     """Whatever holds the topics."""
 
     def read(self, topic: Topic) -> DataFrame:
-        """The messages that the topic holds now."""
+        """The messages that the topic holds now, with offsets that rise with arrival."""
 
-    def stream(self, topic: Topic) -> DataFrame:
-        """The topic as a stream, from its earliest message."""
+    def stream(self, topic: Topic, in_order: bool = False) -> DataFrame:
+        """The topic as a stream, from its earliest message.
+
+        A job that lets the highest offset win asks for ``in_order``, and fails on a topic that has no such order.
+        """
 
     def send(self, topic: Topic, messages: DataFrame) -> None:
         """Add the binary column ``value`` as keyless messages. A failed send raises."""
 
+    def position(self) -> dict[str, Column]:
+        """The ``partition_no`` and ``partition_offset`` of a streamed message."""
+
+
+class PartitionedBroker(ABC):
+    """Topics of records in any number of partitions, each of which counts its own offsets."""
+
+    @abstractmethod
+    def records(self, topic: Topic, streaming: bool) -> DataFrame:
+        """The records of all partitions, from the earliest on."""
+
+    def read(self, topic: Topic) -> DataFrame:
+        """Several partitions are merged by time, each in its own order, and the messages are numbered anew."""
+        records = materialize(self.records(topic, streaming=False).select("partition", "offset", "timestamp", "value"))
+        if records.where(F.col("partition") > 0).isEmpty():
+            return _as_messages(records, F.col("offset"))
+        timed = with_earlier_maximum(records, "partition", "offset", "timestamp")
+        merged = number_rows(timed, F.greatest("earlier_max", "timestamp"), "partition", "offset")
+        return _as_messages(merged, F.col("row_no") - 1)
+
+    def stream(self, topic: Topic, in_order: bool = False) -> DataFrame:
+        offset = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+        if in_order:
+            refusal = f"this job needs one order of arrival, but the topic {topic.name} has several partitions"
+            offset = F.when(F.col("partition") == 0, offset).otherwise(F.raise_error(F.lit(refusal)))
+        return _as_messages(self.records(topic, streaming=True), offset)
+
+    def position(self) -> dict[str, Column]:
+        partition_offset = F.col("msg_offset").bitwiseAND((1 << _OFFSET_BITS) - 1)
+        return {"partition_no": F.shiftright("msg_offset", _OFFSET_BITS), "partition_offset": partition_offset}
+
+
+def _as_messages(records: DataFrame, offset: Column) -> DataFrame:
+    return records.select(offset.alias("msg_offset"), F.col("timestamp").alias("msg_time"), "value")
+
 
 @dataclass(frozen=True)
-class KafkaBroker:
+class KafkaBroker(PartitionedBroker):
     """Topics on a Kafka cluster. Spark's Kafka connector must be on the class path.
 
     ``options`` go to the connector: security settings, ``maxOffsetsPerTrigger`` to bound a micro-batch,
     or ``minPartitions`` to read one partition with many tasks.
-
-    Kafka counts offsets per partition. They are interleaved into one ``msg_offset`` that is unique in
-    the topic, for which ``partitions`` must be at least the number of partitions of any topic.
     """
 
     spark: SparkSession
     servers: str
-    partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, topic: Topic) -> DataFrame:
-        return self.as_messages(self.spark.read.load(format="kafka", **self.subscription(topic)))
-
-    def stream(self, topic: Topic) -> DataFrame:
-        return self.as_messages(self.spark.readStream.load(format="kafka", **self.subscription(topic)))
+    def records(self, topic: Topic, streaming: bool) -> DataFrame:
+        reader = self.spark.readStream if streaming else self.spark.read
+        return reader.load(format="kafka", **self.subscription(topic))
 
     def send(self, topic: Topic, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": topic.name, **self.options}
@@ -57,12 +98,20 @@ class KafkaBroker:
         basics = {"kafka.bootstrap.servers": self.servers, "subscribe": topic.name}
         return {**basics, "startingOffsets": "earliest", **self.options}
 
-    def as_messages(self, records: DataFrame) -> DataFrame:
-        """The connector's records in the common message shape."""
-        too_many = F.raise_error(F.lit(f"the topic has more than the declared {self.partitions} partitions"))
-        partition = F.when(F.col("partition") < self.partitions, F.col("partition")).otherwise(too_many)
-        offset = F.col("offset") * self.partitions + partition
-        return records.select(offset.alias("msg_offset"), F.col("timestamp").alias("msg_time"), "value")
+
+@dataclass(frozen=True)
+class RecordDump(PartitionedBroker):
+    """Kafka's records as another system saves them: Parquet files of ``RECORD`` anywhere below ``<root>/<topic>``."""
+
+    spark: SparkSession
+    root: str
+
+    def records(self, topic: Topic, streaming: bool) -> DataFrame:
+        reader = self.spark.readStream.options(**FILES_OF_ANY_AGE) if streaming else self.spark.read
+        return reader.schema(RECORD).parquet(f"{self.root}/{topic.name}", recursiveFileLookup=True)
+
+    def send(self, topic: Topic, messages: DataFrame) -> None:
+        raise PermissionError(f"the records in {self.root} are a copy, and can't be sent to")
 
 
 @dataclass(frozen=True)
@@ -83,18 +132,21 @@ class FolderBroker:
     def read(self, topic: Topic) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.location(topic).path)
 
-    def stream(self, topic: Topic) -> DataFrame:
+    def stream(self, topic: Topic, in_order: bool = False) -> DataFrame:
         # A file stream takes a single file only when it is named by a pattern.
         location = self.location(topic)
         pattern = location.parent / f"{{{location.name}}}"
-        reader = self.spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(pattern.path)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **FILES_OF_ANY_AGE)
+        return reader.schema(MESSAGE).parquet(pattern.path)
 
     def send(self, topic: Topic, messages: DataFrame) -> None:
         offset = F.monotonically_increasing_id() + self._next_offset(topic)
         stamped = messages.select(offset.alias("msg_offset"), F.now().alias("msg_time"), "value")
         stamped.write.parquet(self.location(topic).path, mode="append")
 
+    def position(self) -> dict[str, Column]:
+        return {"partition_no": F.lit(0), "partition_offset": F.col("msg_offset")}
+
     def _next_offset(self, topic: Topic) -> int:
         if not self.location(topic).exists():
             return 0

@@ -10,7 +10,7 @@ from typing import Generic, TypeVar
 from pyspark.sql import Column, SparkSession
 
 from castledger.schemas import WAREHOUSE_TABLES, TableSpec
-from castledger.sources.folder_tables import FolderTable, SlicedTable, stored_spec
+from castledger.sources.folder_tables import FolderTable, PeriodTable, SlicedTable, stored_spec
 from castledger.sources.locations import Location, scratch_folder
 from castledger.sources.tables import CatalogTable, ConnectorTable, Table
 
@@ -20,6 +20,9 @@ TableKind = TypeVar("TableKind", bound=Table)
 class Warehouse(ABC, Generic[TableKind]):
     """A set of tables of one kind."""
 
+    # Whether a table recognises a load id that it has stored before.
+    records_loads = False
+
     @abstractmethod
     def table(self, spec: TableSpec) -> TableKind:
         """A handle on the table, whether or not it exists."""
@@ -42,6 +45,8 @@ class FolderWarehouse(Warehouse[FolderTable]):
     spark: SparkSession
     root: str
 
+    records_loads = True
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> FolderWarehouse:
         """A new, empty warehouse in the shared checkpoint folder."""
@@ -54,9 +59,15 @@ class FolderWarehouse(Warehouse[FolderTable]):
         """An existing table, with whatever columns it was created with."""
         return self.table(stored_spec(self._location(name)))
 
-    def ensure_sliced(self, spec: TableSpec, slice_of: Column) -> SlicedTable:
-        """A table for upserts, created first if it is absent."""
+    def ensure_sliced(self, spec: TableSpec, slice_of: Column, layout: str = "") -> SlicedTable:
+        """A table for upserts, created first if it is absent. If ``slice_of`` has settings, ``layout`` states them."""
         table = SlicedTable(self._location(spec.name), spec, slice_of)
+        table.create(layout)
+        return table
+
+    def ensure_periods(self, spec: TableSpec, period_of: Column) -> PeriodTable:
+        """A log that is read a few periods at a time, created first if it is absent."""
+        table = PeriodTable(self._location(spec.name), spec, period_of)
         table.create()
         return table
 

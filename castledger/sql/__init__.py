@@ -33,7 +33,7 @@ _SHORTHAND_USE = re.compile(rf"\b({'|'.join(SHORTHANDS)})\(([^()]+)\)")
 def sql_file(query: Callable) -> Traversable:
     """Where the query's statement lies, if it has one."""
     package = query.__module__.rpartition(".")[0]
-    return files(package) / "sql" / f"{query.__name__}.sql"
+    return files(package or query.__module__) / "sql" / f"{query.__name__}.sql"
 
 
 def with_definitions(statement: str) -> str:

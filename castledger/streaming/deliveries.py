@@ -1,8 +1,8 @@
 """Grouping each film's casting messages into deliveries, as they arrive.
 
 A late message can extend a delivery or join two. Spark's session windows would have to drop it, or emit all
-sessions again in every micro-batch. So messages are filed by film and time slot, and only the deliveries that
-a micro-batch touches are worked out anew. A slot is as long as the gap, so no delivery ends inside one.
+sessions again in every micro-batch. So messages are filed by hour, and only the deliveries that a micro-batch
+touches are counted anew, from the hours that they span. A slot is as long as the gap, so no delivery ends inside one.
 """
 
 from __future__ import annotations
@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from castledger.functions.times import time_slot, within
+from castledger.functions.numbers import floor_div
+from castledger.functions.times import micros, time_slot
 from castledger.operators.joins import join_lookup
-from castledger.operators.rows import labelled, with_scan_position
+from castledger.operators.rows import labelled, stack, with_scan_position
 from castledger.operators.stages import persisted, staged
 from castledger.plans.parsing import accepted_messages
 from castledger.schemas import BIGINT, ROLES_TOPIC, TIMESTAMP, TableSpec, schema_of
-from castledger.sources.folder_tables import SlicedTable
+from castledger.sources.folder_tables import PeriodTable, SlicedTable
 from castledger.sources.topics import Broker
 from castledger.sources.warehouse import FolderWarehouse
-from castledger.streaming.films import film_id_range
+from castledger.streaming.films import ensure_sliced_by_film
 from castledger.streaming.runner import StreamSettings, start_batches
 
 # A message that comes more than this after the one before starts a new delivery.
@@ -31,26 +32,27 @@ DELIVERY_GAP = timedelta(minutes=5)
 CAST_DELIVERIES = TableSpec(
     "cast_deliveries", schema_of(id=BIGINT, first_time=TIMESTAMP, last_time=TIMESTAMP, messages=BIGINT, actors=BIGINT)
 )
-_SLOTS = TableSpec(
-    "cast_slots", schema_of(id=BIGINT, slot=BIGINT, first_time=TIMESTAMP, last_time=TIMESTAMP, messages=BIGINT)
-)
+# A row for each message.
 _MENTIONS = TableSpec("cast_mentions", schema_of(id=BIGINT, slot=BIGINT, actor_id=BIGINT))
+_SLOTS_PER_HOUR = timedelta(hours=1) // DELIVERY_GAP
 
 
-def start_cast_deliveries(broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings) -> StreamingQuery:
+def start_cast_deliveries(
+    broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings, films_per_slice: int | None = None
+) -> StreamingQuery:
     """Start keeping ``cast_deliveries`` current: each delivery's span, messages and distinct actors."""
-    slots, mentions = warehouse.ensure_all([_SLOTS, _MENTIONS])
-    deliveries = warehouse.ensure_sliced(CAST_DELIVERIES, film_id_range())
+    deliveries = ensure_sliced_by_film(warehouse, CAST_DELIVERIES, films_per_slice)
+    mentions = warehouse.ensure_periods(_MENTIONS, floor_div(F.col("slot"), _SLOTS_PER_HOUR))
 
     def update(batch: DataFrame, load_id: str) -> None:
-        with persisted(batch), staged(_spans(batch, "id", "slot")) as arrived:
+        with persisted(batch), staged(batch.groupBy("id", "slot").agg(*_span())) as arrived:
             if arrived.count:
-                slots.append(arrived.rows, load_id)
-                mentions.append(batch.dropna(subset=["actor_id"]), load_id)
-                _store(deliveries, _touched_deliveries(slots.read(), arrived.rows), mentions.read())
+                mentions.append(batch, load_id)
+                stored = deliveries.read(deliveries.slices_of(arrived.rows))
+                _store(deliveries, _touched_slots(stored, arrived.rows), mentions)
 
     time = F.col("msg_time")
-    as_span = {"slot": _slot(time), "first_time": time, "last_time": time, "messages": F.lit(1)}
+    as_span = {"slot": _slot(time), "first_time": time, "last_time": time}
     messages = accepted_messages(broker.stream(ROLES_TOPIC), ROLES_TOPIC, "id").withColumns(as_span)
     return start_batches(messages.select("id", "actor_id", *as_span), settings, "cast-deliveries", update)
 
@@ -59,46 +61,44 @@ def _slot(time: Column) -> Column:
     return time_slot(time, DELIVERY_GAP)
 
 
-def _spans(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.sum("messages").alias("messages"),
-    )
+def _span() -> list[Column]:
+    return [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
 
 
-def _touched_deliveries(all_slots: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The slots of every delivery that has gained messages, numbered by ``delivery``.
+def _touched_slots(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each ``slot`` of every delivery that has gained messages, with that delivery's new span.
 
-    The windows see a film's slots, not its messages, however many those are.
+    The windows see a film's deliveries and new slots, not its messages, however many those are.
     """
-    in_order = Window.partitionBy("id").orderBy("slot")
-    follows = within(F.col("first_time"), F.lag("last_time").over(in_order), DELIVERY_GAP)
+    known = stored.join(arrived.select("id").distinct(), "id", "left_semi")
+    in_order = Window.partitionBy("id").orderBy("first_time", "gained")
+    reached = F.max(F.unix_micros("last_time")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_time") - reached
+    slots = F.sequence(_slot(F.col("first_time")), _slot(F.col("last_time")))
     return (
-        _spans(all_slots.join(arrived, "id", "left_semi"), "id", "slot")
-        .join(labelled(arrived.select("id", "slot"), gained=True), ["id", "slot"], "left")
-        .withColumn("opens", ~F.coalesce(follows, F.lit(False)))
+        stack([labelled(known, gained=False), labelled(arrived, gained=True)])
+        .withColumn("opens", pause > micros(DELIVERY_GAP))
         .withColumn("delivery", F.count_if("opens").over(in_order))
-        .withColumn("touched", F.bool_or("gained").over(Window.partitionBy("id", "delivery")))
+        .groupBy("id", "delivery")
+        .agg(*_span(), F.bool_or("gained").alias("touched"))
         .where("touched")
-        .select(*_SLOTS.columns, "delivery")
+        .select("id", "first_time", "last_time", F.explode(slots).alias("slot"))
     )
 
 
-def _store(deliveries: SlicedTable, numbered_slots: DataFrame, mentions: DataFrame) -> None:
-    """Sum up the deliveries, and let each take the place of the stored ones that it has grown from."""
-    with staged(numbered_slots, first=F.min("slot"), last=F.max("slot")) as touched:
-        in_range = mentions.where(F.col("slot").between(touched.measures["first"], touched.measures["last"]))
-        actors = (
-            join_lookup(with_scan_position(in_range), touched.rows.select("id", "slot", "delivery"), ["id", "slot"])
-            .groupBy("id", "delivery")
-            .agg(F.count_distinct("actor_id").alias("actors"))
+def _store(deliveries: SlicedTable, touched_slots: DataFrame, mentions: PeriodTable) -> None:
+    """Count the deliveries' messages, and let each take the place of the stored ones that it has grown from."""
+    with staged(touched_slots) as touched:
+        nearby = with_scan_position(mentions.read(mentions.periods_of(touched.rows)))
+        counted = (
+            join_lookup(nearby, touched.rows, ["id", "slot"])
+            .groupBy("id", "first_time", "last_time")
+            .agg(F.count("*").alias("messages"), F.count_distinct("actor_id").alias("actors"))
         )
-        summed = _spans(touched.rows, "id", "delivery").join(actors, ["id", "delivery"], "left")
 
         def merge(stored: DataFrame, grown: DataFrame) -> DataFrame:
             by_first_slot = stored.withColumn("slot", _slot(F.col("first_time")))
             return by_first_slot.join(touched.rows, ["id", "slot"], "left_anti").drop("slot").unionByName(grown)
 
-        with persisted(summed.fillna({"actors": 0})) as changes:
+        with persisted(counted) as changes:
             deliveries.upsert(changes, merge)

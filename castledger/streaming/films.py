@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from castledger.catalogue import score_revisions
 from castledger.functions.numbers import floor_div
-from castledger.operators.rows import latest_per_key
-from castledger.operators.stages import persisted
+from castledger.operators.joins import join_lookup
+from castledger.operators.rows import latest_per_key, replace_by_key
+from castledger.operators.stages import persisted, staged
 from castledger.schemas import BIGINT, DOUBLE, MOVIES_TOPIC, STRING, TableSpec, schema_of
+from castledger.sources.folder_tables import SlicedTable
 from castledger.sources.topics import Broker
 from castledger.sources.warehouse import FolderWarehouse
 from castledger.streaming.runner import StreamSettings, start_batches
 
-# Ids have 32 bits, so a table has at most 4,096 slices. New films get neighbouring ids and touch few.
-FILMS_PER_SLICE = 2**20
+# A changed film rewrites its slice, so this many films at most. New films get neighbouring ids and touch few.
+FILMS_PER_SLICE = 2**14
 
 CURRENT_FILMS = TableSpec(
     "current_films",
@@ -33,47 +37,59 @@ _SLICE_SCORES = TableSpec(
 )
 
 
-def film_id_range() -> Column:
-    """The slice that a film's rows are stored in."""
-    return floor_div(F.col("id"), FILMS_PER_SLICE)
-
+def ensure_sliced_by_film(warehouse: FolderWarehouse, spec: TableSpec, films_per_slice: int | None) -> SlicedTable:
+    """A table for upserts by film ``id``. The width of its slices stays the same for the life of the table."""
+    width = films_per_slice or FILMS_PER_SLICE
+    return warehouse.ensure_sliced(spec, floor_div(F.col("id"), width), f"{width} films per slice")
 
-def _keep_newest(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(revisions), "id", "msg_offset")
 
+def _upsert_newer(films: SlicedTable, revisions: DataFrame) -> set[int]:
+    """Store the revisions that beat the stored offset, and return the slices of all revisions.
 
-def start_current_films(broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings) -> StreamingQuery:
+    A slice in which none does isn't rewritten, and the stored rows are never regrouped.
+    """
+    with staged(latest_per_key(revisions, "id", "msg_offset")) as newest:
+        slices = films.slices_of(newest.rows)
+        stored = films.read(slices).select("id", F.col("msg_offset").alias("stored_offset"))
+        is_newer = F.coalesce(F.col("msg_offset") > F.col("stored_offset"), F.lit(True))
+        with persisted(join_lookup(newest.rows, stored, "id", "left").where(is_newer)) as winners:
+            films.upsert(winners, partial(replace_by_key, key=["id"]))
+    return slices
+
+
+def start_current_films(
+    broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings, films_per_slice: int | None = None
+) -> StreamingQuery:
     """Start upserting film messages into ``current_films`` by id.
 
     The highest offset wins, so a micro-batch that comes twice or out of order changes nothing.
     """
-    films = warehouse.ensure_sliced(CURRENT_FILMS, film_id_range())
+    films = ensure_sliced_by_film(warehouse, CURRENT_FILMS, films_per_slice)
 
     def upsert(batch: DataFrame, _load_id: str) -> None:
-        with persisted(batch):
-            films.upsert(batch, _keep_newest)
+        _upsert_newer(films, batch)
 
-    return start_batches(score_revisions(broker.stream(MOVIES_TOPIC)), settings, "current-films", upsert)
+    return start_batches(score_revisions(broker.stream(MOVIES_TOPIC, in_order=True)), settings, "current-films", upsert)
 
 
-def start_scores_by_year(broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings) -> StreamingQuery:
+def start_scores_by_year(
+    broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings, films_per_slice: int | None = None
+) -> StreamingQuery:
     """Start keeping ``scores_by_year`` current, with each film counted by its latest revision only.
 
     A best score can't be withdrawn from a running total. So each film's score is upserted, the touched
     slices are summed up again, and the summary is combined from the sums of all slices.
     """
-    films = warehouse.ensure_sliced(_FILM_SCORES, film_id_range())
+    films = ensure_sliced_by_film(warehouse, _FILM_SCORES, films_per_slice)
     slice_sums, summary = warehouse.ensure_all([_SLICE_SCORES, SCORES_BY_YEAR])
 
     def update(batch: DataFrame, _load_id: str) -> None:
-        with persisted(batch):
-            touched = films.upsert(batch, _keep_newest)
-        if touched:
+        if touched := _upsert_newer(films, batch):
             unchanged = slice_sums.read().where(~F.col("slice").isin(touched))
             slice_sums.refresh(unchanged.unionByName(_sum_slices(films.read(touched), films.slice_of)))
             summary.refresh(_combine_slices(slice_sums.read()))
 
-    revisions = score_revisions(broker.stream(MOVIES_TOPIC)).select(*_FILM_SCORES.columns)
+    revisions = score_revisions(broker.stream(MOVIES_TOPIC, in_order=True)).select(*_FILM_SCORES.columns)
     return start_batches(revisions, settings, "scores-by-year", update)
 
 

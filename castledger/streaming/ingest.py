@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from castledger.functions.messages import message_text
 from castledger.functions.text import is_blank, strip_space
 from castledger.operators.joins import join_lookup
 from castledger.operators.rows import labelled
-from castledger.operators.stages import materialize, persisted
+from castledger.operators.stages import persisted, sized
 from castledger.plans.parsing import accepted_messages, field_text, parse_messages
 from castledger.schemas import ACTORS, BIGINT, ROLES, ROLES_TOPIC, STRING, TOPICS, TableSpec, Topic, schema_of
 from castledger.sources.topics import Broker
@@ -37,25 +38,29 @@ def start_ingest(
     *,
     strip_terminator: bool = False,
     keep_offset: bool = False,
+    keep_partition: bool = False,
     quarantine: bool = False,
 ) -> StreamingQuery:
     """Start appending a topic's accepted messages to its table. Nothing is shuffled and no state is kept.
 
     ``strip_terminator`` removes each message's closing line feed, and with it the blank roles.
-    ``keep_offset`` stores each row's ``msg_offset`` and must be the same for the life of the table.
+    ``keep_offset`` stores each row's ``msg_offset``, and ``keep_partition`` its ``partition_no`` and
+    ``partition_offset``. Both must be the same for the life of the table.
     ``quarantine`` keeps the messages that aren't accepted in ``quarantined_messages``, with the reason.
     """
-    table = warehouse.ensure(topic.table.with_offset() if keep_offset else topic.table)
+    origin = {"msg_offset": F.col("msg_offset")} if keep_offset else {}
+    origin |= broker.position() if keep_partition else {}
+    table = warehouse.ensure(topic.table.with_leading(*origin))
     messages, job = broker.stream(topic), f"ingest-{topic.name}"
     if not quarantine:
-        accepted = accepted_messages(messages, topic, strip_terminator=strip_terminator)
-        return start_batches(accepted.select("msg_offset", *topic.fields), settings, job, append_to(table))
+        accepted = accepted_messages(messages, topic, strip_terminator=strip_terminator).withColumns(origin)
+        return start_batches(accepted.select(*origin, *topic.fields), settings, job, append_to(table))
 
     rejects = warehouse.ensure(QUARANTINED_MESSAGES)
 
     def store_both(batch: DataFrame, load_id: str) -> None:
         with persisted(batch):
-            table.append(batch.where(F.col("reason").isNull()), load_id)
+            table.append(batch.where(F.col("reason").isNull()).withColumns(origin), load_id)
             rejects.append(labelled(batch.dropna(subset=["reason"]), topic=topic.name), load_id)
 
     return start_batches(screen_messages(messages, topic, strip_terminator), settings, job, store_both)
@@ -115,13 +120,16 @@ def start_female_roles(broker: Broker, warehouse: Warehouse, settings: StreamSet
     """Start appending the roles played by women to ``female_roles``, each with the actor's name.
 
     The warehouse's ``actors`` table is reduced to one row per person when the job starts, so restart the
-    job to pick up actors that were loaded later.
+    job to pick up actors that were loaded later. That copy lies beside the job's checkpoint.
     """
-    table = warehouse.ensure(FEMALE_ROLES)
-    names = materialize(one_row_per_person(warehouse.table(ACTORS).read(), "actor_id"))
+    table, job = warehouse.ensure(FEMALE_ROLES), "female-roles"
+    copy = f"{settings.checkpoints}/{job}/actors-{uuid.uuid4().hex}"
+    one_row_per_person(warehouse.table(ACTORS).read(), "actor_id").write.parquet(copy)
+    names = table.spark.read.parquet(copy)
 
     def enrich(batch: DataFrame, load_id: str) -> None:
-        table.append(join_lookup(batch, names, "actor_id"), load_id)
+        with sized(batch):
+            table.append(join_lookup(batch, names, "actor_id"), load_id)
 
     roles = accepted_messages(broker.stream(ROLES_TOPIC), ROLES_TOPIC, "actor_id")
-    return start_batches(roles.select("msg_offset", *ROLES_TOPIC.fields), settings, "female-roles", enrich)
+    return start_batches(roles.select("msg_offset", *ROLES_TOPIC.fields), settings, job, enrich)

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from castledger.functions.times import time_slot
-from castledger.operators.joins import join_lookup
+from castledger.operators.joins import join_in_tiles, join_lookup
 from castledger.operators.rows import drop_missing, labelled, stack
-from castledger.operators.stages import persisted
+from castledger.operators.stages import persisted, staged
 from castledger.plans.parsing import accepted_messages, parse_messages
 from castledger.schemas import (
     BIGINT,
@@ -26,8 +26,8 @@ from castledger.schemas import (
     schema_of,
 )
 from castledger.sources.topics import Broker
-from castledger.sources.warehouse import FolderWarehouse, Warehouse
-from castledger.streaming.runner import StreamSettings, append_to, start_batches
+from castledger.sources.warehouse import FolderWarehouse
+from castledger.streaming.runner import StreamSettings, start_batches
 
 PAIRING_SPAN = timedelta(minutes=15)
 ANNOUNCEMENT_SPAN = timedelta(hours=1)
@@ -46,39 +46,60 @@ ROLE_ALERTS = TableSpec(
     ),
 )
 _ANNOUNCEMENTS = TableSpec("film_announcements", schema_of(id=BIGINT, slot=BIGINT, msg_time=TIMESTAMP))
+# Every message that can be paired, once, with a hash of the id of the micro-batch that brought it.
+_PAIRABLE = TableSpec(
+    "pairable_messages",
+    schema_of(
+        id=BIGINT, msg_offset=BIGINT, msg_time=TIMESTAMP, title=STRING, score=DOUBLE, director_id=BIGINT, batch=BIGINT
+    ),
+)
 
 
-def start_film_director_pairs(
-    broker: Broker, warehouse: Warehouse, settings: StreamSettings, salts: int = 4, max_lateness: str | None = None
-) -> StreamingQuery:
+def start_film_director_pairs(broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings) -> StreamingQuery:
     """Start pairing scored film messages with director messages sent within ``PAIRING_SPAN`` of them.
 
-    The join key includes a time slot, so a film's distant messages are never compared. Within a slot, its
-    messages are dealt over ``salts`` tasks, a number that must stay the same for the life of the checkpoint.
+    A stream join would have to keep every message in its state, or drop late ones. Here each message is filed once
+    by its hour, and a micro-batch is paired with the hours around its own.
+    """
+    pairs = warehouse.ensure(FILM_DIRECTOR_PAIRS)
+    messages = warehouse.ensure_periods(_PAIRABLE, time_slot(F.col("msg_time"), timedelta(hours=1)))
+
+    def update(batch: DataFrame, load_id: str) -> None:
+        mark = F.xxhash64(F.lit(load_id))
+        if hours := messages.append(batch.withColumn("batch", mark), load_id):
+            with staged(messages.read(hours, margin=1).withColumn("is_new", F.col("batch") == mark)) as nearby:
+                pairs.append(new_pairs(nearby.rows), load_id)
+
+    both = stack(accepted_messages(broker.stream(topic), topic, "id") for topic in (MOVIES_TOPIC, DIRECTORS_TOPIC))
+    return start_batches(both.select(*_PAIRABLE.columns[:-1]), settings, "film-director-pairs", update)
+
+
+def new_pairs(messages: DataFrame) -> DataFrame:
+    """The pairs among film and director messages of which at least one ``is_new``.
 
-    By default every message stays in the state, so that no partner is too late. A ``max_lateness`` such as
-    ``"2 days"`` bounds the state and ignores what comes later.
+    The join key includes a time slot, so a film's distant messages are never compared, and neither are two old
+    ones. A slot with many messages is cut into as many tiles as its size calls for.
     """
-    movies = accepted_messages(broker.stream(MOVIES_TOPIC), MOVIES_TOPIC, "id").select(
-        "id", F.col("msg_offset").alias("movie_offset"), F.col("msg_time").alias("movie_time"), "title", "score"
+    # A director message reaches over exactly one slot length, and so into exactly two slots.
+    slot_length, time = 2 * PAIRING_SPAN, F.col("msg_time")
+    reach = [time - PAIRING_SPAN, time + PAIRING_SPAN]
+    movies = messages.where(F.col("director_id").isNull()).select(
+        "id",
+        time_slot(time, slot_length).alias("slot"),
+        F.col("is_new").alias("movie_is_new"),
+        F.col("msg_offset").alias("movie_offset"),
+        time.alias("movie_time"),
+        "title",
+        "score",
     )
-    directors = accepted_messages(broker.stream(DIRECTORS_TOPIC), DIRECTORS_TOPIC, "id").select(
-        "id", F.col("msg_offset").alias("director_offset"), "msg_time", "director_id"
+    directors = (
+        messages.where(F.col("director_id").isNotNull())
+        .select("id", "is_new", F.col("msg_offset").alias("director_offset"), "msg_time", "director_id")
+        .withColumn("slot", F.explode(F.array(*[time_slot(end, slot_length) for end in reach])))
+        .withColumn("movie_is_new", F.explode(F.lit([True, False])))
+        .where(F.col("is_new") | F.col("movie_is_new"))
     )
-    if max_lateness:
-        movies = movies.withWatermark("movie_time", max_lateness)
-        directors = directors.withWatermark("msg_time", max_lateness)
-
-    # A director message reaches over exactly one slot length, and so into exactly two slots.
-    slot_length = 2 * PAIRING_SPAN
-    reach = [F.col("msg_time") - PAIRING_SPAN, F.col("msg_time") + PAIRING_SPAN]
-    movies = movies.withColumn("slot", time_slot(F.col("movie_time"), slot_length))
-    directors = directors.withColumn("slot", F.explode(F.array(*[time_slot(end, slot_length) for end in reach])))
-    movies = movies.withColumn("salt", F.pmod(F.hash("movie_offset"), F.lit(salts)))
-    directors = directors.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    pairs = movies.join(directors, ["id", "slot", "salt"]).where(F.col("movie_time").between(*reach))
-    sink = append_to(warehouse.ensure(FILM_DIRECTOR_PAIRS))
-    return start_batches(pairs.select(*FILM_DIRECTOR_PAIRS.columns), settings, "film-director-pairs", sink)
+    return join_in_tiles(movies, directors, ["id", "slot", "movie_is_new"]).where(F.col("movie_time").between(*reach))
 
 
 def start_role_alerts(broker: Broker, warehouse: FolderWarehouse, settings: StreamSettings) -> StreamingQuery:
@@ -88,17 +109,15 @@ def start_role_alerts(broker: Broker, warehouse: FolderWarehouse, settings: Stre
     that comes after it. Here an alert is raised at once and withdrawn whenever the film message arrives.
     Only the stored hours that a micro-batch can affect are read.
     """
-    announcements, alerts = warehouse.ensure_all([_ANNOUNCEMENTS, ROLE_ALERTS])
+    announcements, alerts = (warehouse.ensure_periods(spec, F.col("slot")) for spec in (_ANNOUNCEMENTS, ROLE_ALERTS))
 
     def update(batch: DataFrame, load_id: str) -> None:
         with persisted(batch):
-            first, last = batch.agg(F.min("slot"), F.max("slot")).first()
-            if first is None:
-                return
-            announcements.append(batch.where(~F.col("is_role")), load_id)
-            standing = _standing(alerts.read().where(F.col("slot").between(first - 1, last + 1)))
-            nearby = announcements.read().where(F.col("slot").between(first - 2, last + 2))
-            alerts.append(_alert_changes(batch.where("is_role").drop("is_role"), standing, nearby), load_id)
+            new_roles = batch.where("is_role").drop("is_role")
+            announced = announcements.append(batch.where(~F.col("is_role")), load_id)
+            affected = {hour + step for hour in announced for step in (-1, 0, 1)}
+            nearby = announcements.read(affected | alerts.periods_of(new_roles), margin=1)
+            alerts.append(_alert_changes(new_roles, _standing(alerts.read(affected)), nearby), load_id)
 
     roles = accepted_messages(broker.stream(ROLES_TOPIC), ROLES_TOPIC, "id")
     films = drop_missing(parse_messages(broker.stream(MOVIES_TOPIC), MOVIES_TOPIC), "id")
@@ -123,7 +142,7 @@ def _standing(log: DataFrame) -> DataFrame:
 
 
 def _alert_changes(new_roles: DataFrame, standing: DataFrame, announcements: DataFrame) -> DataFrame:
-    """The next entries of the alert log. They are written together, so a crash can't leave half of them."""
+    """The next entries of the alert log. Those of one hour depend on no other hour of the log."""
     in_question = stack([labelled(new_roles, has_alert=False), labelled(standing, has_alert=True)])
     announced, has_alert = F.col("announced"), F.col("has_alert")
     raised, withdrawn = ~has_alert & ~announced, has_alert & announced

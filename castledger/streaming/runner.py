@@ -6,13 +6,15 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from castledger.session import STATE_ON_DISK
 from castledger.sources.locations import Location, scratch_folder
 from castledger.sources.tables import Table
 
@@ -20,6 +22,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "15 seconds"
 POLL_SECONDS = 0.05
+# Shorter than the time that Spark takes from one micro-batch to the next.
+STOP_POLL_SECONDS = 0.002
 
 _ONE_START_AT_A_TIME = threading.Lock()
 
@@ -28,6 +32,33 @@ BatchHandler = Callable[[DataFrame, str], None]
 StopCondition = Callable[[StreamingQuery], bool]
 
 
+class StreamStoppedError(RuntimeError):
+    """A micro-batch began after its stream was told to stop. It is left for the next run."""
+
+
+class _Gate:
+    """Lets micro-batches through to a handler until it is closed, and remembers the last one."""
+
+    def __init__(self) -> None:
+        self._lock = threading.Lock()
+        self._is_open = True
+        self._last: int | None = None
+
+    def admit(self, number: int) -> None:
+        with self._lock:
+            if not self._is_open:
+                raise StreamStoppedError(f"micro-batch {number} is left for the next run")
+            self._last = number
+
+    def close(self) -> int | None:
+        with self._lock:
+            self._is_open = False
+            return self._last
+
+
+_GATES: WeakKeyDictionary[StreamingQuery, _Gate] = WeakKeyDictionary()
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """How stream jobs run. Each keeps its progress in its own subfolder of ``checkpoints``.
@@ -68,21 +99,37 @@ def start_batches(
 
     A stream saves a state file per shuffle partition in every micro-batch. Give ``state_partitions`` if
     its state stays small, so that it doesn't inherit the thousands that a large cluster is set up for.
+    Any other state is kept on disk, unless the session names a state store of its own.
     """
-    stream_id = _stream_id(rows, settings, job)
-    writer = stream_writer(rows, settings, job).outputMode(output_mode)
-    with _shuffle_partitions(rows.sparkSession, state_partitions):
-        return writer.foreachBatch(lambda batch, number: handle(batch, f"{stream_id}-{number}")).start()
+    spark, stream_id, gate = rows.sparkSession, _stream_id(rows, settings, job), _Gate()
+
+    def admit_and_handle(batch: DataFrame, number: int) -> None:
+        gate.admit(number)
+        handle(batch, f"{stream_id}-{number}")
+
+    writer = stream_writer(rows, settings, job).outputMode(output_mode).foreachBatch(admit_and_handle)
+    with _ONE_START_AT_A_TIME, _session_settings(spark, _state_settings(spark, state_partitions)):
+        stream = writer.start()
+    _GATES[stream] = gate
+    return stream
+
+
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, object]:
+    if partitions:
+        return {"spark.sql.shuffle.partitions": partitions}
+    return {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Set the count for one stream, which copies the session's settings when it starts."""
-    key = "spark.sql.shuffle.partitions"
-    with _ONE_START_AT_A_TIME, ExitStack() as undo:
-        if count:
-            undo.callback(spark.conf.set, key, spark.conf.get(key))
-            spark.conf.set(key, count)
+def _session_settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for one stream, which copies those of the session when it starts."""
+    with ExitStack() as undo:
+        for key, value in changes.items():
+            if (former := spark.conf.get(key, None)) is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, former)
+            spark.conf.set(key, value)
         yield
 
 
@@ -111,12 +158,33 @@ def running(streams: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]
 
     Given a generator that starts them, this also stops the earlier ones if a later one fails to start.
     """
-    with ExitStack() as cleanup:
-        started = []
+    started = []
+    try:
         for stream in streams:
-            cleanup.callback(stream.stop)
             started.append(stream)
         yield started
+    finally:
+        stop_streams(started)
+
+
+def stop_streams(streams: Sequence[StreamingQuery]) -> None:
+    """Stop each stream as soon as the micro-batch that it is handling has been stored and recorded."""
+    unfinished = {stream: _GATES.pop(stream, _Gate()).close() for stream in streams}
+    with ExitStack() as at_the_latest:
+        for stream in streams:
+            at_the_latest.callback(stream.stop)
+        while unfinished:
+            for stream, number in list(unfinished.items()):
+                if number is None or not stream.isActive or _has_recorded(stream, number):
+                    stream.stop()
+                    del unfinished[stream]
+            time.sleep(STOP_POLL_SECONDS)
+
+
+def _has_recorded(stream: StreamingQuery, number: int) -> bool:
+    """An idle stream also reports progress, under the number of its next micro-batch."""
+    progress = stream.lastProgress
+    return progress is not None and (progress.batchId, "addBatch" in progress.durationMs) >= (number, True)
 
 
 def await_streams(streams: Sequence[StreamingQuery], until: StopCondition | None = None) -> None:

@@ -54,10 +54,22 @@ def test_loading_step_by_step_leaves_nothing_for_the_whole_load(run, warehouse):
     run("load-batch --load-id initial", EXPORTS, WAREHOUSE)
     run("ingest-topics --until-caught-up", STREAMS, WAREHOUSE)
     assert sizes(warehouse) == [1, 3, 3, 5, 3, 2, 1]
-    run("load-all", EXPORTS, STREAMS, WAREHOUSE)
+    run("load-all --load-id initial", EXPORTS, STREAMS, WAREHOUSE)
     assert sizes(warehouse) == [1, 3, 3, 5, 3, 2, 1]
 
 
+def test_the_whole_load_takes_changed_exports_once(run, warehouse, tmp_path, capsys):
+    run("load-all", EXPORTS, STREAMS, WAREHOUSE)
+    (tmp_path / "actors.csv").write_text("id,first_name,last_name,gender,year\n3,Ann,Lea,F,1999\n1,Ann,Lee,F,1999\n")
+    for _ in range(2):
+        run("load-all", EXPORTS, STREAMS, WAREHOUSE)
+        assert warehouse.table(ACTORS).read().count() == 7
+    run("resolve-actors --actors {0}/actors.csv", WAREHOUSE)
+    assert bag(warehouse.open("person_roles").read().select("actor_id")) == bag([(1,)] * 3)
+    run("profile-tables", WAREHOUSE)
+    assert "Count_Female_actors" in capsys.readouterr().out
+
+
 def test_archive_rebuild_and_compact(run, warehouse, capsys):
     run("archive-topics --until-caught-up --archive {0}/archive", STREAMS)
     run("rebuild-tables --archive {0}/archive", WAREHOUSE)

@@ -43,6 +43,16 @@ def test_names_come_from_the_header_and_all_columns_are_text(spark, tmp_path):
     assert directors.dtypes == [(name, "string") for name in DIRECTORS_HEADER]
 
 
+@pytest.mark.parametrize("first", ["", "_c0"])
+def test_a_file_with_another_column_order_is_refused(spark, tmp_path, first):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text(f"{first},id,year\n#0,1,1999\n")
+    assert read_csv(spark, str(tmp_path)).select("_c0", "id", "year").collect() == [("#0", "1", "1999")] * 2
+    (tmp_path / "c.csv").write_text(f"{first},year,id\n0,2001,2\n")
+    with pytest.raises(Exception, match="c.csv"):
+        read_csv(spark, str(tmp_path)).select("id").collect()
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="genres.csv lacks the columns .*first_name.*gender"):
         read_people(spark, write_exports(tmp_path).genres)

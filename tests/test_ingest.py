@@ -1,13 +1,16 @@
 """The three ingest streams: what they store, and how they stop, crash and resume."""
 
+import os
+import threading
 import time
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from castledger.plans.bootstrap import load_warehouse
-from castledger.schemas import DIRECTORS_TOPIC, MOVIES_TOPIC, ROLES, ROLES_TOPIC, TOPICS
+from castledger.schemas import ACTORS, DIRECTORS_TOPIC, MOVIES_TOPIC, ROLES, ROLES_TOPIC, TOPICS
 from castledger.sources.folder_tables import FolderTable
 from castledger.streaming import archive
 from castledger.streaming.ingest import QUARANTINED_MESSAGES, ingest_topics, start_ingest
@@ -143,6 +146,68 @@ def test_an_interrupt_stops_all_streams(spark, filled, warehouse, catch_up):
     assert_loaded_once(warehouse)
 
 
+def wait_until(condition):
+    deadline = time.monotonic() + 60
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+
+
+def test_a_standing_job_waits_for_its_interval(broker, warehouse, catch_up):
+    for offset in (0, 1):
+        deliver(broker, ROLES_TOPIC, messages("1;1;A", first_offset=offset))
+    rarely = StreamSettings(catch_up.checkpoints, interval="1000 days")
+    with running([start_ingest(broker, warehouse, rarely, ROLES_TOPIC)]) as (stream,):
+        wait_until(lambda: stream.lastProgress)
+        time.sleep(1)
+    assert warehouse.table(ROLES).read().count() == 1
+
+
+def test_a_stop_lets_the_running_write_finish_and_be_recorded(broker, warehouse, catch_up, monkeypatch):
+    append, writing, loads = FolderTable.append, threading.Event(), []
+
+    def slow_append(table, rows, load_id=None):
+        loads.append(load_id)
+        writing.set()
+        time.sleep(1)
+        return append(table, rows, load_id)
+
+    monkeypatch.setattr(FolderTable, "append", slow_append)
+    deliver(broker, ROLES_TOPIC, messages("1;1;A"))
+    stream = start_ingest(broker, warehouse, StreamSettings(catch_up.checkpoints), ROLES_TOPIC)
+    run_streams([stream], until=lambda _: writing.is_set())
+    assert stream.exception() is None and warehouse.table(ROLES).read().count() == 1
+    ingest_topics(broker, warehouse, catch_up, [ROLES_TOPIC])
+    assert len(loads) == 1
+
+
+def test_a_file_dated_a_year_back_is_read_once(broker, warehouse, catch_up):
+    for offset, age in enumerate([0, 365 * 86_400, 0]):
+        deliver(broker, ROLES_TOPIC, messages("1;1;A", first_offset=offset))
+        os.utime(Path(broker.location(ROLES_TOPIC).path, f"{offset}.parquet"), (time.time() - age,) * 2)
+        ingest_topics(broker, warehouse, catch_up, [ROLES_TOPIC], keep_offset=True)
+    assert sorted(row.msg_offset for row in warehouse.table(ROLES).read().collect()) == [0, 1, 2]
+
+
+def test_a_failing_stream_stops_the_others_during_a_slow_batch_load(spark, broker, warehouse, tmp_path, monkeypatch):
+    append = FolderTable.append
+
+    def fail_or_dawdle(table, rows, load_id=None):
+        if table.spec.name == "movies":
+            raise RuntimeError("power cut")
+        if table.spec.name == "directors":
+            wait_until(lambda: not spark.streams.active)
+        return append(table, rows, load_id)
+
+    monkeypatch.setattr(FolderTable, "append", fail_or_dawdle)
+    for offset in range(30):
+        for topic in TOPICS:
+            deliver(broker, topic, messages("1;1;1;1", first_offset=offset))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        load_warehouse(spark, write_exports(tmp_path), broker, warehouse, str(tmp_path / "checkpoints"))
+    assert warehouse.table(ROLES).read().count() < 10 and warehouse.table(ACTORS).read().isEmpty()
+
+
 def test_one_failing_stream_stops_the_others(spark, filled, warehouse, catch_up, monkeypatch):
     crash_after_writing(monkeypatch, "roles")
     with pytest.raises(StreamingQueryException, match="power cut"):

@@ -1,10 +1,13 @@
 """The stateful stream jobs reach the batch result, whatever the arrival order, restarts and crashes."""
 
+import os
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from castledger.plans.cleaning import clean_people
 from castledger.schemas import ACTORS, DIRECTORS_TOPIC, FEMALE_COUNT, MOVIES_TOPIC, ROLES_TOPIC, TOPICS
@@ -17,7 +20,7 @@ from castledger.streaming import deliveries, films, ingest, matching, queries, r
 from castledger.streaming.runner import StreamSettings, run_streams, running
 from tests.comparing import assert_matches_sql, bag
 from tests.running import large_input_paths, settings
-from tests.samples import ACTORS_CSV, DIRECTORS_CSV, deliver, hostile_rows, messages
+from tests.samples import ACTORS_CSV, DIRECTORS_CSV, START, deliver, hostile_rows, messages
 
 
 def stored(spec):
@@ -123,18 +126,64 @@ def test_an_alert_is_raised_at_once_and_withdrawn_by_a_late_film_message(broker,
     assert alerts_after(MOVIES_TOPIC, messages("3", first_offset=2, at=hour + timedelta(microseconds=1))) == [3]
 
 
-def test_a_lateness_limit_bounds_the_pairing_state(broker, warehouse, catch_up):
-    state_sizes = []
-    for day in (0, 10):
-        deliver(broker, MOVIES_TOPIC, messages("1;A;1999;9", first_offset=day, at=timedelta(days=day)))
-        deliver(broker, DIRECTORS_TOPIC, messages("1;5", first_offset=day, at=timedelta(days=day, minutes=15)))
-        stream = matching.start_film_director_pairs(broker, warehouse, catch_up, max_lateness="1 day")
-        run_streams([stream])
-        state_sizes.append(stream.lastProgress.stateOperators[0].numRowsTotal)
-    pairs = warehouse.table(matching.FILM_DIRECTOR_PAIRS).read()
-    assert bag(pairs.select("movie_offset", "director_offset")) == bag([(0, 0), (10, 10)])
-    # Only the latest day is left: its film message, and its director message in two slots of four salts.
-    assert state_sizes == [9, 9]
+def test_a_small_late_batch_neither_reads_nor_rewrites_the_rest_of_the_history(broker, warehouse, catch_up):
+    starts = [matching.start_film_director_pairs, matching.start_role_alerts]
+    starts += [partial(job, films_per_slice=1) for job in (deliveries.start_cast_deliveries, films.start_current_films)]
+
+    def arrive(first_offset, days):
+        """Film n has its messages on day n."""
+        for topic in TOPICS:
+            sent = [messages(f"{n};1;1;1", first_offset=first_offset + n, at=timedelta(days=n))[0] for n in days]
+            deliver(broker, topic, sent)
+        run_streams(start(broker, warehouse, catch_up) for start in starts)
+
+    def files_of_days(*days):
+        hours = [int(START.timestamp()) // 3600 + 24 * day for day in days]
+        folders = {*(f"period={hour}" for hour in hours), *(f"slice={day}" for day in days)}
+        return {path for path in Path(warehouse.root).rglob("*.parquet") if folders & set(path.parts)}
+
+    arrive(0, range(5))
+    history = {path: path.read_bytes() for path in files_of_days(1, 2, 3)}
+    assert len(history) >= 15
+    for path in history:
+        path.write_bytes(b"deliberately unreadable")
+    arrive(10, [0, 4])
+    assert files_of_days(1, 2, 3) == history.keys()
+
+    for path, content in history.items():
+        path.write_bytes(content)
+    delivered = warehouse.table(deliveries.CAST_DELIVERIES).read().select("id", "messages")
+    assert dict(delivered.collect()) == {0: 2, 1: 1, 2: 1, 3: 1, 4: 2}
+    assert [row.msg_offset for row in sorted(warehouse.open("current_films").read().collect())] == [10, 1, 2, 3, 14]
+    assert warehouse.table(matching.FILM_DIRECTOR_PAIRS).read().count() == 4 + 3 + 4
+    assert warehouse.open("pairable_messages").read().count() == 2 * 7
+
+
+def test_a_revision_that_loses_rewrites_nothing(broker, warehouse, catch_up):
+    def files_after(offset):
+        deliver(broker, MOVIES_TOPIC, messages("1;A;1999;9", first_offset=offset))
+        run_streams([films.start_current_films(broker, warehouse, catch_up)])
+        return warehouse.table(films.CURRENT_FILMS).read().inputFiles()
+
+    assert files_after(5) == files_after(4) != files_after(6)
+
+
+def test_the_pairs_of_a_hot_film_are_spread_by_its_size(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", 20)
+    sent = spark.range(120).selectExpr(
+        "7L AS id", "id AS msg_offset", "timestamp_seconds(id) AS msg_time", "'A' AS title", "1.0D AS score"
+    )
+    marks = {"director_id": F.when(F.col("msg_offset") % 2 == 0, 1), "is_new": F.col("msg_offset") >= 20}
+    per_task = dict(matching.new_pairs(sent.withColumns(marks)).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 60**2 - 10**2 and max(per_task.values()) < 60**2 / 6
+
+
+def test_growing_state_is_kept_off_the_heap_in_any_session(spark, broker, warehouse, catch_up):
+    deliver(broker, ROLES_TOPIC, messages("1;1;A"))
+    stream = ingest.start_distinct_roles(broker, warehouse, catch_up)
+    run_streams([stream])
+    assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_female_count_follows_the_files_as_they_land(warehouse, catch_up, tmp_path):
@@ -151,6 +200,8 @@ def test_female_count_follows_the_files_as_they_land(warehouse, catch_up, tmp_pa
     run_until_crash(start)
     assert bag(warehouse.table(FEMALE_COUNT).read()) == bag([(1999, 1, 2), (2000, 1, 1)])
     (folders[1] / "2.csv").write_text(header + "".join(actors[5:]))
+    # A restored file keeps its old date.
+    os.utime(folders[1] / "2.csv", (START.timestamp(),) * 2)
     run_streams([start()])
     assert bag(warehouse.table(FEMALE_COUNT).read()) == bag([(1999, 1, 3), (2000, 1, 1)])
 

@@ -7,15 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from castledger.plans import loads
+from castledger.plans import loads, steps
 from castledger.plans.derived import export_sorted_people
-from castledger.plans.inventory import control_totals
+from castledger.plans.inventory import control_totals, with_stored_place
 from castledger.plans.maintenance import build_female_count, compact, merge_people, refresh_female_count
 from castledger.quality.loads import audit_load
-from castledger.reports.queries import female_actors_per_year
+from castledger.reports.queries import female_actors_per_year, female_directors_per_year
 from castledger.schemas import ACTORS, ACTORS_HEADER, BATCH_TABLES, FEMALE_COUNT, ROLES
 from castledger.sources.exports import MissingColumnsError, parse_csv_lines, read_exports
 from castledger.sources.snapshot import Snapshot
+from castledger.sources.warehouse import CatalogWarehouse
 from tests.comparing import bag
 from tests.samples import write_exports
 
@@ -100,9 +101,34 @@ def test_single_tables_come_back_in_order(spark, paths, warehouse):
     assert counts.collect() == ONE_LOAD["female_count"]
 
 
-def test_yearly_counts_come_busiest_first(spark, small_snapshot):
-    counts = [row[1] for row in female_actors_per_year(spark, small_snapshot).collect()]
-    assert counts == sorted(counts, reverse=True)
+@pytest.mark.parametrize("query", [female_actors_per_year, female_directors_per_year, steps.largest_genre_years])
+def test_counts_come_largest_first(spark, small_snapshot, query):
+    counts = [row[-1] for row in query(spark, small_snapshot).collect()]
+    assert counts == sorted(counts, reverse=True) and counts[0] > counts[-1]
+
+
+def nulls_first(values):
+    return sorted(values, key=lambda value: (value is not None, value))
+
+
+def test_genres_come_by_id_with_nulls_first(spark, hostile_snapshot):
+    ids = [row.id for row in steps.genres_by_id(spark, hostile_snapshot).collect()]
+    assert ids == nulls_first(ids) and ids[0] is None
+
+
+def test_a_sorted_load_writes_one_order_across_its_files(spark, hostile_snapshot, warehouse, as_if_large):
+    loads.store_exports(Snapshot(spark, hostile_snapshot).exports, warehouse, sort=True)
+    for spec, key in loads.SORT_KEYS.items():
+        files = sorted(Path(warehouse.root, spec.name).rglob("*.parquet"))
+        keys = [value for path in files for value in pq.ParquetFile(path).read()[key].to_pylist()]
+        assert len(files) > 1 and keys == nulls_first(keys)
+        places = with_stored_place(warehouse.table(spec).read(), key).select(key, "place")
+        assert bag(places) == bag([(value, keys.index(value) + 1) for value in keys])
+
+
+def test_a_load_id_is_refused_where_it_would_have_no_effect(spark, paths):
+    with pytest.raises(ValueError, match="records load ids"):
+        loads.load_batch(spark, paths, CatalogWarehouse(spark, "default"), load_id="monday")
 
 
 def test_the_quarantine_holds_the_rows_left_out_unchanged(spark, paths, tmp_path):

@@ -113,7 +113,7 @@ def test_a_rewrite_gives_way_to_a_load_that_arrives_meanwhile(warehouse, notes):
 
 
 def test_a_table_with_other_columns_refuses_writes(warehouse, notes):
-    warehouse.ensure(NOTES.with_offset())
+    warehouse.ensure(NOTES.with_leading("msg_offset"))
     with pytest.raises(SchemaMismatchError, match="msg_offset"):
         warehouse.ensure(NOTES).append(notes((1, "a")))
 
@@ -151,3 +151,18 @@ def test_an_upsert_rewrites_only_the_touched_slices(warehouse, notes):
 def test_connector_tables_cannot_share_one_target(spark):
     with pytest.raises(ValueError, match="share a target"):
         ConnectorWarehouse(spark, "orc", {"path": "/everything"})
+
+
+def test_a_sliced_table_refuses_another_slicing(warehouse):
+    warehouse.ensure_sliced(NOTES, F.floor(F.col("id") / 10), "10 ids per slice")
+    with pytest.raises(SchemaMismatchError, match="20 ids per slice"):
+        warehouse.ensure_sliced(NOTES, F.floor(F.col("id") / 20), "20 ids per slice")
+
+
+def test_a_repeated_load_fills_only_its_missing_periods_also_after_a_rewrite(warehouse, notes):
+    table, rows = warehouse.ensure_periods(NOTES, F.col("id")), [(-1, "a"), (1, "b"), (5, "c")]
+    assert table.append(notes(rows[0]), "first") == {-1}
+    warehouse.table(NOTES).rewrite(lambda stored: stored)
+    assert table.append(notes(*rows), "first") == {-1, 1, 5}
+    assert bag(warehouse.table(NOTES).read()) == bag(rows)
+    assert bag(table.read([0], margin=1)) == bag(rows[:2]) and table.read([3]).isEmpty()

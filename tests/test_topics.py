@@ -1,15 +1,19 @@
 """Publishing to topics, and the mapping of Kafka's records."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from castledger.plans.publishing import publish_files, topic_contents
-from castledger.schemas import DIRECTORS_TOPIC, MESSAGE, MOVIES_TOPIC, ROLES_TOPIC
-from castledger.sources.topics import KafkaBroker
+from castledger.schemas import DIRECTORS_TOPIC, MESSAGE, MOVIES, MOVIES_TOPIC, ROLES_TOPIC
+from castledger.sources.topics import RECORD, KafkaBroker, RecordDump
+from castledger.streaming.films import start_current_films
+from castledger.streaming.ingest import ingest_topics
+from castledger.streaming.runner import run_streams
 from tests.comparing import bag
 from tests.samples import START
 
-KAFKA_RECORD = "partition int, offset long, timestamp timestamp, value binary"
-
 
 @pytest.fixture
 def feeds(tmp_path):
@@ -54,10 +58,38 @@ def test_kafka_is_read_from_the_start_with_the_callers_options(spark):
     }
 
 
-def test_kafka_offsets_become_unique_across_partitions(spark):
-    records = spark.createDataFrame([(0, 5, START, b"a"), (1, 5, START, b"b"), (0, 6, START, b"c")], KAFKA_RECORD)
-    messages = KafkaBroker(spark, "broker:9092", partitions=2).as_messages(records)
-    assert messages.schema == MESSAGE
-    assert [row.msg_offset for row in messages.collect()] == [10, 11, 12]
-    with pytest.raises(Exception, match="more than the declared 1 partitions"):
-        KafkaBroker(spark, "broker:9092").as_messages(records).collect()
+@pytest.fixture
+def dump(spark, tmp_path):
+    return RecordDump(spark, str(tmp_path / "records"))
+
+
+def record(dump, partition, offset, minute, score):
+    row = partition, offset, START + timedelta(minutes=minute), f"1;A;1999;{score}".encode()
+    dump.spark.createDataFrame([row], RECORD).coalesce(1).write.parquet(f"{dump.root}/movies/{partition}", "append")
+
+
+@pytest.mark.parametrize("keep_partition", [False, True])
+def test_ingest_takes_partitions_that_it_was_not_told_of(dump, warehouse, catch_up, keep_partition):
+    for partition in (0, 900):
+        record(dump, partition, 5, 0, 7)
+        ingest_topics(dump, warehouse, catch_up, [MOVIES_TOPIC], keep_partition=keep_partition)
+    positions = [(0, 5), (900, 5)] if keep_partition else [(), ()]
+    assert bag(warehouse.table(MOVIES).read()) == bag([(*at, None, 1, "A", 1999, 7.0, None) for at in positions])
+
+
+def test_partitions_are_merged_by_time_and_keep_their_own_order(dump):
+    record(dump, 0, 100, 10, 1)
+    record(dump, 0, 101, 5, 2)
+    assert sorted(row.msg_offset for row in dump.read(MOVIES_TOPIC).collect()) == [100, 101]
+    record(dump, 1, 3, 7, 0)
+    record(dump, 1, 4, 70, 3)
+    merged = dump.read(MOVIES_TOPIC)
+    assert merged.schema.toNullable() == MESSAGE
+    assert [(row.msg_offset, int(row.value[-1:])) for row in sorted(merged.collect())] == [(n, n) for n in range(4)]
+
+
+def test_no_stale_revision_wins_on_a_topic_with_several_partitions(dump, warehouse, catch_up):
+    record(dump, 1, 100, 0, 1)
+    record(dump, 0, 3, 60, 9)
+    with pytest.raises(StreamingQueryException, match="several partitions"):
+        run_streams([start_current_films(dump, warehouse, catch_up)])
