@@ -147,8 +147,8 @@ def _distinct_pages(docs: DataFrame, labels: DataFrame, tags: Sequence[str]) ->
         return feature_lists(np.concatenate(parts))
 
     features = F.arrow_udf(describe, "array<float>")(readable(), tag_buckets(tags)).alias("features")
-    verdicts = materialize(labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("share")))
-    described = join_lookup(materialize(docs.select("doc_id", features)), verdicts, "doc_id", "left")
+    shares = materialize(labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("share")))
+    described = join_lookup(materialize(docs.select("doc_id", features)), shares, "doc_id", "left")
     pages = described.groupBy("features").agg((F.avg("share") >= 0.5).alias("good"))
     return materialize(pages.withColumn("page", F.xxhash64("features")))
 
@@ -173,7 +173,7 @@ def _exchange_labels(unlabelled: DataFrame, labelled: _Examples, training: CoTra
 
 
 def _surest_pages(pages: DataFrame, teachers: dict[str, LinearModel], confidence: float, limit: int) -> DataFrame:
-    """For each ``teacher`` and verdict ``good``, the pages of the highest confidence, with their ``place``."""
+    """For each ``teacher`` and class ``good``, the pages of the highest confidence, with their ``place``."""
 
     def opinion(name: str, model: LinearModel) -> Column:
         view = F.slice("features", VIEWS[name].start + 1, len(model.weights))

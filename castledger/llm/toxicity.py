@@ -24,6 +24,7 @@ from castledger.llm.batches import Words, offsets_of, places_in, split_terms, te
 from castledger.llm.documents import bounded_sample, id_and_text
 from castledger.llm.linear import LinearModel, SparseMatrix, fit_logistic, probabilities
 from castledger.operators.joins import shuffle_partitions
+from castledger.operators.rows import evaluated_once, top_per_group
 from castledger.operators.stages import materialize, stage_scope
 
 # English words that tell which kind of toxicity a document known to be toxic shows.
@@ -36,6 +37,9 @@ CATEGORY_SEEDS = {
 _STEM_LENGTHS = range(3, 10)
 _WORD_END = " "
 _PENALTY = 0.1
+# A stem must be this many times as frequent among toxic documents as among clean ones.
+_LEAST_LIFT = 2
+_SIGNATURE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -43,13 +47,15 @@ class ChainTraining:
     """How a chain is trained.
 
     It learns from at most ``max_labelled`` labelled documents, chosen by hash and dealt into ``folds``. It uses at most
-    ``max_stems`` stems, each with a likelihood-ratio statistic of ``min_evidence`` or more.
+    ``max_stems`` stems, each with a likelihood-ratio statistic of ``min_evidence`` or more, and only as many as
+    keep the training matrix within ``max_entries``.
     """
 
     max_labelled: int = 20_000
     folds: int = 3
     max_stems: int = 10_000
     min_evidence: float = 15.0
+    max_entries: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.folds < 2:
@@ -92,7 +98,8 @@ def fit_chain(
     """Train a chain in the order of ``categories``: conditions on a document's ``text`` and its row of ``labels``.
 
     Rows with a null id or category are ignored. An id counts once, with its least text and the categories that any
-    of its rows has. A category without examples gets a probability near 0, also if there are no labels at all.
+    of its rows has. Near copies with the same categories count once too, or all their words would seem telling.
+    A category without examples gets a probability near 0, also if there are no labels at all.
     """
     with stage_scope():
         sample = materialize(_labelled_sample(docs, labels, categories, training))
@@ -136,7 +143,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, categories: Mapping[str, Column], training: ChainTraining
 ) -> DataFrame:
-    """``doc_id``, ``text``, ``targets`` and ``fold``. Copies of a text share a fold."""
+    """``doc_id``, ``text``, ``targets`` and ``fold``. Texts with the same least shingle hash share a fold."""
     labelled_ids = labels.select("doc_id").dropna().distinct()
     chosen = F.broadcast(bounded_sample(labelled_ids, F.xxhash64("doc_id"), training.max_labelled))
     texts = id_and_text(docs).join(chosen, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
@@ -144,8 +151,12 @@ def _labelled_sample(
     joined = spread.join(labels.drop("text").join(chosen, "doc_id"), "doc_id")
     targets = F.array(*[F.bool_or(condition) for condition in categories.values()]).alias("targets")
     sample = joined.groupBy("doc_id").agg(F.first("text").alias("text"), targets)
-    fold = F.pmod(F.hash("text"), F.lit(training.folds))
-    return sample.where(F.forall("targets", lambda target: target.isNotNull())).withColumn("fold", fold)
+    complete = sample.where(F.forall("targets", lambda target: target.isNotNull()))
+    split = evaluated_once(complete.withColumn("words", F.split("text", " ")), "words")
+    shingles = F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, _SIGNATURE_WORDS)))
+    signed = split.select("doc_id", "text", "targets", F.array_min(shingles).alias("signature"))
+    originals = top_per_group(signed, ["signature", "targets"], [F.col("doc_id")], 1)
+    return originals.select("doc_id", "text", "targets", F.pmod(F.hash("signature"), training.folds).alias("fold"))
 
 
 def _telling_stems(sample: DataFrame, training: ChainTraining) -> tuple[pa.Array, np.ndarray]:
@@ -165,10 +176,12 @@ def _telling_stems(sample: DataFrame, training: ChainTraining) -> tuple[pa.Array
         having = [reduce(add, [F.col(f"cell_{cell}") for cell in side]) for side in (clean, toxic)]
         return _likelihood_ratio(*having, *(sum(sizes.get(cell, 0) for cell in side) for side in (clean, toxic)))
 
-    weighed = counts.select("stem", F.array(*map(evidence, range(training.folds + 1))).alias("evidence"))
+    holders = reduce(add, [F.col(f"cell_{cell}") for cell in cells]).alias("holders")
+    weighed = counts.select("stem", holders, F.array(*map(evidence, range(training.folds + 1))).alias("evidence"))
     strongest = F.array_max("evidence")
     best = weighed.where(strongest >= training.min_evidence).orderBy(strongest.desc(), "stem")
     table = best.limit(training.max_stems).toArrow()
+    table = table.filter(np.cumsum(table["holders"].to_numpy()) <= training.max_entries)
     strengths = table["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, training.folds + 1).T
     relative = strengths / strengths.max(axis=1, keepdims=True, initial=1)
     return table["stem"].combine_chunks(), np.where(strengths >= training.min_evidence, np.sqrt(relative), 0)
@@ -183,7 +196,7 @@ def _likelihood_ratio(clean: Column, toxic: Column, all_clean: int, all_toxic: i
 
     apart = log_likelihood(clean, all_clean) + log_likelihood(toxic, all_toxic)
     statistic = 2 * (apart - log_likelihood(clean + toxic, all_clean + all_toxic))
-    return F.when(toxic * all_clean > clean * all_toxic, F.abs(statistic)).otherwise(0.0)
+    return F.when(toxic * all_clean > _LEAST_LIFT * clean * all_toxic, F.abs(statistic)).otherwise(0.0)
 
 
 def _out_of_fold(
