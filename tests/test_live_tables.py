@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from castledger.plans.cleaning import clean_people
-from castledger.schemas import ACTORS, DIRECTORS_TOPIC, FEMALE_COUNT, MOVIES_TOPIC, ROLES_TOPIC, TOPICS
+from castledger.schemas import ACTORS, FEMALE_COUNT, MOVIES_TOPIC, ROLES_TOPIC, TOPICS
 from castledger.session import PREFERRED_SETTINGS
 from castledger.sources.snapshot import Snapshot
 from castledger.sources.topics import FolderBroker
