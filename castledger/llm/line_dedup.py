@@ -6,6 +6,8 @@ share one. Positions with a shared fingerprint are extended in both directions t
 run but its first occurrence is deleted. Runs overlap, so a longer repetition is deleted from end to end.
 
 Occurrences are compared by grouping on a run's hash, never pair by pair, so a run may repeat any number of times.
+Every table here grows with the corpus, so none is broadcast and the plan is the same at every size. The texts are
+shuffled once, to meet their deletions.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castledger.llm.documents import boxed, document_key, unboxed
-from castledger.operators.joins import join_lookup
+from castledger.operators.joins import join_salted
 from castledger.operators.rows import evaluated_once
 from castledger.operators.stages import frees_stages, materialize
 
@@ -105,7 +107,7 @@ def _deduplicated(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         raise ValueError("min_lines must be at least 2 and min_words at least 1; the latter makes every line a run")
     surroundings = _Surroundings(min_lines, min_words)
     deletions = materialize(_later_lines(materialize(_winnowed(docs, surroundings)), surroundings))
-    rows = boxed(docs).join(deletions, "key", "left")
+    rows = boxed(docs).join(deletions.hint("merge"), "key", "left")
     touched = F.col("removed_lines").isNotNull()
     split = evaluated_once(rows.withColumn("lines", F.when(touched, F.split("document.text", "\n"))), "lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
@@ -139,13 +141,13 @@ def _winnowed(docs: DataFrame, surroundings: _Surroundings) -> DataFrame:
 def _later_lines(positions: DataFrame, surroundings: _Surroundings) -> DataFrame:
     """The ``key`` and ``removed_lines`` of each document with a run that occurred before."""
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matched = join_lookup(positions, materialize(shared), "fingerprint", "left_semi")
+    matched = join_salted(positions, materialize(shared), ["fingerprint"], "left_semi")
     extended = matched.select("key", "fingerprint", F.inline(surroundings.extensions()))
     runs = materialize(extended.where(F.col("run").isNotNull()))
 
     same_run, place = ["fingerprint", "run"], F.struct("key", "first")
     origins = runs.groupBy(*same_run).agg(F.min(place).alias("origin"), F.count("*").alias("occurrences"))
     repeated = materialize(origins.where("occurrences > 1").drop("occurrences"))
-    later = join_lookup(runs, repeated, same_run).where(place > F.col("origin"))
+    later = join_salted(runs, repeated, same_run).where(place > F.col("origin"))
     numbers = later.select("key", F.explode(F.sequence("first", "last")).alias("number"))
     return numbers.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
