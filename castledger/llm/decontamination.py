@@ -105,7 +105,7 @@ def _with_leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
             rows = scanned.rows
             if earlier:
                 earlier.discard()
-        found = _leaks_in(readable("document.text"), per_worker(docs.sparkSession, _Benchmark, part), matching)
+        found = _leaks_in(readable("document.text"), per_worker(docs.sparkSession, _Benchmark, part, matching))
         rows = rows.withColumn("leaks", F.concat("leaks", found))
     return rows
 
@@ -120,9 +120,9 @@ def _benchmark_parts(items: DataFrame) -> Iterator[pa.Table]:
         yield distinct.where(F.pmod(F.xxhash64(*distinct.columns), F.lit(parts)) == number).toArrow()
 
 
-def _leaks_in(text: Column, benchmark: Callable[[], _Benchmark], matching: Matching) -> Column:
+def _leaks_in(text: Column, benchmark: Callable[[], _Benchmark]) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
-        found = [leaks for part in text_slices(texts) for leaks in benchmark().leaks(texts[part], matching)]
+        found = [leaks for part in text_slices(texts) for leaks in benchmark().leaks(texts[part])]
         return pa.array(found, pa.list_(_LEAK))
 
     return F.arrow_udf(scan, from_arrow_type(pa.list_(_LEAK)))(text)
@@ -131,8 +131,8 @@ def _leaks_in(text: Column, benchmark: Callable[[], _Benchmark], matching: Match
 class _Benchmark:
     """The terms of some items, and the index of their entries."""
 
-    def __init__(self, items: pa.Table) -> None:
-        self._item_ids = items["item_id"].to_pylist()
+    def __init__(self, items: pa.Table, matching: Matching) -> None:
+        self._item_ids, self._matching = items["item_id"].to_pylist(), matching
         pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
         terms = split_terms(pa.array([text for pair in pairs for text in pair], pa.string()))
         self._vocabulary, self._terms = terms.vocabulary, terms.codes
@@ -140,47 +140,43 @@ class _Benchmark:
         self._starts = offsets_of(self._sizes.sum(axis=1))
         self._entries = [(item, *span) for item, sizes in enumerate(self._sizes.tolist()) for span in _spans(*sizes)]
         owners = np.repeat(np.arange(len(self._entries)), [stop - start for _, start, stop in self._entries])
-        self._index = BlockMaxIndex(owners, self._terms) if self._entries else None
+        self._index = BlockMaxIndex(owners, self._terms, matching.min_share) if self._entries else None
 
-    def leaks(self, texts: pa.Array, matching: Matching) -> list[list[tuple]]:
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """The verified items of each text, each by the passage where it overlaps most."""
         best = [{} for _ in range(len(texts))]
         if self._index is not None:
             words = split_terms(texts)
             terms, offsets = places_in(self._vocabulary, words.vocabulary)[words.codes], offsets_of(words.per_text)
-            for row, start, entry, share in self._retrieve(terms, words.rows, offsets, matching.min_share):
+            for row, start, entry, share in self._retrieve(terms, words.rows, offsets):
                 item = self._entries[entry][0]
-                leak = self._verify(terms[offsets[row] : offsets[row + 1]], start, entry, share, matching)
+                leak = self._verify(terms[offsets[row] : offsets[row + 1]], start, entry, share)
                 if leak and (item not in best[row] or leak[:3] > best[row][item][:3]):
                     best[row][item] = leak
         return [list(leaks.values()) for leaks in best]
 
-    def _retrieve(
-        self, terms: np.ndarray, rows: np.ndarray, offsets: np.ndarray, min_share: float
-    ) -> Iterator[tuple[int, int, int, float]]:
+    def _retrieve(self, terms: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Query with every passage. A hit has the text's row, the passage's first word, the entry and its score."""
         per_text = np.maximum(1, (np.diff(offsets) - 1) // STRIDE)
         first_passages = offsets_of(per_text)
         known = np.flatnonzero(terms >= 0)
-        rows, width = rows[known], len(self._vocabulary)
+        rows = rows[known]
         strides = (known - offsets[rows]) // STRIDE
         passages = np.stack([np.maximum(strides - 1, 0), np.minimum(strides, per_text[rows] - 1)])
-        pairs = np.sort((first_passages[rows] + passages) * width + terms[known], axis=None)
-        distinct = pairs[np.diff(pairs, prepend=-1) != 0]
-        for passage, entry, share in sorted(self._index.search(*np.divmod(distinct, width), min_share)):
+        for passage, entry, share in self._index.search(first_passages[rows] + passages, terms[known]):
             row = int(first_passages.searchsorted(passage, side="right")) - 1
             yield row, int(passage - first_passages[row]) * STRIDE, entry, share
 
-    def _verify(self, text: np.ndarray, start: int, entry: int, share: float, matching: Matching) -> tuple | None:
+    def _verify(self, text: np.ndarray, start: int, entry: int, share: float) -> tuple | None:
         """The leak, if the entry recurs in the passage and as far around it as the item is long."""
         item, entry_start, entry_stop = self._entries[entry]
         wanted = self._terms[self._starts[item] : self._starts[item + 1]].tolist()
         first = max(0, start - len(wanted))
         nearby = text[first : start + 2 * STRIDE + len(wanted)].tolist()
         parts = wanted[: self._sizes[item, 0]], wanted[self._sizes[item, 0] :]
-        covers, places = zip(*(_cover(part, nearby, matching.run_words) for part in parts))
+        covers, places = zip(*(_cover(part, nearby, self._matching.run_words) for part in parts))
         overlap = np.concatenate(covers)[entry_start:entry_stop].mean()
-        if overlap < matching.min_overlap:
+        if overlap < self._matching.min_overlap:
             return None
         overlaps = [cover.mean() if len(cover) else None for cover in covers]
         touched = places[0] + places[1]

@@ -2,6 +2,10 @@
 
 An entry's weights are divided by the score that it gives its own text, so one threshold suits entries of any length:
 a score is the share of the entry's BM25 weight that the query holds. Many queries advance together as arrays.
+
+A passage holds nearly all common words, whose bounds alone would make every entry a pivot. So the index has two tiers
+(Rossi et al., 2013). An entry's commonest terms, up to part of the threshold, are taken for granted while the lists
+of its other terms are traversed, and are looked up only for the entries that this turns up. No result is lost.
 """
 
 from __future__ import annotations
@@ -13,26 +17,76 @@ from castledger.llm.batches import offsets_of
 SATURATION = 1.2
 LENGTH_DISCOUNT = 0.75
 POSTINGS_PER_BLOCK = 8
+# The part of the threshold that an entry's terms in the second tier may make up.
+SECOND_TIER = 0.75
 
 _ROUNDING = 1e-6
 _RANK_BITS = 32
 
 
 class BlockMaxIndex:
-    """Posting lists in one array, ordered by term and then entry. Each list ends with a mark beyond all entries."""
+    """Finds the entries that score at least a positive ``threshold``."""
 
-    def __init__(self, entries: np.ndarray, terms: np.ndarray) -> None:
+    def __init__(self, entries: np.ndarray, terms: np.ndarray, threshold: float) -> None:
         """Index occurrences of ``terms`` in ``entries``. Both are numbered from 0 without gaps."""
-        lengths, all_terms = np.bincount(entries), np.arange(terms.max() + 1)
-        self._end, self._stride = len(lengths), len(lengths) + 1
-        keys = np.append(terms.astype(np.int64) * self._stride + entries, all_terms * self._stride + self._end)
-        self._keys, repeats = np.unique(keys, return_counts=True)
+        self._needed, self._width = threshold - _ROUNDING, int(terms.max()) + 1
+        postings, repeats = np.unique(entries * self._width + terms, return_counts=True)
+        owners, self._terms = np.divmod(postings, self._width)
+        self._offsets = offsets_of(np.bincount(owners))
+        holders = np.bincount(self._terms)[self._terms]
+        self._shares = _shares(owners, repeats, holders, np.bincount(entries))
+
+        commonest_first = np.lexsort((-holders, owners))
+        first_tier = np.empty(len(postings), bool)
+        running = _running_sums(self._shares[commonest_first], self._offsets[:-1], owners)
+        first_tier[commonest_first] = (running > SECOND_TIER * threshold) | (holders[commonest_first] == 1)
+        lacking = self._needed - np.bincount(owners, self._shares * ~first_tier)
+        weights = self._shares / lacking[owners]
+        self._lists = _PostingLists(owners[first_tier], self._terms[first_tier], weights[first_tier], self._width)
+
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> list[tuple[int, int, float]]:
+        """Every query, entry and score that reaches the threshold, given the ``terms`` that occur in ``queries``."""
+        pairs = np.sort(queries * self._width + terms, axis=None)
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        askers, entries = self._lists.reaching_one(*np.divmod(pairs, self._width))
+
+        sizes = np.diff(self._offsets)[entries]
+        candidates = np.repeat(np.arange(len(entries)), sizes)
+        postings = np.arange(len(candidates)) + (self._offsets[entries] - offsets_of(sizes)[:-1])[candidates]
+        wanted = askers[candidates] * self._width + self._terms[postings]
+        held = pairs.take(pairs.searchsorted(wanted), mode="clip") == wanted
+        scores = np.bincount(candidates, self._shares[postings] * held)
+        hits = scores >= self._needed
+        return sorted(zip(askers[hits].tolist(), entries[hits].tolist(), scores[hits].tolist()))
+
+
+def _shares(owners: np.ndarray, repeats: np.ndarray, holders: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each posting's share of its entry's BM25 weight."""
+    rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
+    damping = SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * lengths / lengths.mean())
+    weights = rarity * repeats * (SATURATION + 1) / (repeats + damping[owners])
+    return weights / np.bincount(owners, weights)[owners]
+
+
+def _running_sums(values: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Cumulative sums that begin anew at each of ``starts``. ``owners`` numbers the stretch that a value is in."""
+    running = np.cumsum(values)
+    return running - (running[starts] - values[starts])[owners]
+
+
+class _PostingLists:
+    """Posting lists in one array, ordered by term and then entry. Each list ends with a mark beyond all entries."""
+
+    def __init__(self, entries: np.ndarray, terms: np.ndarray, weights: np.ndarray, width: int) -> None:
+        self._end = int(entries.max()) + 1
+        self._stride = self._end + 1
+        keys = np.append(terms * self._stride + entries, np.arange(width) * self._stride + self._end)
+        order = np.argsort(keys)
+        self._keys, self._weights = keys[order], np.append(weights, np.zeros(width))[order]
         self._terms, self._entries = np.divmod(self._keys, self._stride)
-        list_sizes = np.bincount(self._terms)
-        self._weights = self._shares(repeats, list_sizes - 1, lengths)
 
-        self._list_starts = offsets_of(list_sizes)[:-1]
-        self._term_bounds = np.maximum.reduceat(self._weights, self._list_starts)
+        self._list_starts = offsets_of(np.bincount(self._terms))[:-1]
+        self._term_bounds = np.maximum.reduceat(self._weights, self._list_starts)[self._terms]
         places = np.arange(len(self._keys)) - self._list_starts[self._terms]
         block_starts = np.flatnonzero((places % POSTINGS_PER_BLOCK == 0) | (self._entries == self._end))
         self._block_bounds = np.maximum.reduceat(self._weights, block_starts)
@@ -42,33 +96,23 @@ class BlockMaxIndex:
         self._by_rank = np.argsort(self._entries, kind="stable")
         self._ranks = np.argsort(self._by_rank)
 
-    def _shares(self, repeats: np.ndarray, holders: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        damping = SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * np.append(lengths, 0) / lengths.mean())
-        weights = rarity[self._terms] * repeats * (SATURATION + 1) / (repeats + damping[self._entries])
-        return np.where(self._entries == self._end, 0, weights / np.bincount(self._entries, weights)[self._entries])
-
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
-        """Every query, entry and score from the positive ``threshold`` on, for distinct pairs of query and term."""
-        needed, found = threshold - _ROUNDING, []
-        cursors = self._list_starts[terms]
-        while len(queries):
-            ordered = np.sort(queries << _RANK_BITS | self._ranks[cursors])
+    def reaching_one(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """A row of queries and one of entries whose weights add up to 1, for distinct pairs of query and term."""
+        cursors, found = self._list_starts[terms], [np.zeros((2, 0), np.int64)]
+        while (remaining := self._entries[cursors] < self._end).any():
+            ordered = np.sort((queries << _RANK_BITS | self._ranks[cursors])[remaining])
             queries, cursors = ordered >> _RANK_BITS, self._by_rank[ordered & ((1 << _RANK_BITS) - 1)]
-            queries, cursors = self._advance(queries, cursors, needed, found)
-        return found
+            found.append(self._advance(queries, cursors))
+        return np.hstack(found)
 
-    def _advance(
-        self, queries: np.ndarray, cursors: np.ndarray, needed: float, found: list
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Take each query past its next pivot, and return the cursors that can still lead to a result."""
+    def _advance(self, queries: np.ndarray, cursors: np.ndarray) -> np.ndarray:
+        """Move each query's cursors past its next pivot, and return the queries and pivots that qualify."""
+        needed = 1 - _ROUNDING
         is_first = np.append(True, queries[1:] != queries[:-1])
         starts, owners, entries = np.flatnonzero(is_first), np.cumsum(is_first) - 1, self._entries[cursors]
 
         # The pivot is the first entry at which the bounds of the terms so far reach the threshold.
-        bounds = self._term_bounds[self._terms[cursors]]
-        running = np.cumsum(bounds)
-        reaches = running - (running - bounds)[starts][owners] >= needed
+        reaches = _running_sums(self._term_bounds[cursors], starts, owners) >= needed
         pivots = np.minimum.reduceat(np.where(reaches, entries, self._end), starts)
         alive, ahead = (pivots < self._end)[owners], entries > pivots[owners]
         leading = np.flatnonzero(alive & ~ahead)
@@ -81,13 +125,11 @@ class BlockMaxIndex:
         read = promising[leaders]
         postings = self._keys.searchsorted(targets[read])
         weights = self._weights[postings] * (self._keys[postings] == targets[read])
-        scores = np.bincount(leaders[read], weights, len(starts))
-        hits = np.flatnonzero(scores >= needed)
-        found.extend(zip(queries[starts[hits]].tolist(), pivots[hits].tolist(), scores[hits].tolist()))
+        hits = np.bincount(leaders[read], weights, len(starts)) >= needed
 
         # Otherwise nothing can qualify before one of those blocks ends or another term joins in.
         skips = np.minimum.reduceat(np.where(ahead, entries, self._end), starts)
         np.minimum.at(skips, leaders, self._block_last_keys[blocks] - list_keys + 1)
         cursors[leading] = self._keys.searchsorted(list_keys + np.where(promising, pivots + 1, skips)[leaders])
-        remaining = alive & (self._entries[cursors] < self._end)
-        return queries[remaining], cursors[remaining]
+        cursors[~alive] = len(self._keys) - 1
+        return np.stack([queries[starts[hits]], pivots[hits]])
