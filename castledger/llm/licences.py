@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from castledger.llm.documents import document_key
+from castledger.llm.documents import bounded_sample, document_key
 from castledger.llm.licence_texts import FAMILIES, UNKNOWN, templates, training_paragraphs
 from castledger.llm.linear import LinearModel, SparseMatrix, fit_calibration, fit_logistic
 from castledger.operators.rows import evaluated_once
+from castledger.operators.stages import stage_scope
 
 # A paragraph ends at a blank line, or at a line break that follows the end of a sentence.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
@@ -57,7 +58,8 @@ def fit_licence_model(docs: DataFrame, per_family: int = 150, background_documen
         known = places.keys() & row.grams
         return bool(known) and any(2 * len(known & wanted) > len(wanted) for _, wanted in pairs)
 
-    examples += [row for row in _gram_sets(_background(docs, background_documents)) if not resembles_template(row)]
+    with stage_scope():
+        examples += [row for row in _gram_sets(_background(docs, background_documents)) if not resembles_template(row)]
     entries = [(number, places[gram]) for number, row in enumerate(examples) for gram in row.grams if gram in places]
     features = SparseMatrix(*np.array(entries).T, np.ones(len(entries)), (len(examples), len(grams)))
     targets = np.array([[row.family == family for family in FAMILIES] for row in examples], float)
@@ -152,7 +154,7 @@ def _gram_sets(paragraphs: DataFrame) -> list[Row]:
 
 def _background(docs: DataFrame, limit: int) -> DataFrame:
     """One paragraph each of at most ``limit`` documents, as examples of the unknown class."""
-    drawn = docs.select("text", F.xxhash64("doc_id").alias("lot")).orderBy("lot", F.xxhash64("text")).limit(limit)
+    drawn = bounded_sample(docs.select("doc_id", "text"), F.xxhash64("doc_id", "text"), limit)
     paragraphs = F.split("text", _PARAGRAPH_BREAK)
     paragraph = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs)))
     return drawn.select(F.lit(UNKNOWN).alias("family"), paragraph.alias("paragraph"))
