@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -105,8 +106,8 @@ def _with_leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
             rows = scanned.rows
             if earlier:
                 earlier.discard()
-        found = _leaks_in(readable("document.text"), per_worker(docs.sparkSession, _Benchmark, part, matching))
-        rows = rows.withColumn("leaks", F.concat("leaks", found))
+        benchmark = per_worker(docs.sparkSession, partial(_Benchmark, matching=matching), part)
+        rows = rows.withColumn("leaks", F.concat("leaks", _leaks_in(readable("document.text"), benchmark)))
     return rows
 
 
