@@ -45,12 +45,13 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack the documents, and list where each piece went, with a checksum of the ids that lie there."""
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Pack the documents, and list where each piece went, with the binary ``ids`` that lie there and their checksum."""
     sequences = pack_examples(document_examples(docs), tokenizer_file(), END_ID)
-    ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    own_ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
@@ -75,7 +76,7 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens, and list the pieces of each."""
-    return packing_manifest(dataset(spark, folder, "documents"))
+    return pack_documents(dataset(spark, folder, "documents")).drop("ids")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from castledger.llm.decontamination import drop_contaminated, questions_and_answers
 from castledger.llm.line_dedup import drop_repeated_runs
 from castledger.llm.quality import drop_low_quality, fit_quality_model
-from castledger.llm.queries import dataset, packing_manifest
+from castledger.llm.queries import dataset, pack_documents
 from castledger.llm.simhash import drop_near_duplicates
 from castledger.operators.stages import frees_stages, materialize
 
@@ -51,8 +51,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the pieces of the packed sequences. Every row is packed, a null or blank text as only the end id."""
-    return packing_manifest(docs)
+    """List the pieces of the packed sequences. A sequence is the ``ids`` of its pieces in the order of ``offset``.
+
+    Every row is packed, also if it repeats or its id is null. A null or blank text is only the end id.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [
