@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from castledger.sources import locations
 from castledger.sources.topics import FolderBroker
 from castledger.sources.warehouse import FolderWarehouse
 from castledger.streaming.runner import StreamSettings
@@ -95,6 +96,14 @@ def either_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def scratch_root(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> locations.Location:
+    """A subfolder for one test's scratch data, since other sessions may write to the checkpoint folder too."""
+    root = locations.scratch_folder(spark, "test")
+    monkeypatch.setattr(locations, "checkpoint_root", lambda _: root)
+    return root
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> FolderWarehouse:
     return FolderWarehouse(spark, str(tmp_path / "warehouse"))

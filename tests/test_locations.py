@@ -51,7 +51,7 @@ def test_a_file_is_written_once_and_a_rename_replaces_nothing(spark, tmp_path):
     assert (first.read_text(), second.read_text()) == ("é", "b")
 
 
-def test_a_function_leaves_only_the_stages_that_its_result_reads(spark):
+def test_a_function_leaves_only_the_stages_that_its_result_reads(spark, scratch_root):
     @frees_stages
     def inner():
         return materialize(materialize(spark.range(5)).where("id > 1"))
@@ -63,11 +63,7 @@ def test_a_function_leaves_only_the_stages_that_its_result_reads(spark):
             raise RuntimeError("power cut")
         return result
 
-    def stages():
-        return len(checkpoint_root(spark).glob("stage-*"))
-
-    before = stages()
     assert sorted(row.id for row in outer().collect()) == [2, 3, 3, 4, 4]
     with pytest.raises(RuntimeError, match="power cut"):
         outer(fail=True)
-    assert stages() == before + 2
+    assert len(scratch_root.glob("stage-*")) == 2
