@@ -8,7 +8,6 @@ from castledger.llm.__main__ import main
 from castledger.llm.queries import END_ID
 from castledger.operators.stages import materialize
 from castledger.session import PREFERRED_SETTINGS
-from castledger.sources.locations import checkpoint_root
 from tests.comparing import bag
 from tests.llm.corpora import Prose, documents, ids_of, table
 from tests.running import settings
@@ -59,11 +58,10 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, corpus):
     assert [doc_id for doc_id, size in sizes["decontamination"].items() if size != sizes["quality"][doc_id]] == [101]
 
 
-def test_a_run_packs_what_is_left_and_keeps_only_its_result(spark, corpus, encode):
-    before = len(checkpoint_root(spark).glob("stage-*"))
+def test_a_run_packs_what_is_left_and_keeps_only_its_result(spark, corpus, encode, scratch_root):
     pieces = corpus_pipeline.run(spark, corpus)
     assert bag(pieces.where("start = 0").select("doc_id")) == bag([(i,) for i in (*range(60), 100, 101, 105, None)])
-    assert len(checkpoint_root(spark).glob("stage-*")) == before + 1
+    assert len(scratch_root.glob("stage-*")) == 1
 
     untouched = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 60").collect()
     packed = {row.doc_id: ids_of(row.ids) for row in pieces.where("doc_id < 60").collect()}
