@@ -39,6 +39,11 @@ _WORD_END = " "
 _PENALTY = 0.1
 # A stem must be this many times as frequent among toxic documents as among clean ones.
 _LEAST_LIFT = 2
+_LEAST_TOXIC_HOLDERS = 2
+# Every document and every word holds this stem, so its counts are the totals.
+_EMPTY_STEM = ""
+# What a stem is counted in: the documents that hold it, and each document's distinct words that begin with it.
+_UNITS = ("documents", "words")
 _SIGNATURE_WORDS = 5
 
 
@@ -162,22 +167,26 @@ def _labelled_sample(
 def _telling_stems(sample: DataFrame, training: ChainTraining) -> tuple[pa.Array, np.ndarray]:
     """The stems that go with toxic documents, and their scales: a row without each fold, then one from all folds.
 
-    A scale is zero where the evidence is too weak, and otherwise grows with it, which penalises doubtful stems more.
+    A long document holds many stems by chance, and a single one may hold many forms of a word. So the evidence is the
+    geometric mean of one statistic on documents and one on words. A scale is zero where it is too weak, and otherwise
+    grows with it, which penalises doubtful stems more.
     """
     cells = range(2 * training.folds)
-    placed = sample.select("text", (2 * F.col("fold") + F.array_contains("targets", True).cast("int")).alias("cell"))
-    sizes = dict(placed.groupBy("cell").count().collect())
-    schema = ", ".join(["stem string", *(f"cell_{cell} bigint" for cell in cells)])
-    tallies = placed.mapInArrow(partial(_count_documents, len(cells)), schema)
-    counts = tallies.groupBy("stem").agg(*[F.sum(f"cell_{cell}").alias(f"cell_{cell}") for cell in cells])
+    counts = materialize(_stem_counts(sample, cells))
+    totals = counts.where(F.col("stem") == _EMPTY_STEM).first() or dict.fromkeys(counts.columns, 0)
 
     def evidence(left_out: int) -> Column:
         clean, toxic = ([cell for cell in cells[label::2] if cell // 2 != left_out] for label in (0, 1))
-        having = [reduce(add, [F.col(f"cell_{cell}") for cell in side]) for side in (clean, toxic)]
-        return _likelihood_ratio(*having, *(sum(sizes.get(cell, 0) for cell in side) for side in (clean, toxic)))
 
-    holders = reduce(add, [F.col(f"cell_{cell}") for cell in cells]).alias("holders")
-    weighed = counts.select("stem", holders, F.array(*map(evidence, range(training.folds + 1))).alias("evidence"))
+        def statistic(unit: str) -> Column:
+            sizes = (float(sum(totals[f"{unit}_{cell}"] for cell in side)) for side in (clean, toxic))
+            return _likelihood_ratio(_holders(unit, clean), _holders(unit, toxic), *sizes)
+
+        is_shared = _holders("documents", toxic) >= _LEAST_TOXIC_HOLDERS
+        return F.when(is_shared, F.sqrt(statistic("documents") * statistic("words"))).otherwise(0.0)
+
+    by_fold = F.array(*map(evidence, range(training.folds + 1))).alias("evidence")
+    weighed = evaluated_once(counts.select("stem", _holders("documents", cells).alias("holders"), by_fold), "evidence")
     strongest = F.array_max("evidence")
     best = weighed.where(strongest >= training.min_evidence).orderBy(strongest.desc(), "stem")
     table = best.limit(training.max_stems).toArrow()
@@ -187,10 +196,24 @@ def _telling_stems(sample: DataFrame, training: ChainTraining) -> tuple[pa.Array
     return table["stem"].combine_chunks(), np.where(strengths >= training.min_evidence, np.sqrt(relative), 0)
 
 
-def _likelihood_ratio(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Column:
-    """The G statistic of a stem found in so many clean and toxic documents; zero unless it leans to the toxic."""
+def _stem_counts(sample: DataFrame, cells: range) -> DataFrame:
+    """The stems that toxic documents share, with a count for each unit and cell: a fold's clean or toxic part."""
+    placed = sample.select("text", (2 * F.col("fold") + F.array_contains("targets", True).cast("int")).alias("cell"))
+    names = [f"{unit}_{cell}" for unit in _UNITS for cell in cells]
+    schema = ", ".join(["stem string", *(f"{name} bigint" for name in names)])
+    tallies = placed.mapInArrow(partial(_tally_stems, names), schema)
+    counts = tallies.groupBy("stem").agg(*[F.sum(name).alias(name) for name in names])
+    return counts.where((F.col("stem") == _EMPTY_STEM) | (_holders("documents", cells[1::2]) >= _LEAST_TOXIC_HOLDERS))
+
+
+def _holders(unit: str, cells: Sequence[int]) -> Column:
+    return reduce(add, [F.col(f"{unit}_{cell}") for cell in cells])
 
-    def log_likelihood(hits: Column, trials: int) -> Column:
+
+def _likelihood_ratio(clean: Column, toxic: Column, all_clean: float, all_toxic: float) -> Column:
+    """The G statistic of a stem found in so many clean and toxic units; zero unless it leans to the toxic."""
+
+    def log_likelihood(hits: Column, trials: float) -> Column:
         outcomes = hits, trials - hits
         return reduce(add, [count * F.log(F.greatest(count, F.lit(1)) / max(trials, 1)) for count in outcomes])
 
@@ -222,15 +245,25 @@ def _stems_by_length(terms: Words) -> Iterator[tuple[pa.Array, np.ndarray]]:
         yield stems.dictionary, places
 
 
-def _count_documents(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk and stem, the number of documents in each cell that hold the stem."""
-    names = ["stem", *(f"cell_{cell}" for cell in range(cells))]
+def _tally_stems(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's share of the ``_stem_counts``."""
+    cells = len(names) // len(_UNITS)
+
+    def tally(stems: pa.Array, slots: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+        by_unit = [np.bincount(slots, weights, len(stems) * cells).reshape(-1, cells) for weights in (None, words)]
+        return pa.record_batch([stems, *np.hstack(by_unit).astype(np.int64).T], ["stem", *names])
+
     for chunk in text_chunks(batches):
-        terms, cell_of = split_terms(chunk["text"]), chunk["cell"].to_numpy()
+        terms, cell_of = _without_repeats(split_terms(chunk["text"])), chunk["cell"].to_numpy()
+        yield tally(pa.array([_EMPTY_STEM]), cell_of, terms.per_text)
         for stems, places in _stems_by_length(terms):
-            rows, held, _ = _occurrences(terms, places, len(stems))
-            counts = np.bincount(held * cells + cell_of[rows], minlength=len(stems) * cells)
-            yield pa.record_batch([stems, *counts.reshape(-1, cells).T], names)
+            rows, held, words = _occurrences(terms, places, len(stems))
+            yield tally(stems, held * cells + cell_of[rows], words)
+
+
+def _without_repeats(terms: Words) -> Words:
+    rows, codes, _ = _occurrences(terms, np.arange(len(terms.vocabulary)), len(terms.vocabulary))
+    return Words(terms.vocabulary, codes, rows, np.bincount(rows, minlength=len(terms.per_text)))
 
 
 def _occurrences(terms: Words, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -90,6 +90,23 @@ def test_toxicity_on_unseen_labels(sample):
     assert len(flagged & toxic) > 0.9 * len(toxic) and len(flagged & toxic) > 0.95 * len(flagged)
 
 
+def test_toxicity_from_a_few_hundred_labels(sample):
+    docs, labels, hidden = sample
+    chain = fit_chain(docs, labels, seeded_categories(F.col("toxic") == 1), ChainTraining(max_labelled=400))
+    flagged = {row.doc_id for row in score_toxicity(docs, chain).collect() if row.is_toxic} & hidden.keys()
+    toxic = {doc_id for doc_id, row in hidden.items() if row.toxic}
+    assert len(flagged & toxic) > 0.8 * len(toxic) and len(flagged & toxic) > 0.95 * len(flagged)
+
+
+def test_words_that_long_toxic_documents_share_by_chance_are_no_evidence(spark):
+    prose = Prose()
+    # A made-up rude word, in texts fifty times as long as the clean ones.
+    rows = [(i, f"{prose.text(100)} grumbo grumbos grumbolic" if i < 8 else prose.text(2)) for i in range(808)]
+    labels = labels_of(spark, [(i, 1, int(i < 8)) for i, _ in rows])
+    stems = fit_chain(documents(spark, rows), labels, {"toxic": F.col("toxic") == 1}).stems.to_pylist()
+    assert "grumbo" in stems and sum(not stem.startswith("gru") for stem in stems) < 200
+
+
 def test_a_later_category_learns_from_the_earlier_ones(spark, small_chunks):
     prose = Prose()
     # Made-up rude words. A text is "both" if it has one of each kind.
