@@ -29,6 +29,8 @@ _PENALTY = 1.0
 # Features are divided by their spread, but by no less than this, so that nearly constant ones can't dominate.
 _LEAST_SPREAD = 0.1
 _MOST_PER_EXCHANGE = 1000
+# The tasks' surest pages are merged in this many groups first, so that no single task has to merge them all.
+_MERGE_GROUPS = 64
 _WIDTH = max(view.stop for view in VIEWS.values())
 
 
@@ -183,8 +185,10 @@ def _surest_pages(pages: DataFrame, teachers: dict[str, LinearModel], confidence
 
     opinions = pages.select("page", "features", F.inline(F.array(*(opinion(*item) for item in teachers.items()))))
     sure = opinions.where(F.abs("log_odds") >= math.log(confidence / (1 - confidence)))
-    judged = sure.withColumn("good", F.col("log_odds") > 0)
-    return top_per_group(judged, ["teacher", "good"], [F.abs("log_odds").desc(), F.col("page")], limit)
+    judged = sure.withColumns({"good": F.col("log_odds") > 0, "merge_group": F.spark_partition_id() % _MERGE_GROUPS})
+    surest_first = [F.abs("log_odds").desc(), F.col("page")]
+    shortlists = top_per_group(judged, ["teacher", "good", "merge_group"], surest_first, limit)
+    return top_per_group(shortlists.drop("merge_group", "place"), ["teacher", "good"], surest_first, limit)
 
 
 def _out_of_fold(view: str, labelled: _Examples, received: _Examples) -> np.ndarray:
