@@ -29,7 +29,9 @@ def document_key() -> Column:
 
 def boxed(docs: DataFrame) -> DataFrame:
     """Each document's ``key``, and all its columns in one struct ``document``, where their names are safe."""
-    return docs.select(document_key().alias("key"), F.struct("*").alias("document"))
+    # A stored key has nullable fields. Without them here, a join would cast the key and lose its partitioning.
+    key = document_key().cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>")
+    return docs.select(key.alias("key"), F.struct("*").alias("document"))
 
 
 def unboxed(rows: DataFrame) -> DataFrame:

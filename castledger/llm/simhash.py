@@ -68,12 +68,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns, whatever their names.
 
     The least id stays, and a null id only if there is no other. Ties go by a hash of the text, then by the row.
+    The texts are shuffled once, after each task has dropped its repeated rows.
     """
     members = _with_leaders(docs, shingle_words, max_distance)
     leaders = materialize(members.where(F.col("key") == F.col("leader")).select("key").distinct())
-    copies = boxed(docs).join(leaders.hint("merge"), "key", "left_semi")
     others = F.to_json(F.col("document").dropFields("text"))
-    return unboxed(top_per_group(copies, ["key"], [others], 1))
+    return unboxed(top_per_group(boxed(docs), ["key"], [others], 1).join(leaders.hint("merge"), "key"))
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

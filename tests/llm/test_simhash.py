@@ -2,6 +2,7 @@
 
 import random
 import re
+import re
 from itertools import combinations
 
 import numpy as np
@@ -124,3 +125,10 @@ def test_an_empty_table_and_a_distance_beyond_the_guarantee(spark):
 def test_groups_of_the_sample_corpus(spark, small_snapshot):
     rows = queries.dataset(spark, small_snapshot, "documents").select("doc_id", "text").collect()
     assert bag(queries.near_duplicates(spark, small_snapshot)) == bag(expected_rows(rows))
+
+
+def test_texts_are_shuffled_once_and_repeated_rows_go_before_that(spark, capsys):
+    drop_near_duplicates(documents(spark, odd_rows())).explain()
+    steps = re.findall(r"Exchange|WindowGroupLimit .*Partial", capsys.readouterr().out)
+    # The last shuffle is that of the leaders' keys.
+    assert [step.split()[0] for step in steps] == ["Exchange", "WindowGroupLimit", "Exchange"]
