@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from castledger.operators.joins import join_lookup, repeated_lookups
-from castledger.operators.stages import Stage, stage
-
-# A label's size counts against it in steps of a twentieth of all links. Small labels merge freely, and at
-# most this many labels have a penalty, which bounds the broadcast list of them.
-PENALTY_STEPS = 20
+from castledger.operators import votes
+from castledger.operators.blocks import Side, link_blocks, whole_links
+from castledger.operators.in_block import PARCEL, Block
+from castledger.operators.stages import Stage, materialize, stage
+from castledger.operators.votes import LABELS, PENALTY_STEPS
 
 
 def member_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Label each member with a ``community`` of members that mostly share their groups with one another.
 
-    ``links`` has distinct ``group, member``. In a sweep, every group takes the commonest label among its
+    ``links`` has distinct ``group, member`` as integers. In a sweep, every group takes the commonest label among its
     members, and every member the commonest among its groups. As in bipartite modularity, a large label
     has to beat the votes that it would get by chance, so a member who is everywhere can't pull all others
     into one community. The result doesn't depend on the order or partitioning of the rows.
@@ -28,43 +28,65 @@ def member_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """
     if not 0 < tolerance < 1:
         raise ValueError(f"the tolerance must lie between 0 and 1, not at {tolerance}")
-    plain = stage(links)
-    member_degrees = plain.rows.groupBy("member").agg(F.count("*").alias("member_degree"))
-    group_degrees = plain.rows.groupBy("group").agg(F.count("*").alias("group_degree"))
-    staged = stage(join_lookup(join_lookup(plain.rows, member_degrees, "member"), group_degrees, "group"))
-    members = stage(member_degrees.toDF("member", "degree").withColumn("label", F.col("member")))
-    plain.discard()
-
-    inside = 0
-    with repeated_lookups(staged.rows, "member") as by_member, repeated_lookups(staged.rows, "group") as by_group:
-        while staged.count:
-            groups = _adopt_labels(members, by_member, "group", staged.count)
-            members = _adopt_labels(groups, by_group, "member", staged.count)
-            gained, inside = members.measures["inside"] - inside, members.measures["inside"]
+    staged = stage(whole_links(links))
+    if not staged.count:
+        return staged.rows.select("member", F.col("member").alias("community"))
+
+    with link_blocks(staged) as (members, groups):
+        labels, inside = _stage_labels(members.map(votes.own_labels, LABELS)), 0
+        while True:
+            labels = _adopt_labels(labels, members, groups, staged.count)[0]
+            labels, agreeing = _adopt_labels(labels, groups, members, staged.count)
+            gained, inside = agreeing - inside, agreeing
             if gained < tolerance * staged.count:
                 break
+        by_node = partial(Block.by_node, name="label", kind=np.int64)
+        communities = materialize(members.holding(labels.rows).map(by_node, "node bigint, label bigint"))
+    labels.discard()
     staged.discard()
-    return members.rows.select("member", F.col("label").alias("community"))
+    return communities.toDF("member", "community")
 
 
-def _adopt_labels(voters: Stage, along_links: Callable[[DataFrame], DataFrame], side: str, links: int) -> Stage:
-    """Let each node of ``side`` take the label that its neighbours favour most, and discard ``voters``."""
-    penalties = (
-        voters.rows.groupBy("label")
-        .agg(F.floor(F.sum("degree") * PENALTY_STEPS / links).alias("penalty"))
-        .where(F.col("penalty") > 0)
-    )
-    surplus = F.col("votes") * PENALTY_STEPS - F.col("degree") * F.coalesce("penalty", F.lit(0))
+def _stage_labels(labels: DataFrame) -> Stage:
+    return stage(labels, votes=F.sum("votes"), large=F.array_distinct(F.flatten(F.collect_list("large"))))
+
+
+def _adopt_labels(labels: Stage, voters: Side, adopters: Side, links: int) -> tuple[Stage, int]:
+    """Let each of the ``adopters`` take the label that its neighbours favour most, and discard their ``labels``.
+
+    Returns the adopted labels, and the number of links that now have one label at both ends.
+    """
+    voters = voters.holding(labels.rows)
+    penalties = _penalties(voters, labels.measures["large"], links)
+    hubs = _hub_choices(voters, adopters.hub_degrees, penalties)
+    adopt = partial(votes.adopt_labels, penalties=penalties, hub_labels=[hub.label for hub in hubs])
+    adopted = _stage_labels(adopters.receive(voters.map(votes.send_labels, PARCEL), adopt, LABELS))
+    labels.discard()
+    return adopted, adopted.measures["votes"] + sum(hub.votes for hub in hubs)
+
+
+def _penalties(voters: Side, large: list[int], links: int) -> dict[int, int]:
+    """The labels that have a penalty. One with a given share of all links has that share in some block too."""
+    if not large:
+        return {}
+    sizes = voters.map(partial(votes.label_sizes, wanted=large), "label bigint, size int")
+    penalties = sizes.groupBy("label").agg(F.floor(F.sum("size") * PENALTY_STEPS / links).alias("penalty"))
+    return dict(penalties.where(F.col("penalty") > 0).collect())
+
+
+def _hub_choices(voters: Side, degrees: list[int], penalties: dict[int, int]) -> list[Row]:
+    """The winning ``label`` and its ``votes`` for each hub, by the same merit as ``votes.adopt_labels``."""
+    if not degrees:
+        return []
+    penalty = F.coalesce(*[F.when(F.col("label") == label, steps) for label, steps in penalties.items()], F.lit(0))
+    surplus = F.col("votes") * PENALTY_STEPS - F.lit(degrees).cast("array<bigint>")[F.col("hub")] * penalty
     tie_break = F.pmod(F.xxhash64("label"), F.lit(2**40)) / 2**40
-    chosen = (
-        along_links(voters.rows.drop("degree", "votes"))
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "label")
+    return sorted(
+        voters.map(votes.hub_ballots, "hub int, label bigint")
+        .groupBy("hub", "label")
         .agg(F.count("*").alias("votes"))
-        .join(F.broadcast(penalties), "label", "left")
-        .withColumn("merit", surplus + tie_break)
-        .groupBy(side, "degree")
+        .withColumn("merit", F.struct(surplus + tie_break, F.bitwise_not("label")))
+        .groupBy("hub")
         .agg(F.max_by("label", "merit").alias("label"), F.max_by("votes", "merit").alias("votes"))
+        .collect()
     )
-    adopted = stage(chosen, inside=F.sum("votes"))
-    voters.discard()
-    return adopted

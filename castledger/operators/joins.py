@@ -106,6 +106,11 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     return matches.drop("_down", "_across")
 
 
+def hot_keys(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A bounded list of the values of ``key`` that have about ``size`` rows or more, for deciding where rows go."""
+    return _hot_keys([key], size, _parts=rows).select(key)
+
+
 def _hot_keys(keys: list[str], part_size: int, **sides: DataFrame) -> DataFrame:
     """The heaviest keys, and in a column named after each side, the number of ways to split its rows.
 

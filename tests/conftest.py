@@ -8,14 +8,15 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from castledger.operators import stages
 from castledger.sources import locations
 from castledger.sources.topics import FolderBroker
 from castledger.sources.warehouse import FolderWarehouse
 from castledger.streaming.runner import StreamSettings
 from tests import samples
-from tests.running import large_input_paths, settings
+from tests.running import large_input_paths, settings, shuffled_rows
 
 
 @pytest.fixture(scope="session")
@@ -96,6 +97,19 @@ def either_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def stage_shuffles(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The ``shuffled_rows`` of each stage that the test has written so far."""
+    counts, write = [], stages._through
+
+    def counting(rows: DataFrame, folder: locations.Location) -> DataFrame:
+        counts.append(shuffled_rows(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(stages, "_through", counting)
+    return counts
+
+
 @pytest.fixture
 def scratch_root(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> locations.Location:
     """A subfolder for one test's scratch data, since other sessions may write to the checkpoint folder too."""

@@ -11,7 +11,7 @@ from typing import Any
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from castledger.operators import components, distances, joins, ordering, partners, similar_groups
+from castledger.operators import blocks, components, distances, joins, ordering, partners, similar_groups
 from castledger.queries import QUERIES
 from castledger.streaming import films
 
@@ -51,12 +51,30 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(partners, "CROWD_SIZE", 3)
         patch.setattr(similar_groups, "SHARD_SIZE", 4)
         patch.setattr(components, "EDGES_PER_CHUNK", 100)
+        patch.setattr(blocks, "LINKS_PER_BLOCK", 300)
+        patch.setattr(blocks, "HUB_SHARE", 0.1)
         patch.setattr(distances, "LEVELS_BEFORE_SPLITTING", 3)
         patch.setattr(distances, "MAX_LINKS_PER_TASK", 12)
         patch.setattr(films, "FILMS_PER_SLICE", 16)
         yield
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a DataFrame and count the rows that it shuffles, apart from those that fill a cache."""
+
+    def count(plan: Any) -> int:
+        kind, children = plan.getClass().getSimpleName(), plan.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(count(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 @dataclass(frozen=True)
 class Results:
     """What several queries gave on one snapshot. Looking up a query that failed raises its error."""

@@ -6,12 +6,14 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from castledger.network import queries
-from castledger.operators import shortcuts
+from castledger.operators import blocks, shortcuts
 from castledger.operators.communities import member_communities
 from castledger.operators.components import connected_members
 from castledger.operators.distances import member_distances
+from castledger.operators.stages import staged
 from tests.comparing import ask, bag
 from tests.running import run_queries
 from tests.samples import messages, write_snapshot
@@ -133,6 +135,59 @@ def test_planted_scenes_are_found_despite_a_member_who_is_everywhere(spark, eith
     assert sorted(found.values(), key=min) == [*[set(range(start, start + 20)) for start in range(0, 400, 100)], {999}]
 
 
+def links_with_hubs():
+    """Six loose scenes, a member who is in every group, and a group with half of the members."""
+    draw = random.Random(6)
+    links = {(group, group % 6 * 30 + member) for group in range(150) for member in draw.sample(range(35), 5)}
+    return sorted(links | {(group, -(2**40)) for group in range(-1, 150)} | {(-1, 2 * half) for half in range(90)})
+
+
+def test_communities_are_those_of_counting_every_vote(spark, either_size):
+    pairs = links_with_hubs()
+    links = spark.createDataFrame(pairs, "group long, member long")
+    tie_breaks = dict(links.select("member", F.pmod(F.xxhash64("member"), F.lit(2**40)) / 2**40).collect())
+
+    def adopt(labels, arcs):
+        sizes, ballots, adopted = Counter(labels[voter] for _, voter in arcs), defaultdict(Counter), {}
+        for node, voter in arcs:
+            ballots[node][labels[voter]] += 1
+        for node, votes in ballots.items():
+            chance = {label: votes.total() * (sizes[label] * 20 // len(arcs)) for label in votes}
+            adopted[node] = max((votes[label] * 20 - chance[label] + tie_breaks[label], label) for label in votes)[1]
+        return adopted
+
+    members, inside, gained = {member: member for member in tie_breaks}, 0, len(pairs)
+    while gained >= 0.01 * len(pairs):
+        groups = adopt(members, pairs)
+        members = adopt(groups, [pair[::-1] for pair in pairs])
+        gained = sum(groups[group] == members[member] for group, member in pairs) - inside
+        inside += gained
+    assert bag(member_communities(links)) == bag(list(members.items()))
+
+
+def test_all_sweeps_together_shuffle_fewer_rows_than_there_are_links(spark, stage_shuffles):
+    pairs = links_with_hubs()
+    member_communities(spark.createDataFrame(pairs, "group long, member long"))
+    assert 0 < sum(stage_shuffles) < len(pairs)
+
+
+def test_no_block_holds_all_the_links_of_a_hub(spark, as_if_large):
+    stars = spark.range(1, 901).selectExpr("inline(array((0L AS group, id AS member), (id AS group, 0L AS member)))")
+    with staged(stars) as links, blocks.link_blocks(links) as sides:
+        for side in sides:
+            sizes = [np.frombuffer(row.sizes, np.int32).sum() for row in side.rows.collect()]
+            assert side.hub_degrees == [900]
+            assert sum(sizes) == 1800 and max(sizes) < 400
+
+
+def test_blocks_without_links_are_passed_over(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "LINKS_PER_BLOCK", 1)
+    monkeypatch.setattr(blocks, "HUB_SHARE", 10)
+    links = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 4)], "group long, member long")
+    found = dict(member_communities(links).collect())
+    assert found[1] == found[2] == found[3] != found[4]
+
+
 def test_a_finer_tolerance_lets_the_labels_settle_further(spark):
     draw = random.Random(2)
     pairs = [(group, group % 4 * 1000 + member) for group in range(400) for member in draw.sample(range(60), 6)]
