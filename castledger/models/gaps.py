@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from castledger.functions.numbers import HIGHEST_SCORE, LOWEST_SCORE, decade_of, is_valid_score
 from castledger.models.fitting import fit_linear
 from castledger.models.holdout import is_held_out
-from castledger.operators.joins import join_lookup
+from castledger.operators.joins import join_lookup, shuffle_partitions
 from castledger.operators.rows import drop_missing, stack
 from castledger.operators.stages import materialize, stage
 from castledger.plans.parsing import parse_messages
@@ -23,6 +23,10 @@ from castledger.schemas import MOVIES_TOPIC
 SCORE_SHRINKAGE = 2.0
 # A feature's genre counts are smoothed as if by this many films with the overall mix of genres.
 GENRE_SMOOTHING = 10.0
+# At most this many genre counts, those of the commonest features, are broadcast. All others are shuffled.
+BROADCAST_COUNTS = 500_000
+# A task weighs the genres of about this many films.
+FILMS_PER_TASK = 50_000
 
 
 def described_films(movie_messages: DataFrame) -> DataFrame:
@@ -99,24 +103,27 @@ def predict_scores(films: DataFrame, genres: DataFrame, directions: DataFrame, c
 def predict_genre_ids(films: DataFrame, genres: DataFrame, directions: DataFrame) -> DataFrame:
     """A main genre for each of ``described_films``, by naive Bayes on title words, genres and directors.
 
-    Evidence is a row for each feature and each genre id that it was seen with, so any number of ids can be told apart.
+    A feature has a count for each genre id that it was seen with, so any number of ids can be told apart.
     """
     staged = stage(_with_subset(films.drop("year", "score"), "genre_id", "unlabelled"), known=F.count("known"))
     films, candidate = staged.rows, F.col("known").alias("candidate")
     prior = (F.count("*") / max(staged.measures["known"], 1)).alias("prior")
-    priors = materialize(films.dropna(subset=["known"]).groupBy(candidate).agg(prior))
+    candidates = stage(films.dropna(subset=["known"]).groupBy(candidate).agg(prior))
+    priors = candidates.rows
 
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}]+"), 0)))
     kinds = {"word": (films, words), "genre": (genres, F.col("genre")), "director": (directions, F.col("director_id"))}
     features = materialize(join_lookup(_features(kinds).drop("kind"), films.select("id", "known"), "id"))
-    seen = join_lookup(features.dropna(subset=["known"]).groupBy("feature", candidate).count(), priors, "candidate")
-    weight = F.log1p(F.col("count") / (GENRE_SMOOTHING * F.col("prior"))).alias("weight")
-    evidence = materialize(seen.select("feature", "candidate", "prior", weight))
+    counts = _genre_counts(features, candidates.count, max(shuffle_partitions(films), staged.count // FILMS_PER_TASK))
+    if candidates.count <= BROADCAST_COUNTS:
+        evidence = counts.join(F.broadcast(priors), "candidate")
+    else:
+        evidence = join_lookup(counts, priors, "candidate")
+    weight = F.log1p(F.col("count") / (GENRE_SMOOTHING * F.col("prior")))
 
     best = (
-        join_lookup(features, evidence, "feature")
-        .groupBy("id", "candidate", "prior")
-        .agg((F.log("prior") + F.sum("weight")).alias("merit"))
+        evidence.groupBy("id", "candidate", "prior")
+        .agg((F.log("prior") + F.sum(weight)).alias("merit"))
         .groupBy("id")
         .agg(F.max(F.struct("merit", "candidate")).alias("best"))
     )
@@ -125,3 +132,24 @@ def predict_genre_ids(films: DataFrame, genres: DataFrame, directions: DataFrame
     rivals = F.col("best"), F.struct(*map(F.lit, commonest))
     predicted = F.greatest(*(rival.cast("struct<merit: double, candidate: bigint>") for rival in rivals))["candidate"]
     return films.join(best, "id", "left").select("id", "subset", "genre_id", predicted.alias("predicted_genre_id"))
+
+
+def _genre_counts(features: DataFrame, candidates: int, partitions: int) -> DataFrame:
+    """``id, candidate, count``: how many training films of each genre id have each of a film's features.
+
+    A common feature is seen with nearly all the ``candidates``, so its counts must not be shuffled once for each of its
+    films. They are attached, and all counts become rows, only after the features have been partitioned by film.
+    """
+    seen = features.dropna(subset=["known"]).groupBy("feature", F.col("known").alias("candidate")).count()
+    counts = F.collect_list(F.struct("candidate", "count")).alias("counts")
+    evidence = materialize(seen.groupBy("feature").agg(counts, F.sum("count").alias("uses")))
+    by_use = evidence.where(F.col("uses") > 1).orderBy(F.desc("uses"), "feature")
+    commonest = F.broadcast(materialize(by_use.select("feature").limit(BROADCAST_COUNTS // max(candidates, 1))))
+    common = evidence.join(commonest, "feature", "left_semi").select("feature", F.col("counts").alias("common_counts"))
+    rare = evidence.join(commonest, "feature", "left_anti").select("feature", "counts")
+    return (
+        join_lookup(features.select("id", "feature"), rare, "feature", "left")
+        .repartition(partitions, "id")
+        .join(F.broadcast(common), "feature", "left")
+        .select("id", F.inline(F.coalesce("counts", "common_counts")))
+    )

@@ -14,7 +14,7 @@ from castledger.models.fitting import fit_linear, fit_logistic
 from castledger.queries import QUERIES
 from castledger.schemas import MESSAGE, MOVIES_TOPIC
 from tests.comparing import ask, bag
-from tests.running import run_queries
+from tests.running import run_queries, shuffled_rows
 from tests.samples import messages
 
 
@@ -167,6 +167,37 @@ def test_hundreds_of_genres_can_all_be_predicted(spark):
     assert len(tested) == 1604 and all(row.predicted_genre_id == row.genre_id for row in tested)
 
 
+def films_of_mixed_genres(spark):
+    """Each of twenty genre ids is seen with the one title word and every listed genre; a director has a few films."""
+    films = spark.range(1500).selectExpr(
+        "id", "'A' AS title", "1999L AS year", "5.0D AS score", "floor(sqrt(pmod(hash(id), 400))) AS genre_id"
+    )
+    return films, films.selectExpr("id", "string(id % 3) AS genre"), films.selectExpr("id", "id % 401 AS director_id")
+
+
+@pytest.mark.parametrize("broadcast_counts", [0, 60, 10_000], ids=["none", "some", "all"])
+def test_all_evidence_counts_whether_it_is_broadcast_or_not(spark, monkeypatch, broadcast_counts):
+    monkeypatch.setattr(gaps, "BROADCAST_COUNTS", broadcast_counts)
+    rows = gaps.predict_genre_ids(*films_of_mixed_genres(spark)).collect()
+    train = [row for row in rows if row.subset == "train"]
+    priors = {genre: films / len(train) for genre, films in Counter(row.genre_id for row in train).items()}
+    seen = Counter((kind, row.id % kind, row.genre_id) for row in train for kind in (1, 3, 401))
+
+    def merit(film, genre):
+        counts = np.array([seen[kind, film % kind, genre] for kind in (1, 3, 401)])
+        return np.log(priors[genre]) + np.log1p(counts / (gaps.GENRE_SMOOTHING * priors[genre])).sum()
+
+    assert sorted(row.id for row in rows) == list(range(1500))
+    best = [max(merit(row.id, genre) for genre in priors) for row in rows]
+    assert [merit(row.id, row.predicted_genre_id) for row in rows] == pytest.approx(best, rel=1e-12)
+
+
+def test_a_film_is_not_shuffled_once_for_each_genre(spark, stage_shuffles, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    predicted = gaps.predict_genre_ids(*films_of_mixed_genres(spark))
+    assert max(shuffled_rows(predicted), *stage_shuffles) < 1500 * 10
+
+
 @pytest.mark.parametrize("kinds", [1, 8])
 def test_rare_genres_among_hundreds_are_told_apart(spark, kinds):
     common = spark.range(1000, 1000 + 255 * 10).selectExpr("id", "concat('common', id % 255) AS genre")
