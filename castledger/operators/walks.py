@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castledger.operators.joins import repeated_lookups
-from castledger.operators.stages import stage
+from castledger.operators import flows
+from castledger.operators.blocks import link_blocks, whole_links
+from castledger.operators.in_block import PARCEL, Block
+from castledger.operators.stages import materialize, stage
 
 # Usual settings need about fifteen steps. A tolerance below floating-point error would never be met.
 MAX_STEPS = 500
@@ -18,49 +22,45 @@ MAX_STEPS = 500
 def walk_shares(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each member's long-run ``share`` of a random walk, scaled to average 1.
 
-    ``links`` has distinct ``group, member``. With probability ``damping`` the walker moves to one of its
-    member's groups and on to one of that group's members; otherwise it jumps to any member. A step is two
-    aggregations over the links, and never pairs up a group.
+    ``links`` has distinct ``group, member`` as integers. With probability ``damping`` the walker moves to one of its
+    member's groups and on to one of that group's members; otherwise it jumps to any member. A step sends flows
+    from blocks of members to blocks of groups and back. It moves no links, and never pairs up a group.
 
     The walk is reversible, so Chebyshev acceleration applies and saves about three steps in four. The
     iteration ends once the residuals prove every single share right to within the relative ``tolerance``.
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    staged = stage(links)
-    state = stage(staged.rows.groupBy("member").agg(F.count("*").alias("degree")))
-    share, jump = F.col("share"), 1 - damping
-    relative_degree = F.col("degree") * (state.count / max(staged.count, 1))
-    estimate = state.rows.withColumns({"share": jump + damping * relative_degree, "step": F.lit(0.0)})
-    if not state.count:
-        return estimate.select("member", "share")
+    staged = stage(whole_links(links))
+    if not staged.count:
+        return staged.rows.select("member", F.lit(1.0).alias("share"))
 
-    with repeated_lookups(staged.rows, "member") as by_member, repeated_lookups(staged.rows, "group") as by_group:
+    with link_blocks(staged) as (members, groups):
+        degrees = members.map(partial(Block.by_node, name="degrees", kind=np.int64), "node bigint, degrees bigint")
+        walk = {"damping": damping, "mean_degree": staged.count / degrees.count()}
+        earlier = state = stage(members.map(partial(flows.first_shares, **walk), flows.SHARES))
         for momentum, gain in islice(_chebyshev_weights(damping), MAX_STEPS):
-            outflow = by_member(estimate.select("member", (share / F.col("degree")).alias("flow")))
-            inflow = by_group(outflow.groupBy("group").agg(F.avg("flow").alias("flow")))
-            checked = (
-                estimate.join(inflow.groupBy("member").agg(F.sum("flow").alias("flow")), "member")
-                .withColumn("residual", jump + damping * F.col("flow") - share)
-                .withColumn("step", momentum * F.col("step") + gain * F.col("residual"))
-            )
-            previous = state
-            state = stage(
-                checked.drop("flow"),
-                residual=F.max(F.abs("residual") / (1 + relative_degree)),
-                leverage=F.max(relative_degree / F.greatest(share, F.lit(jump))),
-            )
-            previous.discard()
+            walkers = members.holding(state.rows.select("block", "share"))
+            walkers = walkers.holding(earlier.rows.select("block", F.col("share").alias("earlier")))
+            inflow = groups.receive(walkers.map(flows.send_flows, PARCEL), flows.return_flows, PARCEL)
+            step = partial(flows.next_shares, momentum=momentum, gain=gain, **walk)
+            stepped = walkers.receive(inflow, step, flows.CHECKED_SHARES)
+            following = stage(stepped, residual=F.max("residual"), leverage=F.max("leverage"))
+            if earlier is not state:
+                earlier.discard()
             # A walk leaves the degrees as they are. So residuals within r * (1 + relative degree) mean
-            # errors within r * (share + relative degree) / jump.
-            error = state.measures["residual"] * (1 + state.measures["leverage"]) / jump
+            # errors within r * (share + relative degree) / (1 - damping).
+            error = following.measures["residual"] * (1 + following.measures["leverage"]) / (1 - damping)
             if error <= tolerance / (1 + tolerance):
                 break
-            estimate = state.rows.withColumn("share", share + F.col("step"))
+            earlier, state = state, following
         else:
             raise ArithmeticError(f"the shares are still off by up to {error:.2g} after {MAX_STEPS} steps")
-    staged.discard()
-    return state.rows.select("member", "share")
+        by_node = partial(Block.by_node, name="share", kind=np.float64)
+        shares = materialize(members.holding(state.rows).map(by_node, "node bigint, share double"))
+    for used in (staged, state, following):
+        used.discard()
+    return shares.toDF("member", "share")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:

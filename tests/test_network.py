@@ -14,6 +14,7 @@ from castledger.operators.communities import member_communities
 from castledger.operators.components import connected_members
 from castledger.operators.distances import member_distances
 from castledger.operators.stages import staged
+from castledger.operators.walks import walk_shares
 from tests.comparing import ask, bag
 from tests.running import run_queries
 from tests.samples import messages, write_snapshot
@@ -171,6 +172,24 @@ def test_all_sweeps_together_shuffle_fewer_rows_than_there_are_links(spark, stag
     assert 0 < sum(stage_shuffles) < len(pairs)
 
 
+def test_a_walk_through_hubs_is_within_a_thousandth_of_the_exact_solution(spark, as_if_large):
+    pairs = links_with_hubs()
+    (_, groups), (ids, members) = (np.unique(end, return_inverse=True) for end in np.array(pairs).T)
+    linked = np.zeros((len(ids), groups.max() + 1))
+    linked[members, groups] = 1
+    moves = (linked / linked.sum(axis=1, keepdims=True)) @ (linked / linked.sum(axis=0)).T
+    exact = np.linalg.solve(np.eye(len(ids)) - 0.85 * moves.T, np.full(len(ids), 0.15))
+    found = sorted(walk_shares(spark.createDataFrame(pairs, "group long, member long"), 0.85, 0.001).collect())
+    assert [row.member for row in found] == list(ids)
+    assert [row.share for row in found] == pytest.approx(exact, rel=0.001)
+
+
+def test_all_steps_of_a_walk_together_shuffle_fewer_rows_than_there_are_links(spark, stage_shuffles):
+    pairs = links_with_hubs()
+    walk_shares(spark.createDataFrame(pairs, "group long, member long"), 0.85, 0.05)
+    assert 0 < sum(stage_shuffles) < len(pairs)
+
+
 def test_no_block_holds_all_the_links_of_a_hub(spark, as_if_large):
     stars = spark.range(1, 901).selectExpr("inline(array((0L AS group, id AS member), (id AS group, 0L AS member)))")
     with staged(stars) as links, blocks.link_blocks(links) as sides:
