@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castledger.operators.joins import join_in_tiles, join_lookup
+from castledger.operators.joins import hot_keys, join_in_tiles, join_lookup, shuffle_partitions
 from castledger.operators.rows import suffixed
-from castledger.operators.stages import materialize
+from castledger.operators.stages import materialize, stage
+
+# A block of up to about this many entries is searched within one task. Larger ones are spread over all tasks.
+CROWDED_BLOCK = 50_000
+# A task sorts the variants of texts with about this many letters in all.
+LETTERS_PER_TASK = 1_000_000
 
 
 def close_spellings(entries: DataFrame) -> DataFrame:
@@ -17,10 +22,14 @@ def close_spellings(entries: DataFrame) -> DataFrame:
     Texts are matched by hash and once per distinct spelling; each match is then confirmed on the texts.
     """
     spelling = F.xxhash64("block", "text")
-    distinct = materialize(entries.distinct().withColumn("spelling", spelling))
-    neighbours = materialize(_neighbouring_spellings(distinct))
-    first = join_lookup(suffixed(distinct, "a"), neighbours, "spelling_a")
-    pairs = join_in_tiles(first, suffixed(distinct, "b"), "spelling_b")
+    distinct = stage(entries.distinct(), letters=F.coalesce(F.sum(F.length("text") + 1), F.lit(0)))
+    spelled = distinct.rows.withColumn("spelling", spelling)
+    partitions = max(shuffle_partitions(entries), distinct.measures["letters"] // LETTERS_PER_TASK)
+    neighbours = materialize(_neighbouring_spellings(spelled, partitions))
+    wanted = neighbours.select(F.explode(F.array("spelling_a", "spelling_b")).alias("spelling")).distinct()
+    matched = materialize(join_lookup(spelled, wanted, "spelling", "left_semi"))
+    first = join_lookup(suffixed(matched, "a"), neighbours, "spelling_a")
+    pairs = join_in_tiles(first, suffixed(matched, "b"), "spelling_b")
     return (
         pairs.where((F.col("id_a") != F.col("id_b")) & (F.col("block_a") == F.col("block_b")))
         .withColumn("distance", F.levenshtein("text_a", "text_b", threshold=1).cast("bigint"))
@@ -30,33 +39,43 @@ def close_spellings(entries: DataFrame) -> DataFrame:
     )
 
 
-def _neighbouring_spellings(entries: DataFrame) -> DataFrame:
+def _neighbouring_spellings(entries: DataFrame, partitions: int) -> DataFrame:
     """Spellings one edit apart, and each spelling that several ids share paired with itself.
 
     A text is filed whole (``gap`` 0) and once without each of its characters. Two texts differ by a change just
     if they meet with the same gap, and by an insertion if one is whole. So the joins yield true matches only,
     each once, however large a block is and however often a letter repeats.
+
+    Few variants meet another. Unless a block is crowded, its texts share a ``home`` partition, where the variants that
+    occur only once are dropped without ever being written or shuffled.
     """
-    spellings = entries.groupBy("block", "text", "spelling").count()
-    variants = materialize(_variants(spellings))
-    shared = spellings.where(F.col("count") > 1).select("spelling", "spelling")
+    crowds = materialize(hot_keys(entries, "block", CROWDED_BLOCK)).withColumn("crowded", F.lit(True))
+    homed = entries.join(F.broadcast(crowds), "block", "left").select(
+        F.xxhash64("block").alias("block"), "text", "spelling", F.col("crowded").isNotNull().alias("crowded")
+    )
+    home = F.when(F.col("crowded"), F.col("spelling")).otherwise(F.col("block"))
+    filed = _variants(homed.withColumn("home", home).repartition(partitions, "home").distinct())
+    may_meet = F.col("crowded") | (F.count("*").over(Window.partitionBy("variant", "home")) > 1)
+    variants = materialize(filed.withColumn("kept", may_meet).where("kept").select("variant", "gap", "spelling"))
+    shared = entries.groupBy("spelling").count().where(F.col("count") > 1).select("spelling", "spelling")
     return _meetings(variants).where(F.col("spelling_a") != F.col("spelling_b")).union(shared).distinct()
 
 
 def _variants(spellings: DataFrame) -> DataFrame:
-    """``variant, gap, spelling``, in time proportional to a text's length.
+    """``variant, gap`` beside each text's ``spelling, home, crowded``, in time proportional to a text's length.
 
     A variant is the XOR of a hash of each character and its place. So it follows from running XORs of the characters
     before the gap, and of those after it moved up by one. Leaving out an appended mark gives the whole text.
     """
-    split = spellings.repartition("spelling").select(
-        "spelling",
-        F.xxhash64("block").alias("block"),
+    carried = "spelling", "home", "crowded"
+    split = spellings.select(
+        *carried,
+        "block",
         F.length("text").alias("size"),
         F.split(F.concat("text", F.lit("$")), "").alias("letters"),
     )
-    letters = split.select("spelling", "block", "size", F.posexplode("letters").alias("place", "letter"))
-    text = Window.partitionBy("spelling").orderBy("place")
+    letters = split.select(*carried, "block", "size", F.posexplode("letters").alias("place", "letter"))
+    text = Window.partitionBy("spelling", "home").orderBy("place")
     so_far = text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     staying = F.xxhash64("place", "letter")
@@ -64,7 +83,7 @@ def _variants(spellings: DataFrame) -> DataFrame:
     before = F.bit_xor(staying).over(so_far).bitwiseXOR(staying)
     after = F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far))
     gap = (F.col("place") + 1) % (F.col("size") + 1)
-    return letters.select(F.xxhash64("block", before.bitwiseXOR(after)).alias("variant"), gap.alias("gap"), "spelling")
+    return letters.select(F.xxhash64("block", before.bitwiseXOR(after)).alias("variant"), gap.alias("gap"), *carried)
 
 
 def _meetings(variants: DataFrame) -> DataFrame:

@@ -58,17 +58,18 @@ def resolve_identities(raw_actors: DataFrame, roles: DataFrame, warehouse: Wareh
         .groupBy(F.col("id").alias("actor_id"), "name")
         .agg(F.count("*").alias("uses"), F.bool_or(is_female).alias("female"))
     )
-    matched = listed.select("actor_id").distinct().join(_least_linked_ids(raw_actors), "actor_id", "left")
-    mapping.replace(matched.withColumn("person_id", F.coalesce("person_id", "actor_id")))
+    moved, person = materialize(_least_linked_ids(raw_actors)), F.coalesce("person_id", "actor_id")
+    matched = listed.select("actor_id").distinct().join(moved, "actor_id", "left")
+    mapping.replace(matched.withColumn("person_id", person))
 
-    mapped_roles = join_lookup(with_scan_position(roles), mapping.read(), "actor_id", "left")
-    person_roles.replace(mapped_roles.withColumn("actor_id", F.coalesce("person_id", "actor_id")))
+    mapped_roles = join_lookup(with_scan_position(roles), moved, "actor_id", "left")
+    person_roles.replace(mapped_roles.withColumn("actor_id", person))
 
     films = person_roles.read().groupBy(F.col("actor_id").alias("person_id")).agg(F.count_distinct("id").alias("films"))
     commonest = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("uses"), "name")))["name"]
     described = (
-        join_lookup(listed, mapping.read(), "actor_id")
-        .groupBy("person_id", "name")
+        join_lookup(listed, moved, "actor_id", "left")
+        .groupBy(person.alias("person_id"), "name")
         .agg(F.sum("uses").alias("uses"), F.bool_or("female").alias("female"))
         .groupBy("person_id")
         .agg(F.bool_or("female").alias("female"), commonest.alias("name"))
@@ -78,14 +79,20 @@ def resolve_identities(raw_actors: DataFrame, roles: DataFrame, warehouse: Wareh
 
 
 def _least_linked_ids(raw: DataFrame) -> DataFrame:
-    """``actor_id, person_id``. Ids of one spelling are tied to the least of them, so that they are never paired up."""
-    entries = materialize(_spelled_entries(raw).distinct())
-    spellings = materialize(entries.groupBy("block", "text").agg(F.min("id").alias("id")))
-    same = join_lookup(entries, spellings.withColumnRenamed("id", "group"), ["block", "text"]).select("group", "id")
-    links = materialize(same.union(close_spellings(spellings).select("id_a", "id_b")).toDF("group", "member"))
+    """``actor_id, person_id`` for the ids that are linked to a lesser one. Ids without a match never enter the graph.
+
+    Ids of one spelling are tied to the least of them, so that they are never paired up.
+    """
+    entries = materialize(_spelled_entries(raw))
+    shared = (F.min("id") < F.max("id")).alias("shared")
+    spellings = materialize(entries.groupBy("block", "text").agg(F.min("id").alias("id"), shared))
+    least_sharers = spellings.where("shared").select("block", "text", F.col("id").alias("id_a"))
+    same = join_lookup(with_scan_position(entries), least_sharers, ["block", "text"]).select("id_a", "id")
+    pairs = close_spellings(spellings.drop("shared")).select("id_a", "id_b").union(same)
+    links = materialize(pairs.select("id_a", F.explode(F.array("id_a", "id_b"))).toDF("group", "member").distinct())
     members = connected_members(links).toDF("actor_id", "component")
     least = members.groupBy("component").agg(F.min("actor_id").alias("person_id"))
-    return join_lookup(members, least, "component").drop("component")
+    return join_lookup(members, least, "component").drop("component").where(F.col("actor_id") != F.col("person_id"))
 
 
 def _spelled_entries(raw: DataFrame) -> DataFrame:

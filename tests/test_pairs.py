@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from castledger.operators import spellings
 from castledger.operators.partners import frequent_partners
 from castledger.operators.similar_groups import similar_groups
 from castledger.operators.spellings import close_spellings
+from castledger.quality import people
 from tests.comparing import bag
 
 LINK = "group long, member long"
@@ -123,3 +125,45 @@ def test_a_long_run_of_one_letter_joins_no_more_rows_than_it_has_letters(spark,
     entries = spark.createDataFrame([(1, 0, "a" * 30_000), (2, 0, "a" * 29_999)], "id long, block long, text string")
     assert close_spellings(entries).collect() == [(1, 2, 1)]
     assert joined == [60_000]
+
+
+@pytest.mark.parametrize("crowded_block", [1, 50], ids=["all", "one"])
+def test_crowded_blocks_lose_no_close_spelling(spark, monkeypatch, crowded_block):
+    monkeypatch.setattr(spellings, "CROWDED_BLOCK", crowded_block)
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("abé", k=draw.randrange(7))) for _ in range(150)]
+    entries = [(number, max(number % 8, 5), text) for number, text in enumerate(texts)]
+    expected = [
+        (a, b, distance)
+        for (a, block_a, text_a), (b, block_b, text_b) in combinations(entries, 2)
+        if block_a == block_b and (distance := edit_distance(text_a, text_b)) <= 1
+    ]
+    assert bag(close_spellings(spark.createDataFrame(entries, "id long, block long, text string"))) == bag(expected)
+
+
+def test_texts_without_a_match_are_not_shuffled_once_for_each_letter(spark, stage_shuffles, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    draw = random.Random(8)
+    entries = [(number, number % 5, "".join(draw.sample(ascii_lowercase, 20))) for number in range(500)]
+    entries.append((500, 0, entries[0][2][1:]))
+    found = close_spellings(spark.createDataFrame(entries, "id long, block long, text string"))
+    assert found.collect() == [(0, 500, 1)]
+    assert sum(stage_shuffles) < 6 * len(entries)
+
+
+def test_only_actors_with_a_match_are_searched_for_chains(spark, warehouse, monkeypatch):
+    sizes, search = [], people.connected_members
+
+    def counting(links):
+        sizes.append(links.select("member").distinct().count())
+        return search(links)
+
+    monkeypatch.setattr(people, "connected_members", counting)
+    # The names are made up for the test.
+    names = {1: "Marsh", 2: "Marsh", 3: "Marshy", 4: "Harshy", 5: "Quill", 6: "Okonedo"}
+    listed = [(str(actor), "Ada", name, "F", "1990") for actor, name in names.items()]
+    raw = spark.createDataFrame(listed * 2, ["id", "first_name", "last_name", "gender", "year"])
+    roles = spark.createDataFrame([(7, 4, "A"), (8, 2, "A"), (8, 5, "A")], "id long, actor_id long, role string")
+    found = people.resolve_identities(raw, roles, warehouse).select("actor_id", "person_id", "films")
+    assert bag(found) == bag([(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 1, 2), (5, 5, 1), (6, 6, 0)])
+    assert sizes == [4]
