@@ -44,19 +44,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot_among: DataFrame | None = None
+) -> DataFrame:
     """Join rows that may have hot keys to a lookup with few rows per key.
 
     A small lookup is broadcast. A few rows, such as a micro-batch, first pick what they need from a large
     lookup, which is then not shuffled whole. Otherwise the rows of each hot key are dealt over several salts
     and the lookup's rows for that key are copied to each. ``how`` is inner, left, left_semi or left_anti.
+
+    Finding the hot keys takes a scan of the rows. If only a part of them can hold any, give that as ``hot_among``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if fits_broadcast(rows):
         return rows.join(lookup.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi"), keys, how)
-    hot = _salt_counts(rows, keys)
+    hot = _salt_counts(rows if hot_among is None else hot_among, keys)
     return _deal(rows, hot, keys).join(_copy(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -241,7 +241,9 @@ class SlicedTable:
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The stored rows of the given slices, or of all."""
-        return self._folder.read(slices)
+        stored = self._folder.read(slices)
+        # Spark takes an empty folder for one with rows, and would scan and shuffle whatever is joined to it.
+        return stored if stored.inputFiles() else stored.limit(0)
 
     def slices_of(self, rows: DataFrame) -> set[int]:
         return _distinct_values(rows, self.slice_of)

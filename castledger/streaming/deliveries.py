@@ -2,7 +2,8 @@
 
 A late message can extend a delivery or join two. Spark's session windows would have to drop it, or emit all
 sessions again in every micro-batch. So messages are filed by hour, and only the deliveries that a micro-batch
-touches are counted anew, from the hours that they span. A slot is as long as the gap, so no delivery ends inside one.
+touches are counted: new ones from the micro-batch itself, and continued ones from the hours that they span.
+A slot is as long as the gap, so no delivery ends inside one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from castledger.functions.numbers import floor_div
 from castledger.functions.times import micros, time_slot
+from castledger.operators import joins
 from castledger.operators.joins import join_lookup
 from castledger.operators.rows import labelled, stack, with_scan_position
 from castledger.operators.stages import persisted, staged
@@ -42,14 +44,16 @@ def start_cast_deliveries(
 ) -> StreamingQuery:
     """Start keeping ``cast_deliveries`` current: each delivery's span, messages and distinct actors."""
     deliveries = ensure_sliced_by_film(warehouse, CAST_DELIVERIES, films_per_slice)
-    mentions = warehouse.ensure_periods(_MENTIONS, floor_div(F.col("slot"), _SLOTS_PER_HOUR))
+    mentions = warehouse.ensure_periods(_MENTIONS, _hour())
 
     def update(batch: DataFrame, load_id: str) -> None:
-        with persisted(batch), staged(batch.groupBy("id", "slot").agg(*_span())) as arrived:
+        crowded = (F.count("*") >= joins.ROWS_PER_PART).alias("crowded")
+        with persisted(batch), staged(batch.groupBy("id", "slot").agg(*_span(), crowded)) as arrived:
             if arrived.count:
                 mentions.append(batch, load_id)
                 stored = deliveries.read(deliveries.slices_of(arrived.rows))
-                _store(deliveries, _touched_slots(stored, arrived.rows), mentions)
+                crowded_slots = arrived.rows.where("crowded")
+                _store(deliveries, _touched_slots(stored, arrived.rows), mentions, batch, crowded_slots)
 
     time = F.col("msg_time")
     as_span = {"slot": _slot(time), "first_time": time, "last_time": time}
@@ -61,6 +65,10 @@ def _slot(time: Column) -> Column:
     return time_slot(time, DELIVERY_GAP)
 
 
+def _hour() -> Column:
+    return floor_div(F.col("slot"), _SLOTS_PER_HOUR)
+
+
 def _span() -> list[Column]:
     return [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
 
@@ -68,6 +76,7 @@ def _span() -> list[Column]:
 def _touched_slots(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each ``slot`` of every delivery that has gained messages, with that delivery's new span.
 
+    A delivery is ``continued`` if it has grown from stored ones.
     The windows see a film's deliveries and new slots, not its messages, however many those are.
     """
     known = stored.join(arrived.select("id").distinct(), "id", "left_semi")
@@ -80,25 +89,34 @@ def _touched_slots(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         .withColumn("opens", pause > micros(DELIVERY_GAP))
         .withColumn("delivery", F.count_if("opens").over(in_order))
         .groupBy("id", "delivery")
-        .agg(*_span(), F.bool_or("gained").alias("touched"))
+        .agg(*_span(), F.bool_or("gained").alias("touched"), F.bool_or(~F.col("gained")).alias("continued"))
         .where("touched")
-        .select("id", "first_time", "last_time", F.explode(slots).alias("slot"))
+        .select("id", "first_time", "last_time", "continued", F.explode(slots).alias("slot"))
     )
 
 
-def _store(deliveries: SlicedTable, touched_slots: DataFrame, mentions: PeriodTable) -> None:
-    """Count the deliveries' messages, and let each take the place of the stored ones that it has grown from."""
+def _store(
+    deliveries: SlicedTable, touched_slots: DataFrame, mentions: PeriodTable, batch: DataFrame, crowded_slots: DataFrame
+) -> None:
+    """Count the deliveries' messages, and let each take the place of the stored ones that it has grown from.
+
+    An hour is read from ``mentions``, which already holds the batch, only if it has a continued delivery or one of
+    the batch's ``crowded_slots``. In all other hours the batch has every message that counts, and no key is hot.
+    """
     with staged(touched_slots) as touched:
-        nearby = with_scan_position(mentions.read(mentions.periods_of(touched.rows)))
+        continued = touched.rows.where("continued")
+        hours = mentions.periods_of(stack([continued, crowded_slots]))
+        filed = with_scan_position(mentions.read(hours))
+        rest_of_batch = batch.where(~_hour().isin(hours)).select(*_MENTIONS.columns)
         counted = (
-            join_lookup(nearby, touched.rows, ["id", "slot"])
+            join_lookup(stack([filed, rest_of_batch]), touched.rows, ["id", "slot"], hot_among=filed)
             .groupBy("id", "first_time", "last_time")
             .agg(F.count("*").alias("messages"), F.count_distinct("actor_id").alias("actors"))
         )
 
         def merge(stored: DataFrame, grown: DataFrame) -> DataFrame:
             by_first_slot = stored.withColumn("slot", _slot(F.col("first_time")))
-            return by_first_slot.join(touched.rows, ["id", "slot"], "left_anti").drop("slot").unionByName(grown)
+            return by_first_slot.join(continued, ["id", "slot"], "left_anti").drop("slot").unionByName(grown)
 
         with persisted(counted) as changes:
             deliveries.upsert(changes, merge)

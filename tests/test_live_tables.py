@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from castledger.operators import joins
 from castledger.plans.cleaning import clean_people
 from castledger.schemas import ACTORS, FEMALE_COUNT, MOVIES_TOPIC, ROLES_TOPIC, TOPICS
 from castledger.session import PREFERRED_SETTINGS
@@ -112,6 +113,58 @@ def test_a_late_message_joins_two_deliveries_and_leaves_a_third_alone(broker, wa
     assert deliveries_after([(5, 9)]) == [(4, 3), (1, 0)]
 
 
+def test_new_deliveries_are_counted_without_reading_their_hour(broker, warehouse, catch_up, either_size):
+    deliver(broker, ROLES_TOPIC, messages("1;7;A"))
+    run_streams([deliveries.start_cast_deliveries(broker, warehouse, catch_up)])
+    (filed,) = Path(warehouse.root, "cast_mentions").rglob("*.parquet")
+    # Corrupted content, made up for the test: reading the hour would fail the stream.
+    filed.write_bytes(b"deliberately unreadable")
+
+    deliver(broker, ROLES_TOPIC, messages("1;7;A", "1;8;A", "2;7;A", first_offset=1, at=timedelta(minutes=6)))
+    run_streams([deliveries.start_cast_deliveries(broker, warehouse, catch_up)])
+    delivered = warehouse.table(deliveries.CAST_DELIVERIES).read().select("id", "messages", "actors")
+    assert bag(delivered) == bag([(1, 1, 1), (1, 2, 2), (2, 1, 1)])
+
+
+def test_a_message_counts_once_whether_or_not_its_hour_is_read(broker, warehouse, catch_up, either_size):
+    start = partial(deliveries.start_cast_deliveries, broker, warehouse, catch_up)
+
+    def sent(minute, *texts):
+        return messages(*texts, first_offset=100 * minute, at=timedelta(minutes=minute))
+
+    def delivered():
+        return bag(warehouse.table(deliveries.CAST_DELIVERIES).read().select("id", "messages", "actors"))
+
+    deliver(broker, ROLES_TOPIC, sent(50, "1;7;A"))
+    run_streams([start()])
+    # Film 1 goes on in the first hour, and film 2 reaches into the second. The broken lines are made up for the test.
+    continued, across_hours = sent(55, "1;7;A", "1;8;A"), [*sent(59, "2;7;A"), *sent(61, "2;7;A", "2;7;A", "2;x;A")]
+    odd = [*sent(70, "x;7;A", "3;7", "", "4;;A"), (1, None, b"2;9;A"), (2, None, b"5;9;A"), (3, START, None)]
+    deliver(broker, ROLES_TOPIC, [*continued, *across_hours, *odd])
+    expected = bag([(1, 3, 2), (2, 4, 1), (4, 1, 0)])
+    run_until_crash(start)
+    assert delivered() == expected
+    run_streams([start()])
+    assert delivered() == expected
+
+
+def test_only_the_hour_of_a_burst_is_searched_for_hot_films(broker, warehouse, catch_up, as_if_large, monkeypatch):
+    searches, salt_counts = [], joins._salt_counts
+
+    def recording(rows, keys):
+        hot = salt_counts(rows, keys)
+        searches.append((rows.count(), [row.id for row in hot.collect()]))
+        return hot
+
+    monkeypatch.setattr(joins, "_salt_counts", recording)
+    burst, quiet = messages(*["1;7;A"] * 50), messages("2;7;A", "2;8;A", first_offset=50, at=timedelta(hours=1))
+    deliver(broker, ROLES_TOPIC, [*burst, *quiet])
+    run_streams([deliveries.start_cast_deliveries(broker, warehouse, catch_up)])
+    assert searches == [(50, [1])]
+    delivered = warehouse.table(deliveries.CAST_DELIVERIES).read().select("id", "messages", "actors")
+    assert bag(delivered) == bag([(1, 50, 1), (2, 2, 2)])
+
+
 def test_an_alert_is_raised_at_once_and_withdrawn_by_a_late_film_message(broker, warehouse, catch_up):
     hour = timedelta(hours=1)
 

@@ -148,6 +148,13 @@ def test_an_upsert_rewrites_only_the_touched_slices(warehouse, notes):
     assert kept == {("version=1", "slice=-1"), ("version=3", "slice=1"), ("version=4", "slice=1")}
 
 
+def test_a_join_with_slices_that_are_not_stored_leaves_its_other_side_unread(warehouse, notes, failing_rows):
+    table = warehouse.ensure_sliced(NOTES, F.floor(F.col("id") / 10))
+    table.upsert(notes((1, "a")), lambda _, changes: changes)
+    joined = table.read({5}).join(F.broadcast(failing_rows), "note", "left_semi")
+    assert joined.collect() == [] and table.read({5}).schema == NOTES.schema
+
+
 def test_connector_tables_cannot_share_one_target(spark):
     with pytest.raises(ValueError, match="share a target"):
         ConnectorWarehouse(spark, "orc", {"path": "/everything"})
