Parse each people export once per batch load

Symptom: Every load of batch_rerun read and parsed the directors and actors CSV files twice, once for their own tables and again for female_count.
Evidence: The four loads' second scans made up 1,335,512 of 8,657,048 rows read and 148 of 352 MB read; because they skipped the name columns, they also missed women on a few valid, oddly quoted lines.
Fix: A load caches its parsed women on the executors' disks during the first write, counts female_count from them and frees them when it ends; no cache is shared between loads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 576 -> 551 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.90 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1915 -> 1771 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 26.88 -> 18.04 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 524 -> 531 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.89 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Literal, get_args
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from castledger.operators.rows import with_scan_position
-from castledger.plans.cleaning import clean_genres, clean_people, female_count
+from castledger.operators.rows import labelled, with_scan_position
+from castledger.plans.cleaning import clean_genres, clean_people, female_count, people_of_gender
 from castledger.schemas import ACTORS, BATCH_TABLES, DIRECTORS, FEMALE_COUNT, MOVIES_GENRES, TableSpec
 from castledger.sources.exports import ExportPaths, Exports, read_exports, read_genres, read_people
 from castledger.sources.warehouse import Warehouse
@@ -60,20 +63,36 @@ def store_in_turn(
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
     check_load_id(warehouse, load_id)
-    content = {
-        DIRECTORS: clean_people(exports.directors),
-        ACTORS: clean_people(exports.actors),
-        MOVIES_GENRES: clean_genres(exports.genres),
-        FEMALE_COUNT: female_count(exports.directors, exports.actors),
-    }
-    for table in warehouse.ensure_all(BATCH_TABLES):
-        write = table.append if mode == "append" else table.replace
-        rows = content[table.spec]
-        if write(_in_order(rows, SORT_KEYS[table.spec]) if sort else rows, load_id):
-            log.info("stored %s (%s)", table.spec.name, mode)
-            yield table.spec.name
-        else:
-            log.info("%s already holds load %s", table.spec.name, load_id)
+    with _parsed_once(exports.directors) as directors, _parsed_once(exports.actors) as actors:
+        content = {
+            DIRECTORS: clean_people(directors),
+            ACTORS: clean_people(actors),
+            MOVIES_GENRES: clean_genres(exports.genres),
+            FEMALE_COUNT: female_count(directors, actors),
+        }
+        for table in warehouse.ensure_all(BATCH_TABLES):
+            write = table.append if mode == "append" else table.replace
+            rows = content[table.spec]
+            if write(_in_order(rows, SORT_KEYS[table.spec]) if sort else rows, load_id):
+                log.info("stored %s (%s)", table.spec.name, mode)
+                yield table.spec.name
+            else:
+                log.info("%s already holds load %s", table.spec.name, load_id)
+
+
+@contextmanager
+def _parsed_once(export: DataFrame) -> Iterator[DataFrame]:
+    """The people export, with its women cached for both their own table and ``female_count``.
+
+    The cache fills during the first write. It grows with the export, so it is kept on the executors' disks.
+    """
+    # Spark shares a cache among equal plans, but another load of the same folder may have found other files there.
+    own = labelled(export, _load=uuid.uuid4().hex)
+    women = people_of_gender(own).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield own
+    finally:
+        women.unpersist()
 
 
 def _in_order(rows: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from castledger.plans import loads, steps
+from castledger.plans.cleaning import clean_genres, clean_people, female_count
 from castledger.plans.derived import export_sorted_people
 from castledger.plans.inventory import control_totals, with_stored_place
 from castledger.plans.maintenance import build_female_count, compact, merge_people, refresh_female_count
@@ -18,7 +19,7 @@ from castledger.sources.exports import MissingColumnsError, parse_csv_lines, rea
 from castledger.sources.snapshot import Snapshot
 from castledger.sources.warehouse import CatalogWarehouse
 from tests.comparing import bag
-from tests.samples import write_exports
+from tests.samples import ACTORS_CSV, write_exports
 
 ONE_LOAD = {
     "directors": [(10, "Gia Uhl", 1999, "F"), (13, "Joy West", None, "F"), (14, "Kay Young", 1980, "F")],
@@ -85,6 +86,56 @@ def test_a_failed_load_resumes_where_it_stopped(spark, paths, warehouse, mode):
     assert content(warehouse) == loaded(1)
 
 
+def test_a_load_reads_each_people_export_once(spark, paths, warehouse):
+    files = {"directors": paths.directors, "actors": paths.actors}
+    for name in loads.store_in_turn(read_exports(spark, paths), warehouse):
+        if name in files:
+            Path(files[name]).write_text("")
+    assert content(warehouse) == loaded(1)
+
+
+def test_a_load_sees_new_files_while_an_earlier_one_is_under_way(spark, paths, warehouse, tmp_path):
+    folder, other = tmp_path / "landed", replace(warehouse, root=str(tmp_path / "other"))
+    folder.mkdir()
+    paths = replace(paths, actors=str(folder))
+    (folder / "1.csv").write_text(ACTORS_CSV)
+    earlier = loads.store_in_turn(read_exports(spark, paths), warehouse)
+    assert [next(earlier), next(earlier)] == ["directors", "actors"]
+    (folder / "2.csv").write_text(ACTORS_CSV)
+    loads.load_batch(spark, paths, other)
+    assert list(earlier) == ["movies_genres", "female_count"]
+    assert content(warehouse) == loaded(1) and content(other)["actors"] == loaded(2)["actors"]
+
+
+def test_a_load_leaves_nothing_cached_even_if_it_fails(spark, paths, warehouse):
+    cached, exports = spark.sparkContext._jsc.getPersistentRDDs, read_exports(spark, paths)
+    before = set(cached())
+    loads.store_exports(exports, warehouse)
+    broken = replace(exports, genres=exports.genres.withColumn("year", F.raise_error(F.lit("cut off")).cast("string")))
+    with pytest.raises(Exception, match="cut off"):
+        loads.store_exports(broken, warehouse)
+    assert set(cached()) <= before
+
+
+@pytest.mark.parametrize("source", ["hostile_snapshot", "empty_snapshot"])
+def test_a_load_of_odd_or_no_rows_follows_the_cleaning_rules(request, spark, warehouse, source):
+    exports = Snapshot(spark, request.getfixturevalue(source)).exports
+    loads.store_exports(exports, warehouse)
+    assert content(warehouse) == {
+        "directors": bag(clean_people(exports.directors)),
+        "actors": bag(clean_people(exports.actors)),
+        "movies_genres": bag(clean_genres(exports.genres)),
+        "female_count": bag(female_count(exports.directors, exports.actors)),
+    }
+
+
+def test_a_woman_with_an_empty_quoted_name_is_counted(spark, paths, warehouse):
+    # Made up for the test: a valid line that the CSV parser splits wrongly when it skips the names.
+    Path(paths.actors).write_text(ACTORS_CSV + '8,9,"",",",F,2000\n')
+    loads.load_batch(spark, paths, warehouse)
+    assert content(warehouse) == {**loaded(1), "female_count": bag([(1999, 1, 3), (2000, 1, 2)])}
+
+
 def test_bad_arguments_are_found_before_anything_is_written(spark, paths, warehouse):
     with pytest.raises(MissingColumnsError):
         loads.load_batch(spark, replace(paths, genres=paths.actors), warehouse)
